@@ -145,9 +145,9 @@ def _fit_birch(points: PointSet, runs: Sequence[Run]) -> Fit:
 
 
 def _fit_dbscan(points: PointSet, runs: Sequence[Run]) -> Fit:
-    """The model of a DBSCAN run is its core points with their labels."""
+    """The model of a DBSCAN run is its labels together with which points are core."""
     found = checkpoint(dbscan(points, [Density(run["eps"], run["min_samples"]) for run in runs], runs[0]["metric"]))
-    return Fit(found.select("run", "row_id", "label"), found.where("is_core").select("run", "row_id", "label"))
+    return Fit(found.select("run", "row_id", "label"), found.select("run", "row_id", "label", "is_core"))
 
 
 ALGORITHMS = {

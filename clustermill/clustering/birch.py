@@ -61,7 +61,8 @@ def condense(
             moves = broadcast_if_small(outcome.selectExpr("id AS earlier", "subcluster"), count)
             members = members.toDF("id", "earlier").join(moves, "earlier").select("id", "subcluster")
         summaries = outcome.where("id = subcluster").drop("subcluster")
-        if cells.tree.n_cells == 1 or remaining >= WORTHWHILE_SHARE * count:
+        all_met = cells.tree.n_cells == 1 and count <= granularity.tile_rows
+        if all_met or remaining >= WORTHWHILE_SHARE * count:
             return Condensed(summaries, remaining, members)
         count = remaining
 
