@@ -27,7 +27,8 @@ def cluster_count_runs(representation: str) -> list[Run]:
 
 def density_runs(representation: str) -> list[Run]:
     """The DBSCAN sweep: Euclidean on a dense representation, cosine on the sparse one."""
-    radii, extra = (COSINE_EPS, {"metric": "cosine"}) if representation == SPARSE_REPRESENTATION else (EUCLIDEAN_EPS, {})
+    sparse = representation == SPARSE_REPRESENTATION
+    radii, extra = (COSINE_EPS, {"metric": "cosine"}) if sparse else (EUCLIDEAN_EPS, {})
     return [Run.of("dbscan", representation, eps=eps, min_samples=m, **extra) for eps, m in product(radii, MIN_SAMPLES)]
 
 

@@ -54,7 +54,8 @@ def ward_tree(points: PointSet, granularity: Granularity = Granularity()) -> Dat
 def merge_clusters(clusters: DataFrame, count: int, granularity: Granularity = Granularity()) -> DataFrame:
     """The merge tree above ``count`` given clusters (id, size, total); ``total`` is the sum of their vectors."""
     outcomes, smallest = [], 1
-    while count > granularity.cell_rows:
+    # Late passes find few merges, so after the first, as many clusters as a tile holds are finished in one task.
+    while count > max(granularity.cell_rows, granularity.tile_rows if outcomes else 0):
         outcome, remaining, smallest = checkpoint_counted(
             _merge_pass(clusters, count, smallest, granularity, seed=len(outcomes)),
             F.expr("count_if(into IS NULL)"),
@@ -133,16 +134,16 @@ def _plan_visits(part: pa.Table, tree: KdTree, smallest: int) -> pa.Table:
 def _offers(tile: Tile) -> pa.Table:
     """Each visitor's cheapest partner among the hosts of other groups, if it lies within the horizon."""
     guests, hosts = tile.guests, tile.hosts
-    rows, cols, costs = cheapest_merges(
-        column(guests, "size").astype(float),
-        matrix(guests, "total"),
-        column(hosts, "size").astype(float),
-        matrix(hosts, "total"),
-        column(guests, "group"),
-        column(hosts, "group"),
-    )
-    near = costs <= column(guests, "horizon")[rows]
-    return table(id=column(guests, "id")[rows[near]], cost=costs[near], other=column(hosts, "id")[cols[near]])
+    groups, host_groups = column(guests, "group"), column(hosts, "group")
+    at_home = np.isin(groups, host_groups)
+
+    def not_own_group(strip: slice, costs: np.ndarray) -> None:
+        if at_home[strip].any():
+            np.putmask(costs, groups[strip, None] == host_groups, np.inf)
+
+    sides = [part for side in (guests, hosts) for part in (column(side, "size").astype(float), matrix(side, "total"))]
+    rows, cols, costs = cheapest_merges(*sides, not_own_group, limits=column(guests, "horizon"))
+    return table(id=column(guests, "id")[rows], cost=costs, other=column(hosts, "id")[cols])
 
 
 def _merge_within(rows: pa.Table) -> pa.Table:
@@ -198,4 +199,5 @@ def cut_tree(tree: DataFrame, leaves: DataFrame, n_leaves: int, cluster_counts:
             label_of[right] = label_of[piece_of[left]]
         labels += [(k, piece, label) for piece, label in label_of.items()]
     lookup = small_frame(tree.sparkSession, labels, "n_clusters int, root bigint, label int")
-    return pieces.join(broadcast_if_small(lookup, len(labels)), "root").selectExpr("n_clusters", "id AS row_id", "label")
+    labelled = pieces.join(broadcast_if_small(lookup, len(labels)), "root")
+    return labelled.selectExpr("n_clusters", "id AS row_id", "label")

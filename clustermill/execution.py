@@ -100,9 +100,9 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
 
 
 def task_count(spark: SparkSession, work: float, least_per_task: float, most_per_task: float) -> int:
-    """How many tasks to use: one per core while each has enough to do, more once each has too much."""
-    spread = min(spark.sparkContext.defaultParallelism, math.ceil(work / least_per_task))
-    return max(1, spread, math.ceil(work / most_per_task))
+    """How many tasks to use: none with too little work, and beyond that whole waves over the cores."""
+    n_cores = spark.sparkContext.defaultParallelism
+    return max(1, min(math.ceil(work / least_per_task), n_cores * math.ceil(work / most_per_task / n_cores)))
 
 
 def _in_caller_context[T](spark: SparkSession, job: Callable[[], T]) -> Callable[[], T]:

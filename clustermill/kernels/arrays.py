@@ -15,8 +15,8 @@ def ragged(rows: Rows, name: str) -> tuple[np.ndarray, np.ndarray]:
     """A list column as the length of each list and all their elements in a row."""
     lists = rows.column(name)
     if isinstance(lists, pa.ChunkedArray):
-        lists = lists.combine_chunks()
-    lengths = lists.value_lengths().fill_null(0).to_numpy().astype(np.int64)
+        lists = lists.chunk(0) if lists.num_chunks == 1 else lists.combine_chunks()
+    lengths = np.diff(lists.offsets.to_numpy()).astype(np.int64)
     return lengths, lists.flatten().to_numpy(zero_copy_only=False)
 
 
@@ -57,10 +57,13 @@ def ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
 
 
 def true_cells(mask: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Row and column of each true cell; several times faster than ``np.nonzero`` on a sparse mask."""
+    """Row and column of each true cell. Skipping eight false cells at a time beats ``np.nonzero`` on sparse masks."""
     if not mask.flags.c_contiguous and mask.flags.f_contiguous:
         return true_cells(mask.T)[::-1]
-    return np.divmod(np.flatnonzero(mask), max(mask.shape[1], 1))
+    packed = np.packbits(mask)
+    occupied = np.flatnonzero(packed != 0)
+    bits = np.flatnonzero(np.unpackbits(packed[occupied]).view(bool))
+    return np.divmod(8 * occupied[bits >> 3] + (bits & 7), max(mask.shape[1], 1))
 
 
 def positions(known: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

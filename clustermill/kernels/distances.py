@@ -1,25 +1,27 @@
-"""Euclidean distances between two blocks at matrix-product speed, without that method's rounding problems."""
+"""Euclidean distances between two blocks at matrix-product speed, without that method's rounding problems.
+
+The product gives |a|^2 + |b|^2 - 2ab, which loses digits when the result is tiny next to the lengths. Wherever that
+could matter, a distance is computed again from the differences.
+"""
 
 from collections.abc import Callable, Iterator
 
 import numpy as np
 
-from clustermill.kernels.arrays import true_cells
-from clustermill.kernels.sparse import Block, squared_norms
-
-STRIP_CELLS = 1 << 18
-MIN_STRIP_ROWS = 64
+from clustermill.kernels.arrays import true_cells, uniform_draws
+from clustermill.kernels.sparse import Block, SparseProduct, squared_norms
 
-# |a|^2 + |b|^2 - 2ab loses digits when the result is tiny next to |a|^2; below this share it is recomputed.
+STRIP_CELLS = 1 << 19
+MIN_STRIP_ROWS = 128
+# A squared distance below this share of the squared length has lost too many digits.
 CANCELLATION_SHARE = 1e-5
-# Scores this close, relatively, may be equal and are compared again by their exact formula.
-TIE_MARGIN = 1e-8
 
 Matches = tuple[np.ndarray, np.ndarray, np.ndarray]
+Scores = Callable[[np.ndarray, np.ndarray], np.ndarray]
 
 
 def strips(n_rows: int, width: int) -> Iterator[slice]:
-    """Row ranges that cut an ``n_rows`` by ``width`` matrix into cache-sized strips."""
+    """Row ranges that cut an ``n_rows`` by ``width`` matrix into strips of a few megabytes."""
     step = max(MIN_STRIP_ROWS, STRIP_CELLS // max(width, 1))
     return (slice(start, min(start + step, n_rows)) for start in range(0, n_rows, step))
 
@@ -27,65 +29,134 @@ def strips(n_rows: int, width: int) -> Iterator[slice]:
 def paired_squared_distances(left: Block, rows: np.ndarray, right: Block, cols: np.ndarray) -> np.ndarray:
     """The squared distance of ``left[rows[i]]`` to ``right[cols[i]]``, from their differences."""
     result = np.empty(len(rows))
-    for piece in strips(len(rows), min(left.shape[1], 128)):
+    for piece in strips(len(rows), 4 * min(left.shape[1], 128)):
         result[piece] = squared_norms(left[rows[piece]] - right[cols[piece]])
     return result
 
 
+def _factors(
+    a: np.ndarray, a_norms: np.ndarray, b: np.ndarray, b_norms: np.ndarray, dtype: type = float
+) -> tuple[np.ndarray, np.ndarray]:
+    """Two matrices whose rows' dot products are ``a_norms + b_norms - 2ab``."""
+    first, second = np.ones((len(a), a.shape[1] + 2), dtype), np.ones((len(b), b.shape[1] + 2), dtype)
+    first[:, 2:], first[:, 0], second[:, 2:], second[:, 1] = -2 * a, a_norms, b, b_norms
+    return first, second
+
+
+def _origin(vectors: np.ndarray) -> np.ndarray:
+    """A point amid most of the vectors, from which they are short."""
+    return np.median(vectors[:: max(1, len(vectors) // 15)], axis=0)
+
+
 def squared_distance_strips(
     left: Block, right: Block, *, from_diagonal: bool = False, column_major: bool = False
 ) -> Iterator[tuple[slice, np.ndarray]]:
     """Squared distances of all rows of ``left`` to all rows of ``right``, strip by strip.
 
-    Values are right to about ten digits, and exactly 0 for equal vectors. With ``from_diagonal``, a strip
-    that starts at row i covers only the columns from i on.
+    Values are right to about ten digits, and exactly 0 for equal vectors. ``from_diagonal`` is for a block with
+    itself: a strip that starts at row i then covers only the columns from i on.
     """
-    dense = isinstance(left, np.ndarray)
-    if dense:
-        origin = right.mean(axis=0)
+    if isinstance(left, np.ndarray):
+        product, origin = None, _origin(right)
         a, b = left - origin, right - origin
-        left_norms = squared_norms(a)
-        a = np.column_stack((-2 * a, left_norms, np.ones(len(a))))
-        b = np.column_stack((b, np.ones(len(b)), squared_norms(b)))
+        left_norms, right_norms = squared_norms(a), squared_norms(b)
     else:
+        product = SparseProduct(left, right)
+        a, b = product.dense_parts
         left_norms, right_norms = squared_norms(left), squared_norms(right)
+    a, b = _factors(a, left_norms, b, right_norms)
     for strip in strips(len(left), len(right)):
         skipped = strip.start if from_diagonal else 0
-        if dense:
-            squared = (b[skipped:] @ a[strip].T).T if column_major else a[strip] @ b[skipped:].T
-        else:
-            squared = left[strip].dots(right)[:, skipped:]
-            squared *= -2
-            squared += left_norms[strip, None]
-            squared += right_norms[skipped:]
+        squared = (b[skipped:] @ a[strip].T).T if column_major else a[strip] @ b[skipped:].T
+        if product:
+            product.add_rest(squared, strip, skipped, factor=-2)
         rows, cols = true_cells(squared < CANCELLATION_SHARE * left_norms[strip, None])
+        if from_diagonal:
+            np.fill_diagonal(squared, 0)
+            rows, cols = rows[rows != cols], cols[rows != cols]
         squared[rows, cols] = paired_squared_distances(left, rows + strip.start, right, cols + skipped)
         yield strip, squared
 
 
+def distinct_rows(block: Block) -> tuple[Block, np.ndarray]:
+    """The block with copies of a vector removed, and for each row the position of its vector."""
+    probe = uniform_draws(np.arange(block.shape[1]), 0)[:, None]
+    _, first, alike = np.unique((block @ probe)[:, 0], return_index=True, return_inverse=True)
+    originals = first[alike]
+    copies = np.flatnonzero(originals != np.arange(len(block)))
+    mistaken = copies[paired_squared_distances(block, copies, block, originals[copies]) > 0]
+    originals[mistaken] = mistaken
+    kept, positions = np.unique(originals, return_inverse=True)
+    return block[kept], positions
+
+
 def closest(
-    left: Block,
-    right: Block,
+    left: np.ndarray,
+    right: np.ndarray,
     k: int = 1,
     *,
+    limits: np.ndarray | None = None,
     adjust: Callable[[slice, np.ndarray], None] | None = None,
-    exact: Callable[[np.ndarray, np.ndarray], np.ndarray] | None = None,
+    exact: Scores | None = None,
 ) -> Matches:
     """For each row of ``left``, its ``k`` closest rows of ``right``, as (row, column, squared distance).
 
-    Matches are ordered by row, then distance, then column. ``adjust`` may change a strip of squared
-    distances in place, with infinity to rule a pair out; ``exact`` then restates the changed score for pairs.
+    Matches are ordered by row, then distance, then column; those beyond a row's ``limits`` are left out.
+    ``adjust`` may scale a strip of squared distances in place, or rule pairs out with infinity; ``exact`` then
+    restates the scaled score for given pairs. Cheap lower bounds screen the pairs, and exact scores decide.
     """
-    found = [np.empty((2, 0), np.int64)]
-    for strip, scores in squared_distance_strips(left, right) if len(left) and len(right) else ():
-        if adjust:
-            adjust(strip, scores)
-        last = min(k, len(right)) - 1
-        cutoff = np.partition(scores, last, axis=1)[:, last] if last else scores.min(axis=1)
-        rows, cols = true_cells(scores <= np.minimum(cutoff * (1 + TIE_MARGIN), np.finfo(float).max)[:, None])
-        found.append(np.stack((rows + strip.start, cols)))
-    rows, cols = np.concatenate(found, axis=1)
-    scores = exact(rows, cols) if exact else paired_squared_distances(left, rows, right, cols)
-    order = np.lexsort((cols, scores, rows))
-    order = order[np.arange(len(order)) - np.searchsorted(rows[order], rows[order]) < k]
-    return rows[order], cols[order], scores[order]
+    found = [(np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0))]
+    if not len(left) or not len(right):
+        return found[0]
+    exact = exact or (lambda rows, cols: paired_squared_distances(left, rows, right, cols))
+    limits, bounds = np.full(len(left), np.inf) if limits is None else limits, _LowerBounds(left, right)
+    for strip in strips(len(left), len(right)):
+        for lower in bounds.of(strip):
+            if adjust:
+                adjust(strip, lower)
+            possible = _contenders(lower, k, limits[strip], lambda rows, cols, at=strip.start: exact(rows + at, cols))
+            if np.count_nonzero(possible) <= 16 * k * len(lower):
+                break
+        rows, cols = true_cells(possible)
+        rows += strip.start
+        scores = exact(rows, cols)
+        order = np.lexsort((scores, rows))
+        order = order[(np.arange(len(rows)) - np.searchsorted(rows, rows) < k) & (scores[order] <= limits[rows])]
+        found.append((rows[order], cols[order], scores[order]))
+    return tuple(map(np.concatenate, zip(*found)))
+
+
+class _LowerBounds:
+    """Values just below the squared distances, however the product rounds."""
+
+    def __init__(self, left: np.ndarray, right: np.ndarray):
+        origin = _origin(right)
+        self._a, self._b = left - origin, right - origin
+        self._a_norms, self._b_norms = (np.einsum("ij,ij->i", rows, rows) for rows in (self._a, self._b))
+        single_fits = 1e-20 < max(self._a_norms.max(), self._b_norms.max()) < 1e20
+        self._factors = dict.fromkeys((np.float32, np.float64) if single_fits else (np.float64,))
+
+    def of(self, strip: slice) -> Iterator[np.ndarray]:
+        """The bounds in single precision, and then, for a caller who finds those too coarse, in double."""
+        for dtype, factors in self._factors.items():
+            if factors is None:
+                kept = 1 - 2 * (self._a.shape[1] + 8) * float(np.finfo(dtype).eps)
+                a_norms = kept * self._a_norms - 1e3 * float(np.finfo(dtype).tiny)
+                factors = self._factors[dtype] = _factors(self._a, a_norms, self._b, kept * self._b_norms, dtype)
+            yield factors[0][strip] @ factors[1].T
+
+
+def _contenders(lower: np.ndarray, k: int, limits: np.ndarray, exact: Scores) -> np.ndarray:
+    """Marks the pairs whose lower bound leaves them a chance to be among their row's best ``k``."""
+
+    def at_most(cutoffs: np.ndarray) -> np.ndarray:
+        return lower <= np.minimum(cutoffs * (1 + 1e-6), np.finfo(lower.dtype).max).astype(lower.dtype)[:, None]
+
+    if k > lower.shape[1]:
+        return at_most(limits)
+    if np.isfinite(limits).all() and np.count_nonzero(within := at_most(limits)) <= 4 * k * len(lower):
+        return within
+    picks = lower.argmin(axis=1) if k == 1 else np.argpartition(lower, k - 1, axis=1)[:, :k].ravel()
+    rows = np.repeat(np.arange(len(lower)), k)
+    scores = np.where(lower[rows, picks] < np.inf, exact(rows, picks), np.inf)
+    return at_most(np.minimum(limits, scores.reshape(-1, k).max(axis=1)))

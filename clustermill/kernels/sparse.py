@@ -3,6 +3,7 @@
 from functools import cached_property
 
 import numpy as np
+import pyarrow as pa
 
 from clustermill.kernels.arrays import Rows, matrix, offsets, positions, ragged, ranges
 
@@ -37,7 +38,7 @@ class SparseRows:
 
     @cached_property
     def T(self) -> "SparseRows":
-        order = np.argsort(self.cols, kind="stable")
+        order = np.argsort(self.cols.astype(np.min_scalar_type(self.shape[1])), kind="stable")
         lengths = np.bincount(self.cols, minlength=self.shape[1])
         return SparseRows(lengths, self.rows[order], self.vals[order], len(self))
 
@@ -89,22 +90,44 @@ class SparseRows:
         return result
 
     def dots(self, other: "SparseRows") -> np.ndarray:
-        """The dot product of every row with every row of ``other``.
-
-        Columns that many rows share go through BLAS; the rest through ``other``'s inverted index.
-        """
-        index = other.T
-        n_products = np.bincount(self.cols, minlength=self.shape[1]) * index.lengths
-        crowded = n_products > len(self) * len(other) * DENSE_PAIR_SHARE
-        result = self.dense(crowded) @ index[crowded].dense()
-        rare = ~crowded[self.cols]
-        partners = index.lengths[self.cols[rare]]
-        entries = ranges(index.starts[self.cols[rare]], partners)
-        cells = np.repeat(self.rows[rare] * len(other), partners) + index.cols[entries]
-        np.add.at(result.reshape(-1), cells, np.repeat(self.vals[rare], partners) * index.vals[entries])
+        """The dot product of every row with every row of ``other``."""
+        product = SparseProduct(self, other)
+        result = product.dense_parts[0] @ product.dense_parts[1].T
+        step = max(1, 8 * GATHER_VALUES // max(len(other), 1))
+        for start in range(0, len(self), step):
+            product.add_rest(result[start : start + step], slice(start, start + step))
         return result
 
 
+class SparseProduct:
+    """The dot products of two sets of sparse rows, in two parts.
+
+    Columns that many pairs share go through BLAS as ``dense_parts``, and the rest through an inverted index.
+    """
+
+    def __init__(self, left: SparseRows, right: SparseRows):
+        self._index = right.T
+        n_products = np.bincount(left.cols, minlength=left.shape[1]) * self._index.lengths
+        crowded = n_products > len(left) * len(right) * DENSE_PAIR_SHARE
+        dense = right.dense(crowded)
+        self.dense_parts = (dense if left is right else left.dense(crowded), dense)
+        rare = ~crowded[left.cols]
+        self._rows, self._cols, self._vals = left.rows[rare], left.cols[rare], left.vals[rare]
+        self._right = right
+
+    def add_rest(self, result: np.ndarray, rows: slice, skipped: int = 0, factor: float = 1) -> None:
+        """Add the other columns' products to ``result``, which holds ``rows`` against all but ``skipped`` rows."""
+        index, right, piece = self._index, self._right, slice(*np.searchsorted(self._rows, (rows.start, rows.stop)))
+        cols = self._cols[piece]
+        passed = np.bincount(right.cols[: right.starts[skipped]], minlength=len(index))[cols] if skipped else 0
+        partners = index.lengths[cols] - passed
+        entries = ranges(index.starts[cols] + passed, partners)
+        row_step, column_step = (stride // result.itemsize for stride in result.strides)
+        first_cells = (self._rows[piece] - rows.start) * row_step - skipped * column_step
+        cells = np.repeat(first_cells, partners) + index.cols.take(entries) * column_step
+        np.add.at(result.ravel("K"), cells, np.repeat(factor * self._vals[piece], partners) * index.vals.take(entries))
+
+
 Block = np.ndarray | SparseRows
 
 
@@ -115,11 +138,17 @@ def read_block(rows: Rows, columns: np.ndarray | None) -> Block:
     return SparseRows.over(columns, *ragged(rows, "col_ids"), ragged(rows, "vals")[1])
 
 
-def read_blocks(*batches: Rows) -> list[Block]:
-    """The vectors of several batches of one kind; sparse ones share the columns that any of them uses."""
-    dense = "x" in batches[0].column_names and batches[0].column("x").null_count == 0
-    columns = None if dense else np.unique(np.concatenate([ragged(rows, "col_ids")[1] for rows in batches]))
-    return [read_block(rows, columns) for rows in batches]
+def read_pair(first: Rows, second: Rows) -> tuple[Block, Block]:
+    """The vectors of two batches, which may be the same one; sparse ones share the columns that either uses."""
+    if "x" in first.column_names and first.column("x").null_count == 0:
+        return matrix(first), matrix(second)
+    batches = [first] if first is second else [first, second]
+    lengths, ids = zip(*(ragged(rows, "col_ids") for rows in batches))
+    columns = pa.array(np.concatenate(ids)).dictionary_encode()
+    cols = np.split(columns.indices.to_numpy().astype(np.int64), [len(ids[0])])
+    vals = [ragged(rows, "vals")[1] for rows in batches]
+    blocks = [SparseRows(*parts, len(columns.dictionary)) for parts in zip(lengths, cols, vals)]
+    return blocks[0], blocks[-1]
 
 
 def squared_norms(block: Block) -> np.ndarray:

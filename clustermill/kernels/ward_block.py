@@ -1,5 +1,7 @@
 """Ward merges among the clusters that one task holds."""
 
+from collections.abc import Callable
+
 import numpy as np
 import pyarrow as pa
 
@@ -8,6 +10,8 @@ from clustermill.kernels.distances import Matches, closest, strips
 from clustermill.kernels.sparse import squared_norms
 
 FIRST_ID, LAST_ID = np.iinfo(np.int64).min, np.iinfo(np.int64).max
+# Clusters whose last merge cost was among this share of the cheapest look for a new partner at once.
+DUE_SHARE = 0.3
 
 
 def centroids(rows: Rows) -> np.ndarray:
@@ -20,27 +24,30 @@ def cheapest_merges(
     totals: np.ndarray,
     other_sizes: np.ndarray,
     other_totals: np.ndarray,
-    groups: np.ndarray,
-    other_groups: np.ndarray,
+    rule_out: Callable[[slice, np.ndarray], None],
+    limits: np.ndarray | None = None,
 ) -> Matches:
-    """For each cluster, the other cluster of a different group whose union with it adds the least sum of squares.
+    """For each cluster, the other cluster whose union with it adds the least sum of squares, if within ``limits``.
 
-    Costs come from the clusters' vector sums, not their means: where the sums are exact, equal costs stay equal.
+    ``rule_out`` sets the costs of forbidden pairs in a strip to infinity. Costs come from the clusters' vector
+    sums, not their means: where the sums are exact, equal costs stay equal.
     """
+    inverse, other_inverse = (1 / sizes).astype(np.float32), (1 / other_sizes).astype(np.float32)
 
     def weigh(strip: slice, squared: np.ndarray) -> None:
-        squared /= 1 / sizes[strip, None] + 1 / other_sizes
-        np.putmask(squared, groups[strip, None] == other_groups, np.inf)
+        squared /= inverse[strip, None] + other_inverse
+        rule_out(strip, squared)
 
     def exact(rows: np.ndarray, cols: np.ndarray) -> np.ndarray:
         costs = np.empty(len(rows))
-        for piece in strips(len(rows), totals.shape[1]):
+        for piece in strips(len(rows), 4 * totals.shape[1]):
             m, n = sizes[rows[piece]], other_sizes[cols[piece]]
             gaps = n[:, None] * totals[rows[piece]] - m[:, None] * other_totals[cols[piece]]
             costs[piece] = squared_norms(gaps) / (m * n * (m + n))
         return costs
 
-    return closest(totals / sizes[:, None], other_totals / other_sizes[:, None], adjust=weigh, exact=exact)
+    means, other_means = totals / sizes[:, None], other_totals / other_sizes[:, None]
+    return closest(means, other_means, limits=limits, adjust=weigh, exact=exact)
 
 
 class WardBlock:
@@ -62,8 +69,12 @@ class WardBlock:
 
     def _find_partners(self, rows: np.ndarray) -> None:
         live = np.flatnonzero(self.alive)
+
+        def not_itself(strip: slice, costs: np.ndarray) -> None:
+            costs[np.arange(len(costs)), np.searchsorted(live, rows[strip])] = np.inf
+
         found, partners, costs = cheapest_merges(
-            self.sizes[rows], self.totals[rows], self.sizes[live], self.totals[live], rows, live
+            self.sizes[rows], self.totals[rows], self.sizes[live], self.totals[live], not_itself
         )
         self.partners[rows[found]], self.costs[rows[found]] = live[partners], costs
 
@@ -73,17 +84,28 @@ class WardBlock:
         return (self.costs < self.limits) | wins_tie
 
     def merge_all(self) -> None:
-        """Make every merge that the limits prove right."""
-        positions = np.arange(len(self.ids))
+        """Make every merge that the limits prove right.
+
+        A merge never gives a cluster a cheaper partner than it had. So only clusters that lost their partner look
+        again, and those whose merges were costly anyway wait until the cheaper ones are done.
+        """
+        positions, orphaned = np.arange(len(self.ids)), np.zeros(len(self.ids), bool)
         while True:
-            ready = self.alive & self.prefers_inside()
+            ready = self.alive & ~orphaned & self.prefers_inside()
             mutual = ready & ready[self.partners] & (self.partners[self.partners] == positions)
             left = np.flatnonzero(mutual & (positions < self.partners))
-            if not len(left):
+            if len(left):
+                self._merge(left, self.partners[left])
+                orphaned = self.alive & (orphaned | mutual[self.partners]) & (self.costs <= self.limits)
+                due = orphaned & (self.costs <= np.quantile(self.costs[self.alive], DUE_SHARE))
+                due[self.partners[ready & ~orphaned]] = True
+                due &= orphaned
+            elif orphaned.any():
+                due = orphaned
+            else:
                 return
-            self._merge(left, self.partners[left])
-            # A merge never gives a cluster a cheaper partner than it had, so only the orphaned look again.
-            self._find_partners(np.flatnonzero(self.alive & mutual[self.partners]))
+            self._find_partners(np.flatnonzero(due))
+            orphaned = orphaned & ~due
 
     def _merge(self, left: np.ndarray, right: np.ndarray) -> None:
         m, n = self.sizes[left], self.sizes[right]

@@ -42,14 +42,13 @@ def nearest_neighbours(rows: DataFrame, n_rows: int, cells: Cells, k: int = 1) -
         )
 
     def search(tile: Tile) -> pa.Table:
-        seekers, candidates, squared = _match(tile.guests, tile.hosts, k)
-        useful = squared <= column(tile.guests, "reach")[seekers]
+        seekers, candidates, squared = _match(tile.guests, tile.hosts, k, column(tile.guests, "reach"))
         return table(
-            id=column(tile.guests, "id")[seekers[useful]],
-            tag=column(tile.guests, "tag")[seekers[useful]],
-            neighbour=column(tile.hosts, "id")[candidates[useful]],
-            weight=column(tile.hosts, "weight")[candidates[useful]],
-            distance=np.sqrt(squared[useful]),
+            id=column(tile.guests, "id")[seekers],
+            tag=column(tile.guests, "tag")[seekers],
+            neighbour=column(tile.hosts, "id")[candidates],
+            weight=column(tile.hosts, "weight")[candidates],
+            distance=np.sqrt(squared),
         )
 
     routed = cells.apply(
@@ -64,9 +63,9 @@ def _nearest_first():
     return Window.partitionBy("id", "tag").orderBy("distance", "neighbour")
 
 
-def _match(seekers: pa.Table, candidates: pa.Table, k: int) -> Matches:
+def _match(seekers: pa.Table, candidates: pa.Table, k: int, limits: np.ndarray | None = None) -> Matches:
     if "closed_to" not in candidates.column_names:
-        return closest(matrix(seekers), matrix(candidates), k)
+        return closest(matrix(seekers), matrix(candidates), k, limits=limits)
     tags, tag_of_seeker = np.unique(column(seekers, "tag"), return_inverse=True)
     closed = SparseRows.over(tags, *ragged(candidates, "closed_to")).T
 
@@ -74,7 +73,7 @@ def _match(seekers: pa.Table, candidates: pa.Table, k: int) -> Matches:
         barred = closed[tag_of_seeker[strip]]
         squared[barred.rows, barred.cols] = np.inf
 
-    return closest(matrix(seekers), matrix(candidates), k, adjust=pass_over)
+    return closest(matrix(seekers), matrix(candidates), k, limits=limits, adjust=pass_over)
 
 
 def core_distances(

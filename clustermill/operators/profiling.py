@@ -96,8 +96,11 @@ def class_measures(targets: DataFrame) -> DataFrame:
     return rows.union(always).groupBy("measure").agg(F.sum("value").alias("value"))
 
 
-def profile_matrix(matrix: LabelledMatrix, columns: DataFrame) -> DataFrame:
-    """The whole profile as rows (measure, value). Duplicates are counted exactly, over all rows."""
+def profile_matrix(matrix: LabelledMatrix, columns: DataFrame, duplicates_among: int | None = None) -> DataFrame:
+    """The whole profile as rows (measure, value).
+
+    Duplicates are counted exactly, over all rows or, as a quick check, over the first ``duplicates_among``.
+    """
     n_rows = matrix.targets.count()
     stored = F.coalesce(F.sum("n_stored"), F.lit(0))
     by_column = column_activity(matrix.cells, columns, n_rows).agg(
@@ -109,6 +112,7 @@ def profile_matrix(matrix: LabelledMatrix, columns: DataFrame) -> DataFrame:
         F.count_if("is_empty").alias("empty_columns"),
         F.count_if("is_full").alias("full_columns"),
     )
-    vectors = matrix.without_zeros().rows().select("col_ids", "vals").distinct()
-    by_row = vectors.agg(F.count("*").alias("unique_rows"), (n_rows - F.count("*")).alias("duplicate_rows"))
+    checked = matrix if duplicates_among is None else matrix.first_rows(duplicates_among)
+    vectors = checked.without_zeros().rows().groupBy("col_ids", "vals").count()
+    by_row = vectors.agg(F.count("*").alias("unique_rows"), F.expr("coalesce(sum(count - 1), 0) AS duplicate_rows"))
     return as_measures(by_column).union(as_measures(by_row)).union(class_measures(matrix.targets))

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from clustermill.functions.numbers import squared_norm
 from clustermill.kernels.arrays import column, matrix, positions, ragged, scramble, table, true_cells, uniform_draws
 from clustermill.kernels.distances import paired_squared_distances, squared_distance_strips
-from clustermill.kernels.sparse import SparseRows, read_block, read_blocks
+from clustermill.kernels.sparse import SparseRows, read_block, read_pair
 from clustermill.operators.points import PointSet, map_batches, schema_of
 from clustermill.operators.spatial import Cells, Granularity, keys_per_row
 from clustermill.operators.tiles import Tile, apply_to_tiles
@@ -116,7 +116,7 @@ def close_strips(tile: Tile, squared_radius: float) -> Iterator[tuple[np.ndarray
 
     A pair that belongs to another tile, or that is listed the other way about, is infinitely far apart here.
     """
-    guests, hosts = read_blocks(tile.guests, tile.hosts)
+    guests, hosts = read_pair(tile.guests, tile.hosts)
     lower_keys = _lower_keys(tile) if "all_keys" in tile.hosts.column_names else None
     for strip, squared in squared_distance_strips(guests, hosts, from_diagonal=tile.diagonal):
         if tile.diagonal:
@@ -134,9 +134,10 @@ def close_strips(tile: Tile, squared_radius: float) -> Iterator[tuple[np.ndarray
 
 def _lower_keys(tile: Tile) -> list[SparseRows]:
     """Which keys below the tile's own the guests and the hosts have; a pair belongs to its lowest shared key."""
-    lists = [ragged(rows, "all_keys") for rows in (tile.guests, tile.hosts)]
-    keys = np.unique(lists[0][1])
-    return [SparseRows.over(keys[keys < tile.key], *listed) for listed in lists]
+    lengths, keys = ragged(tile.hosts, "all_keys")
+    lower = np.unique(keys[keys < tile.key])
+    hosts = SparseRows.over(lower, lengths, keys)
+    return [hosts if tile.diagonal else SparseRows.over(lower, *ragged(tile.guests, "all_keys")), hosts]
 
 
 def close_pairs(points: PointSet, radius: float, granularity: Granularity = Granularity()) -> DataFrame:

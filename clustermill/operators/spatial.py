@@ -8,12 +8,11 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from clustermill.execution import task_count
 from clustermill.functions.numbers import uniform
 from clustermill.kernels.arrays import Rows, column, list_array, matrix, table
 from clustermill.kernels.kd_tree import KdTree
 from clustermill.operators.points import map_batches, schema_of
-from clustermill.operators.tiles import LEAST_ROWS_PER_TASK, TILE_ROWS, apply_to_parts
+from clustermill.operators.tiles import TILE_ROWS, apply_to_parts, tasks_for_rows
 
 SAMPLE_PER_CELL = 64
 # A tree of 2^22 cells takes 120 MB. Beyond that, cells grow and are split into parts like any hot key.
@@ -43,7 +42,7 @@ class Cells:
         The top levels are fitted on one sample of bounded size. Each further step refines all cells in parallel,
         every cell on a sample of its own points.
         """
-        n_cells = task_count(points.sparkSession, count, LEAST_ROWS_PER_TASK, granularity.cell_rows)
+        n_cells = max(tasks_for_rows(points.sparkSession, count), math.ceil(count / granularity.cell_rows))
         depth = min(math.ceil(math.log2(n_cells)), MAX_DEPTH)
 
         def sample(levels: int) -> DataFrame:

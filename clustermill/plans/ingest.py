@@ -1,4 +1,4 @@
-"""Build or update the stored matrix from a text feed."""
+"""Build or update the stored matrix from text, and inspect it."""
 
 import logging
 
@@ -7,12 +7,13 @@ from pyspark.sql import functions as F
 
 from clustermill.errors import InvalidInputError
 from clustermill.execution import checkpoint, checkpoint_counted, concurrently, small_frame
-from clustermill.operators.profiling import class_measures
+from clustermill.operators.profiling import class_measures, profile_matrix
 from clustermill.operators.ranking import top_row_per_key
 from clustermill.sources import files
 from clustermill.sources.feed import VERSION_ORDER, invalid_lines, parse_lines, valid_lines
-from clustermill.sources.matrix import LabelledMatrix
-from clustermill.sources.tables import read_table, table_path, write_table
+from clustermill.sources.libsvm import read_libsvm_lines
+from clustermill.sources.matrix import RAW_TABLES, LabelledMatrix
+from clustermill.sources.tables import read_table, require_tables, table_path, write_table
 
 log = logging.getLogger(__name__)
 
@@ -23,9 +24,18 @@ def ingest_feed(spark: SparkSession, feed_folder: str, raw_folder: str) -> DataF
     Invalid lines go to ``rejected_lines``. Returns each line with its ``status``: its problem, ``superseded`` or
     ``stored``; stored lines also have their class, number of entries and the sum of their absolute values.
     """
-    lines, current = _read_feed(spark, feed_folder)
+    return _ingest(read_table(spark, feed_folder, "feed_lines"), raw_folder)
+
+
+def ingest_libsvm(spark: SparkSession, path: str, raw_folder: str) -> DataFrame:
+    """Like :func:`ingest_feed`, from LIBSVM text files."""
+    return _ingest(read_libsvm_lines(spark, path), raw_folder)
+
+
+def _ingest(feed: DataFrame, raw_folder: str) -> DataFrame:
+    lines, current = _parse_feed(feed)
     concurrently(
-        spark,
+        feed.sparkSession,
         lambda: store_matrix(current, raw_folder),
         lambda: write_table(invalid_lines(lines), raw_folder, "rejected_lines"),
     )
@@ -44,7 +54,7 @@ def merge_feed(spark: SparkSession, raw_folder: str, feed_folder: str, merged_fo
     if files.same_place(spark, raw_folder, merged_folder):
         raise InvalidInputError("The merged matrix needs its own folder, so that a failure cannot lose the old one.")
     stored = LabelledMatrix.read(spark, raw_folder).rows().selectExpr("row_id", "struct(y, col_ids, vals) AS old")
-    lines, current = _read_feed(spark, feed_folder)
+    lines, current = _parse_feed(read_table(spark, feed_folder, "feed_lines"))
     sent = current.selectExpr("row_id", "struct(y, col_ids, vals) AS new")
     action = "CASE WHEN new IS NULL THEN 'kept' WHEN old IS NULL THEN 'inserted' ELSE 'replaced' END AS action"
     merged = stored.join(sent, "row_id", "full").selectExpr("row_id", action, "coalesce(new, old) AS row")
@@ -59,6 +69,13 @@ def merge_feed(spark: SparkSession, raw_folder: str, feed_folder: str, merged_fo
     return merged.select("row_id", "action", *_row_summary())
 
 
+def inspect_matrix(spark: SparkSession, raw_folder: str, duplicates_among: int | None = None) -> DataFrame:
+    """The profile of a raw folder, as rows (measure, value); see ``operators.profiling.profile_matrix``."""
+    require_tables(spark, raw_folder, *RAW_TABLES, "matrix_columns")
+    columns = read_table(spark, raw_folder, "matrix_columns")
+    return profile_matrix(LabelledMatrix.read(spark, raw_folder), columns, duplicates_among)
+
+
 def store_matrix(rows: DataFrame, folder: str, terms: DataFrame | None = None) -> None:
     """Write sparse records as a raw folder: cells, targets, columns, and a ``matrix_summary`` of measures.
 
@@ -81,9 +98,9 @@ def store_matrix(rows: DataFrame, folder: str, terms: DataFrame | None = None) -
     concurrently(rows.sparkSession, lambda: matrix.write(folder), describe)
 
 
-def _read_feed(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
+def _parse_feed(feed: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Every line once, parsed, and the current valid line of each matrix row."""
-    lines = checkpoint(parse_lines(read_table(spark, folder, "feed_lines").dropDuplicates(["line_id"])))
+    lines = checkpoint(parse_lines(feed.dropDuplicates(["line_id"])))
     return lines, checkpoint(top_row_per_key(valid_lines(lines), ["row_id"], VERSION_ORDER))
 
 

@@ -10,11 +10,11 @@ from clustermill.operators import profiling, sampling, scaling
 from clustermill.operators.points import PointSet
 from clustermill.operators.projection import fold_divisors, project_rows
 from clustermill.operators.svd import fit_svd
-from clustermill.plans.ingest import ingest_feed, merge_feed
+from clustermill.plans.ingest import ingest_feed, inspect_matrix, merge_feed
 from clustermill.plans.preprocess import preprocess, projection_model, scaled_rows
 from clustermill.scoring.agreement import agreement
-from clustermill.sources.matrix import RAW_TABLES, LabelledMatrix, entries_of
-from clustermill.sources.tables import read_table, require_tables, write_table
+from clustermill.sources.matrix import LabelledMatrix, entries_of
+from clustermill.sources.tables import read_table, write_table
 
 RANK = 20
 SPECTRUM_RANK = 100
@@ -39,8 +39,7 @@ def matrix_export_sparse_rows(spark: SparkSession, folder: str) -> DataFrame:
 
 def inspect_raw_matrix(spark: SparkSession, folder: str) -> DataFrame:
     """Shape, sparsity, duplicate rows, empty and full columns and class counts, as one row per measure."""
-    require_tables(spark, folder, *RAW_TABLES, "matrix_columns")
-    return profiling.profile_matrix(LabelledMatrix.read(spark, folder), read_table(spark, folder, "matrix_columns"))
+    return inspect_matrix(spark, folder)
 
 
 def class_distribution(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,62 +1,52 @@
 """Queries that backfill a streaming job from a stored table and return the job's result."""
 
-from typing import Any
-
 from pyspark.sql import DataFrame, SparkSession
 
-from clustermill.clustering.models import read_saved_model
 from clustermill.execution import scratch_folder
 from clustermill.sources.tables import read_table
-from clustermill.streaming.base import StreamJob
-from clustermill.streaming.feed import ClassBalance, ColumnProfile, MatrixIngest, RowScoring
-from clustermill.streaming.models import BirchSummary, MiniBatchKMeans
-from clustermill.streaming.runs import BestRuns, ExternalScores
-
-# The saved model that the streams start from or score with.
-REPRESENTATION, N_CLUSTERS = "svd_20", 7
+from clustermill.streaming.catalogue import STREAM_JOBS
 
 
-def _backfill(spark: SparkSession, folder: str, job: type[StreamJob], *arguments: Any) -> DataFrame:
-    return job(spark, scratch_folder(spark, "stream"), *arguments).backfill(read_table(spark, folder, job.source))
+def _backfill(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    job = STREAM_JOBS[name](spark, scratch_folder(spark, name), folder)
+    return job.backfill(read_table(spark, folder, job.source))
 
 
 def stream_ingest_feed(spark: SparkSession, folder: str) -> DataFrame:
     """The current version of every matrix row in the feed."""
-    return _backfill(spark, folder, MatrixIngest)
+    return _backfill(spark, folder, "ingest")
 
 
 def stream_column_profile(spark: SparkSession, folder: str) -> DataFrame:
     """Column activity and max-abs divisors of the feed."""
-    return _backfill(spark, folder, ColumnProfile)
+    return _backfill(spark, folder, "column-profile")
 
 
 def stream_class_balance(spark: SparkSession, folder: str) -> DataFrame:
     """Class balance and row density of the feed per day."""
-    return _backfill(spark, folder, ClassBalance)
+    return _backfill(spark, folder, "class-balance")
 
 
 def stream_score_rows(spark: SparkSession, folder: str) -> DataFrame:
     """Every valid line of the feed, assigned to a cluster with the saved projection and centres."""
-    centres = read_saved_model(spark, folder, REPRESENTATION, N_CLUSTERS)
-    return _backfill(spark, folder, RowScoring, read_table(spark, folder, "saved_projection"), centres)
+    return _backfill(spark, folder, "score-rows")
 
 
 def stream_best_runs(spark: SparkSession, folder: str) -> DataFrame:
     """The best run per study, algorithm and representation among the run records."""
-    return _backfill(spark, folder, BestRuns)
+    return _backfill(spark, folder, "best-runs")
 
 
 def stream_external_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Each run's cluster counts, ARI and NMI from the stream of its labels."""
-    return _backfill(spark, folder, ExternalScores, read_table(spark, folder, "point_targets"))
+    return _backfill(spark, folder, "external-scores")
 
 
 def stream_minibatch_kmeans(spark: SparkSession, folder: str) -> DataFrame:
     """The saved k-means model after learning from the points batch by batch."""
-    centres = read_saved_model(spark, folder, REPRESENTATION, N_CLUSTERS)
-    return _backfill(spark, folder, MiniBatchKMeans, REPRESENTATION, centres)
+    return _backfill(spark, folder, "kmeans")
 
 
 def stream_birch_summary(spark: SparkSession, folder: str) -> DataFrame:
     """The points condensed into BIRCH subclusters batch by batch."""
-    return _backfill(spark, folder, BirchSummary, REPRESENTATION)
+    return _backfill(spark, folder, "birch")

@@ -16,7 +16,7 @@ MEASURES = ("n_clusters_found", "n_noise", "silhouette", "davies_bouldin", "cali
 def cluster_points(labels: DataFrame, vectors: DataFrame) -> tuple[ClusteredPoints, DataFrame]:
     """The labelled points among ``vectors`` (rep, row_id, ...), and the names (run, run_id, rep) of their runs."""
     labellings = Labellings.gather(labels)
-    return ClusteredPoints(checkpoint(labellings.frame.join(vectors, ["rep", "row_id"]))), labellings.names()
+    return ClusteredPoints(checkpoint(labellings.frame.join(vectors, ["row_id", "rep"]))), labellings.names()
 
 
 def internal_scores(points: ClusteredPoints, silhouette_sample: int | None = None) -> DataFrame:
@@ -50,7 +50,7 @@ def evaluate(
     """
     labellings = Labellings.gather(labels)
     located = vectors.withColumn("has_vector", F.lit(True))
-    rows = checkpoint(labellings.frame.join(located, ["rep", "row_id"], "left"))
+    rows = checkpoint(labellings.frame.join(located, ["row_id", "rep"], "left"))
     contingency = (
         rows.join(targets, "row_id", "left")
         .selectExpr("explode(clusters) AS cluster", "y")

@@ -40,7 +40,7 @@ class Labellings:
         runs = sorted(zip(found["run_id"].to_pylist(), found["rep"].to_pylist()))
         numbered = labels.join(cls(runs, labels).names(), ["run_id", "rep"])
         clusters = F.expr(f"sort_array(collect_set({CLUSTER})) AS clusters")
-        return cls(runs, numbered.groupBy("rep", "row_id").agg(clusters))
+        return cls(runs, numbered.groupBy("row_id", "rep").agg(clusters))
 
     def names(self) -> DataFrame:
         """(run, run_id, rep), hinted for broadcast: there are at most ``MAX_RUNS``."""

@@ -7,6 +7,10 @@ DEFAULT_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     # Split hot join keys even where that costs one more shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Vectors and labels compress well but take long to work through, so small shuffles stay spread over the cores.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
+    # Entries and labels are gathered into short lists per point; that is faster by hashing than by sorting.
+    "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "65536",
     # Iterative jobs checkpoint every pass; Spark drops the files of passes that nothing uses any more.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.checkpoint.compress": "true",

@@ -18,7 +18,7 @@ RANKS = (100, 50, 20, 3, 2)
 
 def well_formed_points(vectors: DataFrame) -> DataFrame:
     """Each row of (rep, row_id, x) once, if ``x`` is the R finite numbers that ``svd_R`` calls for."""
-    return vectors.where(is_vector("x", representation_rank("rep"))).dropDuplicates(["rep", "row_id"])
+    return vectors.where(is_vector("x", representation_rank("rep"))).dropDuplicates(["row_id", "rep"])
 
 
 def read_dense_points(spark: SparkSession, folder: str, *names: str) -> DataFrame:
@@ -61,7 +61,7 @@ def store_representations(vectors: DataFrame, folder: str, ranks: Sequence[int]
         .when(~is_vector("x", rank), "not_finite")
         .otherwise("stored")
     )
-    distinct = vectors.groupBy("rep", "row_id").agg(F.first("x").alias("x"), F.count("*").alias("n_copies"))
+    distinct = vectors.groupBy("row_id", "rep").agg(F.first("x").alias("x"), F.count("*").alias("n_copies"))
     checked = checkpoint(distinct.withColumn("status", status))
     accepted = checked.where("status = 'stored'").select("rep", "row_id", "x")
     rejected = checked.where("status != 'stored'").selectExpr("rep", "row_id", "x", "status AS reason")

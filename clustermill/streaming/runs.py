@@ -20,10 +20,9 @@ class BestRuns(AggregatingJob):
     def transform(self, stream: DataFrame) -> DataFrame:
         records = distinct_records(typed_records(stream).select(*self.keys, "run_seq", "ari", "runtime_sec"))
         best = F.expr("min(if(ari IS NULL, NULL, struct(-ari AS place, run_seq, ari, runtime_sec))) AS best")
-        return (
-            records.groupBy(*self.keys)
-            .agg(F.count("*").alias("n_runs"), best)
-            .selectExpr(*self.keys, "n_runs", "best.run_seq AS best_run_seq", "best.ari AS best_ari", "best.runtime_sec")
+        groups = records.groupBy(*self.keys).agg(F.count("*").alias("n_runs"), best)
+        return groups.selectExpr(
+            *self.keys, "n_runs", "best.run_seq AS best_run_seq", "best.ari AS best_ari", "best.runtime_sec"
         )
 
     def result(self) -> DataFrame:

@@ -6,6 +6,8 @@ from math import comb, log
 import numpy as np
 import pandas as pd
 
+from clustermill.scoring.evaluation import MEASURES
+
 
 def load_dense(folder: str, rep: str) -> tuple[np.ndarray, np.ndarray]:
     rows = pd.read_parquet(f"{folder}/dense_points.parquet").query("rep == @rep").drop_duplicates("row_id")
@@ -201,3 +203,24 @@ def agreement(a, b) -> list[float]:
     joint, of_a, of_b = (-sum(size / n * log(size / n) for size in counter.values()) for counter in counters)
     expected = in_a * in_b / comb(n, 2)
     return [(both - expected) / ((in_a + in_b) / 2 - expected), 2 * (of_a + of_b - joint) / (of_a + of_b)]
+
+
+def all_measures(points_folder: str, labels: pd.DataFrame) -> pd.DataFrame:
+    """The seven measures of every run in ``labels``, by run_id."""
+    classes, rows = load_classes(points_folder), []
+    for rep, of_rep in labels.drop_duplicates().groupby("rep"):
+        ids, vectors = np.empty(0), np.empty((0, 30))
+        if rep == "full_sparse":
+            matrix = load_sparse(points_folder)
+            ids, vectors = matrix.index, matrix.to_numpy()
+        elif rep.startswith("svd_"):
+            ids, vectors = load_dense(points_folder, rep)
+        apart = distances(vectors)
+        for run_id, run in of_rep.groupby("run_id", observed=True):
+            label = run.set_index("row_id").label
+            used, known = np.isin(ids, label.index), label[label.index.isin(classes.index)]
+            internal = internal_scores(vectors[used], apart[used][:, used], label[ids[used]].to_numpy())
+            internal[1:] = [np.nan] * 2 if rep == "full_sparse" else internal[1:]
+            counts = label[label != -1].nunique(), (label == -1).sum()
+            rows.append((run_id, *counts, *internal, *agreement(known, classes[known.index])))
+    return pd.DataFrame(rows, columns=["run_id", *MEASURES]).set_index("run_id").sort_index()

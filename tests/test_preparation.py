@@ -69,7 +69,8 @@ def test_ingest_stores_exactly_the_current_lines_and_can_be_repeated(spark, smal
     found = [(row.row_id, row.y, len(row.vals)) for row in stored_rows(spark, tmp_path)]
     assert found == list(zip(stored.row_id, stored.y, stored.n_entries))
 
-    rejected, invalid = pd.read_parquet(tmp_path / "rejected_lines.parquet"), ~lines.status.isin(["stored", "superseded"])
+    rejected = pd.read_parquet(tmp_path / "rejected_lines.parquet")
+    invalid = ~lines.status.isin(["stored", "superseded"])
     assert sorted(zip(rejected.line_id, rejected.reason)) == sorted(zip(lines.line_id[invalid], lines.status[invalid]))
     summary = pd.read_parquet(tmp_path / "matrix_summary.parquet").set_index("measure").value
     profile = fetch(matrix.inspect_raw_matrix(spark, str(tmp_path))).set_index("measure").value

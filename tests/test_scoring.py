@@ -32,29 +32,9 @@ def assert_silhouettes(found, apart):
     np.testing.assert_allclose(fetch(found, "run", "row_id").silhouette, np.concatenate(expected), atol=1e-9)
 
 
-def expected_measures(points_folder: str, labels: pd.DataFrame) -> pd.DataFrame:
-    classes, rows = brute_force.load_classes(points_folder), []
-    for rep, of_rep in labels.drop_duplicates().groupby("rep"):
-        ids, vectors = np.empty(0), np.empty((0, 30))
-        if rep == "full_sparse":
-            matrix = brute_force.load_sparse(points_folder)
-            ids, vectors = matrix.index, matrix.to_numpy()
-        elif rep.startswith("svd_"):
-            ids, vectors = brute_force.load_dense(points_folder, rep)
-        apart = brute_force.distances(vectors)
-        for run_id, run in of_rep.groupby("run_id", observed=True):
-            label = run.set_index("row_id").label
-            used, known = np.isin(ids, label.index), label[label.index.isin(classes.index)]
-            internal = brute_force.internal_scores(vectors[used], apart[used][:, used], label[ids[used]].to_numpy())
-            internal[1:] = [np.nan] * 2 if rep == "full_sparse" else internal[1:]
-            counts = label[label != -1].nunique(), (label == -1).sum()
-            rows.append((run_id, *counts, *internal, *brute_force.agreement(known, classes[known.index])))
-    return pd.DataFrame(rows, columns=["run_id", *MEASURES]).set_index("run_id").sort_index()
-
-
 @pytest.fixture(scope="module")
 def stored_measures(odd_folder):
-    return expected_measures(odd_folder, pd.read_parquet(f"{odd_folder}/run_labels.parquet"))
+    return brute_force.all_measures(odd_folder, pd.read_parquet(f"{odd_folder}/run_labels.parquet"))
 
 
 def test_stored_runs_get_the_textbook_measures(spark, odd_folder, stored_measures):

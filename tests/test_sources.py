@@ -52,8 +52,9 @@ def test_upserts_survive_late_rows_repeats_and_a_failed_merge(spark, tmp_path, c
     new, late = [("a", 2, "new"), (None, 1, "x"), (None, 2, None)], [("a", 1, "late"), ("b", 1, "b")]
     for delivery in (new, late, late):
         table.merge(spark.createDataFrame(delivery, schema))
+    failing = spark.range(1).selectExpr("'a' AS key", "9 AS version", "string(raise_error('stop')) AS value")
     with pytest.raises(PySparkException):
-        table.merge(spark.range(1).selectExpr("'a' AS key", "9 AS version", "string(raise_error('stop')) AS value"), one_per_key=True)
+        table.merge(failing, one_per_key=True)
     assert rows_of(table.read()) == [("a", 2, "new"), ("b", 1, "b"), (None, 2, None)]
     table.merge(spark.createDataFrame([("b", 3, "next")], schema))
     assert ("b", 3, "next") in rows_of(table.read())
