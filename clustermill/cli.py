@@ -74,7 +74,7 @@ def _reports(spark: SparkSession, args: Arguments) -> DataFrame:
 
 def _study(spark: SparkSession, args: Arguments) -> DataFrame:
     """Run a whole study, or go on with one that was stopped."""
-    settings = {name: getattr(args, name) for name in ("resume", "sample_size", "seed", "silhouette_sample")}
+    settings = {name: getattr(args, name) for name in ("resume", "sample_size", "seed", "silhouette_tolerance")}
     return run_study(spark, args.raw, args.study, **settings).orderBy("run_seq").select("run_id", *MEASURES, "selected")
 
 
@@ -91,7 +91,7 @@ def _named_run(args: Arguments) -> Run:
 
 
 def _make_runs(spark: SparkSession, args: Arguments, runs: list[Run] | None) -> DataFrame:
-    settings = {name: getattr(args, name) for name in ("resume", "silhouette_sample", "parallel_fits")}
+    settings = {name: getattr(args, name) for name in ("resume", "silhouette_tolerance", "parallel_fits")}
     records = run_experiments(spark, args.processed, args.results, args.models, runs, **settings)
     return records.select("run_id", *MEASURES, "model_saved")
 
@@ -132,7 +132,7 @@ def build_parser() -> argparse.ArgumentParser:
         sampled.add_argument("--all-rows", dest="sample_size", action="store_const", help="cluster without sampling")
         sampled.add_argument("--seed", type=int, default=SEED)
     for scored in (many, one, study):
-        scored.add_argument("--silhouette-sample", type=int, metavar="N", help="estimate silhouettes from N points")
+        scored.add_argument("--silhouette-tolerance", type=float, help="estimate silhouettes this closely, say 0.02")
     for fitted in (many, one):
         fitted.add_argument("--resume", action="store_true", help="keep the runs that are already finished")
         fitted.add_argument("--parallel-fits", type=int, default=PARALLEL_FITS)

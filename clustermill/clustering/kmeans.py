@@ -105,12 +105,13 @@ def tally(points: PointSet, models: Sequence[Centres]) -> list[Tally]:
 
 def refit(points: PointSet, models: Sequence[Centres], iterations: int) -> list[tuple[Centres, Tally]]:
     """Run Lloyd's algorithm from given centres. Returns each final model with its last assignment."""
-    tallies = tally(points, models)
-    for _ in range(iterations):
-        moved = [Centres(t.means(model.vectors), model.columns) for model, t in zip(models, tallies)]
-        if all(np.array_equal(new.vectors, old.vectors) for new, old in zip(moved, models)):
-            break
-        models, tallies = moved, tally(points, moved)
+    with points.cached():
+        tallies = tally(points, models)
+        for _ in range(iterations):
+            moved = [Centres(t.means(model.vectors), model.columns) for model, t in zip(models, tallies)]
+            if all(np.array_equal(new.vectors, old.vectors) for new, old in zip(moved, models)):
+                break
+            models, tallies = moved, tally(points, moved)
     return list(zip(models, tallies))
 
 
@@ -136,15 +137,16 @@ def fit_kmeans(
     require_model_size(per_start)
 
     best = {k: (np.inf, None) for k in cluster_counts}
-    mean, spread = _mean_and_spread(points)
-    at_once = MODEL_VALUES // per_start
-    for first in range(0, n_starts, at_once):
-        seeds = [seed * n_starts + start for start in range(first, min(first + at_once, n_starts))]
-        batches = _draw_batches(points, mean, spread, seeds, max(START_BATCHES * batch_size, 8 * cluster_counts[-1]))
-        stack = _train_starts(batches, seeds, cluster_counts, columns, mean)
-        sizes = cluster_counts * (len(stack) // sum(cluster_counts))
-        for k, found in _refine(points, stack, sizes, mean, max_passes).items():
-            best[k] = min(best[k], found, key=lambda candidate: candidate[0])
+    at_once, n_drawn = MODEL_VALUES // per_start, max(START_BATCHES * batch_size, 8 * cluster_counts[-1])
+    with points.cached():
+        mean, spread = _mean_and_spread(points)
+        for first in range(0, n_starts, at_once):
+            seeds = [seed * n_starts + start for start in range(first, min(first + at_once, n_starts))]
+            batches = _draw_batches(points, mean, spread, seeds, n_drawn)
+            stack = _train_starts(batches, seeds, cluster_counts, columns, mean)
+            sizes = cluster_counts * (len(stack) // sum(cluster_counts))
+            for k, found in _refine(points, stack, sizes, mean, max_passes).items():
+                best[k] = min(best[k], found, key=lambda candidate: candidate[0])
     return {k: Centres(vectors, columns) for k, (_, vectors) in best.items()}
 
 

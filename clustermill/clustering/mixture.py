@@ -94,11 +94,12 @@ def fit_mixtures(
     max_iterations: int = MAX_ITERATIONS,
 ) -> dict[int, Mixture]:
     """A mixture per cluster count, started from the clusters that k-means finds."""
-    starts = {k: Mixture.around(model.vectors) for k, model in fit_kmeans(points, cluster_counts, seed).items()}
-    if points.count == 0:
-        return starts
-    starts = {k: mixture for k, (mixture, _) in _step(points, starts, 0, by_nearest_mean=True).items()}
-    return improve_mixtures(points, starts, max_iterations, tolerance)
+    with points.cached():
+        starts = {k: Mixture.around(model.vectors) for k, model in fit_kmeans(points, cluster_counts, seed).items()}
+        if points.count == 0:
+            return starts
+        starts = {k: mixture for k, (mixture, _) in _step(points, starts, 0, by_nearest_mean=True).items()}
+        return improve_mixtures(points, starts, max_iterations, tolerance)
 
 
 def improve_mixtures(
@@ -107,14 +108,15 @@ def improve_mixtures(
     """Iterate until a mixture's mean log density changes by less than ``tolerance``. All share each pass."""
     results = dict(mixtures)
     densities = dict.fromkeys(results, -np.inf) if points.count else {}
-    for iteration in range(1, max_iterations + 1):
-        if not densities:
-            break
-        for key, (improved, density) in _step(points, {key: results[key] for key in densities}, iteration).items():
-            if abs(density - densities[key]) < tolerance:
-                del densities[key]
-            else:
-                results[key], densities[key] = improved, density
+    with points.cached():
+        for iteration in range(1, max_iterations + 1):
+            if not densities:
+                break
+            for key, (improved, density) in _step(points, {key: results[key] for key in densities}, iteration).items():
+                if abs(density - densities[key]) < tolerance:
+                    del densities[key]
+                else:
+                    results[key], densities[key] = improved, density
     return results
 
 

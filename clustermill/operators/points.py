@@ -2,7 +2,8 @@
 
 import math
 import threading
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Iterator
+from contextlib import contextmanager
 
 import numpy as np
 import pyarrow as pa
@@ -11,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clustermill.errors import InvalidInputError, TooLargeError
-from clustermill.execution import broadcast_if_small, checkpoint, checkpoint_counted, collect_bounded
+from clustermill.execution import broadcast_if_small, checkpoint, checkpoint_counted, collect_if_small
 from clustermill.kernels.arrays import column, offsets
 
 # The most numbers that a model, or one task's contribution to it, may hold: 256 MB.
@@ -60,6 +61,7 @@ class PointSet:
         self._longest = longest or 0
         self._derived: dict[str, object] = {}
         self._locks: dict[str, threading.Lock] = {}
+        self._vectors, self._cache_lock, self._n_cache_users = self.frame.select(*self.vector), threading.Lock(), 0
 
     def _once[T](self, name: str, compute: Callable[[], T]) -> T:
         with self._locks.setdefault(name, threading.Lock()):
@@ -67,20 +69,45 @@ class PointSet:
                 self._derived[name] = compute()
             return self._derived[name]
 
-    @property
-    def columns(self) -> np.ndarray | None:
-        """The sorted ids of the columns that sparse points use; None for dense points."""
+    def _used_columns(self) -> tuple[np.ndarray | None, int]:
+        """The sorted ids of the columns in use, unless they are too many for a model, and their number."""
 
-        def collect() -> np.ndarray:
+        def find() -> tuple[np.ndarray | None, int]:
             used = self.frame.select(F.explode("col_ids").alias("col_id")).distinct()
-            return np.sort(column(collect_bounded(used, MODEL_VALUES, "columns in use"), "col_id"))
+            found = collect_if_small(used, MODEL_VALUES // 8)
+            return (None, used.count()) if found is None else (np.sort(column(found, "col_id")), len(found))
+
+        return self._once("columns", find)
 
-        return self._once("columns", collect) if self.sparse else None
+    @property
+    def columns(self) -> np.ndarray | None:
+        """The sorted ids of the columns that sparse points use; None for dense points."""
+        if not self.sparse:
+            return None
+        ids, count = self._used_columns()
+        if ids is None:
+            raise TooLargeError(f"{count:,} columns are too many for a model; reduce the points first.")
+        return ids
 
     @property
     def width(self) -> int:
         """The number of coordinates that a centre of these points has."""
-        return len(self.columns) if self.sparse else self._longest
+        return self._used_columns()[1] if self.sparse else self._longest
+
+    @contextmanager
+    def cached(self) -> Iterator[None]:
+        """Keep the vectors on the executors during repeated calls of :meth:`sum`; the checkpoint backs them up."""
+        with self._cache_lock:
+            self._n_cache_users += 1
+            if self._n_cache_users == 1:
+                self._vectors.persist()
+        try:
+            yield
+        finally:
+            with self._cache_lock:
+                self._n_cache_users -= 1
+                if self._n_cache_users == 0:
+                    self._vectors.unpersist()
 
     @property
     def sites(self) -> "Sites":
@@ -103,10 +130,9 @@ class PointSet:
         size = int(bounds[-1])
         require_model_size(size)
         fan_in = min(MAX_FAN_IN, max(2, MODEL_VALUES // max(size, 1)))
-        vectors = self._once("vectors", lambda: self.frame.select(*self.vector))
-        n_sums = self._once("partitions", lambda: vectors.rdd.getNumPartitions())
+        n_sums = self._once("partitions", lambda: self.frame.rdd.getNumPartitions())
 
-        sums = _sum_per_task(vectors, lambda batch: [np.concatenate([np.ravel(part) for part in kernel(batch)])], size)
+        sums = _sum_per_task(self._vectors, lambda batch: [np.concatenate(list(map(np.ravel, kernel(batch))))], size)
         while n_sums > fan_in:
             n_sums = math.ceil(n_sums / fan_in)
             sums = _sum_per_task(sums.repartitionById(n_sums, "task").sortWithinPartitions("task"), _read_sums, size)

@@ -24,7 +24,7 @@ from clustermill.operators.tiles import Tile, apply_to_tiles
 RADIUS_TOLERANCE = 1e-9
 
 RANKED_COLUMNS = 65_536
-MINHASH_BANDS = 20
+MINHASH_BANDS = 10
 MINHASH_BUCKET_ROWS = 256
 
 
@@ -76,7 +76,7 @@ def route_by_minhash(sites: DataFrame, count: int, seed: int = 42) -> DataFrame:
     """Sparse unit vectors meet where two weighted min-hashes agree (Moulton and Jiang, 2018).
 
     Every site goes to a fixed number of small buckets, so the work grows about linearly. Two sites with a
-    cosine of 0.7 typically share a bucket with a chance above 95 %, and closer ones almost surely.
+    cosine of 0.7 typically share a bucket with a chance of 90 % or more, and closer ones almost surely.
     """
     n_buckets = math.ceil(max(count, 1) / MINHASH_BUCKET_ROWS)
 

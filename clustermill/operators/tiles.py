@@ -94,9 +94,8 @@ def apply_to_tiles(
     else:
         placed = place(checkpoint(rows))
         sizes = placed.groupBy("key").agg(F.expr("count_if(NOT visiting) AS h"), F.expr("count_if(visiting) AS v"))
-        sizes, n_keys, n_pairs = checkpoint_counted(
-            sizes, F.count("*"), F.expr(f"coalesce(sum(double(h) * (v + {int(among_hosts)} * h / 2)), 0D)")
-        )
+        sizes = sizes.selectExpr("*", f"h * (v + if({among_hosts}, (h - 1) / 2, 0D)) AS pairs").where("pairs > 0")
+        sizes, n_keys, n_pairs = checkpoint_counted(sizes, F.count("*"), F.expr("coalesce(sum(pairs), 0D)"))
         parts = sizes.selectExpr(
             "key", f"int(ceil(h / {tile_rows})) AS host_parts", f"int(ceil(v / {tile_rows})) AS visitor_parts"
         )

@@ -8,7 +8,7 @@ from clustermill.operators.points import PointSet
 from clustermill.scoring.agreement import external_scores
 from clustermill.scoring.centroids import Centroids, calinski_harabasz, davies_bouldin, davies_bouldin_ratios
 from clustermill.scoring.runs import CLUSTER, LABEL_OF_CLUSTER, RUN_OF_CLUSTER, ClusteredPoints, Labellings
-from clustermill.scoring.silhouette import ESTIMATE_POINTS, mean_silhouettes, point_silhouettes
+from clustermill.scoring.silhouette import estimated_silhouettes, mean_silhouettes, point_silhouettes
 
 MEASURES = ("n_clusters_found", "n_noise", "silhouette", "davies_bouldin", "calinski_harabasz", "ari", "nmi")
 
@@ -19,11 +19,13 @@ def cluster_points(labels: DataFrame, vectors: DataFrame) -> tuple[ClusteredPoin
     return ClusteredPoints(checkpoint(labellings.frame.join(vectors, ["row_id", "rep"]))), labellings.names()
 
 
-def internal_scores(points: ClusteredPoints, silhouette_sample: int | None = None) -> DataFrame:
+def internal_scores(points: ClusteredPoints, silhouette_tolerance: float | None = None) -> DataFrame:
     """Per run with points: its shape, silhouette, and for dense points Davies-Bouldin and Calinski-Harabasz."""
 
     def by_distances() -> DataFrame:
-        return checkpoint(mean_silhouettes(point_silhouettes(points, silhouette_sample)))
+        if silhouette_tolerance:
+            return estimated_silhouettes(points, silhouette_tolerance)
+        return checkpoint(mean_silhouettes(point_silhouettes(points)))
 
     def by_centroids() -> DataFrame:
         if "x" not in points.frame.columns:
@@ -40,13 +42,13 @@ def internal_scores(points: ClusteredPoints, silhouette_sample: int | None = Non
 
 
 def evaluate(
-    labels: DataFrame, vectors: DataFrame, targets: DataFrame, *, silhouette_sample: int | None = None
+    labels: DataFrame, vectors: DataFrame, targets: DataFrame, *, silhouette_tolerance: float | None = None
 ) -> DataFrame:
     """One row (run_id, rep, the seven measures) per run in ``labels`` (run_id, rep, row_id, label).
 
     ``vectors`` holds each point once per representation: (rep, row_id) with ``x``, or with ``col_ids`` and ``vals``.
     Counts cover all of a run's rows, internal measures those with a vector, and ARI and NMI those with a class.
-    A measure that does not apply is null. ``silhouette_sample`` estimates the silhouette from that many points.
+    A measure that does not apply is null. With a ``silhouette_tolerance``, the silhouette is estimated.
     """
     labellings = Labellings.gather(labels)
     located = vectors.withColumn("has_vector", F.lit(True))
@@ -61,7 +63,7 @@ def evaluate(
     external, internal = concurrently(
         labels.sparkSession,
         lambda: checkpoint(external_scores(checkpoint(contingency), ["run"])),
-        lambda: internal_scores(ClusteredPoints(rows.where("has_vector")), silhouette_sample),
+        lambda: internal_scores(ClusteredPoints(rows.where("has_vector")), silhouette_tolerance),
     )
     scores = external.join(F.broadcast(internal), "run", "left").join(labellings.names(), "run")
     return scores.select("run_id", "rep", *MEASURES)
@@ -74,7 +76,7 @@ def choose_by_silhouette(points: PointSet, labels: DataFrame) -> DataFrame:
     per_point = labels.withColumnRenamed("n_clusters", "run").groupBy("row_id")
     per_point = per_point.agg(F.expr(f"collect_set({CLUSTER}) AS clusters")).withColumn("rep", F.lit("points"))
     clustered = ClusteredPoints(checkpoint(per_point.join(points.frame, "row_id")))
-    scores = dict(mean_silhouettes(point_silhouettes(clustered, ESTIMATE_POINTS)).collect())
+    scores = dict(estimated_silhouettes(clustered).collect())
     best = max(sorted(scores), key=scores.get, default=None)
     verdicts = [(shape.run, scores.get(shape.run), shape.run == best) for shape in clustered.shapes]
     verdicts = small_frame(points.spark, verdicts, "n_clusters int, silhouette double, chosen boolean")

@@ -3,6 +3,7 @@
 Runs are numbered, and a *cluster* is one BIGINT that holds the run's number above the label.
 """
 
+import math
 from collections import Counter
 from dataclasses import dataclass
 from typing import NamedTuple
@@ -85,6 +86,13 @@ class ClusteredPoints:
         for _, rep, *_, n_first in rows:
             self.points_per_rep[rep] += n_first
 
+    def coverage_class(self, shape: RunShape) -> int:
+        """0 for a run with over a quarter of its representation's points, 1 for over a sixteenth, and so on.
+
+        Runs share work only within a class, so that a small run neither slows the large ones nor pays for them.
+        """
+        return int(math.log(self.points_per_rep[shape.rep] / shape.n_points, 4))
+
     def shape_frame(self) -> DataFrame:
         """(run, n_points, n_groups, scoreable) for every run that has points."""
         rows = [(shape.run, shape.n_points, shape.n_groups, shape.scoreable) for shape in self.shapes]

@@ -7,8 +7,8 @@ from clustermill.clustering.kmeans import Centres, assign
 from clustermill.execution import checkpoint, concurrently
 from clustermill.operators.projection import fold_divisors, project_rows
 from clustermill.operators.scaling import divisor_of
+from clustermill.plans.ingest import store_matrix
 from clustermill.sources.feed import VERSION_ORDER, invalid_lines, parse_lines, valid_lines
-from clustermill.sources.matrix import LabelledMatrix
 from clustermill.sources.tables import SCHEMAS
 from clustermill.sources.versions import UpsertTable, Versions
 from clustermill.streaming.base import AggregatingJob, StreamJob
@@ -46,9 +46,10 @@ class MatrixIngest(StreamJob):
     def result(self) -> DataFrame:
         return self.rows.read().select("row_id", "line_id", "y", "col_ids", "vals")
 
-    def matrix(self) -> LabelledMatrix:
-        """The stored rows as the cells and targets that the batch jobs take."""
-        return LabelledMatrix.from_rows(self.result())
+    def publish(self, raw_folder: str) -> None:
+        """Write the current matrix and targets as a raw folder, from which a study can start."""
+        self.rows.compact()
+        store_matrix(self.result(), raw_folder)
 
 
 class ColumnProfile(AggregatingJob):

@@ -8,7 +8,7 @@ from clustermill.queries import scores
 from clustermill.scoring.agreement import agreement
 from clustermill.scoring.centroids import Centroids, calinski_harabasz, davies_bouldin, davies_bouldin_ratios
 from clustermill.scoring.evaluation import MEASURES, cluster_points, evaluate
-from clustermill.scoring.silhouette import Slicing, point_silhouettes, squared_point_silhouettes
+from clustermill.scoring.silhouette import Slicing, estimated_silhouettes, point_silhouettes, squared_point_silhouettes
 from tests import brute_force
 from tests.frames import FINE, clumps, dense_frame, documents, fetch, spaced_ids, sparse_frame
 
@@ -18,6 +18,8 @@ RUNS = {
     "few": RNG.integers(3, size=N),
     "many": np.where(RNG.random(N) < 0.4, -1, RNG.integers(150, size=N)),
     "short": RNG.integers(-1, 5, size=N - 90),
+    "tiny": RNG.integers(2, size=70),
+    "tiny too": RNG.integers(4, size=60),
 }
 
 
@@ -79,11 +81,20 @@ def test_silhouettes_add_up_over_slices(spark, sparse):
 
 def test_sampled_points_keep_their_exact_scores(spark):
     points, _ = cluster_points(*clustered(spark, dense_frame(spark, clumps(N, 4))))
-    both = fetch(point_silhouettes(points, 100)).merge(fetch(point_silhouettes(points)), on=["run", "row_id"])
+    sampled = fetch(point_silhouettes(points, dict.fromkeys(range(3), 100)))
+    both = sampled.merge(fetch(point_silhouettes(points)), on=["run", "row_id"])
     assert both.groupby("run").size().between(70, 130).tolist() == [True] * 3
     np.testing.assert_allclose(both.silhouette_x, both.silhouette_y, atol=1e-9)
 
 
+def test_a_pilot_that_is_too_small_is_followed_by_a_larger_sample(spark):
+    vectors = clumps(N, 4)
+    points, _ = cluster_points(*clustered(spark, dense_frame(spark, vectors)))
+    exact = [brute_force.silhouettes(brute_force.distances(vectors[: len(r)]), r).mean() for r in RUNS.values()]
+    found = fetch(estimated_silhouettes(points, tolerance=0.005, pilot_points=30), "run")
+    np.testing.assert_allclose(found.silhouette, exact, atol=0.005)
+
+
 def test_centroids_too_many_to_broadcast_give_the_same_scores(spark):
     vectors = clumps(N, 4) + 1e6
     apart = brute_force.distances(vectors)
@@ -96,12 +107,15 @@ def test_centroids_too_many_to_broadcast_give_the_same_scores(spark):
 
 
 def test_left_out_points_find_their_nearest_labelled_point_across_cells(spark):
-    vectors, n_labelled = clumps(N, 3), len(RUNS["short"])
+    vectors = clumps(N, 3)
     vectors[-30:] += 40
     found = fetch(extend_labels(*clustered(spark, dense_frame(spark, vectors)), FINE), "row_id")
-    nearest = brute_force.distances(vectors[n_labelled:], vectors[:n_labelled]).argmin(axis=1)
-    assert found.nearest_row_id.tolist() == spaced_ids(N)[nearest].tolist()
-    assert found.label.tolist() == RUNS["short"][nearest].tolist()
+    assert set(found.run_id) == {"short", "tiny", "tiny too"}
+    for name, rows in found.groupby("run_id"):
+        labelled, left_out = np.split(vectors, [len(RUNS[name])])
+        nearest = brute_force.distances(left_out, labelled).argmin(axis=1)
+        assert rows.nearest_row_id.tolist() == spaced_ids(N)[nearest].tolist()
+        assert rows.label.tolist() == RUNS[name][nearest].tolist()
 
 
 def test_class_separation_of_embeddings(spark, odd_folder):

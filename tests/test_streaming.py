@@ -6,6 +6,7 @@ from pyspark.errors import StreamingQueryException
 
 from clustermill.clustering.kmeans import Centres
 from clustermill.queries import streams
+from clustermill.sources.matrix import LabelledMatrix
 from clustermill.sources.tables import SCHEMAS
 from clustermill.streaming.feed import ColumnProfile, MatrixIngest, RowScoring
 from clustermill.streaming.models import BirchSummary, MiniBatchKMeans
@@ -47,7 +48,9 @@ def test_ingest_keeps_the_newest_valid_line(spark, tmp_path):
     job = MatrixIngest(spark, str(tmp_path))
     assert result_despite_a_crash(job, FEED) == [(7, 1, "a", [1, 2], [2, 0]), (8, 4, None, [], [])]
     assert [(row.line_id, row.reason) for row in job.rejected.read().collect()] == [(3, "bad_pair")]
-    assert (job.matrix().cells.count(), job.matrix().targets.count()) == (2, 2)
+    job.publish(f"{tmp_path}/raw")
+    published = LabelledMatrix.read(spark, f"{tmp_path}/raw").rows()
+    assert sorted(published.collect()) == sorted(job.result().drop("line_id").collect())
 
 
 def test_aggregates_count_each_line_once(spark, tmp_path):
