@@ -20,8 +20,9 @@ from clustermill.plans.study import run_study
 from clustermill.scoring.evaluation import MEASURES
 from clustermill.session import build_session
 from clustermill.sources.representations import read_points
-from clustermill.sources.tables import write_table
+from clustermill.sources.tables import read_table, write_table
 from clustermill.streaming.catalogue import STREAM_JOBS
+from clustermill.streaming.feed import MatrixIngest
 
 SHOWN_ROWS = 100
 
@@ -85,6 +86,12 @@ def _stream(spark: SparkSession, args: Arguments) -> DataFrame:
     return job.result()
 
 
+def _publish(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Write the matrix that the ingest stream has built as a raw folder."""
+    MatrixIngest(spark, args.state).publish(args.raw)
+    return read_table(spark, args.raw, "matrix_summary").orderBy("measure")
+
+
 def _named_run(args: Arguments) -> Run:
     given = {name: getattr(args, name) for name in DEFAULTS if getattr(args, name) is not None}
     return Run.of(args.algorithm, args.representation, **given)
@@ -126,6 +133,7 @@ def build_parser() -> argparse.ArgumentParser:
     stream.add_argument("job", choices=STREAM_JOBS)
     stream.add_argument("--tables", default=".", help="the folder with the saved models or targets that a job needs")
     stream.add_argument("--every", help="keep running and look for files at this interval, such as '1 minute'")
+    command(_publish, "state", "raw")
 
     for sampled in (prepare, study):
         sampled.add_argument("--sample-size", type=int, default=SAMPLE_SIZE)

@@ -74,16 +74,20 @@ def _absorb(part: pa.Table, threshold: float) -> pa.Table:
     """
     ids, vectors = column(part, "id"), matrix(part)
     origin = vectors.mean(axis=0)
-    means, shifted, half_norms = np.empty_like(vectors), np.empty_like(vectors), np.empty(len(ids))
+    means = np.empty_like(vectors)
+    shifted = np.empty_like(vectors)
+    half_norms = np.empty(len(ids))
     sizes, scatters, openers, joined = [], [], [], []
     for row, (vector, size, scatter) in enumerate(zip(vectors, part["size"].to_pylist(), part["scatter"].to_pylist())):
         slot = n_open = len(openers)
         if n_open:
             nearest = int((half_norms[:n_open] - shifted[:n_open] @ (vector - origin)).argmin())
-            gap, together = vector - means[nearest], sizes[nearest] + size
+            gap = vector - means[nearest]
+            together = sizes[nearest] + size
             grown = scatters[nearest] + scatter + float(gap @ gap) * sizes[nearest] * size / together
             if grown <= together * threshold**2:
-                slot, vector = nearest, means[nearest] + gap * (size / together)
+                slot = nearest
+                vector = means[nearest] + gap * (size / together)
                 sizes[slot], scatters[slot] = together, grown
         if slot == n_open:
             openers.append(row)

@@ -91,7 +91,8 @@ def _cosine_dbscan(
 ) -> DataFrame:
     """Between unit vectors, the squared Euclidean distance is twice the cosine distance."""
     runs = [_Run(i, 2 * (eps + RADIUS_TOLERANCE), min_samples) for i, (eps, min_samples) in enumerate(settings)]
-    acute, obtuse = [run for run in runs if run.squared_radius < 2], [run for run in runs if run.squared_radius >= 2]
+    acute = [run for run in runs if run.squared_radius < 2]
+    obtuse = [run for run in runs if run.squared_radius >= 2]
     values = points.vector[-1]
     unit = f"aggregate({values}, 0D, (n, v) -> hypot(n, v), n -> transform({values}, v -> if(n = 0, 0D, v / n)))"
     directions = points.frame.withColumn(values, F.expr(unit))
@@ -205,7 +206,8 @@ def _summarise(tile: Tile, radii: list[float], enough: int) -> pa.Table:
     linked with ``other``, unless that is the site itself."""
     sides = [tile.hosts] if tile.diagonal else [tile.hosts, tile.guests]
     ids, weights = (np.concatenate([column(side, name) for side in sides]) for name in ("id", "weight"))
-    weights, first_guest = weights.astype(float), len(ids) - len(tile.guests)
+    weights = weights.astype(float)
+    first_guest = len(ids) - len(tile.guests)
     counts = np.zeros((len(radii), len(ids)))
     roots = np.tile(np.arange(len(ids)), (len(radii), 1))
     links = []

@@ -130,14 +130,17 @@ def fit_kmeans(
     points. Passes over all points then refine and compare the starts, until the best one has settled.
     With ``max_passes=1``, the only full pass is the one that picks the best start.
     """
-    cluster_counts, columns, width = sorted(set(cluster_counts)), points.columns, points.width
+    cluster_counts = sorted(set(cluster_counts))
+    columns = points.columns
+    width = points.width
     if points.count == 0:
         return {k: Centres(np.zeros((k, width)), columns) for k in cluster_counts}
     per_start = sum(cluster_counts) * (width + 3)
     require_model_size(per_start)
 
     best = {k: (np.inf, None) for k in cluster_counts}
-    at_once, n_drawn = MODEL_VALUES // per_start, max(START_BATCHES * batch_size, 8 * cluster_counts[-1])
+    at_once = MODEL_VALUES // per_start
+    n_drawn = max(START_BATCHES * batch_size, 8 * cluster_counts[-1])
     with points.cached():
         mean, spread = _mean_and_spread(points)
         for first in range(0, n_starts, at_once):
@@ -171,7 +174,8 @@ def _draw_batches(points: PointSet, mean: np.ndarray, spread: float, seeds: list
     columns, share = points.columns, size / points.count
 
     def draw(batch: pa.RecordBatch):
-        block, ids = read_block(batch, columns), column(batch, "row_id")
+        block = read_block(batch, columns)
+        ids = column(batch, "row_id")
         far_out = _squared_distances(block, mean[None])[:, 0] / spread
         chance = np.minimum(share * (1 + far_out) / 2, 1)
         starts, rows = true_cells(np.stack([uniform_draws(ids, seed) < chance for seed in seeds]))
@@ -187,14 +191,16 @@ def _train_starts(
 
     def train(rows: pa.Table) -> pa.Table:
         rows, start = rows.sort_by("row_id"), rows["start"][0].as_py()
-        block, weights = read_block(rows, columns), column(rows, "weight")
+        block = read_block(rows, columns)
+        weights = column(rows, "weight")
         stack = np.vstack([_seed(block, weights, k, np.random.default_rng([seeds[start], k])) for k in cluster_counts])
         previous = None
         for _ in range(START_ITERATIONS):
             winners, _ = _winners(block, stack, cluster_counts, mean)
             if np.array_equal(winners, previous):
                 break
-            stack, previous = _means(*_received(block, winners, len(stack), weights), stack), winners
+            stack = _means(*_received(block, winners, len(stack), weights), stack)
+            previous = winners
         return table(position=start * len(stack) + np.arange(len(stack)), x=stack)
 
     n_tasks = min(len(seeds), batches.sparkSession.sparkContext.defaultParallelism)
@@ -204,7 +210,9 @@ def _train_starts(
 
 def _seed(block: Block, weights: np.ndarray, k: int, rng: np.random.Generator) -> np.ndarray:
     """Greedy k-means++: draw a few points by squared distance, and keep the one that lowers the cost most."""
-    chosen, nearest, appeal = [], np.full((len(block), 1), np.inf), weights
+    chosen = []
+    nearest = np.full((len(block), 1), np.inf)
+    appeal = weights
     for _ in range(k):
         trials = as_dense(block[rng.choice(len(block), 2 + int(np.log(k)) if chosen else 1, p=appeal / appeal.sum())])
         options = np.minimum(_squared_distances(block, trials), nearest)
@@ -219,7 +227,10 @@ def _refine(
     points: PointSet, stack: np.ndarray, sizes: list[int], mean: np.ndarray, max_passes: int
 ) -> dict[int, tuple[float, np.ndarray]]:
     """Per cluster count, the cost and centres of its best model. A count that has settled leaves the passes."""
-    columns, sizes, previous, results = points.columns, np.array(sizes), None, {}
+    columns = points.columns
+    sizes = np.array(sizes)
+    previous = None
+    results = {}
     for remaining in reversed(range(max_passes)):
 
         def step(batch: pa.RecordBatch, stack=stack, previous=previous, sizes=sizes):
@@ -229,7 +240,9 @@ def _refine(
             return *_received(block, winners, len(stack), np.ones(len(block))), costs, (winners != before).sum(axis=0)
 
         counts, sums, costs, n_moved = points.sum(step, stack.shape[:1], stack.shape, sizes.shape, sizes.shape)
-        previous, stack, bounds = stack, _means(counts, sums, stack), offsets(sizes)
+        previous = stack
+        stack = _means(counts, sums, stack)
+        bounds = offsets(sizes)
         for k in set(sizes.tolist()):
             leader = _first_lowest(np.where(sizes == k, costs, np.inf))
             if n_moved[leader] <= SETTLED_SHARE * points.count or not remaining:
@@ -238,7 +251,9 @@ def _refine(
         if not going_on.any():
             break
         rows = np.repeat(going_on, sizes)
-        previous, stack, sizes = previous[rows], stack[rows], sizes[going_on]
+        previous = previous[rows]
+        stack = stack[rows]
+        sizes = sizes[going_on]
     return results
 
 

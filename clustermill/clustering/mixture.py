@@ -77,7 +77,8 @@ class Mixture:
 
     def updated(self, mass: np.ndarray, first: np.ndarray, second: np.ndarray, n_iterations: int) -> "Mixture":
         """The maximisation step, from probability-weighted moments about the current means."""
-        means, covariances = self.means.copy(), self.covariances.copy()
+        means = self.means.copy()
+        covariances = self.covariances.copy()
         for i in np.flatnonzero(mass >= LEAST_MASS):
             shift = first[i] / mass[i]
             means[i] += shift
@@ -130,16 +131,19 @@ def _step(
         vectors = matrix(batch)
         for model in models:
             if by_nearest_mean:
-                shares, densities = np.eye(len(model.means))[closest(vectors, model.means)[1]], np.zeros(1)
+                shares = np.eye(len(model.means))[closest(vectors, model.means)[1]]
+                densities = np.zeros(1)
             else:
                 shares, densities = model.memberships(vectors)
-            first, second = np.zeros_like(model.means), np.zeros_like(model.covariances)
+            first = np.zeros_like(model.means)
+            second = np.zeros_like(model.covariances)
             for i, mean in enumerate(model.means):
                 # Shares this small change no digit of the sums, and arithmetic on them is very slow.
                 counted = shares[:, i] > 1e-60
                 roots = np.sqrt(shares[counted, i])
                 weighted = (vectors[counted] - mean) * roots[:, None]
-                first[i], second[i] = roots @ weighted, weighted.T @ weighted
+                first[i] = roots @ weighted
+                second[i] = weighted.T @ weighted
             yield from (shares.sum(axis=0), first, second, densities.sum())
 
     shapes = [shape for m in models for shape in (m.weights.shape, m.means.shape, m.covariances.shape, ())]

@@ -58,7 +58,8 @@ def predict_with_saved(points: PointSet, run: Run, folder: str) -> DataFrame:
         raise InvalidRunError(f"'{run.algorithm}' has no model that labels new points; extend its labels instead.")
     run.require_input(sparse=points.sparse)
     files.require(points.spark, model_path(folder, run))
-    saved, k = points.spark.read.schema(schemas[run.algorithm]).parquet(model_path(folder, run)), run["n_clusters"]
+    saved = points.spark.read.schema(schemas[run.algorithm]).parquet(model_path(folder, run))
+    k = run["n_clusters"]
     if run.algorithm == "birch":
         labels = BirchModel.from_frame(saved).predict(points)
     elif run.algorithm == "gmm":

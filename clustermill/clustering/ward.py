@@ -65,7 +65,8 @@ def merge_clusters(clusters: DataFrame, count: int, granularity: Granularity = G
         if remaining == count:
             raise ArithmeticError("The points are too close together, for their size, to compare their merges.")
         outcomes.append(outcome)
-        clusters, count = outcome.where("into IS NULL").select("id", "size", "total"), remaining
+        clusters = outcome.where("into IS NULL").select("id", "size", "total")
+        count = remaining
 
     last_block = clusters.withColumn("group", F.lit(0))
     outcomes.append(apply_to_groups(last_block, ["group"], F.col("group"), 1, _merge_freely, _OUTCOME))
@@ -134,7 +135,8 @@ def _plan_visits(part: pa.Table, tree: KdTree, smallest: int) -> pa.Table:
 def _offers(tile: Tile) -> pa.Table:
     """Each visitor's cheapest partner among the hosts of other groups, if it lies within the horizon."""
     guests, hosts = tile.guests, tile.hosts
-    groups, host_groups = column(guests, "group"), column(hosts, "group")
+    groups = column(guests, "group")
+    host_groups = column(hosts, "group")
     at_home = np.isin(groups, host_groups)
 
     def not_own_group(strip: slice, costs: np.ndarray) -> None:

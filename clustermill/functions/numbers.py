@@ -12,11 +12,6 @@ def is_finite(value: Column | str) -> Column:
     return (value > -math.inf) & (value < math.inf)
 
 
-def finite_or_null(name: str) -> Column:
-    """The column with NaN and infinities turned into null."""
-    return F.when(is_finite(name), F.col(name))
-
-
 def ratio(numerator: Column | str, denominator: Column | str) -> Column:
     """A quotient that is null where the denominator is 0."""
     return F.try_divide(numerator, denominator)

@@ -38,8 +38,12 @@ def _factors(
     a: np.ndarray, a_norms: np.ndarray, b: np.ndarray, b_norms: np.ndarray, dtype: type = float
 ) -> tuple[np.ndarray, np.ndarray]:
     """Two matrices whose rows' dot products are ``a_norms + b_norms - 2ab``."""
-    first, second = np.ones((len(a), a.shape[1] + 2), dtype), np.ones((len(b), b.shape[1] + 2), dtype)
-    first[:, 2:], first[:, 0], second[:, 2:], second[:, 1] = -2 * a, a_norms, b, b_norms
+    first = np.ones((len(a), a.shape[1] + 2), dtype)
+    second = np.ones((len(b), b.shape[1] + 2), dtype)
+    first[:, 2:] = -2 * a
+    first[:, 0] = a_norms
+    second[:, 2:] = b
+    second[:, 1] = b_norms
     return first, second
 
 
@@ -59,11 +63,13 @@ def squared_distance_strips(
     if isinstance(left, np.ndarray):
         product, origin = None, _origin(right)
         a, b = left - origin, right - origin
-        left_norms, right_norms = squared_norms(a), squared_norms(b)
+        left_norms = squared_norms(a)
+        right_norms = squared_norms(b)
     else:
         product = SparseProduct(left, right)
         a, b = product.dense_parts
-        left_norms, right_norms = squared_norms(left), squared_norms(right)
+        left_norms = squared_norms(left)
+        right_norms = squared_norms(right)
     a, b = _factors(a, left_norms, b, right_norms)
     for strip in strips(len(left), len(right)):
         skipped = strip.start if from_diagonal else 0
@@ -109,7 +115,8 @@ def closest(
     if not len(left) or not len(right):
         return found[0]
     exact = exact or (lambda rows, cols: paired_squared_distances(left, rows, right, cols))
-    limits, bounds = np.full(len(left), np.inf) if limits is None else limits, _LowerBounds(left, right)
+    limits = np.full(len(left), np.inf) if limits is None else limits
+    bounds = _LowerBounds(left, right)
     for strip in strips(len(left), len(right)):
         for lower in bounds.of(strip):
             if adjust:
@@ -127,7 +134,7 @@ def closest(
 
 
 class _LowerBounds:
-    """Values just below the squared distances, however the product rounds."""
+    """Values just below the squared distances, whatever the rounding of the product."""
 
     def __init__(self, left: np.ndarray, right: np.ndarray):
         origin = _origin(right)

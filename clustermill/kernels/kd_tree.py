@@ -14,7 +14,8 @@ class KdTree:
         self.n_cells = len(axes)
         self.depth = self.n_cells.bit_length() - 1
         # The extent of each node along its own axis, as its ancestors leave it.
-        self._lower, self._upper = np.full(self.n_cells, -np.inf), np.full(self.n_cells, np.inf)
+        self._lower = np.full(self.n_cells, -np.inf)
+        self._upper = np.full(self.n_cells, np.inf)
         child = np.arange(self.n_cells)
         for _ in range(self.depth):
             parent = child // 2
@@ -26,7 +27,8 @@ class KdTree:
     @classmethod
     def fit(cls, sample: np.ndarray, depth: int, seed: int) -> "KdTree":
         """Cut a sample near the median of its most spread-out axis, and each half again, ``depth`` levels deep."""
-        axes, cuts = np.zeros(1 << depth, np.int32), np.zeros(1 << depth)
+        axes = np.zeros(1 << depth, np.int32)
+        cuts = np.zeros(1 << depth)
         shares = np.random.default_rng(seed).uniform(0.45, 0.55, 1 << depth)
         members = {1: sample}
         for node in range(1, 1 << depth):
@@ -35,19 +37,23 @@ class KdTree:
                 axes[node] = np.abs(inside - np.median(inside, axis=0)).sum(axis=0).argmax()
                 cuts[node] = np.quantile(inside[:, axes[node]], shares[node])
                 above = inside[:, axes[node]] > cuts[node]
-                members[2 * node], members[2 * node + 1] = inside[~above], inside[above]
+                members[2 * node] = inside[~above]
+                members[2 * node + 1] = inside[above]
         return cls(axes, cuts)
 
     def locate(self, vectors: np.ndarray) -> np.ndarray:
         """The cell of each vector."""
-        node, rows = np.ones(len(vectors), np.int64), np.arange(len(vectors))
+        node = np.ones(len(vectors), np.int64)
+        rows = np.arange(len(vectors))
         for _ in range(self.depth):
             node = 2 * node + (vectors[rows, self.axes[node]] > self.cuts[node])
         return node - self.n_cells
 
     def within(self, vectors: np.ndarray, squared_reach: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """All (row, cell), ordered by row, such that the cell comes within the row's reach."""
-        rows, node, gap = np.arange(len(vectors)), np.ones(len(vectors), np.int64), np.zeros(len(vectors))
+        rows = np.arange(len(vectors))
+        node = np.ones(len(vectors), np.int64)
+        gap = np.zeros(len(vectors))
         for _ in range(self.depth):
             value = vectors[rows, self.axes[node]]
             outside = value - np.clip(value, self._lower[node], self._upper[node])

@@ -86,7 +86,8 @@ class SparseRows:
     def __matmul__(self, other: np.ndarray) -> np.ndarray:
         is_long, long_rows, short_rows = self._long_and_short
         result = np.empty((len(self), other.shape[1]))
-        result[is_long], result[~is_long] = long_rows @ other, short_rows.row_by_row(other)
+        result[is_long] = long_rows @ other
+        result[~is_long] = short_rows.row_by_row(other)
         return result
 
     def dots(self, other: "SparseRows") -> np.ndarray:
@@ -112,12 +113,16 @@ class SparseProduct:
         dense = right.dense(crowded)
         self.dense_parts = (dense if left is right else left.dense(crowded), dense)
         rare = ~crowded[left.cols]
-        self._rows, self._cols, self._vals = left.rows[rare], left.cols[rare], left.vals[rare]
+        self._rows = left.rows[rare]
+        self._cols = left.cols[rare]
+        self._vals = left.vals[rare]
         self._right = right
 
     def add_rest(self, result: np.ndarray, rows: slice, skipped: int = 0, factor: float = 1) -> None:
         """Add the other columns' products to ``result``, which holds ``rows`` against all but ``skipped`` rows."""
-        index, right, piece = self._index, self._right, slice(*np.searchsorted(self._rows, (rows.start, rows.stop)))
+        index = self._index
+        right = self._right
+        piece = slice(*np.searchsorted(self._rows, (rows.start, rows.stop)))
         cols = self._cols[piece]
         passed = np.bincount(right.cols[: right.starts[skipped]], minlength=len(index))[cols] if skipped else 0
         partners = index.lengths[cols] - passed

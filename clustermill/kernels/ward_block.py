@@ -9,7 +9,8 @@ from clustermill.kernels.arrays import Rows, column, matrix, table
 from clustermill.kernels.distances import Matches, closest, strips
 from clustermill.kernels.sparse import squared_norms
 
-FIRST_ID, LAST_ID = np.iinfo(np.int64).min, np.iinfo(np.int64).max
+FIRST_ID = np.iinfo(np.int64).min
+LAST_ID = np.iinfo(np.int64).max
 # Clusters whose last merge cost was among this share of the cheapest look for a new partner at once.
 DUE_SHARE = 0.3
 
@@ -32,7 +33,8 @@ def cheapest_merges(
     ``rule_out`` sets the costs of forbidden pairs in a strip to infinity. Costs come from the clusters' vector
     sums, not their means: where the sums are exact, equal costs stay equal.
     """
-    inverse, other_inverse = (1 / sizes).astype(np.float32), (1 / other_sizes).astype(np.float32)
+    inverse = (1 / sizes).astype(np.float32)
+    other_inverse = (1 / other_sizes).astype(np.float32)
 
     def weigh(strip: slice, squared: np.ndarray) -> None:
         squared /= inverse[strip, None] + other_inverse
@@ -46,7 +48,8 @@ def cheapest_merges(
             costs[piece] = squared_norms(gaps) / (m * n * (m + n))
         return costs
 
-    means, other_means = totals / sizes[:, None], other_totals / other_sizes[:, None]
+    means = totals / sizes[:, None]
+    other_means = other_totals / other_sizes[:, None]
     return closest(means, other_means, limits=limits, adjust=weigh, exact=exact)
 
 
@@ -59,12 +62,15 @@ class WardBlock:
 
     def __init__(self, rows: pa.Table):
         count, bounded = len(rows), "limit" in rows.column_names
-        self.ids, self.sizes = column(rows, "id"), column(rows, "size").astype(float)
+        self.ids = column(rows, "id")
+        self.sizes = column(rows, "size").astype(float)
         self.totals = matrix(rows, "total").copy()
         self.limits = column(rows, "limit").copy() if bounded else np.full(count, np.inf)
         self.limit_ids = column(rows, "limit_id").copy() if bounded else np.full(count, LAST_ID)
-        self.partners, self.costs = np.arange(count), np.full(count, np.inf)
-        self.alive, self.into_sizes = np.ones(count, bool), np.zeros(count)
+        self.partners = np.arange(count)
+        self.costs = np.full(count, np.inf)
+        self.alive = np.ones(count, bool)
+        self.into_sizes = np.zeros(count)
         self._find_partners(np.arange(count))
 
     def _find_partners(self, rows: np.ndarray) -> None:
@@ -76,7 +82,8 @@ class WardBlock:
         found, partners, costs = cheapest_merges(
             self.sizes[rows], self.totals[rows], self.sizes[live], self.totals[live], not_itself
         )
-        self.partners[rows[found]], self.costs[rows[found]] = live[partners], costs
+        self.partners[rows[found]] = live[partners]
+        self.costs[rows[found]] = costs
 
     def prefers_inside(self) -> np.ndarray:
         """Whether each cluster's cheapest partner in the block beats everything outside."""
@@ -89,7 +96,8 @@ class WardBlock:
         A merge never gives a cluster a cheaper partner than it had. So only clusters that lost their partner look
         again, and those whose merges were costly anyway wait until the cheaper ones are done.
         """
-        positions, orphaned = np.arange(len(self.ids)), np.zeros(len(self.ids), bool)
+        positions = np.arange(len(self.ids))
+        orphaned = np.zeros(len(self.ids), bool)
         while True:
             ready = self.alive & ~orphaned & self.prefers_inside()
             mutual = ready & ready[self.partners] & (self.partners[self.partners] == positions)
@@ -111,7 +119,8 @@ class WardBlock:
         m, n = self.sizes[left], self.sizes[right]
         # The Lance-Williams update, for the outside cluster that it favours most: a single point.
         limits = ((m + 1) * self.limits[left] + (n + 1) * self.limits[right] - self.costs[left]) / (m + n + 1)
-        self.limits[left], self.limit_ids[left] = limits * (1 - 1e-12), FIRST_ID
+        self.limits[left] = limits * (1 - 1e-12)
+        self.limit_ids[left] = FIRST_ID
         self.alive[right], self.into_sizes[right] = False, m
         self.sizes[left] += n
         self.totals[left] += self.totals[right]

@@ -28,7 +28,8 @@ def nearest_neighbours(rows: DataFrame, n_rows: int, cells: Cells, k: int = 1) -
     names, tree = rows.columns, cells.tree
 
     def plan_visits(part: pa.Table) -> pa.Table:
-        seekers, candidates = np.flatnonzero(column(part, "is_seeker")), np.flatnonzero(column(part, "is_candidate"))
+        seekers = np.flatnonzero(column(part, "is_seeker"))
+        candidates = np.flatnonzero(column(part, "is_candidate"))
         found, _, squared = _match(part.take(seekers), part.take(candidates), k)
         is_kth = np.arange(len(found)) - np.searchsorted(found, found) == k - 1
         reach = np.full(len(part), np.inf)

@@ -61,7 +61,9 @@ class PointSet:
         self._longest = longest or 0
         self._derived: dict[str, object] = {}
         self._locks: dict[str, threading.Lock] = {}
-        self._vectors, self._cache_lock, self._n_cache_users = self.frame.select(*self.vector), threading.Lock(), 0
+        self._vectors = self.frame.select(*self.vector)
+        self._cache_lock = threading.Lock()
+        self._n_cache_users = 0
 
     def _once[T](self, name: str, compute: Callable[[], T]) -> T:
         with self._locks.setdefault(name, threading.Lock()):

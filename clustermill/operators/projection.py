@@ -39,7 +39,8 @@ def project_rows(
         )
 
     small, names = small.sort_by("col_id"), kept.columns
-    columns, weights = column(small, "col_id"), matrix(small, "weights").reshape(len(small), rank)
+    columns = column(small, "col_id")
+    weights = matrix(small, "weights").reshape(len(small), rank)
 
     def project(batch: pa.RecordBatch):
         block = read_block(batch, columns)

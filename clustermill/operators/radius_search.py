@@ -59,7 +59,8 @@ def route_by_rare_columns(sites: DataFrame, similarity: float) -> DataFrame:
     """
     usage = sites.select(F.explode("col_ids").alias("col_id")).groupBy("col_id").count()
     frequent = usage.orderBy(F.desc("count"), "col_id").limit(RANKED_COLUMNS).toArrow().sort_by("col_id")
-    ranked, counts = column(frequent, "col_id"), np.append(column(frequent, "count"), 0)
+    ranked = column(frequent, "col_id")
+    counts = np.append(column(frequent, "count"), 0)
 
     def keys(columns: np.ndarray, block: SparseRows) -> tuple[np.ndarray, np.ndarray]:
         at, known = positions(ranked, columns)
@@ -122,11 +123,13 @@ def close_strips(tile: Tile, squared_radius: float) -> Iterator[tuple[np.ndarray
         if tile.diagonal:
             squared[:, : len(squared)][np.tri(len(squared), dtype=bool)] = np.inf
         close = squared <= squared_radius
-        rows, cols = np.flatnonzero(close.any(axis=1)), np.flatnonzero(close.any(axis=0))
+        rows = np.flatnonzero(close.any(axis=1))
+        cols = np.flatnonzero(close.any(axis=0))
         if not len(rows):
             continue
         squared = squared[rows].take(cols, axis=1)
-        rows, cols = rows + strip.start, cols + (strip.start if tile.diagonal else 0)
+        rows = rows + strip.start
+        cols = cols + (strip.start if tile.diagonal else 0)
         if lower_keys:
             squared[lower_keys[0][rows].dots(lower_keys[1][cols]) > 0] = np.inf
         yield rows, cols, squared
@@ -145,21 +148,21 @@ def close_pairs(points: PointSet, radius: float, granularity: Granularity = Gran
 
     A vector is named by the lowest row_id that has it, and ``n_pairs`` counts the pairs of points behind a row.
     """
-    sites, squared_radius = points.sites, (radius + RADIUS_TOLERANCE) ** 2
+    sites = points.sites
+    squared_radius = (radius + RADIUS_TOLERANCE) ** 2
 
-    def list_pairs(tile: Tile) -> pa.Table:
-        found = [np.empty((2, 0), np.int64)]
+    def list_pairs(tile: Tile) -> Iterator[pa.Table]:
+        guests, hosts = matrix(tile.guests), matrix(tile.hosts)
         for rows, cols, squared in close_strips(tile, squared_radius):
             i, j = true_cells(squared <= squared_radius)
-            found.append(np.stack((rows[i], cols[j])))
-        guest, host = np.concatenate(found, axis=1)
-        a, b = column(tile.guests, "id")[guest], column(tile.hosts, "id")[host]
-        return table(
-            row_a=np.minimum(a, b),
-            row_b=np.maximum(a, b),
-            distance=np.sqrt(paired_squared_distances(matrix(tile.guests), guest, matrix(tile.hosts), host)),
-            n_pairs=column(tile.guests, "weight")[guest] * column(tile.hosts, "weight")[host],
-        )
+            guest, host = rows[i], cols[j]
+            names = column(tile.guests, "id")[guest], column(tile.hosts, "id")[host]
+            yield table(
+                row_a=np.minimum(*names),
+                row_b=np.maximum(*names),
+                distance=np.sqrt(paired_squared_distances(guests, guest, hosts, host)),
+                n_pairs=column(tile.guests, "weight")[guest] * column(tile.hosts, "weight")[host],
+            )
 
     return apply_to_tiles(
         route_by_cell(sites.frame, sites.count, squared_radius, granularity),

@@ -57,7 +57,8 @@ class Cells:
         return cells
 
     def _refined(self, sample: DataFrame, depth: int, seed: int) -> "Cells":
-        levels, first_leaf = depth - self.tree.depth, self.tree.n_cells
+        levels = depth - self.tree.depth
+        first_leaf = self.tree.n_cells
         local = np.arange(1, 1 << levels)
         level_start = 1 << np.log2(local).astype(int)
 
@@ -69,7 +70,8 @@ class Cells:
 
         found = self.apply(sample, SAMPLE_PER_CELL << depth, split_cell, "node bigint, axis int, cut double").toArrow()
         axes, cuts = (np.pad(values, (0, (1 << depth) - first_leaf)) for values in (self.tree.axes, self.tree.cuts))
-        axes[column(found, "node")], cuts[column(found, "node")] = column(found, "axis"), column(found, "cut")
+        axes[column(found, "node")] = column(found, "axis")
+        cuts[column(found, "node")] = column(found, "cut")
         return Cells(KdTree(axes, cuts), self.granularity)
 
     def apply(

@@ -5,7 +5,7 @@ hosts and visitors are split into parts, and a tile is one part of the hosts wit
 reduces each tile to what its caller needs, so pairs of rows never travel through a shuffle.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterable, Iterator
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -19,6 +19,9 @@ TILE_ROWS = 16_384
 LEAST_ROWS_PER_TASK = 256
 MAX_TASKS = 1 << 18
 
+# What a kernel returns: one table, or, where its output may be large, tables one after the other.
+Results = pa.Table | Iterable[pa.Table]
+
 
 class Tile(NamedTuple):
     """Two sets of rows, each sorted by id. ``guests`` is ``hosts`` itself where a part meets its own rows."""
@@ -38,15 +41,21 @@ def tasks_for_rows(spark: SparkSession, n_rows: int) -> int:
 
 
 def apply_to_groups(
-    rows: DataFrame, keys: list[str], slot: Column, n_tasks: int, kernel: Callable[[pa.Table], pa.Table], schema: str
+    rows: DataFrame, keys: list[str], slot: Column, n_tasks: int, kernel: Callable[[pa.Table], Results], schema: str
 ) -> DataFrame:
     """Apply ``kernel`` to groups of bounded size, dealt to ``n_tasks`` tasks in turn by their ``slot``.
 
     Adaptive execution sizes tasks by bytes and would put a few small but slow groups into one task.
     """
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        results = kernel(pa.Table.from_batches(batches).drop_columns("_task"))
+        for result in [results] if isinstance(results, pa.Table) else results:
+            yield from result.to_batches()
+
     n_tasks = min(n_tasks, MAX_TASKS)
     dealt = rows.withColumn("_task", F.pmod(slot, F.lit(n_tasks)).cast("int")).repartitionById(n_tasks, "_task")
-    return dealt.groupBy("_task", *keys).applyInArrow(lambda group: kernel(group.drop_columns("_task")), schema)
+    return dealt.groupBy("_task", *keys).applyInArrow(run, schema)
 
 
 def apply_to_parts(
@@ -75,7 +84,7 @@ def apply_to_parts(
 
 def apply_to_tiles(
     rows: DataFrame,
-    kernel: Callable[[Tile], pa.Table],
+    kernel: Callable[[Tile], Results],
     schema: str,
     *,
     n_rows: int,
@@ -115,7 +124,7 @@ def place(rows: DataFrame) -> DataFrame:
 
 
 def apply_to_placed(
-    placed: DataFrame, kernel: Callable[[Tile], pa.Table], schema: str, *, n_tasks: int, among_hosts: bool = False
+    placed: DataFrame, kernel: Callable[[Tile], Results], schema: str, *, n_tasks: int, among_hosts: bool = False
 ) -> DataFrame:
     """Like :func:`apply_to_tiles`, for placed rows that carry their key's ``host_parts`` and ``visitor_parts``.
 
@@ -135,13 +144,13 @@ def apply_to_placed(
         "tinyint(sign(_part - _met)) AS _side",
     )
 
-    def run(rows: pa.Table) -> pa.Table:
+    def run(rows: pa.Table) -> Results:
         rows = rows.sort_by([("_side", "ascending"), ("id", "ascending")])
         side, key = column(rows, "_side"), rows["key"][0].as_py()
         if side[0] == 0:
             return kernel(Tile(key, rows, rows))
         n_hosts = int((side < 0).sum())
-        return kernel(Tile(key, rows[:n_hosts], rows[n_hosts:])) if 0 < n_hosts < len(side) else pa.table({})
+        return kernel(Tile(key, rows[:n_hosts], rows[n_hosts:])) if 0 < n_hosts < len(side) else ()
 
     slot = F.expr(f"pmod(key, {n_tasks}) + _tile + _tile div {n_tasks}")
     return apply_to_groups(tiled, ["key", "_tile"], slot, n_tasks, run, schema)

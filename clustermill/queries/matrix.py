@@ -81,7 +81,8 @@ def maxabs_scale(spark: SparkSession, folder: str) -> DataFrame:
 
 def saved_scaler_update(spark: SparkSession, folder: str) -> DataFrame:
     """The saved scaler grown to cover the current matrix, with the columns that outgrew it. The new one is saved."""
-    saved, cells = read_table(spark, folder, "saved_projection"), read_table(spark, folder, "matrix_cells")
+    saved = read_table(spark, folder, "saved_projection")
+    cells = read_table(spark, folder, "matrix_cells")
     updated = scaling.update_scaler(saved, cells).withColumnRenamed("new_divisor", "divisor")
     return write_table(updated, scratch_folder(spark, "models"), "scaler").withColumnRenamed("divisor", "new_divisor")
 

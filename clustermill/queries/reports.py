@@ -24,7 +24,8 @@ from clustermill.streaming.base import deliveries
 
 def report_true_class_scatter(spark: SparkSession, folder: str) -> DataFrame:
     """The data of the 2-D and 3-D scatter plots by known class."""
-    vectors, targets = read_table(spark, folder, "dense_points"), read_table(spark, folder, "point_targets")
+    vectors = read_table(spark, folder, "dense_points")
+    targets = read_table(spark, folder, "point_targets")
     return reports.report_classes(vectors, targets, scratch_folder(spark, "reports")).rows
 
 

@@ -2,14 +2,18 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from clustermill.execution import scratch_folder
+from clustermill.execution import scratch_folder, task_count
 from clustermill.sources.tables import read_table
 from clustermill.streaming.catalogue import STREAM_JOBS
 
+# The fewest and the most rows whose ids one state partition should remember.
+STATE_ROWS_PER_PARTITION = (4096, 4_000_000)
+
 
 def _backfill(spark: SparkSession, folder: str, name: str) -> DataFrame:
     job = STREAM_JOBS[name](spark, scratch_folder(spark, name), folder)
-    return job.backfill(read_table(spark, folder, job.source))
+    table = read_table(spark, folder, job.source)
+    return job.backfill(table, state_partitions=task_count(spark, table.count(), *STATE_ROWS_PER_PARTITION))
 
 
 def stream_ingest_feed(spark: SparkSession, folder: str) -> DataFrame:

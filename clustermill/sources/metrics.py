@@ -101,7 +101,8 @@ def read_metrics_csv(spark: SparkSession, folder: str) -> DataFrame:
 
 def records_path(spark: SparkSession, folder: str) -> str:
     """Where a folder keeps its run records: in its metrics CSV, unless it has only a ``run_metrics`` history."""
-    table, history = f"{folder}/{METRICS_CSV}", table_path(folder, "run_metrics")
+    table = f"{folder}/{METRICS_CSV}"
+    history = table_path(folder, "run_metrics")
     return history if files.exists(spark, history) and not files.exists(spark, table) else table
 
 

@@ -16,6 +16,7 @@ SCHEMAS = {
     "matrix_targets": TARGETS,
     "matrix_columns": "col_id bigint, term string",
     "matrix_rows": "row_id bigint, y string, col_ids array<bigint>, vals array<double>",
+    "matrix_summary": "measure string, value double",
     "feed_lines": "line_id bigint, row_id bigint, sent_at timestamp_ntz, line string",
     "scaled_cells": CELLS,
     "sparse_points": CELLS,
@@ -58,7 +59,8 @@ def read_table(spark: SparkSession, folder: str, name: str, *, check_columns: bo
 
     Spark fills a declared column that the files lack with nulls; ``check_columns`` makes that an error.
     """
-    path, schema = table_path(folder, name), StructType.fromDDL(SCHEMAS[name])
+    path = table_path(folder, name)
+    schema = StructType.fromDDL(SCHEMAS[name])
     files.require(spark, path)
     if check_columns:
         require_columns(spark.read.parquet(path).columns, schema.names, path)

@@ -73,7 +73,9 @@ class UpsertTable:
     ):
         self._changes = Versions(spark, f"{folder}/changes", f"{schema}, _version bigint")
         self._compacted = Versions(spark, f"{folder}/compacted", schema)
-        self._keys, self._order, self._compact_every = keys, (*order, "_version"), compact_every
+        self._keys = keys
+        self._order = (*order, "_version")
+        self._compact_every = compact_every
 
     def merge(self, rows: DataFrame, *, one_per_key: bool = False) -> None:
         """Insert new keys and replace the rows that ``rows`` supersede. ``one_per_key`` saves a shuffle."""
@@ -92,7 +94,8 @@ class UpsertTable:
     def read(self) -> DataFrame:
         """The current row of every key."""
         base = self._compacted.latest()
-        rows, changes = self._compacted.read(base), self._changes.after(base)
+        rows = self._compacted.read(base)
+        changes = self._changes.after(base)
         if not changes:
             return rows
         rows = self._changes.read(*changes).union(rows.selectExpr("*", "0L"))

@@ -4,6 +4,7 @@ Jobs set no watermark, because no row may be dropped for being late. The ids the
 state store; for large streams, configure Spark's RocksDB state store provider.
 """
 
+import threading
 from abc import ABC, abstractmethod
 from collections.abc import Iterator
 
@@ -18,6 +19,9 @@ from clustermill.sources.versions import UpsertTable
 FILES_PER_BATCH = 2000
 N_DELIVERIES = 3
 
+_PARTITIONS = "spark.sql.shuffle.partitions"
+_start_lock = threading.Lock()
+
 
 class StreamJob(ABC):
     """A job that follows an inbox of Parquet files shaped like the table ``source``, and keeps its state in ``folder``.
@@ -42,23 +46,40 @@ class StreamJob(ABC):
     def result(self) -> DataFrame:
         """The stored result, as of the last finished batch."""
 
-    def start(self, inbox: str, *, every: str | None = None, files_per_batch: int = FILES_PER_BATCH) -> StreamingQuery:
-        """Go on from the checkpoint: at an interval such as ``"1 minute"``, or else until the inbox is caught up."""
+    def start(
+        self,
+        inbox: str,
+        *,
+        every: str | None = None,
+        files_per_batch: int = FILES_PER_BATCH,
+        state_partitions: int | None = None,
+    ) -> StreamingQuery:
+        """Go on from the checkpoint: at an interval such as ``"1 minute"``, or else until the inbox is caught up.
+
+        The first start fixes ``state_partitions`` for good; by default it is the session's shuffle setting.
+        """
         reader = self.spark.readStream.schema(SCHEMAS[self.source]).option("maxFilesPerTrigger", files_per_batch)
         writer = self.transform(reader.parquet(inbox)).writeStream.outputMode("update").foreachBatch(self.store)
         writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
-        return writer.option("checkpointLocation", f"{self.folder}/checkpoint").start()
-
-    def catch_up(self, inbox: str, files_per_batch: int = FILES_PER_BATCH) -> None:
-        """Process the files that have arrived since the last run, then stop."""
-        self.start(inbox, files_per_batch=files_per_batch).awaitTermination()
-
-    def backfill(self, table: DataFrame, n_deliveries: int = N_DELIVERIES) -> DataFrame:
+        # A query copies the session's settings when it starts.
+        with _start_lock:
+            usual = self.spark.conf.get(_PARTITIONS)
+            self.spark.conf.set(_PARTITIONS, state_partitions or usual)
+            try:
+                return writer.option("checkpointLocation", f"{self.folder}/checkpoint").start()
+            finally:
+                self.spark.conf.set(_PARTITIONS, usual)
+
+    def catch_up(self, inbox: str, **options: int | None) -> None:
+        """Process the files that have arrived since the last run, then stop. Options are those of :meth:`start`."""
+        self.start(inbox, **options).awaitTermination()
+
+    def backfill(self, table: DataFrame, n_deliveries: int = N_DELIVERIES, **options: int | None) -> DataFrame:
         """Send a stored table through the job's own inbox, restarting for each delivery, and return the result."""
         inbox = f"{self.folder}/inbox"
         for delivery in deliveries(table, n_deliveries):
             delivery.write.parquet(inbox, mode="append")
-            self.catch_up(inbox)
+            self.catch_up(inbox, **options)
         return self.result()
 
 

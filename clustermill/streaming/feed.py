@@ -97,7 +97,8 @@ class RowScoring(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str, projection: DataFrame, centres: Centres):
         super().__init__(spark, folder)
-        self._weights, self._centres = fold_divisors(projection), centres
+        self._weights = fold_divisors(projection)
+        self._centres = centres
         schema = "line_id bigint, row_id bigint, label int, distance double, n_unknown bigint"
         self._scored = Versions(spark, f"{folder}/scored", schema)
 

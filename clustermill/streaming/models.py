@@ -20,7 +20,8 @@ class _PointJob(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str, representation: str, schema: str):
         super().__init__(spark, folder)
-        self._representation, self._models = representation, Versions(spark, f"{folder}/model", schema)
+        self._representation = representation
+        self._models = Versions(spark, f"{folder}/model", schema)
 
     def transform(self, stream: DataFrame) -> DataFrame:
         return well_formed_points(stream.where(F.col("rep") == self._representation)).drop("rep")
@@ -45,7 +46,8 @@ class MiniBatchKMeans(_PointJob):
     def store(self, batch: DataFrame, batch_id: int) -> None:
         before = self._model(batch_id - 1 if batch_id else None)
         before = collect_bounded(before, len(self._start.vectors), "centres").sort_by("label")
-        model, counts = Centres.from_table(before), column(before, "n_points")
+        model = Centres.from_table(before)
+        counts = column(before, "n_points")
         (new,) = tally(PointSet(batch), [model])
         total = Tally(counts + new.counts, counts[:, None] * model.vectors + new.sums, new.costs)
         self._models.write(batch_id, self._as_frame(total.counts, total.means(model.vectors)).coalesce(1))

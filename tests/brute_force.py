@@ -71,8 +71,12 @@ def dbscan(apart: np.ndarray, eps: float, min_samples: int) -> tuple[np.ndarray,
 def ward(vectors: np.ndarray) -> list[tuple[int, int, int, int, float]]:
     """The merges (right, left, n_left, n_right, height), one cheapest pair at a time."""
     count = len(vectors)
-    totals, sizes, alive = vectors.copy(), np.ones(count), np.ones(count, bool)
-    cheapest, partner, merges = np.full(count, np.inf), np.zeros(count, int), []
+    totals = vectors.copy()
+    sizes = np.ones(count)
+    alive = np.ones(count, bool)
+    cheapest = np.full(count, np.inf)
+    partner = np.zeros(count, int)
+    merges = []
 
     def look_ahead(i: int) -> None:
         later = np.flatnonzero(alive[i + 1 :]) + i + 1
@@ -105,7 +109,8 @@ def lloyd(vectors: np.ndarray, centres: np.ndarray, iterations: int) -> tuple[np
     labels = distances(centres, vectors).argmin(axis=0)
     for _ in range(iterations):
         centres = np.stack([vectors[labels == i].mean(axis=0) if i in labels else c for i, c in enumerate(centres)])
-        previous, labels = labels, distances(centres, vectors).argmin(axis=0)
+        previous = labels
+        labels = distances(centres, vectors).argmin(axis=0)
         if np.array_equal(previous, labels):
             break
     return centres, labels
@@ -164,7 +169,8 @@ def count_birch_subclusters(vectors: np.ndarray, threshold: float = 0.5) -> int:
             nearest = np.linalg.norm(means[: len(members)] - vector, axis=1).argmin()
             grown = np.vstack((members[nearest], vector))
             if grown.var(axis=0).sum() <= threshold**2:
-                members[nearest], means[nearest] = grown, grown.mean(axis=0)
+                members[nearest] = grown
+                means[nearest] = grown.mean(axis=0)
                 continue
         means[len(members)] = vector
         members.append(vector[None])
@@ -175,7 +181,8 @@ def silhouettes(apart: np.ndarray, labels: np.ndarray) -> np.ndarray:
     own = labels[:, None] == np.unique(labels)
     totals, sizes = apart @ own, own.sum(axis=0)
     others = own @ sizes - 1
-    a, b = totals[own] / np.maximum(others, 1), np.where(own, np.inf, totals / sizes).min(axis=1)
+    a = totals[own] / np.maximum(others, 1)
+    b = np.where(own, np.inf, totals / sizes).min(axis=1)
     return np.divide(b - a, np.maximum(a, b), out=np.zeros(len(a)), where=(others > 0) & (a + b > 0))
 
 
@@ -186,7 +193,8 @@ def internal_scores(vectors: np.ndarray, apart: np.ndarray, labels: np.ndarray)
         return [np.nan] * 3
     means, slots = cluster_means(vectors, labels)
     away = np.linalg.norm(vectors - means[slots], axis=1)
-    scatter, gaps = np.bincount(slots, away) / np.bincount(slots), distances(means)
+    scatter = np.bincount(slots, away) / np.bincount(slots)
+    gaps = distances(means)
     ratios = (scatter[:, None] + scatter) / np.where(gaps == 0, np.inf, gaps)
     spread = between_ss(vectors, labels) / (k - 1) / (away @ away) * (n - k) if away.any() else 1.0
     return [silhouettes(apart, labels).mean(), ratios.max(axis=1).mean(), spread]
@@ -194,7 +202,8 @@ def internal_scores(vectors: np.ndarray, apart: np.ndarray, labels: np.ndarray)
 
 def agreement(a, b) -> list[float]:
     """ARI and NMI."""
-    n, counters = len(a), (Counter(zip(a, b)), Counter(a), Counter(b))
+    n = len(a)
+    counters = (Counter(zip(a, b)), Counter(a), Counter(b))
     if n == 0:
         return [np.nan] * 2
     if len(set(map(len, counters))) == 1:
@@ -218,7 +227,8 @@ def all_measures(points_folder: str, labels: pd.DataFrame) -> pd.DataFrame:
         apart = distances(vectors)
         for run_id, run in of_rep.groupby("run_id", observed=True):
             label = run.set_index("row_id").label
-            used, known = np.isin(ids, label.index), label[label.index.isin(classes.index)]
+            used = np.isin(ids, label.index)
+            known = label[label.index.isin(classes.index)]
             internal = internal_scores(vectors[used], apart[used][:, used], label[ids[used]].to_numpy())
             internal[1:] = [np.nan] * 2 if rep == "full_sparse" else internal[1:]
             counts = label[label != -1].nunique(), (label == -1).sum()

@@ -23,13 +23,15 @@ def assert_same_rows(actual: pa.Table, expected: pa.Table) -> None:
     assert actual.num_rows == expected.num_rows
     keys = [(f.name, "ascending") for f in actual.schema if not pa.types.is_list(f.type)]
     keys.sort(key=lambda key: pa.types.is_floating(actual.schema.field(key[0]).type))
-    actual, expected = actual.sort_by(keys), expected.sort_by(keys)
+    actual = actual.sort_by(keys)
+    expected = expected.sort_by(keys)
     for name in actual.column_names:
         found, wanted = actual[name], expected[name]
         assert found.is_null().equals(wanted.is_null()), f"nulls differ in {name}"
         if pa.types.is_list(found.type):
             assert pc.list_value_length(found).equals(pc.list_value_length(wanted)), f"lengths differ in {name}"
-            found, wanted = pc.list_flatten(found), pc.list_flatten(wanted)
+            found = pc.list_flatten(found)
+            wanted = pc.list_flatten(wanted)
         assert found.type == wanted.type, name
         if pa.types.is_floating(found.type):
             np.testing.assert_allclose(found.to_numpy(), wanted.to_numpy(), rtol=1e-7, atol=1e-9, err_msg=name)

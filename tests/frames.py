@@ -52,7 +52,8 @@ def documents(count: int, width: int = 60, seed: int = 0) -> np.ndarray:
     used = templates ^ (rng.random((count, width)) < rng.choice([0.01, 0.1], (count, 1)))
     used[:, 0] = rng.random(count) < 0.9
     vectors = used * rng.integers(1, 3, (count, width)).astype(float)
-    vectors[::7], vectors[3::50] = vectors[0] * rng.integers(1, 4, (len(vectors[::7]), 1)), 0
+    vectors[::7] = vectors[0] * rng.integers(1, 4, (len(vectors[::7]), 1))
+    vectors[3::50] = 0
     return vectors
 
 

@@ -8,7 +8,8 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 
 WIDE = 2**40
-NOON, LATER = datetime(2025, 3, 9, 12), datetime(2025, 3, 9, 23, 59, 59, 999_999)
+NOON = datetime(2025, 3, 9, 12)
+LATER = datetime(2025, 3, 9, 23, 59, 59, 999_999)
 
 LINES = [
     None,

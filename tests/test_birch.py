@@ -14,7 +14,8 @@ def assert_valid(vectors, found):
     assert (np.bincount(slots, np.square(vectors - means[slots]).sum(axis=1)) / np.bincount(slots)).max() <= 0.25 + 1e-9
     assert len(means) <= 1.5 * sequential
 
-    merges, apart = brute_force.ward(means), brute_force.distances(vectors, means)
+    merges = brute_force.ward(means)
+    apart = brute_force.distances(vectors, means)
     is_nearest = apart <= apart.min(axis=1, keepdims=True) + 1e-9
     for k, rows in found.groupby("n_clusters"):
         assert (is_nearest & (rows.label.to_numpy()[:, None] == brute_force.cut(merges, k))).any(axis=1).all()
@@ -28,7 +29,8 @@ def test_query_groups_tight_subclusters(spark, odd_folder):
 
 def test_many_cells_and_a_model_too_large_to_broadcast(spark):
     vectors = clumps(500, 3)
-    points, granularity = point_set(spark, vectors), Granularity(cell_rows=100, tile_rows=50)
+    points = point_set(spark, vectors)
+    granularity = Granularity(cell_rows=100, tile_rows=50)
     model, members = fit_birch(points, [4], granularity=granularity)
     assert model.count > granularity.tile_rows
     assert_valid(vectors, fetch(model.predict(points, granularity).join(members, "row_id"), "row_id"))

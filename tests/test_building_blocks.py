@@ -18,7 +18,8 @@ from tests.frames import dense_frame, fetch
 
 
 def test_scratch_folders_are_new_and_lie_in_the_shared_folder(spark):
-    first, second = scratch_folder(spark, "x"), scratch_folder(spark, "x")
+    first = scratch_folder(spark, "x")
+    second = scratch_folder(spark, "x")
     assert first != second and first.startswith(shared_folder(spark))
     assert shared_folder(spark) == spark.conf.get("spark.checkpoint.dir", shared_folder(spark))
 
@@ -70,7 +71,8 @@ def test_pairs_meet_exactly_once_in_tiles_of_bounded_size(spark, tile_rows):
     rows = [(i, [0] if i < 60 else [i % 3 + 1], [] if i < 60 else [0, 9]) for i in range(90)]
 
     def meetings(tile):
-        hosts, guests = tile.hosts["id"].to_pylist(), tile.guests["id"].to_pylist()
+        hosts = tile.hosts["id"].to_pylist()
+        guests = tile.guests["id"].to_pylist()
         pairs = combinations(hosts, 2) if tile.diagonal else product(hosts, guests)
         found = [[tile.key, *sorted(pair), max(len(hosts), len(guests))] for pair in pairs]
         return pa.table({"met": pa.array(found, pa.list_(pa.int64()))})

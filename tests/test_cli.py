@@ -34,8 +34,11 @@ def test_from_text_file_to_predictions(spark, tmp_path, capsys):
 
 def test_stream_command_catches_up_with_an_inbox(spark, small_folder, tmp_path, capsys):
     spark.read.parquet(f"{small_folder}/feed_lines.parquet").write.parquet(f"{tmp_path}/inbox")
-    main(["stream", f"{tmp_path}/inbox", f"{tmp_path}/state", "score-rows", "--tables", small_folder])
+    main(["stream", f"{tmp_path}/inbox", f"{tmp_path}/scores", "score-rows", "--tables", small_folder])
     assert "n_unknown" in capsys.readouterr().out
+    main(["stream", f"{tmp_path}/inbox", f"{tmp_path}/state", "ingest"])
+    main(["publish", f"{tmp_path}/state", f"{tmp_path}/raw"])
+    assert "stored_entries" in capsys.readouterr().out
 
 
 def test_expected_errors_end_with_a_message(spark, tmp_path):

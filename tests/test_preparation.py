@@ -78,7 +78,8 @@ def test_ingest_stores_exactly_the_current_lines_and_can_be_repeated(spark, smal
 
 
 def test_merging_a_feed_twice_changes_nothing(spark, small_folder, tmp_path):
-    once, twice = str(tmp_path / "once"), str(tmp_path / "twice")
+    once = str(tmp_path / "once")
+    twice = str(tmp_path / "twice")
     merge_feed(spark, small_folder, small_folder, once)
     assert set(fetch(merge_feed(spark, once, small_folder, twice)).action) == {"kept", "replaced"}
     assert stored_rows(spark, once) == stored_rows(spark, twice)
@@ -87,7 +88,8 @@ def test_merging_a_feed_twice_changes_nothing(spark, small_folder, tmp_path):
 
 
 def test_preprocessing_writes_an_optimal_reduction_of_a_repeatable_sample(spark, odd_folder, tmp_path):
-    processed, models = str(tmp_path / "processed"), str(tmp_path / "models")
+    processed = str(tmp_path / "processed")
+    models = str(tmp_path / "models")
     first, found = (fetch(preprocess(spark, odd_folder, processed, models), "rep", "row_id") for _ in range(2))
     assert first.row_id.equals(found.row_id)
 

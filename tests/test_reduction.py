@@ -31,7 +31,8 @@ def exact(scaled):
 
 
 def test_spectrum(spark, odd_folder, exact):
-    found, shares = fetch(matrix.svd_spectrum(spark, odd_folder), "component"), exact[0] ** 2 / np.sum(exact[0] ** 2)
+    found = fetch(matrix.svd_spectrum(spark, odd_folder), "component")
+    shares = exact[0] ** 2 / np.sum(exact[0] ** 2)
     np.testing.assert_allclose(found.T, [np.arange(1, 101), exact[0][:100], shares[:100], shares.cumsum()[:100]])
 
 

@@ -7,8 +7,9 @@ from clustermill.analysis.clusters import extend_labels
 from clustermill.queries import scores
 from clustermill.scoring.agreement import agreement
 from clustermill.scoring.centroids import Centroids, calinski_harabasz, davies_bouldin, davies_bouldin_ratios
+from clustermill.scoring.distance_sums import Slicing
 from clustermill.scoring.evaluation import MEASURES, cluster_points, evaluate
-from clustermill.scoring.silhouette import Slicing, estimated_silhouettes, point_silhouettes, squared_point_silhouettes
+from clustermill.scoring.silhouette import estimated_silhouettes, point_silhouettes, squared_point_silhouettes
 from tests import brute_force
 from tests.frames import FINE, clumps, dense_frame, documents, fetch, spaced_ids, sparse_frame
 
@@ -121,7 +122,8 @@ def test_left_out_points_find_their_nearest_labelled_point_across_cells(spark):
 def test_class_separation_of_embeddings(spark, odd_folder):
     rows = pd.read_parquet(f"{odd_folder}/embeddings.parquet").dropna()
     rows = rows[[len(x) == 64 and np.isfinite(x).all() for x in rows.embedding]]
-    vectors, labels = np.stack(rows.embedding).astype(float), pd.factorize(rows.label)[0]
+    vectors = np.stack(rows.embedding).astype(float)
+    labels = pd.factorize(rows.label)[0]
     expected = brute_force.internal_scores(vectors, brute_force.distances(vectors), labels)
     found = scores.embedding_class_separation(spark, odd_folder).first()
     assert list(found) == pytest.approx([len(rows), rows.label.nunique(), *expected])

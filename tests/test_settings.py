@@ -60,7 +60,8 @@ def verdict(text):
         return ["bad_json"]
     if not all(isinstance(fields.get(name), str) for name in ("algorithm", "representation", "input_type")):
         return ["missing_field"]
-    algorithm, params = fields["algorithm"], {} if fields.get("params") is None else fields["params"]
+    algorithm = fields["algorithm"]
+    params = {} if fields.get("params") is None else fields["params"]
     if algorithm in ("agglomerative", "gmm", "birch") and fields["input_type"] == "sparse":
         return ["needs_dense"]
     if algorithm not in DEFAULTS:

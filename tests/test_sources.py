@@ -15,7 +15,8 @@ def rows_of(frame):
 
 
 def test_saving_a_run_replaces_only_that_run(spark, tmp_path):
-    first, again = [("a", "r", 1, 0), ("a", "r", 2, 0), ("007", "r", 1, 5)], [("a", "r", 3, 1)]
+    first = [("a", "r", 1, 0), ("a", "r", 2, 0), ("007", "r", 1, 5)]
+    again = [("a", "r", 3, 1)]
     for rows in (first, again, again):
         save_labels(spark.createDataFrame(rows, SCHEMAS["run_labels"]), str(tmp_path))
     assert rows_of(read_labels(spark, str(tmp_path))) == [("007", "r", 1, 5), ("a", "r", 3, 1)]
@@ -49,7 +50,8 @@ def test_upserts_survive_late_rows_repeats_and_a_failed_merge(spark, tmp_path, c
     schema = "key string, version int, value string"
     table = UpsertTable(spark, str(tmp_path), schema, ["key"], ["version"], compact_every)
     assert table.read().isEmpty()
-    new, late = [("a", 2, "new"), (None, 1, "x"), (None, 2, None)], [("a", 1, "late"), ("b", 1, "b")]
+    new = [("a", 2, "new"), (None, 1, "x"), (None, 2, None)]
+    late = [("a", 1, "late"), ("b", 1, "b")]
     for delivery in (new, late, late):
         table.merge(spark.createDataFrame(delivery, schema))
     failing = spark.range(1).selectExpr("'a' AS key", "9 AS version", "string(raise_error('stop')) AS value")

@@ -23,7 +23,8 @@ def labels_by_count(labels) -> dict[int, np.ndarray]:
 
 @pytest.mark.parametrize("vectors", [clumps(330, 5), LATTICE], ids=["copies", "ties"])
 def test_distributed_passes_build_the_greedy_tree(spark, vectors):
-    points, merges = point_set(spark, vectors), brute_force.ward(vectors)
+    points = point_set(spark, vectors)
+    merges = brute_force.ward(vectors)
     tree = ward_tree(points, Granularity(cell_rows=40, tile_rows=32))
     assert_same_tree(tree, spaced_ids(len(vectors)), merges)
     counts = (1, 2, 7, 100, len(vectors) - 3)
@@ -47,7 +48,8 @@ def test_queries_match_the_greedy_method(spark, odd_folder):
 
 def test_approximate_clusters_nest_and_come_close_to_exact_ones(spark, odd_folder):
     _, vectors = brute_force.load_dense(odd_folder, "svd_100")
-    merges, found = brute_force.ward(vectors), labels_by_count(clustering.ward_approximate(spark, odd_folder))
+    merges = brute_force.ward(vectors)
+    found = labels_by_count(clustering.ward_approximate(spark, odd_folder))
     for coarse, k in [(2, 2), (2, 3), (3, 5), (5, 7)]:
         assert set(found[k]) == set(range(k)) and len(set(zip(found[k], found[coarse]))) == k
         exact = brute_force.between_ss(vectors, brute_force.cut(merges, k))
