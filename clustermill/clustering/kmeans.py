@@ -1,10 +1,11 @@
 """k-means on dense or sparse points. One pass over the points advances every start of every cluster count."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -60,18 +61,28 @@ class Centres:
 
 def assign(points: DataFrame, models: Mapping[int, Centres]) -> DataFrame:
     """Replace each point's vector by one row (n_clusters, label, distance) per model, without a shuffle."""
+    return _assign(points, lambda batch: [(batch, models)])
+
+
+def assign_by_representation(points: DataFrame, models: Mapping[str, Mapping[int, Centres]]) -> DataFrame:
+    """Like :func:`assign`, in one pass over points of any ``rep``, each with the models of its own."""
+    return _assign(points, lambda batch: [(batch.filter(pc.equal(batch["rep"], rep)), models[rep]) for rep in models])
+
+
+def _assign(points: DataFrame, with_models: Callable[[pa.RecordBatch], list[tuple]]) -> DataFrame:
     kept = points.drop("x", "col_ids", "vals")
-    names, models = kept.columns, dict(models)
+    names = kept.columns
 
     def label(batch: pa.RecordBatch):
-        for n_clusters, model in models.items():
-            labels, squared = model.nearest(batch)
-            yield table(
-                **{name: batch.column(name) for name in names},
-                n_clusters=np.full(len(labels), n_clusters, np.int32),
-                label=labels.astype(np.int32),
-                distance=np.sqrt(squared),
-            )
+        for rows, models in with_models(batch):
+            for n_clusters, model in models.items():
+                labels, squared = model.nearest(rows)
+                yield table(
+                    **{name: rows.column(name) for name in names},
+                    n_clusters=np.full(len(labels), n_clusters, np.int32),
+                    label=labels.astype(np.int32),
+                    distance=np.sqrt(squared),
+                )
 
     return map_batches(points, label, f"{schema_of(kept)}, n_clusters int, label int, distance double")
 

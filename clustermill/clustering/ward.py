@@ -36,6 +36,7 @@ HORIZON = 2.0
 
 _CLUSTER = "id bigint, size bigint, total array<double>"
 _OUTCOME = f"{_CLUSTER}, into bigint, into_size bigint, cost double"
+_UNMERGEABLE = "The points lie too far apart for the costs of their merges to be finite numbers."
 
 
 def ward_tree(points: PointSet, granularity: Granularity = Granularity()) -> DataFrame:
@@ -63,7 +64,7 @@ def merge_clusters(clusters: DataFrame, count: int, granularity: Granularity = G
         )
         log.debug("Ward pass %d: %d clusters became %d.", len(outcomes) + 1, count, remaining)
         if remaining == count:
-            raise ArithmeticError("The points are too close together, for their size, to compare their merges.")
+            raise OverflowError(_UNMERGEABLE)
         outcomes.append(outcome)
         clusters = outcome.where("into IS NULL").select("id", "size", "total")
         count = remaining
@@ -82,6 +83,8 @@ def merge_clusters(clusters: DataFrame, count: int, granularity: Granularity = G
 def _merge_freely(rows: pa.Table) -> pa.Table:
     block = WardBlock(rows.sort_by("id"))
     block.merge_all()
+    if block.alive.sum() > 1:
+        raise OverflowError(_UNMERGEABLE)
     return block.to_table()
 
 

@@ -6,7 +6,7 @@ import tempfile
 import threading
 import uuid
 from collections.abc import Callable, Iterable
-from concurrent.futures import FIRST_COMPLETED, ThreadPoolExecutor, wait
+from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 from typing import Any
 
@@ -105,34 +105,14 @@ def task_count(spark: SparkSession, work: float, least_per_task: float, most_per
     return max(1, min(math.ceil(work / least_per_task), n_cores * math.ceil(work / most_per_task / n_cores)))
 
 
-def _in_caller_context[T](spark: SparkSession, job: Callable[[], T]) -> Callable[[], T]:
-    """Wrap ``job`` so that another thread runs it in the caller's job group and scheduler pool."""
-    return inheritable_thread_target(spark)(job)
-
-
 def concurrently[T](spark: SparkSession, *jobs: Callable[[], T], limit: int = 8) -> list[T]:
-    """Run independent Spark actions side by side and return their results in order."""
-    with ThreadPoolExecutor(limit) as pool:
-        futures = [pool.submit(_in_caller_context(spark, job)) for job in jobs]
-        return [future.result() for future in futures]
+    """Run independent Spark actions side by side, in the caller's job group, and return their results in order.
 
-
-def as_they_finish[T](
-    spark: SparkSession, jobs: Iterable[Callable[[], T]], consume: Callable[[list[T]], None], *, limit: int
-) -> None:
-    """Run jobs side by side and hand their results to ``consume``; those that finish meanwhile come together.
-
-    The first failure cancels the jobs that have not started. With ``limit=1``, nothing overlaps.
+    A failure is raised once the running jobs have ended; those that have not started by then are dropped.
     """
-    if limit == 1:
-        for job in jobs:
-            consume([job()])
-        return
     pool = ThreadPoolExecutor(limit)
     try:
-        running = {pool.submit(_in_caller_context(spark, job)) for job in jobs}
-        while running:
-            done, running = wait(running, return_when=FIRST_COMPLETED)
-            consume([future.result() for future in done])
+        futures = [pool.submit(inheritable_thread_target(spark)(job)) for job in jobs]
+        return [future.result() for future in futures]
     finally:
         pool.shutdown(cancel_futures=True)

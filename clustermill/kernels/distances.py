@@ -134,12 +134,13 @@ def closest(
 
 
 class _LowerBounds:
-    """Values just below the squared distances, whatever the rounding of the product."""
+    """Values just below the squared distances, whatever the rounding of the product or of the vectors' last bits."""
 
     def __init__(self, left: np.ndarray, right: np.ndarray):
         origin = _origin(right)
         self._a, self._b = left - origin, right - origin
         self._a_norms, self._b_norms = (np.einsum("ij,ij->i", rows, rows) for rows in (self._a, self._b))
+        self._last_bits = 1e-22 * np.einsum("ij,ij->i", left, left)
         single_fits = 1e-20 < max(self._a_norms.max(), self._b_norms.max()) < 1e20
         self._factors = dict.fromkeys((np.float32, np.float64) if single_fits else (np.float64,))
 
@@ -148,7 +149,7 @@ class _LowerBounds:
         for dtype, factors in self._factors.items():
             if factors is None:
                 kept = 1 - 2 * (self._a.shape[1] + 8) * float(np.finfo(dtype).eps)
-                a_norms = kept * self._a_norms - 1e3 * float(np.finfo(dtype).tiny)
+                a_norms = kept * self._a_norms - self._last_bits - 1e3 * float(np.finfo(dtype).tiny)
                 factors = self._factors[dtype] = _factors(self._a, a_norms, self._b, kept * self._b_norms, dtype)
             yield factors[0][strip] @ factors[1].T
 

@@ -98,6 +98,7 @@ class WardBlock:
         """
         positions = np.arange(len(self.ids))
         orphaned = np.zeros(len(self.ids), bool)
+        all_fresh = True
         while True:
             ready = self.alive & ~orphaned & self.prefers_inside()
             mutual = ready & ready[self.partners] & (self.partners[self.partners] == positions)
@@ -105,15 +106,19 @@ class WardBlock:
             if len(left):
                 self._merge(left, self.partners[left])
                 orphaned = self.alive & (orphaned | mutual[self.partners]) & (self.costs <= self.limits)
-                due = orphaned & (self.costs <= np.quantile(self.costs[self.alive], DUE_SHARE))
+                due = self.costs <= np.quantile(self.costs[self.alive], DUE_SHARE)
                 due[self.partners[ready & ~orphaned]] = True
                 due &= orphaned
             elif orphaned.any():
                 due = orphaned
+            elif np.array_equal(ready, self.alive) and not all_fresh:
+                # Rounding has made a merged cluster a shade cheaper than its parts, and partners form a circle.
+                due = self.alive
             else:
                 return
             self._find_partners(np.flatnonzero(due))
             orphaned = orphaned & ~due
+            all_fresh = np.array_equal(due, self.alive)
 
     def _merge(self, left: np.ndarray, right: np.ndarray) -> None:
         m, n = self.sizes[left], self.sizes[right]

@@ -3,16 +3,17 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from clustermill.execution import checkpoint_counted
 from clustermill.functions.numbers import ratio
-from clustermill.sources.matrix import LabelledMatrix, entries_of, finite_cells
+from clustermill.sources.matrix import LabelledMatrix, finite_cells, rows_to_cells
 
 # 2^19 HyperLogLog registers give a standard error of about 0.15 %.
 SKETCH_BITS = 19
 
 
-def column_activity(cells: DataFrame, columns: DataFrame, n_rows: int) -> DataFrame:
-    """For every column, used or not, how many rows store an entry there and whether none or all do."""
-    usage = entries_of(cells).groupBy("col_id").agg(F.expr("count(*) AS n"), F.expr("count_if(value != 0) AS nonzero"))
+def column_activity(entries: DataFrame, columns: DataFrame, n_rows: int) -> DataFrame:
+    """For every column, how many of the distinct ``entries`` it holds, and whether it is empty or in every row."""
+    usage = entries.groupBy("col_id").agg(F.expr("count(*) AS n"), F.expr("count_if(value != 0) AS nonzero"))
     n_stored = F.coalesce("n", F.lit(0))
     return columns.join(usage, "col_id", "left").select(
         "col_id",
@@ -101,9 +102,9 @@ def profile_matrix(matrix: LabelledMatrix, columns: DataFrame, duplicates_among:
 
     Duplicates are counted exactly, over all rows or, as a quick check, over the first ``duplicates_among``.
     """
-    n_rows = matrix.targets.count()
+    rows, n_rows = checkpoint_counted(matrix.rows().drop("y"))
     stored = F.coalesce(F.sum("n_stored"), F.lit(0))
-    by_column = column_activity(matrix.cells, columns, n_rows).agg(
+    by_column = column_activity(rows_to_cells(rows), columns, n_rows).agg(
         F.lit(n_rows).alias("rows"),
         F.count("*").alias("columns"),
         stored.alias("stored_entries"),
@@ -112,7 +113,8 @@ def profile_matrix(matrix: LabelledMatrix, columns: DataFrame, duplicates_among:
         F.count_if("is_empty").alias("empty_columns"),
         F.count_if("is_full").alias("full_columns"),
     )
-    checked = matrix if duplicates_among is None else matrix.first_rows(duplicates_among)
-    vectors = checked.without_zeros().rows().groupBy("col_ids", "vals").count()
+    checked = rows if duplicates_among is None else rows.orderBy("row_id").limit(duplicates_among)
+    nonzero_columns = F.expr("if(array_contains(vals, 0D), filter(col_ids, (id, i) -> vals[i] != 0), col_ids)")
+    vectors = checked.groupBy(nonzero_columns, F.array_remove("vals", 0.0)).count()
     by_row = vectors.agg(F.count("*").alias("unique_rows"), F.expr("coalesce(sum(count - 1), 0) AS duplicate_rows"))
     return as_measures(by_column).union(as_measures(by_row)).union(class_measures(matrix.targets))

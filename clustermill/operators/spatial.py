@@ -27,6 +27,10 @@ class Granularity:
     tile_rows: int = TILE_ROWS
     levels_per_step: int = 8
 
+    def rows_per_cell(self, count: int) -> float:
+        """Cells grow with the data until they nearly fill a tile, since a row is shuffled once per cell it visits."""
+        return max(self.cell_rows, min(0.75 * self.tile_rows, math.sqrt(count * self.cell_rows) / 5))
+
 
 @dataclass(frozen=True)
 class Cells:
@@ -42,7 +46,7 @@ class Cells:
         The top levels are fitted on one sample of bounded size. Each further step refines all cells in parallel,
         every cell on a sample of its own points.
         """
-        n_cells = max(tasks_for_rows(points.sparkSession, count), math.ceil(count / granularity.cell_rows))
+        n_cells = max(tasks_for_rows(points.sparkSession, count), math.ceil(count / granularity.rows_per_cell(count)))
         depth = min(math.ceil(math.log2(n_cells)), MAX_DEPTH)
 
         def sample(levels: int) -> DataFrame:

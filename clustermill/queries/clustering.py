@@ -77,12 +77,10 @@ def kmeans_choose_k(spark: SparkSession, folder: str) -> DataFrame:
 
 def assign_nearest_centre(spark: SparkSession, folder: str) -> DataFrame:
     """Every dense point labelled with each saved k-means model of its representation."""
-    labelled = (
-        kmeans.assign(read_dense_points(spark, folder, representation), models)
-        for representation, models in read_saved_centres(spark, folder).items()
+    models = read_saved_centres(spark, folder)
+    return kmeans.assign_by_representation(read_dense_points(spark, folder, *models), models).select(
+        "rep", "n_clusters", "row_id", "label", "distance"
     )
-    schema = "rep string, n_clusters int, row_id bigint, label int, distance double"
-    return union_all([small_frame(spark, [], schema), *labelled])
 
 
 def gmm_labels(spark: SparkSession, folder: str, n_clusters: int = 5) -> DataFrame:

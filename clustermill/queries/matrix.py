@@ -51,7 +51,8 @@ def class_distribution(spark: SparkSession, folder: str) -> DataFrame:
 def column_activity(spark: SparkSession, folder: str) -> DataFrame:
     """How many rows use each column, and which columns are empty or always present."""
     matrix = LabelledMatrix.read(spark, folder)
-    return profiling.column_activity(matrix.cells, read_table(spark, folder, "matrix_columns"), matrix.targets.count())
+    columns = read_table(spark, folder, "matrix_columns")
+    return profiling.column_activity(entries_of(matrix.cells), columns, matrix.targets.count())
 
 
 def duplicate_row_groups(spark: SparkSession, folder: str) -> DataFrame:

@@ -10,9 +10,9 @@ from clustermill.scoring.runs import Labellings
 from clustermill.sources.labels import distinct_labels
 
 
-def cluster_counts(counts: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Per run, the clusters and noise among its ``n`` rows per ``label``, and whether internal measures apply."""
-    sizes = counts.groupBy(*keys, "label").agg(F.sum("n").alias("size"))
+def cluster_counts(labels: DataFrame) -> DataFrame:
+    """Per run, its clusters and noise, and whether internal measures apply to it."""
+    sizes = labels.drop("rep").distinct().groupBy("run_id", "label").agg(F.count("*").alias("size"))
     measures = (
         "sum(size) AS n_rows",
         f"int(count_if(label != {NOISE})) AS n_clusters_found",
@@ -21,7 +21,7 @@ def cluster_counts(counts: DataFrame, keys: Sequence[str]) -> DataFrame:
         f"min(if(label != {NOISE}, size, NULL)) AS smallest_cluster",
         f"count_if(label != {NOISE}) >= 2 AND count(*) < sum(size) AS scoreable",
     )
-    return sizes.groupBy(*keys).agg(*map(F.expr, measures))
+    return sizes.groupBy("run_id").agg(*map(F.expr, measures))
 
 
 def class_contingency(labels: DataFrame, targets: DataFrame) -> DataFrame:
@@ -30,17 +30,20 @@ def class_contingency(labels: DataFrame, targets: DataFrame) -> DataFrame:
     return classed.groupBy("run_id", "label", "y").agg(F.count("*").alias("n"))
 
 
-def agreement(contingency: DataFrame, keys: Sequence[str], a: str = "label", b: str = "y") -> DataFrame:
+def agreement(
+    contingency: DataFrame, keys: Sequence[str], a: str = "label", b: str = "y", **over_groups: str
+) -> DataFrame:
     """(n_rows, ari, nmi, mutual_information) per key, from counts ``n`` of the groupings ``a`` and ``b``.
 
     Rows without a ``b`` are not counted, and without any row the scores are null. ARI and NMI are 1 for identical
     groupings and 0 if only one has a single group. NMI divides by the arithmetic mean of the entropies.
     Sums are decimals, so pair counts cannot overflow and results do not depend on the order of addition.
+    ``over_groups`` names further aggregates over the groups of ``a``, whose ``size`` counts all their rows.
     """
     keys = list(keys)
-    margins = contingency.withColumn("n", F.expr(f"if({b} IS NULL, 0, n)"))
+    margins = contingency.selectExpr("*", f"if({b} IS NULL, 0, n) AS counted")
     margins = margins.groupingSets([[*keys, a, b], [*keys, a], [*keys, b]], *keys, a, b).agg(
-        F.sum("n").alias("n"), F.grouping_id().alias("margin")
+        F.sum("counted").alias("n"), F.sum("n").alias("size"), F.grouping_id().alias("margin")
     )
     terms = {
         "pairs": "CAST(n AS decimal(18, 0)) * CAST(n - 1 AS decimal(18, 0))",
@@ -49,6 +52,7 @@ def agreement(contingency: DataFrame, keys: Sequence[str], a: str = "label", b:
     }
     sums = margins.groupBy(*keys).agg(
         F.expr("sum(if(margin = 0, n, 0)) AS n_rows"),
+        *(F.expr(f"{aggregate} FILTER (WHERE margin = 1) AS {name}") for name, aggregate in over_groups.items()),
         *(
             F.expr(f"sum(if(margin = {margin}, {term}, NULL)) AS {name}_{side}")
             for name, term in terms.items()
@@ -58,6 +62,7 @@ def agreement(contingency: DataFrame, keys: Sequence[str], a: str = "label", b:
     all_pairs = "CAST(n_rows AS decimal(18, 0)) * CAST(n_rows - 1 AS decimal(18, 0))"
     parts = sums.selectExpr(
         *keys,
+        *over_groups,
         "n_rows",
         "groups_ab = groups_a AND groups_ab = groups_b AS identical",
         "least(groups_a, groups_b) = 1 AS trivial",
@@ -73,6 +78,7 @@ def agreement(contingency: DataFrame, keys: Sequence[str], a: str = "label", b:
     special_cases = "CASE WHEN n_rows = 0 THEN NULL WHEN identical THEN 1D WHEN trivial THEN 0D"
     return parts.selectExpr(
         *keys,
+        *over_groups,
         "n_rows",
         f"{special_cases} ELSE {rand} END AS ari",
         f"{special_cases} ELSE least(information / mean_entropy, 1D) END AS nmi",
@@ -82,8 +88,10 @@ def agreement(contingency: DataFrame, keys: Sequence[str], a: str = "label", b:
 
 def external_scores(contingency: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Per run, the four measures that need no vectors, and as ``n_scored`` its rows with a known class."""
-    counts = cluster_counts(contingency, keys).select(*keys, "n_clusters_found", "n_noise")
-    return counts.join(agreement(contingency, keys).selectExpr(*keys, "n_rows AS n_scored", "ari", "nmi"), list(keys))
+    counts = {"n_found": f"count(nullif(label, {NOISE}))", "n_noise": f"sum(if(label = {NOISE}, size, 0))"}
+    return agreement(contingency, keys, **counts).selectExpr(
+        *keys, "int(n_found) AS n_clusters_found", "n_noise", "n_rows AS n_scored", "ari", "nmi"
+    )
 
 
 def run_agreement(labels: DataFrame) -> DataFrame:

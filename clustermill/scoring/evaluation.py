@@ -1,6 +1,11 @@
-"""All seven quality measures for many runs. Tables with one row per run are broadcast: runs are counted first."""
+"""All seven quality measures for many runs.
 
-from pyspark.sql import DataFrame
+Only the finished measures are collected, one row per run, and the runs are checked against ``runs.MAX_RUNS`` first.
+"""
+
+from itertools import chain
+
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from clustermill.execution import checkpoint, concurrently, small_frame
@@ -9,8 +14,10 @@ from clustermill.scoring.agreement import external_scores
 from clustermill.scoring.centroids import Centroids, calinski_harabasz, davies_bouldin, davies_bouldin_ratios
 from clustermill.scoring.runs import CLUSTER, LABEL_OF_CLUSTER, RUN_OF_CLUSTER, ClusteredPoints, Labellings
 from clustermill.scoring.silhouette import estimated_silhouettes, mean_silhouettes, point_silhouettes
+from clustermill.sources.metrics import RECORD_TYPES
 
-MEASURES = ("n_clusters_found", "n_noise", "silhouette", "davies_bouldin", "calinski_harabasz", "ari", "nmi")
+INTERNAL_MEASURES = ("silhouette", "davies_bouldin", "calinski_harabasz")
+MEASURES = ("n_clusters_found", "n_noise", *INTERNAL_MEASURES, "ari", "nmi")
 
 
 def cluster_points(labels: DataFrame, vectors: DataFrame) -> tuple[ClusteredPoints, DataFrame]:
@@ -19,26 +26,22 @@ def cluster_points(labels: DataFrame, vectors: DataFrame) -> tuple[ClusteredPoin
     return ClusteredPoints(checkpoint(labellings.frame.join(vectors, ["row_id", "rep"]))), labellings.names()
 
 
-def internal_scores(points: ClusteredPoints, silhouette_tolerance: float | None = None) -> DataFrame:
-    """Per run with points: its shape, silhouette, and for dense points Davies-Bouldin and Calinski-Harabasz."""
+def _internal_scores(points: ClusteredPoints, silhouette_tolerance: float | None = None) -> list[Row]:
+    """Rows that each hold a ``run`` and one of its internal measures, as far as they apply."""
 
-    def by_distances() -> DataFrame:
+    def by_distances() -> list[Row]:
         if silhouette_tolerance:
-            return estimated_silhouettes(points, silhouette_tolerance)
-        return checkpoint(mean_silhouettes(point_silhouettes(points)))
+            return estimated_silhouettes(points, silhouette_tolerance).collect()
+        return mean_silhouettes(point_silhouettes(points)).collect()
 
-    def by_centroids() -> DataFrame:
+    def by_centroids() -> list[Row]:
         if "x" not in points.frame.columns:
-            missing = ("double(NULL) AS davies_bouldin", "double(NULL) AS calinski_harabasz")
-            return points.shape_frame().selectExpr("run", *missing)
+            return []
         centroids = Centroids(points)
-        scores = calinski_harabasz(centroids).join(davies_bouldin(davies_bouldin_ratios(centroids)), "run", "left")
-        return checkpoint(scores.select("run", "davies_bouldin", "calinski_harabasz"))
+        measures = calinski_harabasz(centroids), davies_bouldin(davies_bouldin_ratios(centroids))
+        return list(chain(*concurrently(points.spark, *(measure.collect for measure in measures))))
 
-    result = points.shape_frame()
-    for scores in concurrently(points.spark, by_distances, by_centroids):
-        result = result.join(F.broadcast(scores), "run", "left")
-    return result
+    return list(chain(*concurrently(points.spark, by_distances, by_centroids)))
 
 
 def evaluate(
@@ -60,13 +63,15 @@ def evaluate(
         .count()
         .selectExpr(f"{RUN_OF_CLUSTER} AS run", f"{LABEL_OF_CLUSTER} AS label", "y", "count AS n")
     )
-    external, internal = concurrently(
+    found = concurrently(
         labels.sparkSession,
-        lambda: checkpoint(external_scores(checkpoint(contingency), ["run"])),
-        lambda: internal_scores(ClusteredPoints(rows.where("has_vector")), silhouette_tolerance),
+        lambda: external_scores(contingency, ["run"]).collect(),
+        lambda: _internal_scores(ClusteredPoints(rows.where("has_vector")), silhouette_tolerance),
     )
-    scores = external.join(F.broadcast(internal), "run", "left").join(labellings.names(), "run")
-    return scores.select("run_id", "rep", *MEASURES)
+    scores = {(row.run, name): value for row in chain(*found) for name, value in row.asDict().items()}
+    table = [(*names, *(scores.get((run, name)) for name in MEASURES)) for run, names in enumerate(labellings.runs)]
+    schema = ", ".join(["run_id string", "rep string", *(f"{name} {RECORD_TYPES[name]}" for name in MEASURES)])
+    return small_frame(labels.sparkSession, table, schema)
 
 
 def choose_by_silhouette(points: PointSet, labels: DataFrame) -> DataFrame:
@@ -87,8 +92,8 @@ def class_separation(points: DataFrame) -> DataFrame:
     """One row of internal measures for dense points (row_id, x) whose ``label`` is a known class, -1 included."""
     as_run = points.withColumn("run", F.lit(0))
     clustered = as_run.selectExpr("'points' AS rep", "row_id", "x", f"array({CLUSTER}) AS clusters")
-    return internal_scores(ClusteredPoints(checkpoint(clustered), has_noise=False)).agg(
-        F.expr("coalesce(max(n_points), 0) AS n_points"),
-        F.expr("coalesce(max(n_groups), 0) AS n_classes"),
-        *(F.max(name).alias(name) for name in ("silhouette", "davies_bouldin", "calinski_harabasz")),
-    )
+    clustered = ClusteredPoints(checkpoint(clustered), has_noise=False)
+    scores = {name: value for row in _internal_scores(clustered) for name, value in row.asDict().items()}
+    row = (scores.get("n_points", 0), scores.get("n_groups", 0), *map(scores.get, INTERNAL_MEASURES))
+    schema = ", ".join(["n_points bigint", "n_classes int", *(f"{name} double" for name in INTERNAL_MEASURES)])
+    return small_frame(points.sparkSession, [row], schema)

@@ -65,11 +65,6 @@ class LabelledMatrix:
         )
         return LabelledMatrix(cells, targets)
 
-    def first_rows(self, count: int) -> "LabelledMatrix":
-        """The ``count`` rows with the lowest ids."""
-        targets = self.targets.orderBy("row_id").limit(count)
-        return LabelledMatrix(self.cells.join(targets, "row_id", "semi"), targets)
-
     def without_zeros(self) -> "LabelledMatrix":
         """The same vectors without their stored zeros, so that equal vectors have equal entries."""
         return LabelledMatrix(self.cells.where("value != 0"), self.targets)

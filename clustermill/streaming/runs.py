@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clustermill.execution import checkpoint
 from clustermill.scoring.agreement import external_scores
 from clustermill.sources.metrics import distinct_records, typed_records
 from clustermill.streaming.base import AggregatingJob
@@ -45,4 +44,4 @@ class ExternalScores(AggregatingJob):
         return labels.join(self._targets, "row_id", "left").groupBy(*self.keys).agg(F.count("*").alias("n"))
 
     def result(self) -> DataFrame:
-        return external_scores(checkpoint(self.totals.read()), ["run_id"])
+        return external_scores(self.totals.read(), ["run_id"])

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from clustermill.errors import InvalidInputError, TooLargeError
-from clustermill.execution import as_they_finish, collect_bounded, lookup_side, scratch_folder, shared_folder
+from clustermill.execution import collect_bounded, concurrently, lookup_side, scratch_folder, shared_folder
 from clustermill.kernels.arrays import matrix
 from clustermill.operators.components import connected_components
 from clustermill.operators.points import PointSet
@@ -39,12 +39,10 @@ def test_bounds_are_checked_before_collecting_or_broadcasting(spark):
 
 
 @pytest.mark.parametrize("limit", [1, 3])
-def test_every_finished_job_is_consumed_once_and_failures_surface(spark, limit):
-    results = []
-    as_they_finish(spark, [lambda n=n: n for n in range(7)], results.extend, limit=limit)
-    assert sorted(results) == list(range(7))
+def test_concurrent_jobs_return_in_order_and_failures_surface(spark, limit):
+    assert concurrently(spark, *(spark.range(n).count for n in range(5)), limit=limit) == list(range(5))
     with pytest.raises(ZeroDivisionError):
-        as_they_finish(spark, [lambda: 1 / 0], results.extend, limit=limit)
+        concurrently(spark, lambda: 1, lambda: 1 / 0, limit=limit)
 
 
 def test_rows_of_a_hot_group_are_numbered_across_partitions(spark):

@@ -1,5 +1,6 @@
 import numpy as np
 import pyarrow as pa
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from hypothesis.extra.numpy import arrays
@@ -74,6 +75,16 @@ def test_ward_block_merges_like_the_greedy_method_despite_ties(vectors):
     assert [(row["id"], row["into"], row["into_size"], row["size"]) for row in merged] == expected
 
 
+@pytest.mark.parametrize("seed", range(8))
+def test_ward_block_merges_everything_when_points_differ_only_by_rounding(seed):
+    rng = np.random.default_rng(seed)
+    sizes = rng.integers(1, 8, 300)
+    vectors = 0.7 + rng.integers(6, size=(300, 4)) * np.spacing(0.7)
+    block = WardBlock(table(id=np.arange(300), size=sizes, total=vectors * sizes[:, None]))
+    block.merge_all()
+    assert block.alive.sum() == 1 and block.sizes[0] == sizes.sum()
+
+
 def test_unite_follows_a_long_shuffled_chain():
     chain = np.random.default_rng(0).permutation(5000)
     assert unite(np.arange(5001), chain[:-1], chain[1:]).tolist() == [0] * 5000 + [5000]
