@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from clustermill.clustering.ward import cut_tree, ward_tree
 from clustermill.execution import broadcast_if_small, checkpoint_counted
 from clustermill.kernels.arrays import column, list_array, matrix, table
-from clustermill.kernels.distances import closest
+from clustermill.kernels.distances import central_point, closest
 from clustermill.operators.nearest import nearest_neighbours
 from clustermill.operators.points import PointSet
 from clustermill.operators.spatial import Cells, Granularity
@@ -73,7 +73,7 @@ def _absorb(part: pa.Table, threshold: float) -> pa.Table:
     Every row comes back with its subcluster. A row that opened one carries its summary, and the others are emptied.
     """
     ids, vectors = column(part, "id"), matrix(part)
-    origin = vectors.mean(axis=0)
+    origin = central_point(vectors)
     means = np.empty_like(vectors)
     shifted = np.empty_like(vectors)
     half_norms = np.empty(len(ids))

@@ -9,7 +9,8 @@ to be core, and the few links of sites that have too few neighbours so far. That
 even where all of them are neighbours.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from functools import partial
 from typing import NamedTuple
 
 import numpy as np
@@ -17,18 +18,23 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clustermill.execution import broadcast_if_small, checkpoint_counted, small_frame, union_all
+from clustermill.execution import broadcast_if_small, checkpoint, checkpoint_counted, small_frame, union_all
 from clustermill.functions.names import NOISE
-from clustermill.kernels.arrays import column, table, true_cells, unite
+from clustermill.functions.numbers import unit_vector
+from clustermill.kernels.arrays import Rows, column, table, true_cells, unite
+from clustermill.kernels.distances import squared_distance_strips
+from clustermill.kernels.sparse import read_pair
 from clustermill.operators import radius_search
 from clustermill.operators.components import connected_components
-from clustermill.operators.points import PointSet, Sites
+from clustermill.operators.points import PointSet, Sites, map_batches
 from clustermill.operators.radius_search import RADIUS_TOLERANCE, close_strips
 from clustermill.operators.ranking import number_rows
 from clustermill.operators.spatial import Granularity
 from clustermill.operators.tiles import Tile, apply_to_tiles
 
 METRICS = ("euclidean", "cosine")
+WITNESSES_PER_NEIGHBOUR = 20
+MAX_WITNESSES = 10_000
 
 
 class Density(NamedTuple):
@@ -91,81 +97,112 @@ def _cosine_dbscan(
 ) -> DataFrame:
     """Between unit vectors, the squared Euclidean distance is twice the cosine distance."""
     runs = [_Run(i, 2 * (eps + RADIUS_TOLERANCE), min_samples) for i, (eps, min_samples) in enumerate(settings)]
-    acute = [run for run in runs if run.squared_radius < 2]
-    obtuse = [run for run in runs if run.squared_radius >= 2]
-    values = points.vector[-1]
-    unit = f"aggregate({values}, 0D, (n, v) -> hypot(n, v), n -> transform({values}, v -> if(n = 0, 0D, v / n)))"
-    directions = points.frame.withColumn(values, F.expr(unit))
+    directions = points.frame.withColumn(points.vector[-1], unit_vector(points.vector[-1]))
     results = []
+    if narrow := [run for run in runs if run.squared_radius < 2]:
+        results.append(_below_right_angle(directions, points.vector, narrow, approximate, granularity))
+    if wide := [run for run in runs if run.squared_radius >= 2]:
+        results.append(_from_right_angle(directions, points.vector, wide, granularity))
+    return union_all(results).drop("n_neighbours")
 
-    if acute:
-        # Zero vectors are nobody's neighbours here, so each stays a site of its own and is not searched.
-        nonzero = F.exists(values, lambda value: value != 0)
-        apart = directions.withColumn("apart", F.when(nonzero, 0).otherwise(F.col("row_id")))
-        sites = Sites(apart, [*points.vector, "apart"])
-        searched = sites.frame.where(nonzero).drop("apart")
-        if not points.sparse:
-            routed = _route(searched, sites.count, acute, granularity)
-        elif approximate:
-            routed = radius_search.route_by_minhash(searched, sites.count)
-        else:
-            routed = radius_search.route_by_rare_columns(searched, 1 - max(run.squared_radius for run in acute) / 2)
-        results.append(_cluster(sites, routed, acute, granularity))
-
-    # From eps 1 on, enough points that oppose nobody make every point core and link them all.
-    n_unopposed = _count_unopposed(points) if obtuse else 0
-    if settled := [run.number for run in obtuse if run.min_samples <= n_unopposed]:
-        one_cluster = points.frame.select(F.explode(F.lit(settled)).alias("run"), "row_id")
+
+def _below_right_angle(
+    directions: DataFrame, vector: list[str], runs: list[_Run], approximate: bool, granularity: Granularity
+) -> DataFrame:
+    """Below eps 1, zero vectors are nobody's neighbours, so each stays a site of its own and is not searched."""
+    nonzero = F.exists(vector[-1], lambda value: value != 0)
+    sites = Sites(directions.withColumn("apart", F.when(nonzero, 0).otherwise(F.col("row_id"))), [*vector, "apart"])
+    searched = sites.frame.where(nonzero).drop("apart")
+    if "x" in vector:
+        routed = _route(searched, sites.count, runs, granularity)
+    elif approximate:
+        routed = radius_search.route_by_minhash(searched, sites.count)
+    else:
+        routed = radius_search.route_by_rare_columns(searched, 1 - max(run.squared_radius for run in runs) / 2)
+    return _cluster(sites, routed, runs, granularity)
+
+
+def _from_right_angle(
+    directions: DataFrame, vector: list[str], runs: list[_Run], granularity: Granularity
+) -> DataFrame:
+    """From eps 1 on, points that share no column are neighbours too, and no search can skip any.
+
+    Nearly always everything is one cluster then, which a few witnesses prove in one pass. Only runs without that
+    proof are searched in full.
+    """
+    n_witnesses = min(WITNESSES_PER_NEIGHBOUR * max(run.min_samples for run in runs), MAX_WITNESSES)
+    n_sure = _sure_neighbours(directions, n_witnesses, min(run.squared_radius for run in runs))
+    results = []
+    if proven := [run.number for run in runs if run.min_samples <= n_sure]:
+        one_cluster = directions.select(F.explode(F.lit(proven)).alias("run"), "row_id")
         results.append(one_cluster.withColumns({"label": F.lit(0), "is_core": F.lit(True)}))
-    if unsettled := [run for run in obtuse if run.min_samples > n_unopposed]:
-        sites = Sites(directions, points.vector)
-        routed = _route(sites.frame, sites.count, unsettled, granularity)
-        results.append(_cluster(sites, routed, unsettled, granularity))
-    return union_all(result.select("run", "row_id", "label", "is_core") for result in results)
+    if unproven := [run for run in runs if run.min_samples > n_sure]:
+        sites = Sites(directions, vector)
+        results.append(_cluster(sites, _route(sites.frame, sites.count, unproven, granularity), unproven, granularity))
+    return union_all(results)
+
 
+def _sure_neighbours(points: DataFrame, n_witnesses: int, squared_radius: float) -> int:
+    """The fewest neighbours that any point has among a linked set of witness points; 0 if they are not linked."""
+    witnesses = points.orderBy(F.xxhash64("row_id")).limit(n_witnesses).toArrow()
 
-def _count_unopposed(points: PointSet) -> int:
-    """The points that use no column in which both signs occur; none of their cosines is negative."""
-    if points.frame.where(F.array_min(points.vector[-1]) < 0).isEmpty():
-        return points.count
-    unfold = "inline(arrays_zip(col_ids, vals))" if points.sparse else "posexplode(x)"
-    entries = points.frame.selectExpr("row_id", f"{unfold} AS (col_id, value)").where("value != 0")
-    signs = entries.groupBy("col_id").agg(F.expr("min(value) < 0 AND max(value) > 0 AS mixed"))
-    mixed = broadcast_if_small(*checkpoint_counted(signs.where("mixed")))
-    return points.count - entries.join(mixed, "col_id", "semi").select("row_id").distinct().count()
+    def near_witnesses(rows: Rows) -> Iterator[tuple[slice, np.ndarray]]:
+        distances = squared_distance_strips(*read_pair(rows, witnesses))
+        return ((strip, squared <= squared_radius) for strip, squared in distances)
+
+    def fewest(batch: pa.RecordBatch) -> Iterator[pa.Table]:
+        yield table(n=np.array([close.sum(axis=1).min() for _, close in near_witnesses(batch)]))
+
+    if not len(witnesses):
+        return 0
+    roots = np.arange(len(witnesses))
+    for strip, close in near_witnesses(witnesses):
+        rows, cols = true_cells(close)
+        roots = unite(roots, rows + strip.start, cols)
+    return 0 if roots.any() else map_batches(points, fewest, "n bigint").agg(F.min("n")).first()[0]
 
 
 def _cluster(sites: Sites, routed: DataFrame, runs: list[_Run], granularity: Granularity) -> DataFrame:
+    """Search the ``routed`` sites once and label every point in every run. A *level* is one of the runs' radii."""
     radii = sorted({run.squared_radius for run in runs})
-    enough = max(run.min_samples for run in runs)
-    found, n_links = checkpoint_counted(
-        apply_to_tiles(
-            routed,
-            lambda tile: _summarise(tile, radii, enough),
-            "level int, id bigint, other bigint, weight bigint",
-            n_rows=sites.count,
-            among_hosts=True,
-            tile_rows=granularity.tile_rows,
-        ),
-        F.expr("count_if(id != other)"),
+    summaries = apply_to_tiles(
+        routed,
+        partial(_summarise, radii=radii, enough=max(run.min_samples for run in runs)),
+        "level int, id bigint, other bigint, weight bigint",
+        n_rows=sites.count,
+        among_hosts=True,
+        tile_rows=granularity.tile_rows,
     )
-    runs_of_level = ", ".join(
-        "array(" + ", ".join(f"({r.number}, {r.min_samples})" for r in runs if r.squared_radius == radius) + ")"
-        for radius in radii
-    )
-    each_run = f"inline(array({runs_of_level})[level]) AS (run, min_samples)"
-
-    own = sites.frame.selectExpr(f"explode(sequence(0, {len(radii) - 1})) AS level", "id", "weight")
-    density, n_densities = checkpoint_counted(
-        own.union(found.where("weight > 0").select("level", "id", "weight"))
+    summaries = checkpoint(summaries)
+    own_points = sites.frame.selectExpr(f"explode(sequence(0, {len(radii) - 1})) AS level", "id", "weight")
+    density = checkpoint(
+        own_points.union(summaries.where("weight > 0").select("level", "id", "weight"))
         .groupBy("level", "id")
         .agg(F.sum("weight").alias("n_neighbours"))
     )
-    lookup = broadcast_if_small(density, n_densities)
-    links, n_links = checkpoint_counted(
-        found.where("id != other")
-        .join(lookup, ["level", "id"])
-        .join(lookup.toDF("level", "other", "n_other"), ["level", "other"])
+    each_run = _each_run_of_level(runs, radii)
+    states = density.selectExpr("id", "n_neighbours", each_run).selectExpr(
+        "run", "id", "n_neighbours >= min_samples AS is_core", "n_neighbours"
+    )
+    links = _links_from_cores(summaries, broadcast_if_small(density, sites.count * len(radii)), each_run)
+    labels = _labels(states.where("is_core"), *checkpoint_counted(links), sites.count)
+    per_site = states.join(broadcast_if_small(labels, sites.count * len(runs)), ["run", "id"], "left")
+    return sites.spread(per_site.fillna(NOISE, "label")).select("run", "row_id", "label", "is_core", "n_neighbours")
+
+
+def _each_run_of_level(runs: list[_Run], radii: list[float]) -> str:
+    """An expression that repeats a row for each (run, min_samples) of its ``level``."""
+    listed = ([f"({r.number}, {r.min_samples})" for r in runs if r.squared_radius == radius] for radius in radii)
+    by_level = ", ".join(f"array({', '.join(settings)})" for settings in listed)
+    return f"inline(array({by_level})[level]) AS (run, min_samples)"
+
+
+def _links_from_cores(summaries: DataFrame, density: DataFrame, each_run: str) -> DataFrame:
+    """(run, core, reached, both_core) for the links that have a core site at one end at least."""
+    return (
+        summaries.where("id != other")
+        .join(density, ["level", "id"])
+        .join(density.toDF("level", "other", "n_other"), ["level", "other"])
         .selectExpr("id", "other", "n_neighbours", "n_other", each_run)
         .where("greatest(n_neighbours, n_other) >= min_samples")
         .selectExpr(
@@ -175,15 +212,9 @@ def _cluster(sites: Sites, routed: DataFrame, runs: list[_Run], granularity: Gra
             "least(n_neighbours, n_other) >= min_samples AS both_core",
         )
     )
-    states = density.selectExpr("id", "n_neighbours", each_run).selectExpr(
-        "run", "id", "n_neighbours >= min_samples AS is_core", "n_neighbours"
-    )
-    labels = _labels(states.where("is_core"), links, n_links, sites.count, len(runs))
-    per_site = states.join(broadcast_if_small(labels, sites.count * len(runs)), ["run", "id"], "left")
-    return sites.spread(per_site.fillna(NOISE, "label")).select("run", "row_id", "label", "is_core", "n_neighbours")
 
 
-def _labels(cores: DataFrame, links: DataFrame, n_links: int, n_sites: int, n_runs: int) -> DataFrame:
+def _labels(cores: DataFrame, links: DataFrame, n_links: int, n_sites: int) -> DataFrame:
     """(run, id, label) for every core site and every site that a core site reaches."""
     edges = links.where("both_core").selectExpr("run AS graph", "core AS a", "reached AS b")
     components = connected_components(edges.union(cores.select("run", "id", "id")), n_links + n_sites)
@@ -202,8 +233,11 @@ def _labels(cores: DataFrame, links: DataFrame, n_links: int, n_sites: int, n_ru
 
 
 def _summarise(tile: Tile, radii: list[float], enough: int) -> pa.Table:
-    """Rows (level, id, other, weight): at radius ``level``, site ``id`` has ``weight`` more neighbours and is
-    linked with ``other``, unless that is the site itself."""
+    """What a tile knows, as rows (level, id, other, weight).
+
+    At that level, site ``id`` has ``weight`` more neighbours, and is linked with ``other`` unless that is itself.
+    A site with ``enough`` neighbours is core in every run.
+    """
     sides = [tile.hosts] if tile.diagonal else [tile.hosts, tile.guests]
     ids, weights = (np.concatenate([column(side, name) for side in sides]) for name in ("id", "weight"))
     weights = weights.astype(float)

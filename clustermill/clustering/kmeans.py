@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clustermill.kernels.arrays import column, matrix, offsets, ragged, table, true_cells, uniform_draws
-from clustermill.kernels.distances import closest
+from clustermill.kernels.distances import central_point, closest
 from clustermill.kernels.sparse import Block, as_dense, read_block, squared_norms
 from clustermill.operators.points import MODEL_VALUES, PointSet, map_batches, require_model_size, schema_of
 from clustermill.operators.tiles import apply_to_groups
@@ -157,9 +157,9 @@ def fit_kmeans(
         for first in range(0, n_starts, at_once):
             seeds = [seed * n_starts + start for start in range(first, min(first + at_once, n_starts))]
             batches = _draw_batches(points, mean, spread, seeds, n_drawn)
-            stack = _train_starts(batches, seeds, cluster_counts, columns, mean)
+            stack = _train_starts(batches, seeds, cluster_counts, columns)
             sizes = cluster_counts * (len(stack) // sum(cluster_counts))
-            for k, found in _refine(points, stack, sizes, mean, max_passes).items():
+            for k, found in _refine(points, stack, sizes, max_passes).items():
                 best[k] = min(best[k], found, key=lambda candidate: candidate[0])
     return {k: Centres(vectors, columns) for k, (_, vectors) in best.items()}
 
@@ -196,7 +196,7 @@ def _draw_batches(points: PointSet, mean: np.ndarray, spread: float, seeds: list
 
 
 def _train_starts(
-    batches: DataFrame, seeds: list[int], cluster_counts: list[int], columns: np.ndarray | None, mean: np.ndarray
+    batches: DataFrame, seeds: list[int], cluster_counts: list[int], columns: np.ndarray | None
 ) -> np.ndarray:
     """All centres in one array: start after start, and within a start one cluster count after the other."""
 
@@ -207,7 +207,7 @@ def _train_starts(
         stack = np.vstack([_seed(block, weights, k, np.random.default_rng([seeds[start], k])) for k in cluster_counts])
         previous = None
         for _ in range(START_ITERATIONS):
-            winners, _ = _winners(block, stack, cluster_counts, mean)
+            winners, _ = _winners(block, stack, cluster_counts)
             if np.array_equal(winners, previous):
                 break
             stack = _means(*_received(block, winners, len(stack), weights), stack)
@@ -235,7 +235,7 @@ def _seed(block: Block, weights: np.ndarray, k: int, rng: np.random.Generator) -
 
 
 def _refine(
-    points: PointSet, stack: np.ndarray, sizes: list[int], mean: np.ndarray, max_passes: int
+    points: PointSet, stack: np.ndarray, sizes: list[int], max_passes: int
 ) -> dict[int, tuple[float, np.ndarray]]:
     """Per cluster count, the cost and centres of its best model. A count that has settled leaves the passes."""
     columns = points.columns
@@ -246,8 +246,8 @@ def _refine(
 
         def step(batch: pa.RecordBatch, stack=stack, previous=previous, sizes=sizes):
             block = read_block(batch, columns)
-            winners, costs = _winners(block, stack, sizes, mean)
-            before = -1 if previous is None else _winners(block, previous, sizes, mean)[0]
+            winners, costs = _winners(block, stack, sizes)
+            before = -1 if previous is None else _winners(block, previous, sizes)[0]
             return *_received(block, winners, len(stack), np.ones(len(block))), costs, (winners != before).sum(axis=0)
 
         counts, sums, costs, n_moved = points.sum(step, stack.shape[:1], stack.shape, sizes.shape, sizes.shape)
@@ -273,10 +273,9 @@ def _first_lowest(costs: np.ndarray) -> int:
     return int((costs <= costs.min() + 1e-10 * abs(costs.min())).argmax())
 
 
-def _winners(
-    block: Block, stack: np.ndarray, sizes: Sequence[int], origin: np.ndarray
-) -> tuple[np.ndarray, np.ndarray]:
+def _winners(block: Block, stack: np.ndarray, sizes: Sequence[int]) -> tuple[np.ndarray, np.ndarray]:
     """For models stacked in one array: each point's nearest row per model, and each model's cost but for a constant."""
+    origin = central_point(block) if isinstance(block, np.ndarray) else np.zeros(block.shape[1])
     shifted, bounds = stack - origin, offsets(sizes)
     scores = block @ (-2 * shifted.T)
     scores += squared_norms(shifted) + 2 * shifted @ origin

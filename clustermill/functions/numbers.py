@@ -29,6 +29,17 @@ def squared_norm(vector: Column | str) -> Column:
     return F.aggregate(vector, F.lit(0.0), lambda total, element: total + element * element)
 
 
+def unit_vector(vector: Column | str) -> Column:
+    """An array scaled to length 1; a zero vector stays as it is."""
+    # As the last step of the aggregate, the length is computed once and not once per element.
+    return F.aggregate(
+        vector,
+        F.lit(0.0),
+        lambda length, element: F.hypot(length, element),
+        lambda length: F.transform(vector, lambda element: F.when(length > 0, element / length).otherwise(0.0)),
+    )
+
+
 def scaled_by(vector: Column | str, factor: Column) -> Column:
     """An array with every element multiplied by ``factor``."""
     return F.transform(vector, lambda element: element * factor)

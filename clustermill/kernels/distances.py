@@ -47,8 +47,8 @@ def _factors(
     return first, second
 
 
-def _origin(vectors: np.ndarray) -> np.ndarray:
-    """A point amid most of the vectors, from which they are short."""
+def central_point(vectors: np.ndarray) -> np.ndarray:
+    """A point amid most of the vectors, from which they are short. Unlike the mean, it ignores outliers."""
     return np.median(vectors[:: max(1, len(vectors) // 15)], axis=0)
 
 
@@ -61,7 +61,7 @@ def squared_distance_strips(
     itself: a strip that starts at row i then covers only the columns from i on.
     """
     if isinstance(left, np.ndarray):
-        product, origin = None, _origin(right)
+        product, origin = None, central_point(right)
         a, b = left - origin, right - origin
         left_norms = squared_norms(a)
         right_norms = squared_norms(b)
@@ -137,7 +137,7 @@ class _LowerBounds:
     """Values just below the squared distances, whatever the rounding of the product or of the vectors' last bits."""
 
     def __init__(self, left: np.ndarray, right: np.ndarray):
-        origin = _origin(right)
+        origin = central_point(right)
         self._a, self._b = left - origin, right - origin
         self._a_norms, self._b_norms = (np.einsum("ij,ij->i", rows, rows) for rows in (self._a, self._b))
         self._last_bits = 1e-22 * np.einsum("ij,ij->i", left, left)

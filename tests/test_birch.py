@@ -29,6 +29,7 @@ def test_query_groups_tight_subclusters(spark, odd_folder):
 
 def test_many_cells_and_a_model_too_large_to_broadcast(spark):
     vectors = clumps(500, 3)
+    vectors[5] = 1e12
     points = point_set(spark, vectors)
     granularity = Granularity(cell_rows=100, tile_rows=50)
     model, members = fit_birch(points, [4], granularity=granularity)

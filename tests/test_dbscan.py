@@ -49,6 +49,12 @@ def test_cosine_runs_are_exact_with_opposed_signs(spark):
     assert_exact(found, brute_force.cosine_distances(vectors), settings)
 
 
+def test_two_opposed_camps_stay_apart_at_a_right_angle(spark):
+    vectors = np.array([[sign, 0.01 * step] for step in range(30) for sign in (1, -1)])
+    found = dbscan(point_set(spark, vectors, sparse=True), [Density(1.0, 2)], "cosine")
+    assert fetch(found, "row_id").label.tolist() == [0, 1] * 30
+
+
 def test_unknown_metric_is_rejected(spark):
     with pytest.raises(ValueError, match="manhattan"):
         dbscan(point_set(spark, [[0]]), [Density(1, 1)], "manhattan")

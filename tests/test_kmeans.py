@@ -67,6 +67,12 @@ def test_a_few_distant_points_get_a_cluster_although_batches_are_small(spark):
     assert sorted(np.bincount(labels_of(point_set(spark, vectors), 2, batch_size=16))) == [2, 4998]
 
 
+def test_a_huge_outlier_does_not_blur_the_other_clusters(spark):
+    vectors = clumps(500, 4)
+    vectors[5] = 1e12
+    assert brute_force.stable_share(vectors, labels_of(point_set(spark, vectors), 5)) >= 0.99
+
+
 @pytest.mark.parametrize("sparse", [False, True])
 def test_more_clusters_than_different_vectors(spark, sparse):
     labels = labels_of(point_set(spark, [[0, 0], [0, 0], [0, 1]], sparse=sparse), 5)
