@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clustermill.clustering.ward import cut_tree, ward_tree
-from clustermill.execution import broadcast_if_small, checkpoint_counted
+from clustermill.execution import broadcast_if_small, checkpoint_counted, scratch_table
 from clustermill.kernels.arrays import column, list_array, matrix, table
 from clustermill.kernels.distances import central_point, closest
 from clustermill.operators.nearest import nearest_neighbours
@@ -54,6 +54,7 @@ def condense(
         outcome, remaining = checkpoint_counted(
             cells.apply(summaries, count, lambda part: _absorb(part, threshold), schema),
             F.expr("count_if(id = subcluster)"),
+            save=scratch_table,
         )
         if members is None:
             members = outcome.select("id", "subcluster")

@@ -18,7 +18,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from clustermill.execution import broadcast_if_small, checkpoint, checkpoint_counted, small_frame, union_all
+from clustermill.execution import (
+    broadcast_if_small,
+    checkpoint,
+    checkpoint_counted,
+    scratch_table,
+    small_frame,
+    union_all,
+)
 from clustermill.kernels.arrays import column, matrix, table
 from clustermill.kernels.kd_tree import KdTree
 from clustermill.kernels.ward_block import LAST_ID, WardBlock, centroids, cheapest_merges
@@ -61,6 +68,7 @@ def merge_clusters(clusters: DataFrame, count: int, granularity: Granularity = G
             _merge_pass(clusters, count, smallest, granularity, seed=len(outcomes)),
             F.expr("count_if(into IS NULL)"),
             F.expr("min(if(into IS NULL, size, NULL))"),
+            save=scratch_table,
         )
         log.debug("Ward pass %d: %d clusters became %d.", len(outcomes) + 1, count, remaining)
         if remaining == count:

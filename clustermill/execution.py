@@ -49,11 +49,24 @@ def checkpoint(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
-def checkpoint_counted(frame: DataFrame, *measures: Column) -> tuple[Any, ...]:
-    """Checkpoint ``frame`` and take its row count, or the given aggregates, in the same pass."""
+def scratch_table(frame: DataFrame) -> DataFrame:
+    """Like :func:`checkpoint`, but as a Parquet table. Loops must pass their state on this way.
+
+    A checkpoint inherits the size estimate of its plan, and every join multiplies estimates. After a dozen
+    iterations the number has millions of digits and planning takes minutes. A table starts from its real size.
+    """
+    path = scratch_folder(frame.sparkSession, "state")
+    frame.write.parquet(path)
+    return frame.sparkSession.read.schema(frame.schema).parquet(path)
+
+
+def checkpoint_counted(
+    frame: DataFrame, *measures: Column, save: Callable[[DataFrame], DataFrame] = checkpoint
+) -> tuple[Any, ...]:
+    """Save ``frame`` and take its row count, or the given aggregates, in the same pass."""
     observation = Observation()
     named = [measure.alias(f"m{i}") for i, measure in enumerate(measures or [F.count("*")])]
-    saved = checkpoint(frame.observe(observation, *named))
+    saved = save(frame.observe(observation, *named))
     values = observation.get
     return saved, *(values[f"m{i}"] for i in range(len(named)))
 

@@ -5,7 +5,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clustermill.execution import checkpoint, checkpoint_counted, lookup_side
+from clustermill.execution import checkpoint, checkpoint_counted, lookup_side, scratch_table
 from clustermill.kernels.arrays import column, table, unite
 
 TASK_EDGES = 1_000_000
@@ -24,11 +24,11 @@ def connected_components(edges: DataFrame, n_edges: int, task_edges: int = TASK_
     steps = []
     while not steps or not _fits_tasks(edges, n_edges, task_edges):
         steps.append(checkpoint(_leaders(edges, seed=len(steps))))
-        edges, n_edges = checkpoint_counted(_contract(edges, steps[-1]))
+        edges, n_edges = checkpoint_counted(_contract(edges, steps[-1]), save=scratch_table)
     members = checkpoint(_union_find(edges))
     for leaders in reversed(steps):
         joined = leaders.join(members.withColumnRenamed("id", "leader"), ["graph", "leader"], "left")
-        members = checkpoint(joined.selectExpr("graph", "id", "coalesce(root, leader) AS root"))
+        members = scratch_table(joined.selectExpr("graph", "id", "coalesce(root, leader) AS root"))
     lowest = lookup_side(members.groupBy("graph", "root").agg(F.min("id").alias("lowest")))
     return members.join(lowest, ["graph", "root"]).selectExpr("graph", "id", "lowest AS root")
 

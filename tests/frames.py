@@ -57,6 +57,11 @@ def documents(count: int, width: int = 60, seed: int = 0) -> np.ndarray:
     return vectors
 
 
+def estimate_digits(frame: DataFrame) -> int:
+    """The length of Catalyst's size estimate. If a loop lets it grow, planning soon takes longer than the work."""
+    return len(str(frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+
 def fetch(frame: DataFrame, *order: str) -> pd.DataFrame:
     rows = frame.toArrow().to_pandas()
     return rows.sort_values(list(order), ignore_index=True) if order else rows

@@ -14,7 +14,7 @@ from clustermill.operators.components import connected_components
 from clustermill.operators.points import PointSet
 from clustermill.operators.ranking import number_rows
 from clustermill.operators.tiles import apply_to_tiles
-from tests.frames import dense_frame, fetch
+from tests.frames import dense_frame, estimate_digits, fetch
 
 
 def test_scratch_folders_are_new_and_lie_in_the_shared_folder(spark):
@@ -59,7 +59,9 @@ def test_components_of_chains_hubs_and_loops(spark, task_edges):
     chain = np.random.default_rng(0).permutation(400).tolist()
     edges = [(0, a, b) for a, b in zip(chain, chain[1:])] + [(1, 900, leaf) for leaf in range(5, 300)]
     edges += [(1, 1, 1), (1, 3, 2), (1, 2, 3)]
-    found = connected_components(spark.createDataFrame(edges, "graph int, a long, b long"), len(edges), task_edges)
+    frame = spark.createDataFrame(pa.table(list(zip(*edges)), ["graph", "a", "b"]), "graph int, a long, b long")
+    found = connected_components(frame, len(edges), task_edges)
+    assert estimate_digits(found) < 20
     expected = [(0, node, 0) for node in range(400)] + [(1, node, 5) for node in (*range(5, 300), 900)]
     assert sorted(map(tuple, found.collect())) == sorted([*expected, (1, 1, 1), (1, 2, 2), (1, 3, 2)])
 

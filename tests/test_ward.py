@@ -6,7 +6,7 @@ from clustermill.clustering.ward import cut_tree, ward_tree
 from clustermill.operators.spatial import Granularity
 from clustermill.queries import clustering
 from tests import brute_force
-from tests.frames import clumps, fetch, point_set, spaced_ids
+from tests.frames import clumps, estimate_digits, fetch, point_set, spaced_ids
 
 LATTICE = np.random.default_rng(0).permutation(np.indices((13, 12)).reshape(2, -1).T / 2)
 
@@ -27,6 +27,7 @@ def test_distributed_passes_build_the_greedy_tree(spark, vectors):
     merges = brute_force.ward(vectors)
     tree = ward_tree(points, Granularity(cell_rows=40, tile_rows=32))
     assert_same_tree(tree, spaced_ids(len(vectors)), merges)
+    assert estimate_digits(tree) < 20
     counts = (1, 2, 7, 100, len(vectors) - 3)
     found = labels_by_count(cut_tree(tree, points.frame, points.count, counts))
     assert [found[k].tolist() for k in counts] == [brute_force.cut(merges, k).tolist() for k in counts]
