@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from clustermill.sources import files
 from clustermill.sources.tables import read_table, replace_partitions, table_path
 
 TABLE = "run_labels"
@@ -17,7 +18,10 @@ def save_labels(labels: DataFrame, folder: str) -> None:
 
 def read_labels(spark: SparkSession, folder: str) -> DataFrame:
     """The labels of all runs. A filter on ``run_id`` reads only those runs' folders."""
-    return read_table(spark, folder, TABLE)
+    labels = read_table(spark, folder, TABLE)
+    # Spark files an empty name under its folder for nulls, and a run_id is never null.
+    has_unnamed_run = files.exists(spark, f"{table_path(folder, TABLE)}/run_id=__HIVE_DEFAULT_PARTITION__")
+    return labels.fillna("", "run_id") if has_unnamed_run else labels
 
 
 def distinct_labels(labels: DataFrame) -> DataFrame:

@@ -71,6 +71,7 @@ def _rows() -> dict[str, list]:
         ("no spread", "svd_20"): {-1: 2**31 - 1, -2: 2**31 - 1, -3: -(2**31), -4: 5},
         ("same centroid", "svd_1"): {-1: 0, -2: 0, -3: 1, -4: 1},
         ("no vectors", "elsewhere"): {-1: 0, -2: 0, -3: 1},
+        ("", "svd_3"): {-1: 0},
         ("no targets", "svd_2"): {-99: -1},
         ("zero vectors", "full_sparse"): {-1: 0, -2: 0, -3: 1, -4: 1, -5: 1},
     }
