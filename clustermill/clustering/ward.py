@@ -163,8 +163,10 @@ def _merge_within(rows: pa.Table) -> pa.Table:
     """Merge inside one group. A cluster whose cheapest partner is outside names it as ``wanted``, else itself."""
     rows = rows.sort_by("id")
     block = WardBlock(rows)
-    wanted = np.where(column(rows, "has_offer") & ~block.prefers_inside(), block.limit_ids, block.ids)
+    prefers_outside = column(rows, "has_offer") & ~block.prefers_inside()
     block.merge_all()
+    unchanged = block.alive & (block.sizes == column(rows, "size"))
+    wanted = np.where(prefers_outside & unchanged, block.limit_ids, block.ids)
     return block.to_table().append_column("wanted", [wanted]).append_column("wanted_cost", rows["limit"])
 
 

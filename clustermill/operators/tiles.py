@@ -99,9 +99,9 @@ def apply_to_tiles(
     n_tasks = tasks_for_rows(rows.sparkSession, n_rows)
     if n_rows <= tile_rows:
         # No key can outgrow a tile, so none has to be counted.
-        placed = place(rows).selectExpr("*", "1 AS host_parts", f"{int('visits' in rows.columns)} AS visitor_parts")
+        placed = _place(rows).selectExpr("*", "1 AS host_parts", f"{int('visits' in rows.columns)} AS visitor_parts")
     else:
-        placed = place(checkpoint(rows))
+        placed = _place(checkpoint(rows))
         sizes = placed.groupBy("key").agg(F.expr("count_if(NOT visiting) AS h"), F.expr("count_if(visiting) AS v"))
         sizes = sizes.selectExpr("*", f"h * (v + if({among_hosts}, (h - 1) / 2, 0D)) AS pairs").where("pairs > 0")
         sizes, n_keys, n_pairs = checkpoint_counted(sizes, F.count("*"), F.expr("coalesce(sum(pairs), 0D)"))
@@ -113,7 +113,7 @@ def apply_to_tiles(
     return apply_to_placed(placed, kernel, schema, n_tasks=n_tasks, among_hosts=among_hosts)
 
 
-def place(rows: DataFrame) -> DataFrame:
+def _place(rows: DataFrame) -> DataFrame:
     """One row per key that a row hosts or visits, with the columns ``key`` and ``visiting``."""
     keys = "concat(hosts, visits)" if "visits" in rows.columns else "hosts"
     payload = [name for name in rows.columns if name not in ("hosts", "visits")]
@@ -128,7 +128,9 @@ def apply_to_placed(
 ) -> DataFrame:
     """Like :func:`apply_to_tiles`, for placed rows that carry their key's ``host_parts`` and ``visitor_parts``.
 
-    Host parts are numbered first, then visitor parts. Rows with equal ``id`` share a part.
+    Host parts are numbered first, then visitor parts. Rows with equal ``id`` share a part. A row is copied to one
+    tile for each part that its own has to meet, and its ``_side`` there is negative for hosts, positive for guests
+    and 0 where a part meets itself.
     """
     payload = [name for name in placed.columns if name not in ("visiting", "host_parts", "visitor_parts")]
     numbered = placed.selectExpr(
