@@ -59,13 +59,6 @@ def mark_exact_duplicates(docs: DataFrame, spare_bits: int = SPARE_BITS, filter_
     return unique.union(_compare_bytes(rows.where(is_suspect).select("row")))
 
 
-def drop_exact_duplicates(docs: DataFrame) -> DataFrame:
-    """The rows that :func:`mark_exact_duplicates` keeps, with all their columns unchanged."""
-    others = F.struct(*(docs[f"`{name}`"] for name in docs.drop("text").columns))
-    kept = mark_exact_duplicates(docs.select("doc_id", "text", others.alias("others"))).where("kept")
-    return kept.select("others.*", "text").select(*(f"`{name}`" for name in docs.columns))
-
-
 def golomb_encode(values: np.ndarray, universe: int) -> bytes:
     """Code ascending numbers below ``universe`` by their gaps: all remainders in binary, then the quotients in unary.
 

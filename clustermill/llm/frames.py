@@ -36,7 +36,13 @@ def run_starts(*keys: np.ndarray) -> np.ndarray:
 
 
 def annotate(
-    frame: DataFrame, inputs: Sequence[str], schema: str, kernel: Callable, slice_bytes: int = SLICE_BYTES
+    frame: DataFrame,
+    inputs: Sequence[str],
+    schema: str,
+    kernel: Callable,
+    slice_bytes: int = SLICE_BYTES,
+    *,
+    keep_inputs: bool = True,
 ) -> DataFrame:
     """Add the columns of ``schema``, in place of any with the same names, without a shuffle.
 
@@ -47,7 +53,7 @@ def annotate(
     types = [to_arrow_type(field.dataType) for field in added]
     names = [name.lower() for name in frame.columns]
     read = [names.index(name.lower()) for name in inputs]
-    passed = [i for i, name in enumerate(names) if name not in added.names]
+    passed = [i for i, name in enumerate(names) if name not in added.names and (keep_inputs or i not in read)]
     fields = [frame.schema[i] for i in passed] + added.fields
     numbered = StructType([StructField(f"c{i}", field.dataType) for i, field in enumerate(fields)])
 
@@ -68,6 +74,12 @@ def _lengths(values: pa.Array) -> np.ndarray:
     return lengths.fill_null(0).to_numpy()
 
 
+def keep_rows(docs: DataFrame, operator: Callable[[DataFrame], DataFrame], condition: Column) -> DataFrame:
+    """The documents whose results meet ``condition``. All their columns stay, also those named like a result."""
+    names = [name if name.lower() in ("doc_id", "text") else f"other_{i}" for i, name in enumerate(docs.columns)]
+    return operator(docs.toDF(*names)).where(condition).select(*names).toDF(*docs.columns)
+
+
 def map_groups(
     frame: DataFrame,
     keys: Sequence[str],

@@ -12,14 +12,19 @@ from pyspark.sql import functions as F
 
 from clustermill.llm.decontamination import find_contamination
 from clustermill.llm.exact_dedup import mark_exact_duplicates, normalised
+from clustermill.llm.license_scan import scan_licenses
+from clustermill.llm.near_dedup import near_duplicate_groups
 from clustermill.llm.piece_coding import decode_pieces, encode_pieces
 from clustermill.llm.piece_model import read_piece_model
 from clustermill.llm.secret_scan import PATTERNS, scan_secrets
 from clustermill.llm.sharding import assign_shards
+from clustermill.llm.substring_dedup import remove_repeated_passages
 from clustermill.llm.tables import over_all_cores, read_corpus_table, read_texts
+from clustermill.llm.toxicity import ToxicityModel, fit_toxicity, score_toxicity
 
 N_SHARDS = 40
 PIECE_MODEL = "piece_bpe_32k.model"
+TOXIC_FROM = 0.3
 
 
 def sql_statement(name: str) -> str:
@@ -27,6 +32,18 @@ def sql_statement(name: str) -> str:
     return (resources.files(__package__) / "sql" / f"{name}.sql").read_text(encoding="utf-8")
 
 
+def repeated_passages(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How many bytes each document loses with all 200-byte passages that occur twice, and a digest of the rest."""
+    nothing = F.lit(0).cast("bigint")
+    return remove_repeated_passages(over_all_cores(read_texts(spark, sf_dir))).select(
+        "doc_id",
+        F.coalesce(F.octet_length("text"), nothing).alias("n_bytes"),
+        F.aggregate("removed_spans", nothing, lambda total, span: total + span.end - span.start).alias("n_removed"),
+        _count(F.col("removed_spans")).alias("n_spans"),
+        F.sha2("remaining", 256).alias("kept_sha256"),
+    )
+
+
 def benchmark_contamination(spark: SparkSession, sf_dir: str) -> DataFrame:
     """How many words of each document lie in ten-word passages of the benchmark, and from which items."""
     docs = over_all_cores(read_texts(spark, sf_dir))
@@ -58,6 +75,18 @@ def secret_spans(spark: SparkSession, sf_dir: str) -> DataFrame:
     )
 
 
+def license_matches(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The licences in each document, with its best coverage and each match as ``license:start:end:coverage``."""
+    written = F.transform("licenses", lambda m: F.concat_ws(":", m.license, m.start, m.end, F.round(m.coverage, 3)))
+    return scan_licenses(over_all_cores(read_texts(spark, sf_dir))).select(
+        "doc_id",
+        _count(F.col("licenses")).alias("n_matches"),
+        F.array_join(F.array_sort(F.array_distinct("licenses.license")), ",").alias("license_ids"),
+        F.array_max("licenses.coverage").alias("coverage"),
+        F.array_join(written, ",").alias("spans"),
+    )
+
+
 def piece_round_trip(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each document's number of SentencePiece tokens, with digests of the ids and of the text decoded from them."""
     return piece_digests(over_all_cores(read_texts(spark, sf_dir)))
@@ -75,6 +104,11 @@ def piece_digests(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFram
     )
 
 
+def near_duplicates(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each document's group of near duplicates, linked by three quarters of their five-word shingles."""
+    return near_duplicate_groups(over_all_cores(read_texts(spark, sf_dir)))
+
+
 def balanced_shards(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each document's place in 40 shards of near-equal bytes, in which equal texts stay together."""
     checksum = F.crc32(F.coalesce("text", F.lit(""))).alias("text_crc32")
@@ -84,12 +118,34 @@ def balanced_shards(spark: SparkSession, sf_dir: str) -> DataFrame:
     )
 
 
+def toxicity_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each document's toxicity with the words and examples behind it; labels of ``held_out`` rows are not learnt."""
+    return score_toxicity(over_all_cores(read_texts(spark, sf_dir)), toxicity_model(spark, sf_dir)).select(
+        "doc_id",
+        _is_held_out().alias("held_out"),
+        "score",
+        (F.col("score") >= TOXIC_FROM).cast("int").alias("predicted"),
+        F.array_join("terms", ",").alias("terms"),
+        F.array_join(F.col("evidence.doc_id").cast("array<string>"), ",").alias("nearest_ids"),
+    )
+
+
+def toxicity_model(spark: SparkSession, sf_dir: str) -> ToxicityModel:
+    """Fit on a folder's documents and three quarters of its labels; the others are left for measuring accuracy."""
+    labels = read_corpus_table(spark, sf_dir, "labels").where(~_is_held_out())
+    return fit_toxicity(over_all_cores(read_texts(spark, sf_dir)), labels)
+
+
 def exact_duplicates(spark: SparkSession, sf_dir: str) -> DataFrame:
     """For each document, the one that stays of all with the same text, white space aside."""
     digest = F.sha2(normalised(F.col("text")), 256).alias("text_sha256")
     return mark_exact_duplicates(read_texts(spark, sf_dir)).select("doc_id", "keep_id", "group_size", "kept", digest)
 
 
+def _is_held_out() -> Column:
+    return (F.crc32(F.col("doc_id").cast("string")) % 4).eqNullSafe(2)
+
+
 def _count(values: Column) -> Column:
     return F.size(values).cast("bigint")
 

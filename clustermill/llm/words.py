@@ -6,7 +6,7 @@ from string import ascii_letters, digits, whitespace
 import numpy as np
 import pyarrow as pa
 
-from clustermill.kernels.arrays import offsets, ranges, scramble
+from clustermill.kernels.arrays import offsets, positions, ranges, scramble
 
 SPACE = ord(" ")
 
@@ -119,3 +119,20 @@ def merge_spans(starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.nd
     opens = np.ones(len(starts), bool)
     opens[1:] = starts[1:] > reach[:-1]
     return starts[opens], reach[np.roll(opens, -1)]
+
+
+class HashLookup:
+    """Finds a few known hashes among very many. A table of their leading bits spares most of the binary searches."""
+
+    _SHIFT = np.uint64(64 - 18)
+
+    def __init__(self, known: np.ndarray):
+        self.known = known
+        self.is_possible = np.zeros(1 << 18, bool)
+        self.is_possible[known >> self._SHIFT] = True
+
+    def find(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Where known hashes occur in ``hashes``, and their places in the sorted array of known ones."""
+        possible = np.flatnonzero(self.is_possible.take((hashes >> self._SHIFT).view(np.int64)))
+        places, found = positions(self.known, hashes[possible])
+        return possible[found], places[found]
