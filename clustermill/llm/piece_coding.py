@@ -98,7 +98,7 @@ class Encoder:
     def split(self, part: str) -> list[str]:
         """The pieces of ``part``, by backtracking."""
         longest = [1] * (len(part) + 1)
-        for last, length in self.automaton.iter(part):
+        for last, length in self.automaton.iter(part) if self.next_shorter else ():
             longest[last + 1 - length] = length
         failed = bytearray(len(part) // 8 + 1)
         pieces, start, length = [], 0, longest[0]

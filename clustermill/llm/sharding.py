@@ -167,18 +167,21 @@ class _Line:
         for _ in range(n_used):
             needed.append(bisect_left(self.borders, self.borders[needed[-1]] - capacity))
 
-        # A range beyond the fair share fills one shard, however large it is.
+        # A range beyond the fair share fills one shard, however large it is, and is a wall for the shards before it.
         rest, n_rest = self.total, max(n_used, 1)
         for size in sorted((span.size for span in self.ranges), reverse=True):
             if size * n_rest > rest:
                 rest, n_rest = rest - size, n_rest - 1
         loads = [0, *accumulate(min(span.size, rest / n_rest) for span in self.ranges)]
+        walls = [*(i for i, span in enumerate(self.ranges) if span.size * n_rest > rest), n_ranges]
 
         cuts = [0]
         for n_after in range(n_used - 1, 0, -1):
             start = cuts[-1]
-            target = loads[start] + (loads[-1] - loads[start]) / (n_after + 1)
-            above = bisect_left(loads, target)
+            share = (loads[-1] - loads[start]) / (n_after + 1)
+            to_wall = loads[walls[bisect_left(walls, start)]] - loads[start]
+            target = loads[start] + to_wall / max(round(to_wall / share), 1)
+            above = bisect_left(loads, target, 1, n_ranges)
             nearest = above - (target - loads[above - 1] < loads[above] - target)
             furthest = min(self.border_before(self.borders[start] + capacity), n_ranges - n_after)
             cuts.append(min(max(nearest, needed[n_after], start + 1), furthest))
