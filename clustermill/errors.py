@@ -15,3 +15,7 @@ class InvalidRunError(ValueError):
 
 class TooLargeError(ValueError):
     """Something that has to fit in one process, such as a model, is larger than its stated bound."""
+
+
+class ConvergenceError(ArithmeticError):
+    """An iteration did not reach the accuracy that its result promises."""

@@ -42,6 +42,13 @@ class SparseRows:
         lengths = np.bincount(self.cols, minlength=self.shape[1])
         return SparseRows(lengths, self.rows[order], self.vals[order], len(self))
 
+    def narrowed(self) -> tuple["SparseRows", np.ndarray]:
+        """The same rows over only the columns that they use, and the positions of those."""
+        is_used = np.zeros(self.shape[1], bool)
+        is_used[self.cols] = True
+        used = np.flatnonzero(is_used)
+        return SparseRows(self.lengths, np.cumsum(is_used)[self.cols] - 1, self.vals, len(used)), used
+
     def dense(self, wanted: np.ndarray | None = None) -> np.ndarray:
         """The rows as a dense array, optionally only the columns marked in ``wanted``."""
         wanted = np.ones(self.shape[1], bool) if wanted is None else wanted

@@ -2,8 +2,9 @@
 
 import math
 import threading
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import contextmanager
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -42,19 +43,26 @@ def map_batches(frame: DataFrame, kernel: Callable[[pa.RecordBatch], Iterable[pa
     return frame.mapInArrow(run, schema)
 
 
+class Scattered(NamedTuple):
+    """A term of a sum that is zero but for ``values`` at ``index``, where no place occurs twice."""
+
+    index: np.ndarray | tuple
+    values: np.ndarray
+
+
 class PointSet:
     """Points with unique ids: dense (row_id, x) or sparse (row_id, col_ids, vals) with ascending columns.
 
     What several algorithms derive from the points is computed on first use and then shared, also between threads.
     """
 
-    def __init__(self, points: DataFrame):
+    def __init__(self, points: DataFrame, save: Callable[[DataFrame], DataFrame] = checkpoint):
         self.spark = points.sparkSession
         self.sparse = "x" not in points.columns
         self.vector = ["col_ids", "vals"] if self.sparse else ["x"]
         length = F.size(self.vector[0])
         self.frame, self.count, shortest, longest = checkpoint_counted(
-            points, F.count("*"), F.min(length), F.max(length)
+            points, F.count("*"), F.min(length), F.max(length), save=save
         )
         if not self.sparse and shortest != longest:
             raise InvalidInputError(f"Dense vectors must be equally long, not {shortest} to {longest} numbers.")
@@ -121,39 +129,62 @@ class PointSet:
         return map_batches(self.frame.select("row_id", *self.vector), kernel, schema)
 
     def sum(
-        self, kernel: Callable[[pa.RecordBatch], Iterable[np.ndarray]], *shapes: tuple[int, ...]
+        self,
+        kernel: Callable[[pa.RecordBatch], Iterable[np.ndarray | Scattered]],
+        *shapes: tuple[int, ...],
+        batch_bytes: int = 0,
     ) -> list[np.ndarray]:
         """Add up the arrays, of the given shapes, that ``kernel`` computes from each batch.
 
         Each task sends one sum. Sums are combined in a tree and in a fixed order, so no process receives more
-        than a few of them and the result does not depend on which task finishes first.
+        than a few of them and the result does not depend on which task finishes first. A kernel with a high cost
+        per call can ask for batches of at least ``batch_bytes``.
         """
-        bounds = offsets([math.prod(shape) for shape in shapes])
-        size = int(bounds[-1])
+        size = sum(map(math.prod, shapes))
         require_model_size(size)
         fan_in = min(MAX_FAN_IN, max(2, MODEL_VALUES // max(size, 1)))
         n_sums = self._once("partitions", lambda: self.frame.rdd.getNumPartitions())
 
-        sums = _sum_per_task(self._vectors, lambda batch: [np.concatenate(list(map(np.ravel, kernel(batch))))], size)
+        sums = _sum_per_task(self._vectors, kernel, shapes, batch_bytes)
         while n_sums > fan_in:
             n_sums = math.ceil(n_sums / fan_in)
-            sums = _sum_per_task(sums.repartitionById(n_sums, "task").sortWithinPartitions("task"), _read_sums, size)
-        total = sum(_read_sums(sums.toArrow().sort_by("task")), np.zeros(size))
-        return [total[start:end].reshape(shape) for start, end, shape in zip(bounds, bounds[1:], shapes)]
+            dealt = sums.repartitionById(n_sums, "task").sortWithinPartitions("task")
+            sums = _sum_per_task(dealt, lambda batch: [_add_sums(batch, size)], [(size,)])
+        return _as_shapes(_add_sums(sums.toArrow().sort_by("task"), size), shapes)
+
 
+def _add_sums(rows: pa.Table | pa.RecordBatch, size: int) -> np.ndarray:
+    return sum((np.frombuffer(value.as_buffer()) for value in rows.column("total")), np.zeros(size))
 
-def _read_sums(rows) -> Iterable[np.ndarray]:
-    return (np.frombuffer(value.as_buffer()) for value in rows.column("total"))
 
+def _as_shapes(flat: np.ndarray, shapes: Sequence[tuple[int, ...]]) -> list[np.ndarray]:
+    bounds = offsets([math.prod(shape) for shape in shapes])
+    return [flat[start:end].reshape(shape) for start, end, shape in zip(bounds, bounds[1:], shapes)]
 
-def _sum_per_task(frame: DataFrame, terms: Callable[[pa.RecordBatch], Iterable[np.ndarray]], size: int) -> DataFrame:
+
+def _pooled(batches: Iterable[pa.RecordBatch], least_bytes: int) -> Iterator[pa.RecordBatch]:
+    held, n_bytes = [], 0
+    for batch in (batch for batch in batches if batch.num_rows):
+        held.append(batch)
+        n_bytes += batch.nbytes
+        if n_bytes >= least_bytes:
+            yield pa.concat_batches(held) if len(held) > 1 else batch
+            held, n_bytes = [], 0
+    if held:
+        yield pa.concat_batches(held)
+
+
+def _sum_per_task(frame: DataFrame, kernel: Callable, shapes: Sequence[tuple], batch_bytes: int = 0) -> DataFrame:
     def run(batches):
-        total = np.zeros(size)
-        for batch in batches:
-            for term in terms(batch) if batch.num_rows else ():
-                total += term
+        flat = np.zeros(sum(map(math.prod, shapes)))
+        for batch in _pooled(batches, batch_bytes):
+            for total, term in zip(_as_shapes(flat, shapes), kernel(batch), strict=True):
+                if isinstance(term, Scattered):
+                    total[term.index] += term.values
+                else:
+                    total += np.reshape(term, total.shape)
         task = pa.array([TaskContext.get().partitionId()], pa.int32())
-        yield pa.record_batch({"task": task, "total": [total.tobytes()]})
+        yield pa.record_batch({"task": task, "total": [flat.tobytes()]})
 
     return frame.mapInArrow(run, "task int, total binary")
 

@@ -54,6 +54,13 @@ def cosine_distances(vectors: np.ndarray) -> np.ndarray:
     return result
 
 
+def svd(vectors: np.ndarray, rank: int) -> tuple[np.ndarray, np.ndarray]:
+    """All singular values, and the leading right vectors with their largest elements positive."""
+    _, values, directions = np.linalg.svd(np.linalg.qr(vectors, mode="r"), full_matrices=False)
+    directions = directions[:rank].T
+    return values, directions * np.sign(directions[np.abs(directions).argmax(axis=0), np.arange(rank)])
+
+
 def dbscan(apart: np.ndarray, eps: float, min_samples: int) -> tuple[np.ndarray, np.ndarray]:
     """Labels and neighbour counts, growing one cluster after the other."""
     near = apart <= eps + 1e-9

@@ -1,17 +1,14 @@
 import numpy as np
 import pytest
 
+from clustermill.errors import ConvergenceError
 from clustermill.operators.projection import project_rows
 from clustermill.operators.svd import fit_svd
 from clustermill.queries import matrix
 from tests import brute_force
 from tests.frames import documents, fetch, point_set, sparse_frame
 
-
-def exact_svd(vectors, rank):
-    _, values, directions = np.linalg.svd(np.linalg.qr(vectors, mode="r"))
-    directions = directions[:rank].T
-    return values, directions * np.sign(directions[np.abs(directions).argmax(axis=0), np.arange(rank)])
+ROUTES = {"gram": {}, "broadcast": {"gram_columns": 0}, "table": {"gram_columns": 0, "max_values": 0}}
 
 
 def as_matrix(components):
@@ -27,7 +24,7 @@ def scaled(odd_folder):
 
 @pytest.fixture(scope="module")
 def exact(scaled):
-    return exact_svd(scaled, 20)
+    return brute_force.svd(scaled, 20)
 
 
 def test_spectrum(spark, odd_folder, exact):
@@ -54,11 +51,33 @@ def test_approximate_directions_keep_nearly_all_energy(spark, odd_folder, scaled
     assert np.square(scaled @ directions).sum() >= 0.99 * np.square(exact[0][:100]).sum()
 
 
-def test_iteration_reaches_the_exact_result_for_wide_matrices(spark):
-    vectors = documents(300)
-    values, directions = as_matrix(fit_svd(point_set(spark, vectors, sparse=True), 3, gram_columns=0).components())
-    np.testing.assert_allclose(values, exact_svd(vectors, 3)[0][:3])
-    np.testing.assert_allclose(directions, exact_svd(vectors, 3)[1], atol=1e-6)
+def assert_exact(spark, vectors, rank, **options):
+    values, directions = as_matrix(fit_svd(point_set(spark, vectors, sparse=True), rank, **options).components())
+    expected_values, expected = brute_force.svd(vectors[:, vectors.any(axis=0)], rank)
+    np.testing.assert_allclose(values, expected_values[:rank], rtol=1e-12)
+    np.testing.assert_allclose(directions, expected, rtol=0, atol=1e-9)
+
+
+@pytest.mark.parametrize("route", ROUTES)
+def test_every_route_equals_a_dense_svd(spark, route):
+    assert_exact(spark, documents(300, 110), 20, **ROUTES[route])
+
+
+def test_a_wide_matrix_with_a_flat_spectrum_converges_in_few_passes(spark):
+    rng = np.random.default_rng(0)
+    assert_exact(spark, rng.normal(size=(400, 5_000)) * (rng.random((400, 5_000)) < 0.02), 20, max_passes=30)
+
+
+@pytest.mark.parametrize("route", ROUTES)
+def test_of_equally_large_elements_the_lowest_column_is_positive(spark, route):
+    rows = point_set(spark, np.outer([1, 0.3, 7], [0.1, -0.7, 0.7, 0.7 + 1e-13]), sparse=True)
+    _, directions = as_matrix(fit_svd(rows, 2, **ROUTES[route]).components())
+    assert np.sign(directions).tolist() == [[-1], [1], [-1], [-1]]
+
+
+def test_a_fit_that_has_not_converged_is_an_error(spark):
+    with pytest.raises(ConvergenceError):
+        fit_svd(point_set(spark, documents(300, 200), sparse=True), 20, gram_columns=0, max_passes=2)
 
 
 def test_a_basis_kept_as_a_table_gives_the_same_as_a_broadcast_one(spark):
