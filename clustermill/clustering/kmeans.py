@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
+from itertools import batched, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -9,11 +10,15 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from clustermill.clustering.centre_table import CentreTable
+from clustermill.execution import scratch_table, union_all
+from clustermill.functions.numbers import squared_norm
 from clustermill.kernels.arrays import column, matrix, offsets, ragged, table, true_cells, uniform_draws
 from clustermill.kernels.distances import central_point, closest
 from clustermill.kernels.sparse import Block, as_dense, read_block, squared_norms
-from clustermill.operators.points import MODEL_VALUES, PointSet, map_batches, require_model_size, schema_of
+from clustermill.operators.points import MODEL_VALUES, PointSet, Scattered, map_batches, require_model_size, schema_of
 from clustermill.operators.tiles import apply_to_groups
+from clustermill.sources.matrix import rows_to_cells
 
 N_STARTS = 10
 BATCH_SIZE = 1024
@@ -36,10 +41,13 @@ class Centres:
 
     def to_frame(self, spark: SparkSession) -> DataFrame:
         """One row per centre, for saving."""
+        return spark.createDataFrame(self.to_table())
+
+    def to_table(self, first_label: int = 0) -> pa.Table:
+        """The rows of :meth:`to_frame`."""
         count = len(self.vectors)
         col_ids = pa.nulls(count, pa.list_(pa.int64())) if self.columns is None else np.tile(self.columns, (count, 1))
-        rows = table(label=np.arange(count, dtype=np.int32), centre=self.vectors, col_ids=col_ids)
-        return spark.createDataFrame(rows)
+        return table(label=first_label + np.arange(count, dtype=np.int32), centre=self.vectors, col_ids=col_ids)
 
     @classmethod
     def from_table(cls, rows: pa.Table) -> "Centres":
@@ -59,8 +67,10 @@ class Centres:
         return scores.argmin(axis=1), np.maximum(norms + scores.min(axis=1), 0)
 
 
-def assign(points: DataFrame, models: Mapping[int, Centres]) -> DataFrame:
-    """Replace each point's vector by one row (n_clusters, label, distance) per model, without a shuffle."""
+def assign(points: DataFrame, models: Mapping[int, Centres | CentreTable]) -> DataFrame:
+    """Replace each point's vector by one row (n_clusters, label, distance) per model; only a table needs a shuffle."""
+    if any(isinstance(model, CentreTable) for model in models.values()):
+        return union_all(model.assign(points) for model in models.values())
     return _assign(points, lambda batch: [(batch, models)])
 
 
@@ -134,32 +144,39 @@ def fit_kmeans(
     n_starts: int = N_STARTS,
     batch_size: int = BATCH_SIZE,
     max_passes: int = MAX_PASSES,
-) -> dict[int, Centres]:
+    max_values: int = MODEL_VALUES,
+) -> dict[int, Centres | CentreTable]:
     """The best of ``n_starts`` models for each cluster count.
 
     Each start runs in a task of its own, where it is seeded by k-means++ and trained on a few batches of
     points. Passes over all points then refine and compare the starts, until the best one has settled.
     With ``max_passes=1``, the only full pass is the one that picks the best start.
+
+    Sparse centres of more than ``max_values`` numbers are kept as a table, which the points meet in joins.
     """
     cluster_counts = sorted(set(cluster_counts))
-    columns = points.columns
-    width = points.width
     if points.count == 0:
-        return {k: Centres(np.zeros((k, width)), columns) for k in cluster_counts}
-    per_start = sum(cluster_counts) * (width + 3)
+        return {k: Centres(np.zeros((k, points.width)), points.columns) for k in cluster_counts}
+    seeds = [seed * n_starts + start for start in range(n_starts)]
+    n_drawn = max(START_BATCHES * batch_size, 8 * cluster_counts[-1])
+    per_start = sum(cluster_counts) * (points.width + 3)
+    if points.sparse and max(per_start, 8 * points.width) > max_values:
+        stack = _train_wide_starts(points, seeds, cluster_counts, n_drawn)
+        return {k: centres for k, (_, centres) in _refine(points, stack, cluster_counts, max_passes).items()}
     require_model_size(per_start)
 
     best = {k: (np.inf, None) for k in cluster_counts}
-    at_once = MODEL_VALUES // per_start
-    n_drawn = max(START_BATCHES * batch_size, 8 * cluster_counts[-1])
+    columns = points.columns
     with points.cached():
         mean, spread = _mean_and_spread(points)
-        for first in range(0, n_starts, at_once):
-            seeds = [seed * n_starts + start for start in range(first, min(first + at_once, n_starts))]
-            batches = _draw_batches(points, mean, spread, seeds, n_drawn)
-            stack = _train_starts(batches, seeds, cluster_counts, columns)
-            sizes = cluster_counts * (len(stack) // sum(cluster_counts))
-            for k, found in _refine(points, stack, sizes, max_passes).items():
+        for together in batched(seeds, MODEL_VALUES // per_start):
+            draw = _Draw(together, n_drawn / points.count, spread)
+
+            def drawn(batch: pa.RecordBatch, draw=draw):
+                return draw(batch, _squared_distances(read_block(batch, columns), mean[None])[:, 0])
+
+            trained = _train_starts(points.map(drawn, _drawn_schema(points)), together, cluster_counts)
+            for k, found in _refine(points, _as_stack(trained, columns), cluster_counts, max_passes).items():
                 best[k] = min(best[k], found, key=lambda candidate: candidate[0])
     return {k: Centres(vectors, columns) for k, (_, vectors) in best.items()}
 
@@ -173,50 +190,79 @@ def _mean_and_spread(points: PointSet) -> tuple[np.ndarray, float]:
         return block.T @ np.ones((len(block), 1)), squared_norms(block).sum()
 
     mean, square = (total / points.count for total in points.sum(add_up, (points.width,), ()))
-    return mean, max(float(square - mean @ mean), 1e-12 * float(square), np.finfo(float).tiny)
+    return mean, _spread(float(square), mean @ mean)
 
 
-def _draw_batches(points: PointSet, mean: np.ndarray, spread: float, seeds: list[int], size: int) -> DataFrame:
-    """About ``size`` weighted points per start.
+def _spread(mean_square: float, squared_mean: float) -> float:
+    return max(float(mean_square - squared_mean), 1e-12 * mean_square, np.finfo(float).tiny)
+
+
+@dataclass(frozen=True)
+class _Draw:
+    """Draws about ``share`` of the points for each seed's start.
 
     Far-out points are drawn more often and weigh less (a lightweight coreset; Bachem, Lucic and Krause, 2018),
-    so a small distant cluster is not overlooked.
+    so a small distant cluster is not overlooked. ``spread`` is the mean squared distance to the mean.
     """
-    columns, share = points.columns, size / points.count
 
-    def draw(batch: pa.RecordBatch):
-        block = read_block(batch, columns)
+    seeds: Sequence[int]
+    share: float
+    spread: float
+
+    def __call__(self, batch: pa.RecordBatch, squared_to_mean: np.ndarray) -> list[pa.Table]:
         ids = column(batch, "row_id")
-        far_out = _squared_distances(block, mean[None])[:, 0] / spread
-        chance = np.minimum(share * (1 + far_out) / 2, 1)
-        starts, rows = true_cells(np.stack([uniform_draws(ids, seed) < chance for seed in seeds]))
-        yield pa.table(batch.take(rows)).append_column("start", [starts]).append_column("weight", [1 / chance[rows]])
+        chance = np.minimum(self.share * (1 + squared_to_mean / self.spread) / 2, 1)
+        starts, rows = true_cells(np.stack([uniform_draws(ids, seed) < chance for seed in self.seeds]))
+        return [pa.table(batch.take(rows)).append_column("start", [starts]).append_column("weight", [1 / chance[rows]])]
+
+
+def _drawn_schema(points: PointSet) -> str:
+    return f"{schema_of(points.frame.select('row_id', *points.vector))}, start bigint, weight double"
+
 
-    return points.map(draw, f"{schema_of(points.frame.select('row_id', *points.vector))}, start bigint, weight double")
+def _train_wide_starts(points: PointSet, seeds: list[int], cluster_counts: list[int], n_drawn: int) -> CentreTable:
+    sums = rows_to_cells(points.frame).groupBy("col_id").agg((F.sum("value") / points.count).alias("value"))
+    mean = CentreTable.of(sums.withColumn("label", F.lit(0)), 1)
+    square = points.frame.agg(F.avg(squared_norm("vals"))).first()[0]
+    draw = _Draw(seeds, n_drawn / points.count, _spread(square, mean.norms[0]))
 
+    def drawn(batch: pa.RecordBatch, scores: np.ndarray):
+        return draw(batch.drop_columns("norm"), np.maximum(column(batch, "norm") + scores[:, 0], 0))
 
-def _train_starts(
-    batches: DataFrame, seeds: list[int], cluster_counts: list[int], columns: np.ndarray | None
-) -> np.ndarray:
-    """All centres in one array: start after start, and within a start one cluster count after the other."""
+    batches = mean.score(points.frame.select("row_id", *points.vector), drawn, _drawn_schema(points))
+    return CentreTable.from_frame(_train_starts(batches, seeds, cluster_counts), len(seeds) * sum(cluster_counts))
+
+
+def _train_starts(batches: DataFrame, seeds: Sequence[int], cluster_counts: list[int]) -> DataFrame:
+    """All centres, labelled start after start, and within a start one cluster count after the other.
+
+    A sparse centre covers only the columns that the points of its start use.
+    """
 
     def train(rows: pa.Table) -> pa.Table:
         rows, start = rows.sort_by("row_id"), rows["start"][0].as_py()
+        columns = np.unique(ragged(rows, "col_ids")[1]) if "col_ids" in rows.column_names else None
         block = read_block(rows, columns)
         weights = column(rows, "weight")
         stack = np.vstack([_seed(block, weights, k, np.random.default_rng([seeds[start], k])) for k in cluster_counts])
         previous = None
         for _ in range(START_ITERATIONS):
-            winners, _ = _winners(block, stack, cluster_counts)
+            winners = _winners(_scores(block, stack), cluster_counts)
             if np.array_equal(winners, previous):
                 break
             stack = _means(*_received(block, winners, len(stack), weights), stack)
             previous = winners
-        return table(position=start * len(stack) + np.arange(len(stack)), x=stack)
+        return Centres(stack, columns).to_table(first_label=start * len(stack))
 
     n_tasks = min(len(seeds), batches.sparkSession.sparkContext.defaultParallelism)
-    trained = apply_to_groups(batches, ["start"], F.col("start"), n_tasks, train, "position bigint, x array<double>")
-    return matrix(trained.toArrow().sort_by("position"))
+    return apply_to_groups(batches, ["start"], F.col("start"), n_tasks, train, Centres.SCHEMA)
+
+
+def _as_stack(trained: DataFrame, columns: np.ndarray | None) -> np.ndarray:
+    rows = trained.toArrow().sort_by("label")
+    if columns is None:
+        return matrix(rows, "centre")
+    return read_block(rows.rename_columns({"centre": "vals"}), columns).dense()
 
 
 def _seed(block: Block, weights: np.ndarray, k: int, rng: np.random.Generator) -> np.ndarray:
@@ -234,25 +280,16 @@ def _seed(block: Block, weights: np.ndarray, k: int, rng: np.random.Generator) -
     return np.array(chosen)
 
 
-def _refine(
-    points: PointSet, stack: np.ndarray, sizes: list[int], max_passes: int
-) -> dict[int, tuple[float, np.ndarray]]:
+def _refine[Stack: (np.ndarray, CentreTable)](
+    points: PointSet, stack: Stack, cluster_counts: list[int], max_passes: int
+) -> dict[int, tuple[float, Stack]]:
     """Per cluster count, the cost and centres of its best model. A count that has settled leaves the passes."""
-    columns = points.columns
-    sizes = np.array(sizes)
+    advance = _advance_table if isinstance(stack, CentreTable) else _advance
+    sizes = np.array(cluster_counts * (len(stack) // sum(cluster_counts)))
     previous = None
     results = {}
     for remaining in reversed(range(max_passes)):
-
-        def step(batch: pa.RecordBatch, stack=stack, previous=previous, sizes=sizes):
-            block = read_block(batch, columns)
-            winners, costs = _winners(block, stack, sizes)
-            before = -1 if previous is None else _winners(block, previous, sizes)[0]
-            return *_received(block, winners, len(stack), np.ones(len(block))), costs, (winners != before).sum(axis=0)
-
-        counts, sums, costs, n_moved = points.sum(step, stack.shape[:1], stack.shape, sizes.shape, sizes.shape)
-        previous = stack
-        stack = _means(counts, sums, stack)
+        previous, (stack, costs, n_moved) = stack, advance(points, stack, previous, sizes)
         bounds = offsets(sizes)
         for k in set(sizes.tolist()):
             leader = _first_lowest(np.where(sizes == k, costs, np.inf))
@@ -268,19 +305,73 @@ def _refine(
     return results
 
 
+def _advance(
+    points: PointSet, stack: np.ndarray, previous: np.ndarray | None, sizes: np.ndarray
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """One step of Lloyd's algorithm: the new centres, and per model its cost and the points that changed sides."""
+    columns = points.columns
+    both = stack if previous is None else np.vstack((stack, previous))
+    n_centres, norms = len(stack), squared_norms(both)
+
+    def step(batch: pa.RecordBatch):
+        if columns is None:
+            block, used = matrix(batch), slice(None)
+            scores = _scores(block, both)
+        else:
+            block, used = read_block(batch, columns).narrowed()
+            scores = norms - 2 * (block @ both[:, used].T)
+        winners, costs, moved = _choices(scores, sizes)
+        counts, sums = _received(block, winners, n_centres, np.ones(len(block)))
+        return counts, Scattered((slice(None), used), sums), costs.sum(axis=0), moved.sum(axis=0)
+
+    counts, sums, costs, n_moved = points.sum(step, (n_centres,), stack.shape, sizes.shape, sizes.shape)
+    return _means(counts, sums, stack), costs, n_moved
+
+
+def _advance_table(
+    points: PointSet, stack: CentreTable, previous: CentreTable | None, sizes: np.ndarray
+) -> tuple[CentreTable, np.ndarray, np.ndarray]:
+    """Like :func:`_advance`. Only three numbers per centre leave the cluster."""
+
+    def step(batch: pa.RecordBatch, scores: np.ndarray):
+        winners, costs, moved = _choices(scores, sizes)
+        vectors = {name: batch[name] for name in ("col_ids", "vals")}
+        yield table(**vectors, labels=winners.astype(np.int32), costs=costs, moved=moved)
+
+    both, vectors = stack if previous is None else stack.beside(previous), points.frame.select("row_id", *points.vector)
+    schema = f"{schema_of(vectors.drop('row_id'))}, labels array<int>, costs array<double>, moved array<boolean>"
+    members = scratch_table(both.score(vectors, step, schema))
+    choices = members.selectExpr("inline(arrays_zip(labels, costs, moved))").groupBy("labels")
+    totals = choices.agg(*map(F.expr, ("count(*)", "sum(costs)", "count_if(moved)"))).toArrow()
+    counts, costs, n_moved = (np.bincount(totals["labels"], values, len(stack)) for values in totals.columns[1:])
+    firsts = offsets(sizes)[:-1]
+    return stack.moved_to_means(members, counts), np.add.reduceat(costs, firsts), np.add.reduceat(n_moved, firsts)
+
+
 def _first_lowest(costs: np.ndarray) -> int:
     """Starts that found the same clusters differ only by rounding, which must not choose between them."""
     return int((costs <= costs.min() + 1e-10 * abs(costs.min())).argmax())
 
 
-def _winners(block: Block, stack: np.ndarray, sizes: Sequence[int]) -> tuple[np.ndarray, np.ndarray]:
-    """For models stacked in one array: each point's nearest row per model, and each model's cost but for a constant."""
+def _scores(block: Block, stack: np.ndarray) -> np.ndarray:
+    """Each point's squared distance to each centre, but for a constant of the point."""
     origin = central_point(block) if isinstance(block, np.ndarray) else np.zeros(block.shape[1])
-    shifted, bounds = stack - origin, offsets(sizes)
+    shifted = stack - origin
     scores = block @ (-2 * shifted.T)
     scores += squared_norms(shifted) + 2 * shifted @ origin
-    winners = np.column_stack([start + scores[:, start:end].argmin(axis=1) for start, end in zip(bounds, bounds[1:])])
-    return winners, np.take_along_axis(scores, winners, axis=1).sum(axis=0)
+    return scores
+
+
+def _winners(scores: np.ndarray, sizes: Sequence[int]) -> np.ndarray:
+    """For models whose centres lie side by side: each point's nearest centre in each model."""
+    return np.column_stack([start + scores[:, start:end].argmin(axis=1) for start, end in pairwise(offsets(sizes))])
+
+
+def _choices(scores: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Each point's winners, their scores, and whether they differ from those among the earlier centres that follow."""
+    winners, earlier = _winners(scores, sizes), scores[:, sizes.sum() :]
+    moved = winners != (_winners(earlier, sizes) if earlier.size else -1)
+    return winners, np.take_along_axis(scores, winners, axis=1), moved
 
 
 def _received(block: Block, winners: np.ndarray, n_centres: int, weights: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
