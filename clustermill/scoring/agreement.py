@@ -107,7 +107,7 @@ def run_agreement(labels: DataFrame) -> DataFrame:
     )
     return (
         agreement(contingency, ["first", "second"], "a", "b")
-        .join(labellings.names().toDF("first", "run_a", "rep"), "first")
-        .join(labellings.names().selectExpr("run AS second", "run_id AS run_b"), "second")
+        .join(labellings.names.toDF("first", "run_a", "rep"), "first")
+        .join(labellings.names.selectExpr("run AS second", "run_id AS run_b"), "second")
         .select("rep", "run_a", "run_b", "n_rows", "ari")
     )

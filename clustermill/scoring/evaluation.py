@@ -1,47 +1,51 @@
-"""All seven quality measures for many runs.
+"""All seven quality measures for any number of runs."""
 
-Only the finished measures are collected, one row per run, and the runs are checked against ``runs.MAX_RUNS`` first.
-"""
+from collections.abc import Iterator
+from functools import partial, reduce
 
-from itertools import chain
-
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clustermill.execution import checkpoint, concurrently, small_frame
+from clustermill.execution import checkpoint, concurrently, small_frame, union_all
 from clustermill.operators.points import PointSet
 from clustermill.scoring.agreement import external_scores
 from clustermill.scoring.centroids import Centroids, calinski_harabasz, davies_bouldin, davies_bouldin_ratios
 from clustermill.scoring.runs import CLUSTER, LABEL_OF_CLUSTER, RUN_OF_CLUSTER, ClusteredPoints, Labellings
 from clustermill.scoring.silhouette import estimated_silhouettes, mean_silhouettes, point_silhouettes
-from clustermill.sources.metrics import RECORD_TYPES
 
 INTERNAL_MEASURES = ("silhouette", "davies_bouldin", "calinski_harabasz")
 MEASURES = ("n_clusters_found", "n_noise", *INTERNAL_MEASURES, "ari", "nmi")
 
 
-def cluster_points(labels: DataFrame, vectors: DataFrame) -> tuple[ClusteredPoints, DataFrame]:
-    """The labelled points among ``vectors`` (rep, row_id, ...), and the names (run, run_id, rep) of their runs."""
-    labellings = Labellings.gather(labels)
-    return ClusteredPoints(checkpoint(labellings.frame.join(vectors, ["row_id", "rep"]))), labellings.names()
+def cluster_points(labels: DataFrame, vectors: DataFrame) -> Iterator[tuple[ClusteredPoints, DataFrame]]:
+    """Per wave of runs, the labelled points among ``vectors`` (rep, row_id, ...) and the names (run, run_id, rep)."""
+    for wave in Labellings.waves(labels):
+        yield ClusteredPoints(checkpoint(wave.frame.join(vectors, ["row_id", "rep"]))), wave.names
+
+
+def _side_by_side(runs: DataFrame, *measures: DataFrame) -> DataFrame:
+    """Add to the ``runs`` of one wave the columns of tables that have at most one row per run."""
+    return reduce(lambda joined, measure: joined.join(F.broadcast(measure), "run", "left"), measures, runs)
 
 
-def _internal_scores(points: ClusteredPoints, silhouette_tolerance: float | None = None) -> list[Row]:
-    """Rows that each hold a ``run`` and one of its internal measures, as far as they apply."""
+def _internal_scores(points: ClusteredPoints, silhouette_tolerance: float | None = None) -> list[DataFrame]:
+    """One computed table (run, measure) per internal measure, with the runs to which it applies."""
 
-    def by_distances() -> list[Row]:
+    def by_distances() -> DataFrame:
         if silhouette_tolerance:
-            return estimated_silhouettes(points, silhouette_tolerance).collect()
-        return mean_silhouettes(point_silhouettes(points)).collect()
+            return estimated_silhouettes(points, silhouette_tolerance)
+        return checkpoint(mean_silhouettes(point_silhouettes(points)))
 
-    def by_centroids() -> list[Row]:
+    def by_centroids() -> list[DataFrame]:
         if "x" not in points.frame.columns:
-            return []
+            return [small_frame(points.spark, [], "run int, calinski_harabasz double, davies_bouldin double")]
         centroids = Centroids(points)
-        measures = calinski_harabasz(centroids), davies_bouldin(davies_bouldin_ratios(centroids))
-        return list(chain(*concurrently(points.spark, *(measure.collect for measure in measures))))
+        spread = calinski_harabasz(centroids).select("run", "calinski_harabasz")
+        overlap = davies_bouldin(davies_bouldin_ratios(centroids))
+        return concurrently(points.spark, partial(checkpoint, spread), partial(checkpoint, overlap))
 
-    return list(chain(*concurrently(points.spark, by_distances, by_centroids)))
+    silhouettes, others = concurrently(points.spark, by_distances, by_centroids)
+    return [silhouettes, *others]
 
 
 def evaluate(
@@ -53,7 +57,12 @@ def evaluate(
     Counts cover all of a run's rows, internal measures those with a vector, and ARI and NMI those with a class.
     A measure that does not apply is null. With a ``silhouette_tolerance``, the silhouette is estimated.
     """
-    labellings = Labellings.gather(labels)
+    return union_all(_evaluate_wave(wave, vectors, targets, silhouette_tolerance) for wave in Labellings.waves(labels))
+
+
+def _evaluate_wave(
+    labellings: Labellings, vectors: DataFrame, targets: DataFrame, silhouette_tolerance: float | None
+) -> DataFrame:
     located = vectors.withColumn("has_vector", F.lit(True))
     rows = checkpoint(labellings.frame.join(located, ["row_id", "rep"], "left"))
     contingency = (
@@ -63,15 +72,12 @@ def evaluate(
         .count()
         .selectExpr(f"{RUN_OF_CLUSTER} AS run", f"{LABEL_OF_CLUSTER} AS label", "y", "count AS n")
     )
-    found = concurrently(
-        labels.sparkSession,
-        lambda: external_scores(contingency, ["run"]).collect(),
+    external, internal = concurrently(
+        rows.sparkSession,
+        lambda: checkpoint(external_scores(contingency, ["run"])),
         lambda: _internal_scores(ClusteredPoints(rows.where("has_vector")), silhouette_tolerance),
     )
-    scores = {(row.run, name): value for row in chain(*found) for name, value in row.asDict().items()}
-    table = [(*names, *(scores.get((run, name)) for name in MEASURES)) for run, names in enumerate(labellings.runs)]
-    schema = ", ".join(["run_id string", "rep string", *(f"{name} {RECORD_TYPES[name]}" for name in MEASURES)])
-    return small_frame(labels.sparkSession, table, schema)
+    return _side_by_side(labellings.names, external, *internal).select("run_id", "rep", *MEASURES)
 
 
 def choose_by_silhouette(points: PointSet, labels: DataFrame) -> DataFrame:
@@ -93,7 +99,6 @@ def class_separation(points: DataFrame) -> DataFrame:
     as_run = points.withColumn("run", F.lit(0))
     clustered = as_run.selectExpr("'points' AS rep", "row_id", "x", f"array({CLUSTER}) AS clusters")
     clustered = ClusteredPoints(checkpoint(clustered), has_noise=False)
-    scores = {name: value for row in _internal_scores(clustered) for name, value in row.asDict().items()}
-    row = (scores.get("n_points", 0), scores.get("n_groups", 0), *map(scores.get, INTERNAL_MEASURES))
-    schema = ", ".join(["n_points bigint", "n_classes int", *(f"{name} double" for name in INTERNAL_MEASURES)])
-    return small_frame(points.sparkSession, [row], schema)
+    scores = _side_by_side(clustered.shape_frame(), *_internal_scores(clustered))
+    totals = ("coalesce(max(n_points), 0) AS n_points", "coalesce(max(n_groups), 0) AS n_classes")
+    return scores.selectExpr(*totals, *(f"max({name}) AS {name}" for name in INTERNAL_MEASURES))

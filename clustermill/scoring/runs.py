@@ -5,6 +5,7 @@ Runs are numbered, and a *cluster* is one BIGINT that holds the run's number abo
 
 import math
 from collections import Counter
+from collections.abc import Iterator
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -12,10 +13,11 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clustermill.execution import collect_bounded, small_frame
+from clustermill.execution import broadcast_if_small, checkpoint_counted, small_frame
 from clustermill.functions.names import NOISE
+from clustermill.operators.ranking import number_rows
 
-MAX_RUNS = 100_000
+WAVE_RUNS = 100_000
 
 CLUSTER = "shiftleft(bigint(run), 32) + label + 2147483648L"
 RUN_OF_CLUSTER = "int(shiftright(cluster, 32))"
@@ -29,24 +31,33 @@ def runs_of(clusters: np.ndarray) -> np.ndarray:
 
 @dataclass(frozen=True)
 class Labellings:
-    """``frame`` holds (rep, row_id, clusters), and ``runs[i]`` is the (run_id, rep) of run i, in byte order."""
+    """``frame`` holds (rep, row_id, clusters), and ``names`` (run, run_id, rep), numbered from 0 in byte order."""
 
-    runs: list[tuple[str, str]]
+    names: DataFrame
     frame: DataFrame
 
     @classmethod
     def gather(cls, labels: DataFrame) -> "Labellings":
         """Gather (run_id, rep, row_id, label) by point. This one shuffle also removes repeated rows."""
-        found = collect_bounded(labels.select("run_id", "rep").distinct(), MAX_RUNS, "runs to score at once")
-        runs = sorted(zip(found["run_id"].to_pylist(), found["rep"].to_pylist()))
-        numbered = labels.join(cls(runs, labels).names(), ["run_id", "rep"])
+        return cls._of(labels, *_numbered_runs(labels))
+
+    @classmethod
+    def waves(cls, labels: DataFrame) -> Iterator["Labellings"]:
+        """Like :meth:`gather`, ``WAVE_RUNS`` runs at a time, for jobs that plan their work from a line per run."""
+        names, n_runs = _numbered_runs(labels)
+        for first in range(0, max(n_runs, 1), WAVE_RUNS):
+            yield cls._of(labels, names.where(F.col("run").between(first, first + WAVE_RUNS - 1)), WAVE_RUNS)
+
+    @classmethod
+    def _of(cls, labels: DataFrame, names: DataFrame, n_runs: int) -> "Labellings":
+        names = broadcast_if_small(names, n_runs)
         clusters = F.expr(f"sort_array(collect_set({CLUSTER})) AS clusters")
-        return cls(runs, numbered.groupBy("row_id", "rep").agg(clusters))
+        return cls(names, labels.join(names, ["run_id", "rep"]).groupBy("row_id", "rep").agg(clusters))
+
 
-    def names(self) -> DataFrame:
-        """(run, run_id, rep), hinted for broadcast: there are at most ``MAX_RUNS``."""
-        rows = [(number, *run) for number, run in enumerate(self.runs)]
-        return F.broadcast(small_frame(self.frame.sparkSession, rows, "run int, run_id string, rep string"))
+def _numbered_runs(labels: DataFrame) -> tuple[DataFrame, int]:
+    numbered = number_rows(labels.select("run_id", "rep").distinct(), [], ["run_id", "rep"], "number")
+    return checkpoint_counted(numbered.selectExpr("int(number - 1) AS run", "run_id", "rep"))
 
 
 class RunShape(NamedTuple):
@@ -65,7 +76,7 @@ class RunShape(NamedTuple):
 
 
 class ClusteredPoints:
-    """A checkpointed ``frame`` (rep, row_id, clusters, vector columns) with the shape of each of its runs.
+    """A checkpointed ``frame`` (rep, row_id, clusters, vector columns) of one wave of runs, with their shapes.
 
     Without ``has_noise``, the label -1 is a cluster like any other.
     """
@@ -80,7 +91,7 @@ class ClusteredPoints:
         is_noise = f"{has_noise} AND {LABEL_OF_CLUSTER} = {NOISE}"
         totals = ("sum(size)", "count(*)", f"count_if(NOT ({is_noise}))", "sum(n_first)")
         per_run = sizes.groupBy(F.expr(RUN_OF_CLUSTER), "rep").agg(*map(F.expr, totals))
-        rows = sorted(tuple(row.values()) for row in collect_bounded(per_run, MAX_RUNS, "runs").to_pylist())
+        rows = sorted(tuple(row.values()) for row in per_run.toArrow().to_pylist())
         self.shapes = [RunShape(*row[:-1]) for row in rows]
         self.points_per_rep = Counter()
         for _, rep, *_, n_first in rows:

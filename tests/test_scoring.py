@@ -51,7 +51,9 @@ def test_estimated_silhouettes_are_close(spark, odd_folder, stored_measures):
     np.testing.assert_allclose(found.silhouette, stored_measures.silhouette[found.run_id], atol=0.02)
 
 
-def test_worked_examples(spark):
+@pytest.mark.parametrize("wave_runs", [3, 1_000])
+def test_worked_examples(spark, monkeypatch, wave_runs):
+    monkeypatch.setattr("clustermill.scoring.runs.WAVE_RUNS", wave_runs)
     runs = {"pairs": [0, 0, 1, 1], "renamed": [7, 7, 3, 3], "split": [0, 0, 1, 2], "one and noise": [0, 0, 0, -1]}
     rows = [(name, "r", i, label) for name, run in (runs | {"noise": [-1] * 4}).items() for i, label in enumerate(run)]
     found = evaluate(
@@ -75,13 +77,13 @@ def test_agreement_holds_when_pair_counts_exceed_64_bits(spark):
 @pytest.mark.parametrize("sparse", [False, True])
 def test_silhouettes_add_up_over_slices(spark, sparse):
     vectors = documents(N) if sparse else clumps(N, 4)
-    points, _ = cluster_points(*clustered(spark, (sparse_frame if sparse else dense_frame)(spark, vectors)))
+    [(points, _)] = cluster_points(*clustered(spark, (sparse_frame if sparse else dense_frame)(spark, vectors)))
     found = point_silhouettes(points, slicing=Slicing(slice_rows=96, shared_clusters=10))
     assert_silhouettes(found, brute_force.distances(vectors))
 
 
 def test_sampled_points_keep_their_exact_scores(spark):
-    points, _ = cluster_points(*clustered(spark, dense_frame(spark, clumps(N, 4))))
+    [(points, _)] = cluster_points(*clustered(spark, dense_frame(spark, clumps(N, 4))))
     sampled = fetch(point_silhouettes(points, dict.fromkeys(range(3), 100)))
     both = sampled.merge(fetch(point_silhouettes(points)), on=["run", "row_id"])
     assert both.groupby("run").size().between(70, 130).tolist() == [True] * 3
@@ -90,7 +92,7 @@ def test_sampled_points_keep_their_exact_scores(spark):
 
 def test_a_pilot_that_is_too_small_is_followed_by_a_larger_sample(spark):
     vectors = clumps(N, 4)
-    points, _ = cluster_points(*clustered(spark, dense_frame(spark, vectors)))
+    [(points, _)] = cluster_points(*clustered(spark, dense_frame(spark, vectors)))
     exact = [brute_force.silhouettes(brute_force.distances(vectors[: len(r)]), r).mean() for r in RUNS.values()]
     found = fetch(estimated_silhouettes(points, tolerance=0.005, pilot_points=30), "run")
     np.testing.assert_allclose(found.silhouette, exact, atol=0.005)
@@ -99,7 +101,7 @@ def test_a_pilot_that_is_too_small_is_followed_by_a_larger_sample(spark):
 def test_centroids_too_many_to_broadcast_give_the_same_scores(spark):
     vectors = clumps(N, 4) + 1e6
     apart = brute_force.distances(vectors)
-    points, _ = cluster_points(*clustered(spark, dense_frame(spark, vectors)))
+    [(points, _)] = cluster_points(*clustered(spark, dense_frame(spark, vectors)))
     centroids = Centroids(points, broadcast_values=0, tile_rows=40)
     assert_silhouettes(squared_point_silhouettes(centroids), apart**2)
     found = fetch(davies_bouldin(davies_bouldin_ratios(centroids)).join(calinski_harabasz(centroids), "run"), "run")
