@@ -20,11 +20,13 @@ from clustermill.kernels.distances import central_point, closest
 from clustermill.operators.nearest import nearest_neighbours
 from clustermill.operators.points import PointSet
 from clustermill.operators.spatial import Cells, Granularity
+from clustermill.operators.tiles import LEAST_ROWS_PER_TASK
 
 # The largest radius of a subcluster: the root mean squared distance of its points to their mean.
 THRESHOLD = 0.5
 # Another pass follows while the last one left less than this share of its summaries.
 WORTHWHILE_SHARE = 0.8
+LEAST_CELLS = 8
 
 SUMMARY_SCHEMA = "id bigint, size bigint, x array<double>, scatter double"
 
@@ -43,13 +45,19 @@ class Condensed:
     members: DataFrame
 
 
+def condensing_cells(summaries: DataFrame, count: int, granularity: Granularity = Granularity()) -> Cells:
+    """The cells of a pass. They shape the result, so they follow from the summaries alone and not from the cores."""
+    least_cells = min(LEAST_CELLS, count // LEAST_ROWS_PER_TASK + 1)
+    return Cells.fit(summaries, count, granularity, seed=count % 2**31, least_cells=least_cells)
+
+
 def condense(
     summaries: DataFrame, count: int, threshold: float = THRESHOLD, granularity: Granularity = Granularity()
 ) -> Condensed:
     """Merge ``count`` summaries as far as the radius ``threshold`` allows."""
     members = None
     while True:
-        cells = Cells.fit(summaries, count, granularity, seed=count % 2**31)
+        cells = condensing_cells(summaries, count, granularity)
         schema = f"{SUMMARY_SCHEMA}, subcluster bigint"
         outcome, remaining = checkpoint_counted(
             cells.apply(summaries, count, lambda part: _absorb(part, threshold), schema),

@@ -43,6 +43,7 @@ HORIZON = 2.0
 
 _CLUSTER = "id bigint, size bigint, total array<double>"
 _OUTCOME = f"{_CLUSTER}, into bigint, into_size bigint, cost double"
+_OFFER = "id bigint, cost double, other bigint"
 _UNMERGEABLE = "The points lie too far apart for the costs of their merges to be finite numbers."
 
 
@@ -107,9 +108,7 @@ def _merge_pass(clusters: DataFrame, count: int, smallest: int, granularity: Gra
             vectors=centroids,
         )
     )
-    offers = apply_to_tiles(
-        routed, _offers, "id bigint, cost double, other bigint", n_rows=count, tile_rows=granularity.tile_rows
-    )
+    offers = apply_to_tiles(routed, _offers, _OFFER, n_rows=count, tile_rows=granularity.tile_rows, is_stored=True)
     best_offers = offers.groupBy("id").agg(F.expr("min(struct(cost, other)) AS offer"))
     bounded = routed.join(broadcast_if_small(best_offers, count), "id", "left").selectExpr(
         "group",

@@ -40,13 +40,21 @@ class Cells:
     granularity: Granularity
 
     @classmethod
-    def fit(cls, points: DataFrame, count: int, granularity: Granularity = Granularity(), seed: int = 0) -> "Cells":
+    def fit(
+        cls,
+        points: DataFrame,
+        count: int,
+        granularity: Granularity = Granularity(),
+        seed: int = 0,
+        least_cells: int | None = None,
+    ) -> "Cells":
         """Cut ``count`` points (id, x) into cells of similar size. Another seed moves the boundaries.
 
         The top levels are fitted on one sample of bounded size. Each further step refines all cells in parallel,
-        every cell on a sample of its own points.
+        every cell on a sample of its own points. Without ``least_cells``, there are enough cells to keep all cores busy.
         """
-        n_cells = max(tasks_for_rows(points.sparkSession, count), math.ceil(count / granularity.rows_per_cell(count)))
+        least_cells = least_cells or tasks_for_rows(points.sparkSession, count)
+        n_cells = max(least_cells, math.ceil(count / granularity.rows_per_cell(count)))
         depth = min(math.ceil(math.log2(n_cells)), MAX_DEPTH)
 
         def sample(levels: int) -> DataFrame:
@@ -78,6 +86,24 @@ class Cells:
         cuts[column(found, "node")] = column(found, "cut")
         return Cells(KdTree(axes, cuts), self.granularity)
 
+    def locate(self, rows: DataFrame, vectors: Callable[[Rows], np.ndarray] = matrix) -> DataFrame:
+        """Add each row's ``cell``."""
+        tree = self.tree
+
+        def add_cell(batch: pa.RecordBatch):
+            yield pa.table(batch).append_column("cell", [tree.locate(vectors(batch))])
+
+        return map_batches(rows, add_cell, f"{schema_of(rows)}, cell bigint")
+
+    def reached(self, rows: DataFrame, radius: float) -> DataFrame:
+        """Each ``cell`` that comes within ``radius`` of some row."""
+        tree = self.tree
+
+        def reach(batch: pa.RecordBatch):
+            yield table(cell=np.unique(tree.within(matrix(batch), np.full(batch.num_rows, radius**2))[1]))
+
+        return map_batches(rows.select("x"), reach, "cell bigint").distinct()
+
     def apply(
         self,
         rows: DataFrame,
@@ -87,12 +113,7 @@ class Cells:
         vectors: Callable[[Rows], np.ndarray] = matrix,
     ) -> DataFrame:
         """Apply ``kernel`` to the rows of each cell, or of each part of a crowded cell. It also sees ``cell``."""
-        tree = self.tree
-
-        def add_cell(batch: pa.RecordBatch):
-            yield pa.table(batch).append_column("cell", [tree.locate(vectors(batch))])
-
-        located = map_batches(rows, add_cell, f"{schema_of(rows)}, cell bigint")
+        located = self.locate(rows, vectors)
         return apply_to_parts(located, "cell", kernel, schema, n_rows=n_rows, tile_rows=self.granularity.tile_rows)
 
 

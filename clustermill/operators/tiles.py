@@ -69,12 +69,11 @@ def apply_to_parts(
 ) -> DataFrame:
     """Apply ``kernel`` to the rows of each key, sorted by id; a key with over ``tile_rows`` rows comes in parts.
 
-    The kernel also sees the columns ``part`` and ``n_parts``.
+    The kernel also sees the columns ``part`` and ``n_parts``. ``rows`` may be read twice, so it should be cheap.
     """
     if n_rows <= tile_rows:
         rows = rows.withColumn("n_parts", F.lit(1).cast("bigint"))
     else:
-        rows = checkpoint(rows)
         rows = rows.join(lookup_side(rows.groupBy(key).agg(F.ceil(F.count("*") / tile_rows).alias("n_parts"))), key)
     parts = rows.withColumn("part", F.expr("pmod(xxhash64(id), n_parts)"))
     n_tasks = tasks_for_rows(rows.sparkSession, n_rows)
@@ -90,18 +89,19 @@ def apply_to_tiles(
     n_rows: int,
     among_hosts: bool = False,
     tile_rows: int = TILE_ROWS,
+    is_stored: bool = False,
 ) -> DataFrame:
     """Let every visitor of a key meet every host of that key in exactly one tile.
 
     ``rows`` has ``id``, ``hosts`` and ``visits``, and at most ``n_rows`` rows. With ``among_hosts``, any two
-    hosts of a key meet exactly once as well.
+    hosts of a key meet exactly once as well. ``is_stored`` says that ``rows`` needs no checkpoint to be read twice.
     """
     n_tasks = tasks_for_rows(rows.sparkSession, n_rows)
     if n_rows <= tile_rows:
         # No key can outgrow a tile, so none has to be counted.
         placed = _place(rows).selectExpr("*", "1 AS host_parts", f"{int('visits' in rows.columns)} AS visitor_parts")
     else:
-        placed = _place(checkpoint(rows))
+        placed = _place(rows if is_stored else checkpoint(rows))
         sizes = placed.groupBy("key").agg(F.expr("count_if(NOT visiting) AS h"), F.expr("count_if(visiting) AS v"))
         sizes = sizes.selectExpr("*", f"h * (v + if({among_hosts}, (h - 1) / 2, 0D)) AS pairs").where("pairs > 0")
         sizes, n_keys, n_pairs = checkpoint_counted(sizes, F.count("*"), F.expr("coalesce(sum(pairs), 0D)"))

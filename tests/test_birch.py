@@ -1,6 +1,7 @@
 import numpy as np
+from pyspark import SparkContext
 
-from clustermill.clustering.birch import fit_birch
+from clustermill.clustering.birch import as_summaries, condense, fit_birch
 from clustermill.operators.spatial import Granularity
 from clustermill.queries import clustering
 from tests import brute_force
@@ -42,3 +43,11 @@ def test_one_tight_clump_stays_one_subcluster_however_it_is_cut(spark):
     model, _ = fit_birch(points, [3], granularity=FINE)
     assert model.count == 1
     assert fetch(model.predict(points)).label.tolist() == [0] * 600
+
+
+def test_subclusters_do_not_depend_on_the_number_of_cores(spark, monkeypatch):
+    points, found = point_set(spark, np.random.default_rng(0).normal(size=(9_000, 5))), []
+    for n_cores in (4, 32):
+        monkeypatch.setattr(SparkContext, "defaultParallelism", n_cores)
+        found.append(sorted(condense(as_summaries(points.frame), points.count).subclusters.collect()))
+    assert found[0] == found[1]
