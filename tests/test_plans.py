@@ -1,11 +1,15 @@
 """Properties of physical plans that results alone would not show."""
 
 import re
+from functools import partial
 
 import numpy as np
 import pytest
 
 from clustermill.clustering.kmeans import Centres, assign
+from clustermill.execution import lookup_side, scratch_table
+from clustermill.operators import scaling
+from clustermill.operators.projection import weighted_sums
 from clustermill.queries import matrix, reports, scores
 from clustermill.sources.labels import read_labels, save_labels
 from clustermill.sources.representations import read_points
@@ -52,3 +56,15 @@ def test_labels_are_shuffled_once_even_if_the_targets_are_too_large_to_broadcast
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     plan = plan_of(scores.external_scores(session, small_folder))
     assert plan.count("hashpartitioning(row_id") == 2
+
+
+def test_a_hot_column_is_split_when_a_model_is_too_large_to_broadcast(spark, plan_of, monkeypatch):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    for size in ("advisoryPartitionSizeInBytes", "skewJoin.skewedPartitionThresholdInBytes"):
+        session.conf.set(f"spark.sql.adaptive.{size}", "16k")
+    monkeypatch.setattr(scaling, "lookup_side", partial(lookup_side, max_rows=0))
+    cells = session.range(0, 60_000, 1, 8).selectExpr("id AS row_id", "if(id % 3 > 0, 0, id % 997) AS col_id", "1D AS value")
+    model = scratch_table(session.range(997).selectExpr("id AS col_id", "2D AS divisor", "array(1D) AS x"))
+    for joined in (scaling.apply_scaler(cells, model), weighted_sums(cells, model, "col_id", "row_id", 1)):
+        assert joined.toArrow().num_rows == 60_000 and "skew=true" in plan_of(joined)

@@ -9,6 +9,7 @@ from clustermill.plans import reports as plan
 from clustermill.queries import reports
 from clustermill.sources.figures import read_figure
 from clustermill.sources.metrics import RECORD_COLUMNS, read_records
+from clustermill.sources.tables import read_table
 
 
 def read_csv(folder: Path) -> pd.DataFrame:
@@ -68,6 +69,13 @@ def test_reports_stop_without_usable_records(spark, small_folder, tmp_path):
         plan.report_metrics(records.withColumn("nmi", F.lit(None).cast("double")), str(tmp_path))
 
 
+def test_records_with_nothing_to_draw_give_no_rows(spark, small_folder, tmp_path):
+    records = read_records(spark, small_folder).withColumns(dict.fromkeys(("ari", "param_eps"), F.expr("double(NULL)")))
+    labels, vectors = (read_table(spark, small_folder, name) for name in ("run_labels", "dense_points"))
+    assert plan.report_dbscan(records, str(tmp_path)).rows.isEmpty()
+    assert plan.report_clusters(records, labels, vectors, str(tmp_path)).rows.isEmpty()
+
+
 def test_reports_name_missing_inputs_and_columns(spark, small_folder, tmp_path):
     with pytest.raises(MissingInputError, match="dense_points.*point_targets.*run_labels.*clustering_metrics"):
         reports.report_all_figures(spark, str(tmp_path))

@@ -29,6 +29,7 @@ def body(algorithm="dbscan", params="{}", input_type="dense", extra=""):
 BODIES = [None, "", "null", "7", "{}", f"[{body()}]", body()[:-1], body().replace('"', "'"), f"\n {body()}\t"]
 BODIES += [body() + tail for tail in (" x", "{}", "]", "}", ",1", ',"a":1')]
 BODIES += [body(extra=f',"note":{value}') for value in ("NaN", "01", '{"a":[1,{}]}', '"line\nbreak"', '1,"note":2')]
+BODIES += [body(extra=',"note":{"a":1,"a":2}'), body(extra=',"note":-0')]
 BODIES += [body().replace('"r"', value) for value in ("null", "5", '["r"]', '""')]
 BODIES += [body(name, input_type="sparse") for name in (*DEFAULTS, "GMM")]
 BODIES += [body(params=value) for value in ("null", "[]", '"{}"', "0", '{"n_clusters":2}', '{"EPS":1}')]
@@ -37,7 +38,7 @@ BODIES += [body(params=f'{{"metric":{value}}}') for value in ('"cosine"', '"eucl
 BODIES += [
     body("gmm", f'{{"{name}":{value}}}')
     for name in SEEDED
-    for value in ("0", "-1", "5.0", "1e1", '"5"', "2147483647", "2147483648")
+    for value in ("0", "-0", "-1", "5.0", "1e1", '"5"', "2147483647", "2147483648")
 ]
 
 
@@ -53,7 +54,7 @@ def verdict(text):
         return type(value) is int and (name != "random_state") <= value < 2**31
 
     try:
-        fields = json.loads(text or "", parse_constant=reject)
+        fields = json.loads(text or "", parse_constant=reject, parse_int=lambda n: int(n) if n.isdigit() else float(n))
     except ValueError:
         fields = None
     if not isinstance(fields, dict):
