@@ -9,12 +9,13 @@ from pyspark.sql import DataFrame, SparkSession
 from clustermill.clustering.algorithms import ALGORITHMS, DEFAULTS, Run
 from clustermill.clustering.models import predict_with_saved
 from clustermill.clustering.settings import read_planned_runs
-from clustermill.errors import InvalidInputError, InvalidRunError, MissingInputError, TooLargeError
+from clustermill.errors import ConvergenceError, InvalidInputError, InvalidRunError, MissingInputError, TooLargeError
 from clustermill.operators.points import PointSet
 from clustermill.operators.sampling import SAMPLE_SIZE, SEED
 from clustermill.plans import ingest
-from clustermill.plans.experiments import PARALLEL_FITS, run_experiments
+from clustermill.plans.experiments import run_experiments
 from clustermill.plans.preprocess import preprocess
+from clustermill.plans.queue import run_queue
 from clustermill.plans.reports import write_all_reports
 from clustermill.plans.study import run_study
 from clustermill.scoring.evaluation import MEASURES
@@ -42,7 +43,7 @@ def _merge(spark: SparkSession, args: Arguments) -> DataFrame:
 
 def _inspect(spark: SparkSession, args: Arguments) -> DataFrame:
     """Profile a raw folder."""
-    return ingest.inspect_matrix(spark, args.raw, args.duplicates_among).orderBy("measure")
+    return ingest.inspect_matrix(spark, args.raw).orderBy("measure")
 
 
 def _preprocess(spark: SparkSession, args: Arguments) -> DataFrame:
@@ -61,6 +62,12 @@ def _experiment(spark: SparkSession, args: Arguments) -> DataFrame:
     return _make_runs(spark, args, [_named_run(args)])
 
 
+def _queue(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Add the runs in a folder's run_configs table to a study, setting aside those that cannot run."""
+    records = run_queue(read_table(spark, args.queue, "run_configs"), args.processed, args.study)
+    return records.orderBy("config_id").select("config_id", "run_id", *MEASURES, "runtime_sec")
+
+
 def _predict(spark: SparkSession, args: Arguments) -> DataFrame:
     """Label the points of a processed folder with a run's saved model."""
     points = PointSet(read_points(spark, args.processed, args.representation))
@@ -118,13 +125,12 @@ def build_parser() -> argparse.ArgumentParser:
 
     command(_ingest, "source", "raw").add_argument("--libsvm", action="store_true", help="the source is LIBSVM text")
     command(_merge, "raw", "feed", "merged")
-    command(_inspect, "raw").add_argument(
-        "--duplicates-among", type=int, metavar="N", help="look for duplicates only among the first N rows"
-    )
+    command(_inspect, "raw")
     prepare = command(_preprocess, "raw", "processed", "models")
     many = command(_experiments, "processed", "results", "models")
     many.add_argument("--settings", help="a folder with one JSON file per run")
     one = command(_experiment, "processed", "results", "models")
+    command(_queue, "queue", "processed", "study")
     predict = command(_predict, "processed", "models", "output")
     command(_reports, "processed", "results", "reports")
     study = command(_study, "raw", "study")
@@ -143,7 +149,7 @@ def build_parser() -> argparse.ArgumentParser:
         scored.add_argument("--silhouette-tolerance", type=float, help="estimate silhouettes this closely, say 0.02")
     for fitted in (many, one):
         fitted.add_argument("--resume", action="store_true", help="keep the runs that are already finished")
-        fitted.add_argument("--parallel-fits", type=int, default=PARALLEL_FITS)
+        fitted.add_argument("--parallel-fits", type=int, default=1, help="faster, but fit times get inflated")
     for named in (one, predict):
         named.add_argument("algorithm", choices=ALGORITHMS)
         named.add_argument("representation")
@@ -159,5 +165,5 @@ def main(argv: Sequence[str] | None = None) -> None:
     logging.getLogger("clustermill").setLevel(logging.INFO)
     try:
         args.run(build_session(args.master), args).show(SHOWN_ROWS, truncate=False)
-    except (InvalidInputError, InvalidRunError, MissingInputError, TooLargeError) as error:
+    except (ConvergenceError, InvalidInputError, InvalidRunError, MissingInputError, TooLargeError) as error:
         raise SystemExit(f"clustermill: {error}") from error

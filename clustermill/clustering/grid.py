@@ -17,6 +17,9 @@ EUCLIDEAN_EPS = (0.3, 0.5, 0.7, 1.0, 1.5)
 COSINE_EPS = (0.3, 0.5, 0.7, 1.0)
 MIN_SAMPLES = (5, 10)
 
+_PARAMETERS = ", ".join(f"param_{name} {RECORD_TYPES[f'param_{name}']}" for name in PARAMETER_ORDER)
+SETTINGS_SCHEMA = f"run_id string, algorithm string, representation string, input_type string, {_PARAMETERS}"
+
 
 def cluster_count_runs(representation: str) -> list[Run]:
     """Every cluster count with every algorithm that takes one and can work on this representation."""
@@ -38,12 +41,12 @@ def standard_grid() -> list[Run]:
     return [run for name in names for run in cluster_count_runs(name) + density_runs(name)]
 
 
+def settings_row(run: Run) -> tuple:
+    """A run's name and the settings columns of its record, as in ``SETTINGS_SCHEMA``."""
+    return run.name, run.algorithm, run.representation, run.input_type, *map(run.params.get, PARAMETER_ORDER)
+
+
 def runs_frame(spark: SparkSession, runs: Sequence[Run]) -> DataFrame:
     """Runs as a table: their position ``run`` from 0, ``run_id``, and the settings columns of a run record."""
-    parameters = ", ".join(f"param_{name} {RECORD_TYPES[f'param_{name}']}" for name in PARAMETER_ORDER)
-    schema = f"run int, run_id string, algorithm string, representation string, input_type string, {parameters}"
-    rows = [
-        (number, run.name, run.algorithm, run.representation, run.input_type, *map(run.params.get, PARAMETER_ORDER))
-        for number, run in enumerate(runs)
-    ]
-    return small_frame(spark, rows, schema)
+    rows = [(number, *settings_row(run)) for number, run in enumerate(runs)]
+    return small_frame(spark, rows, f"run int, {SETTINGS_SCHEMA}")

@@ -1,7 +1,13 @@
-"""Fitted clustering models as Parquet tables under ``<representation>/<algorithm>/params=<parameters>``."""
+"""Fitted models as Parquet tables in a model folder.
+
+Each run's own model lies under ``<representation>/<algorithm>/params=<parameters>``. Streams and warm starts read
+two tables beside those: ``saved_projection``, which preprocessing writes, and ``saved_centres``, which holds the
+latest k-means centres of each dense representation and cluster count.
+"""
 
 import logging
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -12,13 +18,16 @@ from pyspark.sql import functions as F
 
 from clustermill.clustering.algorithms import Run
 from clustermill.clustering.birch import BirchModel
+from clustermill.clustering.centre_table import CentreTable
 from clustermill.clustering.kmeans import Centres, assign
 from clustermill.clustering.mixture import Mixture, memberships
 from clustermill.errors import InvalidRunError, MissingInputError
 from clustermill.execution import collect_bounded
+from clustermill.functions.names import representation_name
 from clustermill.operators.points import PointSet
+from clustermill.operators.projection import fold_divisors, project_rows
 from clustermill.sources import files
-from clustermill.sources.tables import read_table, replace_partitions
+from clustermill.sources.tables import read_table, replace_partitions, table_path
 
 log = logging.getLogger(__name__)
 
@@ -38,6 +47,15 @@ def save_models(models: DataFrame, runs: Sequence[Run], folder: str) -> None:
     """Save the models of one family in place of earlier ones; the column ``run`` points into ``runs``."""
     named = models.withColumn("params", F.lit([run.suffix for run in runs])[F.col("run")]).drop("run")
     replace_partitions(named.hint("rebalance", "params"), _family_path(folder, runs[0]), "params")
+    if (runs[0].algorithm, runs[0].input_type) == ("minibatch_kmeans", "dense"):
+        publish_centres(models, runs[0].representation, folder)
+
+
+def publish_centres(centres: DataFrame, representation: str, folder: str) -> None:
+    """Put models (n_clusters, label, centre) into ``saved_centres``, in place of those with the same cluster count."""
+    rows = centres.coalesce(1).dropDuplicates(["n_clusters", "label"]).withColumn("rep", F.lit(representation))
+    rows = rows.selectExpr("xxhash64(rep, n_clusters, label) AS centre_id", "rep", "n_clusters", "label", "centre")
+    replace_partitions(rows, table_path(folder, "saved_centres"), "rep", "n_clusters")
 
 
 def try_save_models(models: DataFrame, runs: Sequence[Run], folder: str) -> str:
@@ -64,6 +82,8 @@ def predict_with_saved(points: PointSet, run: Run, folder: str) -> DataFrame:
         labels = BirchModel.from_frame(saved).predict(points)
     elif run.algorithm == "gmm":
         labels = memberships(points.frame, {k: Mixture.from_table(collect_bounded(saved, k, "components"))})
+    elif points.sparse and saved.count() > k:
+        labels = CentreTable.from_frame(saved, k).assign(points.frame)
     else:
         labels = assign(points.frame, {k: Centres.from_table(collect_bounded(saved, k, "centres"))})
     return labels.select("row_id", "label")
@@ -86,5 +106,31 @@ def read_saved_model(spark: SparkSession, folder: str, representation: str, n_cl
     return model
 
 
+@dataclass(frozen=True)
+class RowModel:
+    """A scaler and reduction (col_id, divisor, weights) with k-means centres in its space: from raw row to cluster."""
+
+    projection: DataFrame
+    centres: Centres
+
+    @classmethod
+    def read(cls, spark: SparkSession, folder: str, rank: int, n_clusters: int) -> "RowModel":
+        """Load both parts from a model folder; the error names whatever is missing."""
+        files.require(spark, table_path(folder, "saved_projection"), table_path(folder, "saved_centres"))
+        projection = read_table(spark, folder, "saved_projection")
+        of_rank = projection.where(F.size("weights") == rank)
+        if of_rank.isEmpty() and not projection.isEmpty():
+            raise MissingInputError(f"{folder} has no saved projection onto '{representation_name(rank)}'.")
+        return cls(of_rank, read_saved_model(spark, folder, representation_name(rank), n_clusters))
+
+    def score(self, rows: DataFrame, key: str = "row_id") -> DataFrame:
+        """Replace the raw entries by ``x``, ``n_unknown``, and the nearest ``centre`` with its label and distance."""
+        n_clusters, rank = self.centres.vectors.shape
+        points = project_rows(rows, fold_divisors(self.projection), rank, key=key).withColumn("point", F.col("x"))
+        labelled = assign(points, {n_clusters: self.centres}).withColumnRenamed("point", "x")
+        centres = F.broadcast(self.centres.to_frame(rows.sparkSession).select("label", "centre"))
+        return labelled.join(centres, "label").drop("n_clusters", "n_used")
+
+
 def _split_by(rows: pa.Table, name: str) -> dict:
     return {value: rows.filter(pc.equal(rows[name], value)) for value in sorted(set(rows[name].to_pylist()))}

@@ -97,11 +97,8 @@ def class_measures(targets: DataFrame) -> DataFrame:
     return rows.union(always).groupBy("measure").agg(F.sum("value").alias("value"))
 
 
-def profile_matrix(matrix: LabelledMatrix, columns: DataFrame, duplicates_among: int | None = None) -> DataFrame:
-    """The whole profile as rows (measure, value).
-
-    Duplicates are counted exactly, over all rows or, as a quick check, over the first ``duplicates_among``.
-    """
+def profile_matrix(matrix: LabelledMatrix, columns: DataFrame) -> DataFrame:
+    """The whole profile as rows (measure, value). Duplicates are counted exactly, over all rows."""
     rows, n_rows = checkpoint_counted(matrix.rows().drop("y"))
     stored = F.coalesce(F.sum("n_stored"), F.lit(0))
     by_column = column_activity(rows_to_cells(rows), columns, n_rows).agg(
@@ -113,8 +110,7 @@ def profile_matrix(matrix: LabelledMatrix, columns: DataFrame, duplicates_among:
         F.count_if("is_empty").alias("empty_columns"),
         F.count_if("is_full").alias("full_columns"),
     )
-    checked = rows if duplicates_among is None else rows.orderBy("row_id").limit(duplicates_among)
     nonzero_columns = F.expr("if(array_contains(vals, 0D), filter(col_ids, (id, i) -> vals[i] != 0), col_ids)")
-    vectors = checked.groupBy(nonzero_columns, F.array_remove("vals", 0.0)).count()
+    vectors = rows.groupBy(nonzero_columns, F.array_remove("vals", 0.0)).count()
     by_row = vectors.agg(F.count("*").alias("unique_rows"), F.expr("coalesce(sum(count - 1), 0) AS duplicate_rows"))
     return as_measures(by_column).union(as_measures(by_row)).union(class_measures(matrix.targets))

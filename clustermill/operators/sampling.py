@@ -18,9 +18,10 @@ def stratified_sample(
 ) -> DataFrame:
     """Every row with a class, as (row_id, y, quota, sampled).
 
-    Exactly ``size`` rows are drawn, or half the rows if there are no more than ``size``. Classes share the
-    places by the largest-remainder rule, and each takes its rows with the lowest seeded hash. ``strict``
-    rejects input that cannot be split into a sample and a rest which both could hold every class.
+    Exactly ``size`` rows are drawn. A matrix too small for the standard size gives half its rows instead; any other
+    size that cannot be met is an error. Classes share the places by the largest-remainder rule, and each takes its
+    rows with the lowest seeded hash. ``strict`` rejects input that cannot be split into a sample and a rest which
+    both could hold every class.
     """
     if size < 1:
         raise ValueError(f"The sample size must be positive, not {size}.")
@@ -30,7 +31,11 @@ def stratified_sample(
     )
     if strict:
         _require_splittable(size, n_rows, n_classes, smallest)
-    quotas = checkpoint(_quotas(classes, size if n_rows > size else n_rows // 2, n_rows, n_classes))
+    if n_rows <= size == SAMPLE_SIZE:
+        size = n_rows // 2
+    if size > n_rows:
+        raise InvalidInputError(f"A sample of {size} needs more than the {n_rows} rows that have a class.")
+    quotas = checkpoint(_quotas(classes, size, n_rows, n_classes))
     last_drawn = _last_drawn(rows, quotas, n_rows, n_classes)
     limits = checkpoint(quotas.join(last_drawn, "y", "left"))
     return rows.join(broadcast_if_small(limits, n_classes), "y").selectExpr(

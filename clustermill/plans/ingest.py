@@ -6,12 +6,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clustermill.errors import InvalidInputError
-from clustermill.execution import checkpoint, checkpoint_counted, concurrently, small_frame
+from clustermill.execution import checkpoint, checkpoint_counted, concurrently, small_frame, union_all
 from clustermill.operators.profiling import class_measures, profile_matrix
-from clustermill.operators.ranking import top_row_per_key
+from clustermill.operators.ranking import number_rows, top_row_per_key
 from clustermill.sources import files
 from clustermill.sources.feed import VERSION_ORDER, invalid_lines, parse_lines, valid_lines
-from clustermill.sources.libsvm import read_libsvm_lines
+from clustermill.sources.libsvm import POSITION, parse_libsvm, read_file_lines, split_bodies
 from clustermill.sources.matrix import RAW_TABLES, LabelledMatrix
 from clustermill.sources.tables import read_table, require_tables, table_path, write_table
 
@@ -24,18 +24,9 @@ def ingest_feed(spark: SparkSession, feed_folder: str, raw_folder: str) -> DataF
     Invalid lines go to ``rejected_lines``. Returns each line with its ``status``: its problem, ``superseded`` or
     ``stored``; stored lines also have their class, number of entries and the sum of their absolute values.
     """
-    return _ingest(read_table(spark, feed_folder, "feed_lines"), raw_folder)
-
-
-def ingest_libsvm(spark: SparkSession, path: str, raw_folder: str) -> DataFrame:
-    """Like :func:`ingest_feed`, from LIBSVM text files."""
-    return _ingest(read_libsvm_lines(spark, path), raw_folder)
-
-
-def _ingest(feed: DataFrame, raw_folder: str) -> DataFrame:
-    lines, current = _parse_feed(feed)
+    lines, current = _parse_feed(read_table(spark, feed_folder, "feed_lines"))
     concurrently(
-        feed.sparkSession,
+        spark,
         lambda: store_matrix(current, raw_folder),
         lambda: write_table(invalid_lines(lines), raw_folder, "rejected_lines"),
     )
@@ -46,6 +37,24 @@ def _ingest(feed: DataFrame, raw_folder: str) -> DataFrame:
     )
 
 
+def ingest_libsvm(spark: SparkSession, source: str | DataFrame, raw_folder: str) -> DataFrame:
+    """Store LIBSVM files, given as a path or a table (file_id, body), replacing an earlier matrix in ``raw_folder``.
+
+    Valid lines become the rows 0, 1, ... in the order of files and lines; the others go to ``rejected_lines``.
+    Returns each line that holds more than a comment with its ``status``, and the stored ones with their row.
+    """
+    lines = read_file_lines(spark, source) if isinstance(source, str) else split_bodies(source)
+    parsed, n_lines = checkpoint_counted(parse_libsvm(lines))
+    valid, invalid = parsed.where("status = 'stored'").drop("line"), parsed.where("status != 'stored'")
+    numbered = number_rows(valid, [], POSITION, "row_id", at_most=n_lines)
+    rows = checkpoint(numbered.withColumn("row_id", F.col("row_id") - 1))
+    rejected = invalid.select(*lines.columns, F.col("status").alias("reason"))
+    concurrently(
+        spark, lambda: store_matrix(rows, raw_folder), lambda: write_table(rejected, raw_folder, "rejected_lines")
+    )
+    return union_all([rows, invalid]).select(*POSITION, "status", "row_id", "y", "col_ids", "vals")
+
+
 def merge_feed(spark: SparkSession, raw_folder: str, feed_folder: str, merged_folder: str) -> DataFrame:
     """Write the stored matrix, with the feed's rows replacing or joining its own, to another folder.
 
@@ -69,11 +78,11 @@ def merge_feed(spark: SparkSession, raw_folder: str, feed_folder: str, merged_fo
     return merged.select("row_id", "action", *_row_summary())
 
 
-def inspect_matrix(spark: SparkSession, raw_folder: str, duplicates_among: int | None = None) -> DataFrame:
+def inspect_matrix(spark: SparkSession, raw_folder: str) -> DataFrame:
     """The profile of a raw folder, as rows (measure, value); see ``operators.profiling.profile_matrix``."""
     require_tables(spark, raw_folder, *RAW_TABLES, "matrix_columns")
     columns = read_table(spark, raw_folder, "matrix_columns")
-    return profile_matrix(LabelledMatrix.read(spark, raw_folder), columns, duplicates_among)
+    return profile_matrix(LabelledMatrix.read(spark, raw_folder), columns)
 
 
 def store_matrix(rows: DataFrame, folder: str, terms: DataFrame | None = None) -> None:

@@ -44,7 +44,7 @@ def core_distances(spark: SparkSession, folder: str) -> DataFrame:
 
 def _kmeans_labels(points: PointSet, n_clusters: int) -> DataFrame:
     models = kmeans.fit_kmeans(points, [n_clusters])
-    _save_model(models[n_clusters].to_frame(points.spark).coalesce(1), "centres")
+    _save_model(models[n_clusters].to_frame(points.spark), "centres")
     return kmeans.assign(points.frame, models).select("row_id", "label")
 
 
@@ -58,9 +58,9 @@ def kmeans_sparse(spark: SparkSession, folder: str) -> DataFrame:
     return _kmeans_labels(_points(spark, folder, SPARSE_REPRESENTATION), 7)
 
 
-def kmeans_warm_start(spark: SparkSession, folder: str) -> DataFrame:
+def kmeans_warm_start(spark: SparkSession, folder: str, model_folder: str | None = None) -> DataFrame:
     """The saved k-means models of ``svd_20`` after 20 more iterations on the current points."""
-    saved = list(read_saved_centres(spark, folder).get("svd_20", {}).values())
+    saved = list(read_saved_centres(spark, model_folder or folder).get("svd_20", {}).values())
     rows = [
         (len(model.vectors), label, int(tally.counts[label]), float(tally.costs[label]), centre)
         for model, tally in kmeans.refit(_points(spark, folder, "svd_20"), saved, iterations=20)
@@ -92,9 +92,9 @@ def gmm_labels(spark: SparkSession, folder: str, n_clusters: int = 5) -> DataFra
     return labels.withColumn("n_rounds", F.lit(models[n_clusters].n_iterations))
 
 
-def gmm_warm_start(spark: SparkSession, folder: str) -> DataFrame:
+def gmm_warm_start(spark: SparkSession, folder: str, model_folder: str | None = None) -> DataFrame:
     """The saved three-cluster model of ``svd_20``, turned into a mixture by ten iterations on the current points."""
-    start = mixture.Mixture.around(read_saved_model(spark, folder, "svd_20", 3).vectors)
+    start = mixture.Mixture.around(read_saved_model(spark, model_folder or folder, "svd_20", 3).vectors)
     fitted = mixture.improve_mixtures(_points(spark, folder, "svd_20"), {3: start}, max_iterations=10)[3]
     variances = "transform(mean, (element, i) -> covariance[i * (size(mean) + 1)]) AS variances"
     return fitted.to_frame(spark).selectExpr("label", "weight", "mean", variances)
@@ -134,6 +134,16 @@ def dbscan_cosine(spark: SparkSession, folder: str) -> DataFrame:
     return dbscan(_points(spark, folder, SPARSE_REPRESENTATION), [Density(0.5, 5)], "cosine").drop("run")
 
 
+def dbscan_dense_cosine(spark: SparkSession, folder: str) -> DataFrame:
+    """Cosine DBSCAN on ``svd_100`` with eps 0.01 and min_samples 5."""
+    return dbscan(_points(spark, folder, "svd_100"), [Density(0.01, 5)], "cosine").drop("run")
+
+
+def dbscan_sparse_euclidean(spark: SparkSession, folder: str) -> DataFrame:
+    """DBSCAN on the sparse representation with its defaults: Euclidean, eps 1.5 and min_samples 10."""
+    return dbscan(_points(spark, folder, SPARSE_REPRESENTATION), [Density(1.5, 10)]).drop("run", "n_neighbours")
+
+
 def dbscan_approximate(spark: SparkSession, folder: str) -> DataFrame:
     """Cosine DBSCAN with eps 0.3 and min_samples 5 on hashed neighbours, a few of which may be missed."""
     points = _points(spark, folder, SPARSE_REPRESENTATION)

@@ -10,9 +10,11 @@ from clustermill.operators import profiling, sampling, scaling
 from clustermill.operators.points import PointSet
 from clustermill.operators.projection import fold_divisors, project_rows
 from clustermill.operators.svd import fit_svd
-from clustermill.plans.ingest import ingest_feed, inspect_matrix, merge_feed
+from clustermill.plans import ingest
+from clustermill.plans.holdout import cluster_with_holdout
 from clustermill.plans.preprocess import preprocess, projection_model, scaled_rows
 from clustermill.scoring.agreement import agreement
+from clustermill.sources.libsvm import POSITION, parse_libsvm, split_bodies
 from clustermill.sources.matrix import LabelledMatrix, entries_of
 from clustermill.sources.tables import read_table, write_table
 
@@ -22,12 +24,17 @@ SPECTRUM_RANK = 100
 
 def ingest_raw_matrix(spark: SparkSession, folder: str) -> DataFrame:
     """Store the text feed as a matrix, and tell what became of each line."""
-    return ingest_feed(spark, folder, scratch_folder(spark, "raw"))
+    return ingest.ingest_feed(spark, folder, scratch_folder(spark, "raw"))
+
+
+def ingest_libsvm(spark: SparkSession, folder: str) -> DataFrame:
+    """Store the LIBSVM files as a matrix whose rows are numbered by position, and tell what became of each line."""
+    return ingest.ingest_libsvm(spark, read_table(spark, folder, "libsvm_files"), scratch_folder(spark, "raw"))
 
 
 def matrix_upsert_feed(spark: SparkSession, folder: str) -> DataFrame:
     """Merge the feed's new and corrected rows into the stored matrix, and tell what became of each row."""
-    return merge_feed(spark, folder, folder, scratch_folder(spark, "merged"))
+    return ingest.merge_feed(spark, folder, folder, scratch_folder(spark, "merged"))
 
 
 def matrix_export_sparse_rows(spark: SparkSession, folder: str) -> DataFrame:
@@ -39,7 +46,7 @@ def matrix_export_sparse_rows(spark: SparkSession, folder: str) -> DataFrame:
 
 def inspect_raw_matrix(spark: SparkSession, folder: str) -> DataFrame:
     """Shape, sparsity, duplicate rows, empty and full columns and class counts, as one row per measure."""
-    return inspect_matrix(spark, folder)
+    return ingest.inspect_matrix(spark, folder)
 
 
 def class_distribution(spark: SparkSession, folder: str) -> DataFrame:
@@ -151,3 +158,10 @@ def reduce_and_cluster_matrix(spark: SparkSession, folder: str, n_clusters: int
     )
     ari = agreement(labels.groupBy("label", "y").agg(F.count("*").alias("n")), []).first().ari
     return labels.withColumn("ari", F.lit(ari).cast("double"))
+
+
+def libsvm_holdout_clusters(spark: SparkSession, folder: str, n_clusters: int = 7) -> DataFrame:
+    """Reduce and cluster the LIBSVM training files, and measure on the other files how well the clusters hold."""
+    stored = parse_libsvm(split_bodies(read_table(spark, folder, "libsvm_files"))).where("status = 'stored'")
+    lines = stored.selectExpr(*POSITION, "NOT split <=> 'train' AS held_out", "y", "col_ids", "vals")
+    return cluster_with_holdout(lines, scratch_folder(spark, "holdout"), RANK, n_clusters)

@@ -2,16 +2,22 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from clustermill.clustering.algorithms import Run
+from clustermill.clustering.models import RowModel
 from clustermill.execution import scratch_folder, task_count
+from clustermill.plans.experiments import run_experiments
+from clustermill.plans.preprocess import preprocess
+from clustermill.plans.study import StudyFolders
+from clustermill.sources.matrix import LabelledMatrix
 from clustermill.sources.tables import read_table
-from clustermill.streaming.catalogue import STREAM_JOBS
+from clustermill.streaming.catalogue import N_CLUSTERS, RANK, REPRESENTATION, STREAM_JOBS
 
 # The fewest and the most rows whose ids one state partition should remember.
 STATE_ROWS_PER_PARTITION = (4096, 4_000_000)
 
 
-def _backfill(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    job = STREAM_JOBS[name](spark, scratch_folder(spark, name), folder)
+def _backfill(spark: SparkSession, folder: str, name: str, model_folder: str | None = None) -> DataFrame:
+    job = STREAM_JOBS[name](spark, scratch_folder(spark, name), model_folder or folder)
     table = read_table(spark, folder, job.source)
     return job.backfill(table, state_partitions=task_count(spark, table.count(), *STATE_ROWS_PER_PARTITION))
 
@@ -33,7 +39,21 @@ def stream_class_balance(spark: SparkSession, folder: str) -> DataFrame:
 
 def stream_score_rows(spark: SparkSession, folder: str) -> DataFrame:
     """Every valid line of the feed, assigned to a cluster with the saved projection and centres."""
-    return _backfill(spark, folder, "score-rows")
+    return _backfill(spark, folder, "score-rows").drop("x", "centre")
+
+
+def study_score_feed(spark: SparkSession, folder: str) -> DataFrame:
+    """Preprocess and run k-means, then score the study's sample and the streamed feed with the models it saved."""
+    study = StudyFolders.under(scratch_folder(spark, "study"))
+    preprocess(spark, folder, study.processed, study.models)
+    run = Run.of("minibatch_kmeans", REPRESENTATION, n_clusters=N_CLUSTERS)
+    run_experiments(spark, study.processed, study.results, study.models, [run])
+
+    drawn = LabelledMatrix(read_table(spark, folder, "matrix_cells"), read_table(spark, study.processed, "point_targets"))
+    sample = RowModel.read(spark, study.models, RANK, N_CLUSTERS).score(drawn.rows())
+    scores = ("x", "n_unknown", "label", "centre", "distance")
+    feed = _backfill(spark, folder, "score-rows", study.models).selectExpr("'feed'", "line_id", *scores)
+    return sample.selectExpr("'sample' AS source", "row_id AS id", *scores).union(feed)
 
 
 def stream_best_runs(spark: SparkSession, folder: str) -> DataFrame:

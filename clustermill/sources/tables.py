@@ -18,6 +18,7 @@ SCHEMAS = {
     "matrix_rows": "row_id bigint, y string, col_ids array<bigint>, vals array<double>",
     "matrix_summary": "measure string, value double",
     "feed_lines": "line_id bigint, row_id bigint, sent_at timestamp_ntz, line string",
+    "libsvm_files": "file_id bigint, split string, body string",
     "scaled_cells": CELLS,
     "sparse_points": CELLS,
     "point_targets": TARGETS,
@@ -74,6 +75,6 @@ def write_table(frame: DataFrame, folder: str, name: str, *partition_by: str) ->
     return frame.sparkSession.read.schema(frame.schema).parquet(path).selectExpr(*frame.columns)
 
 
-def replace_partitions(frame: DataFrame, path: str, partition_by: str) -> None:
-    """Write one folder per value of a column. Folders of values that ``frame`` lacks stay as they are."""
-    frame.write.partitionBy(partition_by).option("partitionOverwriteMode", "dynamic").parquet(path, mode="overwrite")
+def replace_partitions(frame: DataFrame, path: str, *partition_by: str) -> None:
+    """Write one folder per value of some columns. Folders of values that ``frame`` lacks stay as they are."""
+    frame.write.partitionBy(*partition_by).option("partitionOverwriteMode", "dynamic").parquet(path, mode="overwrite")

@@ -1,7 +1,7 @@
 """What all streaming jobs share: a Parquet inbox, a checkpoint, and stored results that survive a restart.
 
 Jobs set no watermark, because no row may be dropped for being late. The ids they have seen therefore stay in the
-state store; for large streams, configure Spark's RocksDB state store provider.
+state store, which is RocksDB, on disk and off the heap, unless the session names another provider.
 """
 
 import threading
@@ -12,14 +12,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from clustermill.execution import checkpoint
+from clustermill.execution import checkpoint, session_settings
 from clustermill.sources.tables import SCHEMAS
 from clustermill.sources.versions import UpsertTable
 
 FILES_PER_BATCH = 2000
 N_DELIVERIES = 3
 
-_PARTITIONS = "spark.sql.shuffle.partitions"
+STATE_STORE = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 _start_lock = threading.Lock()
 
 
@@ -61,14 +67,12 @@ class StreamJob(ABC):
         reader = self.spark.readStream.schema(SCHEMAS[self.source]).option("maxFilesPerTrigger", files_per_batch)
         writer = self.transform(reader.parquet(inbox)).writeStream.outputMode("update").foreachBatch(self.store)
         writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
+        chosen = {"spark.sql.shuffle.partitions": state_partitions} if state_partitions else {}
         # A query copies the session's settings when it starts.
         with _start_lock:
-            usual = self.spark.conf.get(_PARTITIONS)
-            self.spark.conf.set(_PARTITIONS, state_partitions or usual)
-            try:
+            defaults = {name: value for name, value in STATE_STORE.items() if self.spark.conf.get(name, None) is None}
+            with session_settings(self.spark, defaults | chosen):
                 return writer.option("checkpointLocation", f"{self.folder}/checkpoint").start()
-            finally:
-                self.spark.conf.set(_PARTITIONS, usual)
 
     def catch_up(self, inbox: str, **options: int | None) -> None:
         """Process the files that have arrived since the last run, then stop. Options are those of :meth:`start`."""

@@ -4,7 +4,8 @@ from collections.abc import Callable
 
 from pyspark.sql import SparkSession
 
-from clustermill.clustering.models import read_saved_model
+from clustermill.clustering.models import RowModel, read_saved_model
+from clustermill.functions.names import representation_name
 from clustermill.sources.tables import read_table
 from clustermill.streaming.base import StreamJob
 from clustermill.streaming.feed import ClassBalance, ColumnProfile, MatrixIngest, RowScoring
@@ -12,12 +13,12 @@ from clustermill.streaming.models import BirchSummary, MiniBatchKMeans
 from clustermill.streaming.runs import BestRuns, ExternalScores
 
 # The saved model that the jobs start from or score with.
-REPRESENTATION, N_CLUSTERS = "svd_20", 7
+RANK, N_CLUSTERS = 20, 7
+REPRESENTATION = representation_name(RANK)
 
 
 def _row_scoring(spark: SparkSession, folder: str, tables: str) -> StreamJob:
-    centres = read_saved_model(spark, tables, REPRESENTATION, N_CLUSTERS)
-    return RowScoring(spark, folder, read_table(spark, tables, "saved_projection"), centres)
+    return RowScoring(spark, folder, RowModel.read(spark, tables, RANK, N_CLUSTERS))
 
 
 def _external_scores(spark: SparkSession, folder: str, tables: str) -> StreamJob:

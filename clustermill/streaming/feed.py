@@ -3,9 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clustermill.clustering.kmeans import Centres, assign
+from clustermill.clustering.models import RowModel
 from clustermill.execution import checkpoint, concurrently
-from clustermill.operators.projection import fold_divisors, project_rows
 from clustermill.operators.scaling import divisor_of
 from clustermill.plans.ingest import store_matrix
 from clustermill.sources.feed import VERSION_ORDER, invalid_lines, parse_lines, valid_lines
@@ -95,20 +94,18 @@ class RowScoring(StreamJob):
 
     source = "feed_lines"
 
-    def __init__(self, spark: SparkSession, folder: str, projection: DataFrame, centres: Centres):
+    def __init__(self, spark: SparkSession, folder: str, model: RowModel):
         super().__init__(spark, folder)
-        self._weights = fold_divisors(projection)
-        self._centres = centres
-        schema = "line_id bigint, row_id bigint, label int, distance double, n_unknown bigint"
+        self.model = model
+        schema = """line_id bigint, row_id bigint, label int, distance double, n_unknown bigint,
+            x array<double>, centre array<double>"""
         self._scored = Versions(spark, f"{folder}/scored", schema)
 
     def transform(self, stream: DataFrame) -> DataFrame:
         return _new_valid_lines(stream).select("line_id", "row_id", "col_ids", "vals")
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        n_clusters, rank = self._centres.vectors.shape
-        points = project_rows(checkpoint(batch), self._weights, rank, key="line_id")
-        self._scored.write(batch_id, assign(points, {n_clusters: self._centres}))
+        self._scored.write(batch_id, self.model.score(checkpoint(batch), key="line_id"))
 
     def result(self) -> DataFrame:
         return self._scored.read(*self._scored.after(None))

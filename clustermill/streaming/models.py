@@ -4,16 +4,19 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clustermill.clustering.birch import SUMMARY_SCHEMA, THRESHOLD, as_summaries, condense
+from clustermill.clustering.birch import SUMMARY_SCHEMA, THRESHOLD, as_summaries, condense, condensing_cells
 from clustermill.clustering.kmeans import Centres, Tally, tally
-from clustermill.execution import checkpoint_counted, collect_bounded
+from clustermill.execution import checkpoint, checkpoint_counted, collect_bounded, lookup_side
 from clustermill.functions.numbers import scaled_by, squared_norm
 from clustermill.kernels.arrays import column, table
 from clustermill.operators.points import PointSet
+from clustermill.operators.ranking import top_row_per_key
 from clustermill.sources.representations import well_formed_points
 from clustermill.sources.versions import Versions
 from clustermill.streaming.base import StreamJob
 
+FULL_SAVE_EVERY = 16
+
 
 class _PointJob(StreamJob):
     source = "dense_points"
@@ -57,20 +60,37 @@ class MiniBatchKMeans(_PointJob):
 
 
 class BirchSummary(_PointJob):
-    """Condenses points into BIRCH subclusters, which ``clustering.birch.group_subclusters`` can cluster later."""
+    """Condenses points into BIRCH subclusters, which ``clustering.birch.group_subclusters`` can cluster later.
+
+    A batch meets only the subclusters in the spatial cells that its points reach, and saves only those that changed;
+    one that was absorbed is saved with size 0. Every ``FULL_SAVE_EVERY`` batches all of them are saved anew.
+    """
 
     def __init__(self, spark: SparkSession, folder: str, representation: str, threshold: float = THRESHOLD):
-        super().__init__(spark, folder, representation, SUMMARY_SCHEMA)
+        super().__init__(spark, folder, representation, f"{SUMMARY_SCHEMA}, batch_id bigint")
         self._threshold = threshold
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        before = self._models.read(batch_id - 1 if batch_id else None)
-        summaries, count = checkpoint_counted(before.union(as_summaries(batch)))
-        self._models.write(batch_id, condense(summaries, count, self._threshold).subclusters)
+        new = checkpoint(as_summaries(batch))
+        before, n_before = checkpoint_counted(self._as_of(batch_id - 1 if batch_id else None))
+        cells = condensing_cells(before, n_before)
+        reached = cells.locate(before).join(lookup_side(cells.reached(new, self._threshold)), "cell", "semi")
+        met, n_met = checkpoint_counted(reached.drop("cell").union(new))
+        after = condense(met, n_met, self._threshold).subclusters
+        if batch_id % FULL_SAVE_EVERY == 0:
+            saved = after.union(before.join(met, "id", "anti"))
+        else:
+            absorbed = met.join(after, "id", "anti").join(new, "id", "anti").selectExpr("id", "0L", "NULL", "0D")
+            saved = after.join(met.join(new, "id", "anti"), ["id", "size"], "anti").union(absorbed)
+        self._models.write(batch_id, saved.withColumn("batch_id", F.lit(batch_id).cast("bigint")))
+
+    def _as_of(self, batch_id: int | None) -> DataFrame:
+        versions = () if batch_id is None else range(batch_id - batch_id % FULL_SAVE_EVERY, batch_id + 1)
+        return top_row_per_key(self._models.read(*versions), ["id"], ["batch_id"]).where("size > 0").drop("batch_id")
 
     def subclusters(self) -> DataFrame:
         """The current summaries (id, size, x, scatter)."""
-        return self._models.read(self._models.latest())
+        return self._as_of(self._models.latest())
 
     def result(self) -> DataFrame:
         """The summaries in their additive form: count, linear sum and sum of squared lengths."""

@@ -5,8 +5,7 @@ import pandas as pd
 import pytest
 
 from clustermill.cli import main
-from clustermill.sources.libsvm import read_libsvm_lines
-from tests.frames import documents, fetch
+from tests.frames import documents
 
 
 def test_from_text_file_to_predictions(spark, tmp_path, capsys):
@@ -14,11 +13,11 @@ def test_from_text_file_to_predictions(spark, tmp_path, capsys):
         main([part.replace("@", f"{tmp_path}/") for part in command.split()])
         return capsys.readouterr().out
 
-    pairs = [" ".join(f"{column}:{value}" for column, value in enumerate(row) if value) for row in documents(80)]
-    rows = [f"c{number % 2} {text}" for number, text in enumerate(pairs)]
-    (tmp_path / "rows.txt").write_text("\n".join(["# made-up rows", *rows, "", "c0 broken"]))
+    pairs = [" ".join(f"{column}:{value}" for column, value in enumerate(row, 1) if value) for row in documents(80)]
+    rows = [f"{number % 2} {text}" for number, text in enumerate(pairs)]
+    (tmp_path / "rows.txt").write_text("\n".join(["# made-up rows", *rows, "", "0 broken"]))
     assert re.search(r"stored\s*\|80", run("ingest @rows.txt @raw --libsvm"))
-    assert re.search(r"unique_rows\s*\|3\.0", run("inspect @raw --duplicates-among 3"))
+    assert re.search(rf"unique_rows\s*\|{len(set(pairs))}\.0", run("inspect @raw"))
     assert re.search(r"svd_3\s*\|80", run("preprocess @raw @processed @models --all-rows"))
 
     name = "gmm_svd_3_n_clusters-3_random_state-42"
@@ -44,12 +43,3 @@ def test_stream_command_catches_up_with_an_inbox(spark, small_folder, tmp_path,
 def test_expected_errors_end_with_a_message(spark, tmp_path):
     with pytest.raises(SystemExit, match="Missing input.*matrix_cells"):
         main(["inspect", str(tmp_path)])
-
-
-def test_libsvm_rows_are_numbered_in_order_across_files_and_blocks(spark, tmp_path):
-    for name, numbers in (("a", range(300)), ("b", range(300, 900))):
-        (tmp_path / name).write_text("".join(f"{number} 1:1 # note\n\n" for number in numbers))
-    session = spark.newSession()
-    session.conf.set("spark.sql.files.maxPartitionBytes", "1000")
-    lines = fetch(read_libsvm_lines(session, str(tmp_path)), "row_id")
-    assert list(zip(lines.row_id, lines.line)) == [(number, f"{number} 1:1 ") for number in range(900)]

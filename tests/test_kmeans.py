@@ -1,11 +1,14 @@
 import numpy as np
 import pytest
 
+from clustermill.clustering.algorithms import Run
+from clustermill.clustering.centre_table import CentreTable
 from clustermill.clustering.kmeans import assign, fit_kmeans
+from clustermill.clustering.models import predict_with_saved, save_models
 from clustermill.operators.points import PointSet
 from clustermill.queries import clustering, matrix
 from tests import brute_force
-from tests.frames import clumps, dense_frame, fetch, point_set
+from tests.frames import clumps, dense_frame, documents, fetch, point_set
 
 
 def labels_of(points, k, **options):
@@ -78,3 +81,15 @@ def test_more_clusters_than_different_vectors(spark, sparse):
     labels = labels_of(point_set(spark, [[0, 0], [0, 0], [0, 1]], sparse=sparse), 5)
     assert labels[0] == labels[1] != labels[2]
     assert labels_of(point_set(spark, [[0, 0]] * 3, sparse=sparse), 2).tolist() == [0, 0, 0]
+
+
+def test_centres_kept_as_a_table_label_like_broadcast_ones_and_reload(spark, tmp_path):
+    points = point_set(spark, documents(300) * np.random.default_rng(0).random((300, 60)), sparse=True)
+    options = {"n_starts": 3, "batch_size": 40, "max_passes": 3}
+    model = fit_kmeans(points, [4], max_values=0, **options)[4]
+    assert isinstance(model, CentreTable)
+    run = Run.of("minibatch_kmeans", "full_sparse", n_clusters=4)
+    save_models(model.to_frame(spark).selectExpr("*", "0 AS run"), [run], str(tmp_path))
+    expected = labels_of(points, 4, **options).tolist()
+    for labels in (assign(points.frame, {4: model}), predict_with_saved(points, run, str(tmp_path))):
+        assert fetch(labels, "row_id").label.tolist() == expected

@@ -50,6 +50,12 @@ def test_strict_sampling_rejects_what_cannot_be_split(spark, classes, size):
         stratified_sample(targets(spark, classes), size, strict=True)
 
 
+def test_a_chosen_size_is_met_or_refused(spark):
+    assert fetch(stratified_sample(targets(spark, "AAB"), 3)).sampled.all()
+    with pytest.raises(InvalidInputError, match="sample of 4"):
+        stratified_sample(targets(spark, "AAB"), 4)
+
+
 def test_duplicate_estimate_is_close(spark, odd_folder):
     rows = brute_force.load_sparse(odd_folder, "matrix_cells", "matrix_targets")
     found = matrix.duplicate_rows_estimate(spark, odd_folder).first()
@@ -101,6 +107,6 @@ def test_preprocessing_writes_an_optimal_reduction_of_a_repeatable_sample(spark,
         assert vectors.shape == (len(sample), rank)
         assert np.square(vectors).sum() == pytest.approx(energies[rank - 1])
 
-    model = fold_divisors(spark.read.parquet(f"{models}/projections.parquet/rep=svd_3"))
+    model = fold_divisors(spark.read.parquet(f"{models}/saved_projection.parquet/rep=svd_3"))
     again = fetch(project_rows(LabelledMatrix.read(spark, odd_folder).rows(), model, 3)).set_index("row_id")
     np.testing.assert_allclose(np.stack(again.x[sample.index]), np.stack(found.x[found.rep == "svd_3"]), atol=1e-12)

@@ -5,12 +5,14 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from clustermill.clustering.kmeans import Centres
-from clustermill.queries import streams
+from clustermill.clustering.models import RowModel
+from clustermill.queries import sql_statement, streams
 from clustermill.sources.matrix import LabelledMatrix
 from clustermill.sources.tables import SCHEMAS
 from clustermill.streaming.feed import ColumnProfile, MatrixIngest, RowScoring
 from clustermill.streaming.models import BirchSummary, MiniBatchKMeans
 from tests import brute_force
+from tests.comparison import run_sql
 from tests.frames import fetch
 
 EARLY, LATE = datetime(2025, 3, 1), datetime(2025, 3, 20)
@@ -55,12 +57,14 @@ def test_ingest_keeps_the_newest_valid_line(spark, tmp_path):
 
 def test_aggregates_count_each_line_once(spark, tmp_path):
     assert result_despite_a_crash(ColumnProfile(spark, str(tmp_path)), FEED) == [(1, 2, 2, 8), (2, 1, 0, 1)]
+    assert "RocksDB" in (tmp_path / "checkpoint" / "offsets" / "0").read_text()
+    assert "RocksDB" not in spark.conf.get("spark.sql.streaming.stateStore.providerClass")
 
 
 def test_each_line_is_scored_once(spark, tmp_path):
     projection = spark.createDataFrame([(1, 2.0, [2.0])], SCHEMAS["saved_projection"])
-    found = result_despite_a_crash(RowScoring(spark, str(tmp_path), projection, CENTRES), FEED)
-    assert found == [(1, 7, 0, 1, 1), (2, 7, 2, 1, 0), (4, 8, 0, 1, 0)]
+    found = result_despite_a_crash(RowScoring(spark, str(tmp_path), RowModel(projection, CENTRES)), FEED)
+    assert found == [(1, 7, 0, 1, 1, [2], [1]), (2, 7, 2, 1, 0, [-8], [-7]), (4, 8, 0, 1, 0, [0], [1])]
 
 
 def test_centres_learn_from_each_point_once(spark, tmp_path):
@@ -71,6 +75,27 @@ def test_centres_learn_from_each_point_once(spark, tmp_path):
 def test_subclusters_absorb_each_point_once(spark, tmp_path):
     found = result_despite_a_crash(BirchSummary(spark, str(tmp_path), "svd_1"), POINTS)
     assert found == [(1, 2, [0.5], 0.25, 0.25), (2, 1, [9], 81, 0)]
+    assert [row.id for row in spark.read.parquet(f"{tmp_path}/model/v0000000001").collect()] == [1]
+
+
+def test_an_absorbed_subcluster_stays_gone_across_a_full_save(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("clustermill.streaming.models.FULL_SAVE_EVERY", 2)
+    job = BirchSummary(spark, str(tmp_path), "svd_1")
+    for batch_id, rows in enumerate([[(5, [0.0]), (6, [9.0])], [(1, [0.5])], [(7, [20.0])]]):
+        job.store(spark.createDataFrame(rows, "row_id long, x array<double>"), batch_id)
+    assert fetch(job.result(), "subcluster").iloc[:, :2].to_numpy().tolist() == [[1, 2], [6, 1], [7, 1]]
+
+
+def test_a_study_scores_its_sample_and_the_feed_with_its_own_models(spark, small_folder):
+    found = fetch(streams.study_score_feed(spark, small_folder), "source", "id")
+    points, centres = np.stack(found.x), np.stack(found.centre)
+    np.testing.assert_allclose(found.distance, np.linalg.norm(points - centres, axis=1))
+    np.testing.assert_allclose(found.distance, brute_force.distances(np.unique(centres, axis=0), points).min(axis=0))
+    sample = found[found.source == "sample"]
+    scaled = brute_force.load_scaled(small_folder).loc[sample.id].to_numpy()
+    np.testing.assert_allclose(np.stack(sample.x), scaled @ brute_force.svd(scaled, 20)[1], atol=1e-8)
+    valid = run_sql(sql_statement("stream_score_rows"), small_folder)["line_id"].to_pylist()
+    assert found.id[found.source == "feed"].tolist() == sorted(valid) and not sample.n_unknown.any()
 
 
 def test_streamed_kmeans_keeps_the_totals_and_a_low_cost(spark, odd_folder):
