@@ -13,10 +13,20 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clustermill.functions.numbers import squared_norm
-from clustermill.kernels.arrays import column, matrix, positions, ragged, scramble, table, true_cells, uniform_draws
-from clustermill.kernels.distances import paired_squared_distances, squared_distance_strips
+from clustermill.kernels.arrays import (
+    column,
+    matrix,
+    offsets,
+    positions,
+    ragged,
+    scramble,
+    table,
+    true_cells,
+    uniform_draws,
+)
+from clustermill.kernels.distances import closest, paired_squared_distances, squared_distance_strips
 from clustermill.kernels.sparse import SparseRows, read_block, read_pair
-from clustermill.operators.points import PointSet, map_batches, schema_of
+from clustermill.operators.points import Sites, map_batches, schema_of
 from clustermill.operators.spatial import Cells, Granularity, keys_per_row
 from clustermill.operators.tiles import Tile, apply_to_tiles
 
@@ -26,6 +36,15 @@ RADIUS_TOLERANCE = 1e-9
 RANKED_COLUMNS = 65_536
 MINHASH_BANDS = 10
 MINHASH_BUCKET_ROWS = 256
+# A tile's guests are measured in blocks of about this many, each against the hosts that can be close to it.
+BLOCK_ROWS = 128
+# With fewer guests than this, one matrix product is faster than finding what to skip.
+PRUNED_ROWS = 2_048
+
+_PLANE_MARGIN = 1 + 1e-6
+
+# The rows of some guests and hosts. In a diagonal tile the hosts begin with those guests and hold no earlier ones.
+_Blocks = Iterator[tuple[np.ndarray, np.ndarray]]
 
 
 def route_by_cell(sites: DataFrame, count: int, squared_radius: float, granularity: Granularity) -> DataFrame:
@@ -60,15 +79,18 @@ def route_by_rare_columns(sites: DataFrame, similarity: float) -> DataFrame:
     usage = sites.select(F.explode("col_ids").alias("col_id")).groupBy("col_id").count()
     frequent = usage.orderBy(F.desc("count"), "col_id").limit(RANKED_COLUMNS).toArrow().sort_by("col_id")
     ranked = column(frequent, "col_id")
-    counts = np.append(column(frequent, "count"), 0)
+    ranks = np.append(np.unique(column(frequent, "count"), return_inverse=True)[1] + 1, 0)
+    hash_bits = 63 - RANKED_COLUMNS.bit_length()
 
-    def keys(columns: np.ndarray, block: SparseRows) -> tuple[np.ndarray, np.ndarray]:
+    def keys(columns: np.ndarray, block: SparseRows) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         at, known = positions(ranked, columns)
-        frequency = np.where(known, counts[at], 0)[block.cols]
-        order = np.lexsort((-block.cols, -frequency, block.rows))
+        tie_break = (scramble(columns, 0) >> np.uint64(64 - hash_bits)).view(np.int64)
+        by_rarity = (np.where(known, ranks[at], 0) << hash_bits | tie_break)[block.cols]
+        order = np.lexsort((-by_rarity, block.rows))
         running = np.concatenate(([0], np.cumsum(np.square(block.vals[order]))))
-        needed = order[running[1:] - running[block.starts[block.rows]] >= similarity**2 - 1e-8]
-        return block.rows[needed], scramble(columns, 0).view(np.int64)[block.cols[needed]]
+        remaining = np.sqrt(running[1:] - running[block.starts[block.rows]] + 1e-8)
+        needed = remaining >= similarity
+        return block.rows[needed], by_rarity[order][needed], remaining[needed]
 
     return _route_by_keys(sites, keys)
 
@@ -81,7 +103,7 @@ def route_by_minhash(sites: DataFrame, count: int, seed: int = 42) -> DataFrame:
     """
     n_buckets = math.ceil(max(count, 1) / MINHASH_BUCKET_ROWS)
 
-    def keys(columns: np.ndarray, block: SparseRows) -> tuple[np.ndarray, np.ndarray]:
+    def keys(columns: np.ndarray, block: SparseRows) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         weights = np.maximum(np.square(block.vals), 1e-300)
 
         def minhash(number: int) -> np.ndarray:
@@ -93,22 +115,25 @@ def route_by_minhash(sites: DataFrame, count: int, seed: int = 42) -> DataFrame:
             ((minhash(2 * band) ^ minhash(2 * band + 1)) % np.uint64(n_buckets)).astype(np.int64) + band * n_buckets
             for band in range(MINHASH_BANDS)
         ]
-        return np.repeat(np.arange(len(block)), MINHASH_BANDS), np.column_stack(buckets).ravel()
+        rows = np.repeat(np.arange(len(block)), MINHASH_BANDS)
+        return rows, np.column_stack(buckets).ravel(), np.ones(len(rows))
 
     return _route_by_keys(sites, keys)
 
 
-def _route_by_keys(
-    sites: DataFrame, keys: Callable[[np.ndarray, SparseRows], tuple[np.ndarray, np.ndarray]]
-) -> DataFrame:
-    """Host several keys. Sites keep the list as ``all_keys``, because a pair may meet at more than one."""
+def _route_by_keys(sites: DataFrame, keys: Callable[[np.ndarray, SparseRows], tuple[np.ndarray, ...]]) -> DataFrame:
+    """Host several keys. Unit vectors keep the list as ``all_keys``, because a pair may meet at more than one.
+
+    ``remaining`` holds for each key how long the vector is in the columns that count if no lower key is shared.
+    """
 
     def route(batch: pa.RecordBatch):
         columns = np.unique(ragged(batch, "col_ids")[1])
-        listed = keys_per_row(batch.num_rows, *keys(columns, read_block(batch, columns)))
-        yield pa.table(batch).append_column("all_keys", listed)
+        rows, listed, remaining = keys(columns, read_block(batch, columns))
+        routed = pa.table(batch).append_column("all_keys", keys_per_row(batch.num_rows, rows, listed))
+        yield routed.append_column("remaining", keys_per_row(batch.num_rows, rows, remaining))
 
-    routed = map_batches(sites, route, f"{schema_of(sites)}, all_keys array<bigint>")
+    routed = map_batches(sites, route, f"{schema_of(sites)}, all_keys array<bigint>, remaining array<double>")
     return routed.withColumn("hosts", F.array_distinct("all_keys"))
 
 
@@ -119,20 +144,64 @@ def close_strips(tile: Tile, squared_radius: float) -> Iterator[tuple[np.ndarray
     """
     guests, hosts = read_pair(tile.guests, tile.hosts)
     lower_keys = _lower_keys(tile) if "all_keys" in tile.hosts.column_names else None
-    for strip, squared in squared_distance_strips(guests, hosts, from_diagonal=tile.diagonal):
-        if tile.diagonal:
-            squared[:, : len(squared)][np.tri(len(squared), dtype=bool)] = np.inf
-        close = squared <= squared_radius
-        rows = np.flatnonzero(close.any(axis=1))
-        cols = np.flatnonzero(close.any(axis=0))
-        if not len(rows):
-            continue
-        squared = squared[rows].take(cols, axis=1)
-        rows = rows + strip.start
-        cols = cols + (strip.start if tile.diagonal else 0)
-        if lower_keys:
-            squared[lower_keys[0][rows].dots(lower_keys[1][cols]) > 0] = np.inf
-        yield rows, cols, squared
+    blocks = [(np.arange(len(guests)), np.arange(len(hosts)))]
+    if len(guests) >= PRUNED_ROWS and lower_keys:
+        blocks = _blocks_by_remaining_length(tile, 1 - squared_radius / 2)
+    elif len(guests) >= PRUNED_ROWS and isinstance(guests, np.ndarray):
+        blocks = _blocks_by_place(guests, hosts, squared_radius, tile.diagonal)
+
+    for guest_rows, host_rows in blocks:
+        for strip, squared in squared_distance_strips(guests[guest_rows], hosts[host_rows], from_diagonal=tile.diagonal):
+            if tile.diagonal:
+                squared[:, : len(squared)][np.tri(len(squared), dtype=bool)] = np.inf
+            close = squared <= squared_radius
+            rows = np.flatnonzero(close.any(axis=1))
+            cols = np.flatnonzero(close.any(axis=0))
+            if not len(rows):
+                continue
+            squared = squared[rows].take(cols, axis=1)
+            rows = guest_rows[rows + strip.start]
+            cols = host_rows[cols + (strip.start if tile.diagonal else 0)]
+            if lower_keys:
+                squared[lower_keys[0][rows].dots(lower_keys[1][cols]) > 0] = np.inf
+            yield rows, cols, squared
+
+
+def _blocks_by_place(guests: np.ndarray, hosts: np.ndarray, squared_radius: float, diagonal: bool) -> _Blocks:
+    """Gather the guests around pivots, each with its nearest, and let a pivot's guests meet only some hosts.
+
+    No guest lies beyond the plane halfway to another pivot. So a host further than the radius behind the plane
+    towards its own nearest pivot is close to none. Unlike a cut along a column, this also prunes in many dimensions.
+    """
+    pivots = np.unique(guests[::BLOCK_ROWS], axis=0)
+    for _ in range(2):
+        home = closest(guests, pivots)[1]
+        pivots = np.array([guests[home == pivot].mean(axis=0) for pivot in np.unique(home)])
+    home = closest(guests, pivots)[1]
+    to_pivots, between = (np.vstack([s for _, s in squared_distance_strips(rows, pivots)]) for rows in (hosts, pivots))
+    allowed = to_pivots.min(axis=1, keepdims=True) + 2 * np.sqrt(squared_radius * between)[to_pivots.argmin(axis=1)]
+    is_near = (to_pivots <= allowed * _PLANE_MARGIN).T
+    for pivot in np.unique(home):
+        own, near = np.flatnonzero(home == pivot), np.flatnonzero(is_near[pivot])
+        if len(near := np.append(own, near[home[near] > pivot]) if diagonal else near):
+            yield own, near
+
+
+def _blocks_by_remaining_length(tile: Tile, similarity: float) -> _Blocks:
+    """At the key that owns a pair, its cosine is at most the product of its remaining lengths. Long ones go first."""
+
+    def longest_first(rows: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+        (counts, keys), (_, lengths) = ragged(rows, "all_keys"), ragged(rows, "remaining")
+        here = np.maximum.reduceat(np.where(keys == tile.key, lengths, 0), offsets(counts)[:-1])
+        order = np.argsort(-here, kind="stable")
+        return order, here[order]
+
+    hosts, host_lengths = longest_first(tile.hosts)
+    guests, guest_lengths = (hosts, host_lengths) if tile.diagonal else longest_first(tile.guests)
+    for start in range(0, len(guests), BLOCK_ROWS):
+        met = hosts[start if tile.diagonal else 0 : np.count_nonzero(host_lengths * guest_lengths[start] >= similarity)]
+        if len(met):
+            yield met[:BLOCK_ROWS] if tile.diagonal else guests[start : start + BLOCK_ROWS], met
 
 
 def _lower_keys(tile: Tile) -> list[SparseRows]:
@@ -143,12 +212,11 @@ def _lower_keys(tile: Tile) -> list[SparseRows]:
     return [hosts if tile.diagonal else SparseRows.over(lower, *ragged(tile.guests, "all_keys")), hosts]
 
 
-def close_pairs(points: PointSet, radius: float, granularity: Granularity = Granularity()) -> DataFrame:
+def close_pairs(sites: Sites, radius: float, granularity: Granularity = Granularity()) -> DataFrame:
     """All pairs of different dense vectors within ``radius``, as (row_a, row_b, distance, n_pairs).
 
     A vector is named by the lowest row_id that has it, and ``n_pairs`` counts the pairs of points behind a row.
     """
-    sites = points.sites
     squared_radius = (radius + RADIUS_TOLERANCE) ** 2
 
     def list_pairs(tile: Tile) -> Iterator[pa.Table]:

@@ -15,7 +15,7 @@ from clustermill.clustering.ward import cut_tree, ward_tree
 from clustermill.execution import checkpoint, concurrently, scratch_folder, small_frame, union_all
 from clustermill.functions.names import SPARSE_REPRESENTATION
 from clustermill.operators import nearest
-from clustermill.operators.points import PointSet
+from clustermill.operators.points import PointSet, Sites
 from clustermill.operators.radius_search import close_pairs
 from clustermill.plans.experiments import named_labels
 from clustermill.scoring.evaluation import choose_by_silhouette
@@ -34,7 +34,7 @@ def _save_model(model: DataFrame, name: str) -> DataFrame:
 
 def eps_neighbour_pairs(spark: SparkSession, folder: str) -> DataFrame:
     """All pairs of different vectors of ``svd_50`` within a distance of 0.3."""
-    return close_pairs(_points(spark, folder, "svd_50"), 0.3)
+    return close_pairs(Sites(read_points(spark, folder, "svd_50"), ["x"]), 0.3)
 
 
 def core_distances(spark: SparkSession, folder: str) -> DataFrame:

@@ -2,8 +2,12 @@ import numpy as np
 import pytest
 
 from clustermill.clustering.dbscan import Density, dbscan
+from clustermill.kernels.arrays import table
+from clustermill.kernels.distances import squared_distance_strips
+from clustermill.operators import radius_search
 from clustermill.operators.nearest import core_distances
 from clustermill.operators.radius_search import close_pairs
+from clustermill.operators.tiles import Tile
 from clustermill.queries import clustering
 from tests import brute_force
 from tests.frames import FINE, clumps, documents, fetch, point_set, spaced_ids
@@ -65,7 +69,7 @@ def test_close_pairs_lists_each_pair_of_sites_once(spark):
     sites, first, sizes = np.unique(vectors, axis=0, return_index=True, return_counts=True)
     names = spaced_ids(400)[first]
     near = zip(*np.nonzero((brute_force.distances(sites) <= 0.5) & (names[:, None] < names)))
-    found = close_pairs(point_set(spark, vectors), 0.5, FINE).drop("distance").collect()
+    found = close_pairs(point_set(spark, vectors).sites, 0.5, FINE).drop("distance").collect()
     assert sorted(map(tuple, found)) == sorted((names[a], names[b], sizes[a] * sizes[b]) for a, b in near)
 
 
@@ -91,7 +95,46 @@ def test_cosine_grid_summarises_exact_runs(spark, odd_folder):
         assert summary == [len(sizes) - 1, np.sum(counts >= min_samples), sizes[0], sizes[1:].max(initial=0)]
 
 
-def test_approximate_run_misses_little_and_invents_nothing(spark, odd_folder):
+def test_cosine_on_dense_points_and_euclidean_on_sparse_ones(spark, odd_folder):
+    dense, sparse = brute_force.load_dense(odd_folder, "svd_100")[1], brute_force.load_sparse(odd_folder).to_numpy()
+    for query, apart, setting in (
+        (clustering.dbscan_dense_cosine, brute_force.cosine_distances(dense), Density(0.01, 5)),
+        (clustering.dbscan_sparse_euclidean, brute_force.distances(sparse), Density(1.5, 10)),
+    ):
+        assert_exact(query(spark, odd_folder).selectExpr("*", "0 AS run"), apart, [setting])
+
+
+@pytest.mark.parametrize("diagonal", [False, True])
+def test_a_tile_measures_few_of_its_pairs_and_finds_all_close_ones(monkeypatch, diagonal):
+    rng, n_measured = np.random.default_rng(0), []
+    vectors = rng.normal(0, 3, (4_000, 4)) @ np.linalg.qr(rng.normal(size=(100, 4)))[0].T
+
+    def counted(left, right, **options):
+        for strip, squared in squared_distance_strips(left, right, **options):
+            n_measured.append(squared.size)
+            yield strip, squared
+
+    monkeypatch.setattr(radius_search, "squared_distance_strips", counted)
+    hosts = table(x=vectors)
+    strips = radius_search.close_strips(Tile(0, hosts, hosts if diagonal else table(x=vectors)), 1.0)
+    n_found = sum(np.count_nonzero(squared <= 1) for _, _, squared in strips)
+    n_close = sum(np.count_nonzero(squared <= 1) for _, squared in squared_distance_strips(vectors, vectors))
+    assert n_found == ((n_close - len(vectors)) // 2 if diagonal else n_close)
+    assert sum(n_measured) < 0.2 * len(vectors) ** 2 / (1 + diagonal)
+
+
+@pytest.mark.parametrize(("sparse", "metric"), [(False, "euclidean"), (True, "cosine")])
+def test_skipping_blocks_inside_tiles_loses_no_neighbour(spark, monkeypatch, sparse, metric):
+    monkeypatch.setattr(radius_search, "BLOCK_ROWS", 3)
+    monkeypatch.setattr(radius_search, "PRUNED_ROWS", 1)
+    vectors, settings = documents(300) if sparse else clumps(400, 3), [Density(0.3, 3), Density(0.5, 10)]
+    found = dbscan(point_set(spark, vectors, sparse=sparse), settings, metric, granularity=FINE)
+    assert_exact(found, (brute_force.cosine_distances if sparse else brute_force.distances)(vectors), settings)
+
+
+def test_approximate_run_misses_little_and_invents_nothing(spark, odd_folder, monkeypatch):
+    # With so many buckets no pair meets by chance, so whatever is found is due to the hash.
+    monkeypatch.setattr(radius_search, "MINHASH_BUCKET_ROWS", 1e-6)
     apart = brute_force.cosine_distances(brute_force.load_sparse(odd_folder).to_numpy())
     labels, counts = brute_force.dbscan(apart, 0.3, 5)
     found = fetch(clustering.dbscan_approximate(spark, odd_folder), "row_id").assign(exact=labels, core=counts >= 5)
