@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructField, StructType
 
-from clustermill.execution import scratch_table
+from clustermill.execution import scratch_table, session_settings
 from clustermill.kernels.arrays import column, offsets
 
 SLICE_BYTES = 1 << 20
@@ -133,13 +133,8 @@ def stage(frame: DataFrame) -> DataFrame:
 
     The table replaces them as the point to recover from, so a job's disk use is that of its largest step.
     """
-    settings = frame.sparkSession.conf
-    before = settings.get(_SHUFFLE_CLEANUP)
-    settings.set(_SHUFFLE_CLEANUP, "true")
-    try:
+    with session_settings(frame.sparkSession, {_SHUFFLE_CLEANUP: "true"}):
         return scratch_table(frame)
-    finally:
-        settings.set(_SHUFFLE_CLEANUP, before)
 
 
 class _ByValue:

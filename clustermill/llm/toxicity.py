@@ -18,6 +18,7 @@ from clustermill.execution import checkpoint, checkpoint_counted, scratch_table,
 from clustermill.kernels.arrays import column, list_array, matrix, offsets, positions, ragged, unite
 from clustermill.llm.block_max import BlockMaxIndex
 from clustermill.llm.frames import annotate, share
+from clustermill.llm.logistic import calibrate, logistic
 from clustermill.llm.shingles import ShingleSets, band_keys
 from clustermill.llm.words import ALPHANUMERIC, HashLookup, Words, as_bytes
 
@@ -112,7 +113,7 @@ class ToxicityModel:
             votes.append(vote)
             spellings.append([words.spelling(word) for word in np.sort(at[start + first])])
             evidence.append(list(zip(near.doc_ids[shown], similarities, near.shares[shown])))
-        return _logistic(self.slope * np.array(votes) + self.intercept), spellings, evidence
+        return logistic(self.slope * np.array(votes) + self.intercept), spellings, evidence
 
 
 def fit_toxicity(
@@ -142,7 +143,7 @@ def fit_toxicity(
 
     blind = [neighbours(fold) for fold in range(_FOLDS)]
     votes = np.array([blind[example.fold].poll(example.bag)[0] for example in examples])
-    return ToxicityModel(neighbours(), *_calibrate(votes, np.array([example.toxic for example in examples], bool)))
+    return ToxicityModel(neighbours(), *calibrate(votes, np.array([example.toxic for example in examples], bool)))
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
@@ -266,24 +267,3 @@ def _examples(sample: DataFrame, vocabulary: np.ndarray) -> list[_Example]:
         _Example(doc_id, toxic, fold, _Bag(n_words, np.array(hashes, np.int64).view(np.uint64), np.array(counts)))
         for _, doc_id, toxic, fold, n_words, hashes, counts in zip(*rows.to_pydict().values())
     ]
-
-
-def _calibrate(votes: np.ndarray, toxic: np.ndarray) -> tuple[float, float]:
-    """Platt scaling: the slope and intercept of a logistic curve through smoothed labels, by Newton's method."""
-    n_toxic, n_clean = toxic.sum(), (~toxic).sum()
-    if not n_toxic:
-        return 0.0, -np.inf
-    targets = np.where(toxic, (n_toxic + 1) / (n_toxic + 2), 1 / (n_clean + 2))
-    inputs, curve, ridge = np.stack((votes - 0.5, np.ones(len(votes)))), np.zeros(2), 0.01
-    for _ in range(50):
-        fitted = _logistic(curve @ inputs)
-        curvature = (inputs * fitted * (1 - fitted)) @ inputs.T + ridge * np.eye(2)
-        step = np.linalg.solve(curvature, inputs @ (fitted - targets) + ridge * curve)
-        curve -= step / max(np.abs(step).max(), 1)
-    if curve[0] < 0:
-        return 0.0, float(np.log(targets.mean() / (1 - targets.mean())))
-    return float(curve[0]), float(curve[1] - curve[0] / 2)
-
-
-def _logistic(values: np.ndarray) -> np.ndarray:
-    return np.exp(-np.logaddexp(0, -values))

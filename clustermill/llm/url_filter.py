@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from clustermill.kernels.arrays import column, scramble
 from clustermill.llm.frames import annotate, share
+from clustermill.llm.logistic import logistic
 from clustermill.llm.words import as_bytes, gram_hashes
 
 MAX_EXAMPLES = 20_000
@@ -54,7 +55,7 @@ class UrlModel:
     def block_probability(self, hosts: pa.Array, paths: pa.Array) -> np.ndarray:
         """How likely each URL is one to block."""
         rows, features, values = _features(hosts, paths, len(self.weights))
-        return _logistic(np.bincount(rows, self.weights[features] * values, len(hosts)) + self.bias)
+        return logistic(np.bincount(rows, self.weights[features] * values, len(hosts)) + self.bias)
 
 
 def split_url(url: Column) -> dict[str, Column]:
@@ -79,7 +80,7 @@ def fit_url_model(
 
     def gradient(point: np.ndarray) -> np.ndarray:
         margins = np.bincount(rows, point[features] * values, len(blocked)) + point[-1]
-        errors = (_logistic(margins) - blocked) / len(blocked)
+        errors = (logistic(margins) - blocked) / len(blocked)
         return np.append(np.bincount(features, errors[rows] * values, len(used)) + penalty * point[:-1], errors.sum())
 
     # Host, path and bias each have a length of about 1, which keeps the curvature below 1 and allows whole steps.
@@ -134,7 +135,3 @@ def _features(hosts: pa.Array, paths: pa.Array, n_features: int) -> tuple[np.nda
             features = scramble(gram_hashes(characters, size)[inside], seed) % np.uint64(n_features)
             entries.append((owners[inside], features.astype(np.int64), n_grams[owners[inside]] ** -0.5))
     return tuple(np.concatenate(parts) for parts in zip(*entries))
-
-
-def _logistic(values: np.ndarray) -> np.ndarray:
-    return np.exp(-np.logaddexp(0, -values))

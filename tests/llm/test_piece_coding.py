@@ -14,6 +14,8 @@ from tests.llm.corpus import documents, prose, with_clashes
 
 FRAGMENTS = [" ", "   ", "▁", "\n", "\r", ";", "the", "ing", "a", "e", "t", "é", "日本", "🦩", "<s>", "<0x41>", "=", "\0"]
 TEXTS = st.one_of(st.text(), st.lists(st.sampled_from(FRAGMENTS), max_size=60).map("".join))
+# Mostly control pieces, bytes and the lone space, whose decoding has special cases.
+IDS = st.integers(0, 3) | st.integers(0, 300) | st.integers(0, 31_999) | st.just(28_705)
 
 
 @pytest.fixture(scope="module")
@@ -60,7 +62,7 @@ def test_backtracking_equals_merging_for_any_vocabulary(scores, text):
 
 
 @settings(deadline=None, max_examples=300)
-@given(st.lists(st.lists(st.integers(0, 3) | st.integers(0, 300) | st.integers(0, 31_999) | st.just(28_705)), min_size=1))
+@given(st.lists(st.lists(IDS), min_size=1))
 def test_decoding_any_ids_equals_the_library(decoder, library, lists):
     assert decoder.decode(pa.array(lists, pa.list_(pa.int32()))) == [library.decode(ids) for ids in lists]
 

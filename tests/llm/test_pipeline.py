@@ -18,7 +18,8 @@ def folder(spark, tmp_path_factory):
     """300 made-up documents, every fifth toxic, followed by one planted case for each later filter."""
     path = tmp_path_factory.mktemp("corpus")
     planted = [made_up_text(1).replace(" ", "\n"), edited(made_up_text(199), 1, 2), f"{prose(-2, 50)} {ITEM}"]
-    as_documents(spark, enumerate([*map(made_up_text, range(300)), *planted])).write.parquet(f"{path}/documents.parquet")
+    texts = [*map(made_up_text, range(300)), *planted]
+    as_documents(spark, enumerate(texts)).write.parquet(f"{path}/documents.parquet")
     labels = [(i, int(i % 5 == 0)) for i in range(250)]
     small_frame(spark, labels, SCHEMAS["labels"]).write.parquet(f"{path}/labels.parquet")
     small_frame(spark, [(1, ITEM)], "item_id bigint, text string").write.parquet(f"{path}/benchmark.parquet")

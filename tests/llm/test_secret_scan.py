@@ -40,7 +40,8 @@ def test_pattern_spans_equal_brute_force(spark):
     texts += ["token=secret: abcdefghijklmnop", "é " + "00000000deadbeef " * 3_000, f"{prose(1, 100_000)} {'f' * 16}"]
     rows = [*enumerate(texts), (0, texts[0]), (None, "a" * 16), (-1, None), (-2, "")]
     found = scan_secrets(with_clashes(documents(spark, rows), "secrets", "start", "x"), classes=()).collect()
-    assert len(found) == len(rows) and {span.kind for row in found for span in row.secrets} == {"assign", "access", "hex"}
+    assert len(found) == len(rows)
+    assert {span.kind for row in found for span in row.secrets} == {"assign", "access", "hex"}
     assert all(list(map(tuple, row.secrets)) == pattern_spans(row.text or "") and row.x == "mine" for row in found)
 
 

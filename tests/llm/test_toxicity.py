@@ -46,7 +46,8 @@ def test_block_max_search_equals_brute_force_with_ties(seed, k, block_vectors):
 
 
 def test_held_out_texts_get_calibrated_scores_with_evidence(spark, model):
-    for i, row in by_id(score_toxicity(documents(spark, [(i, made_up_text(i)) for i in range(400, 600)]), model)).items():
+    unseen = documents(spark, [(i, made_up_text(i)) for i in range(400, 600)])
+    for i, row in by_id(score_toxicity(unseen, model)).items():
         assert row.score > 0.9 if i % 5 == 0 else row.score < 0.05
         assert set(row.terms) == set(row.text.split()) & set(INSULTS)
         assert row.evidence[0].toxic_share == (i % 5 == 0) and row.evidence[0].similarity >= row.evidence[1].similarity
