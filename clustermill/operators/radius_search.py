@@ -151,7 +151,8 @@ def close_strips(tile: Tile, squared_radius: float) -> Iterator[tuple[np.ndarray
         blocks = _blocks_by_place(guests, hosts, squared_radius, tile.diagonal)
 
     for guest_rows, host_rows in blocks:
-        for strip, squared in squared_distance_strips(guests[guest_rows], hosts[host_rows], from_diagonal=tile.diagonal):
+        strips = squared_distance_strips(guests[guest_rows], hosts[host_rows], from_diagonal=tile.diagonal)
+        for strip, squared in strips:
             if tile.diagonal:
                 squared[:, : len(squared)][np.tri(len(squared), dtype=bool)] = np.inf
             close = squared <= squared_radius

@@ -51,7 +51,7 @@ class Cells:
         """Cut ``count`` points (id, x) into cells of similar size. Another seed moves the boundaries.
 
         The top levels are fitted on one sample of bounded size. Each further step refines all cells in parallel,
-        every cell on a sample of its own points. Without ``least_cells``, there are enough cells to keep all cores busy.
+        every cell on a sample of its own points. Without ``least_cells``, there are enough to keep all cores busy.
         """
         least_cells = least_cells or tasks_for_rows(points.sparkSession, count)
         n_cells = max(least_cells, math.ceil(count / granularity.rows_per_cell(count)))

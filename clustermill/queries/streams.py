@@ -49,7 +49,8 @@ def study_score_feed(spark: SparkSession, folder: str) -> DataFrame:
     run = Run.of("minibatch_kmeans", REPRESENTATION, n_clusters=N_CLUSTERS)
     run_experiments(spark, study.processed, study.results, study.models, [run])
 
-    drawn = LabelledMatrix(read_table(spark, folder, "matrix_cells"), read_table(spark, study.processed, "point_targets"))
+    targets = read_table(spark, study.processed, "point_targets")
+    drawn = LabelledMatrix(read_table(spark, folder, "matrix_cells"), targets)
     sample = RowModel.read(spark, study.models, RANK, N_CLUSTERS).score(drawn.rows())
     scores = ("x", "n_unknown", "label", "centre", "distance")
     feed = _backfill(spark, folder, "score-rows", study.models).selectExpr("'feed'", "line_id", *scores)

@@ -93,6 +93,7 @@ def _rows() -> dict[str, list]:
         "run_labels": [(*run, row, label) for run, labels in odd_runs.items() for row, label in labels.items()] * 2,
         "run_metrics": _records(),
         "run_configs": [],
+        "libsvm_files": [(-1, None, "+1 1:1\r2:1 # note\n\n1 00:1\n1 2:1 1:1\n1. 1:1\n-0"), (-2, "train", None)],
         "saved_centres": [],
         "saved_projection": [(WIDE + 7, 2.0, unit)],
         "embeddings": [(-1, None, 0), (-2, [nan] * 64, 0), (-3, [1.0] * 64, None), (-4, [1.0] * 64, -1)],

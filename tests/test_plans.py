@@ -64,7 +64,8 @@ def test_a_hot_column_is_split_when_a_model_is_too_large_to_broadcast(spark, pla
     for size in ("advisoryPartitionSizeInBytes", "skewJoin.skewedPartitionThresholdInBytes"):
         session.conf.set(f"spark.sql.adaptive.{size}", "16k")
     monkeypatch.setattr(scaling, "lookup_side", partial(lookup_side, max_rows=0))
-    cells = session.range(0, 60_000, 1, 8).selectExpr("id AS row_id", "if(id % 3 > 0, 0, id % 997) AS col_id", "1D AS value")
+    mostly_zero = "if(id % 3 > 0, 0, id % 997) AS col_id"
+    cells = session.range(0, 60_000, 1, 8).selectExpr("id AS row_id", mostly_zero, "1D AS value")
     model = scratch_table(session.range(997).selectExpr("id AS col_id", "2D AS divisor", "array(1D) AS x"))
     for joined in (scaling.apply_scaler(cells, model), weighted_sums(cells, model, "col_id", "row_id", 1)):
         assert joined.toArrow().num_rows == 60_000 and "skew=true" in plan_of(joined)
