@@ -151,10 +151,14 @@ def _thin_crowded_buckets(members: DataFrame, texts: DataFrame, settings: NearDu
     is_crowded = F.col("n") > settings.crowded_bucket
     crowd = texts.join(members.where(is_crowded).select("id").distinct(), "id", "semi")
     shingles = annotate(crowd, ["text"], "shingles array<bigint>", listed, keep_inputs=False)
-    holders = shingles.select("id", F.explode("shingles").alias("shingle")).groupBy("shingle")
-    private = holders.agg(F.min("id").alias("id"), F.max("id").alias("last")).where("id = last").groupBy("id").count()
-    may_link = settings.reaches_threshold(F.col("size") - F.coalesce("count", F.lit(0)), F.col("size"))
-    return stage(members.join(private, "id", "left").where(~is_crowded | may_link).drop("count"))
+    holders = shingles.selectExpr("id", "xxhash64(id, shingles) AS holder", "shingles")
+    holders = holders.select("id", "holder", F.explode("shingles").alias("shingle")).groupBy("shingle")
+    alone = holders.agg(*map(F.expr, ("min(id) AS id", "min(holder) AS holder", "max(holder) AS last")))
+    per_text = alone.where("holder = last").groupBy("id", "holder").count()
+    # Of several texts under one id, that with the fewest shingles of its own speaks for all.
+    private = per_text.groupBy("id").agg(F.min("count").alias("own"))
+    may_link = settings.reaches_threshold(F.col("size") - F.coalesce("own", F.lit(0)), F.col("size"))
+    return stage(members.join(private, "id", "left").where(~is_crowded | may_link).drop("own"))
 
 
 def _star_requests(members: DataFrame, nodes: DataFrame, settings: NearDuplicateSettings) -> DataFrame:

@@ -33,7 +33,8 @@ def odd_corpus() -> list[tuple]:
     texts += [prose(5, 79), prose(5, 104), prose(6, 78), prose(6, 104), long, edited(long, 1, 900)]
     texts += [None, None, "", " \n", "one two", "One  two", "one two one", "É", "é", "la " * 50, "la " * 5]
     ids = np.random.default_rng(0).permutation(len(texts)) * 2**33 - 2**35
-    return [*zip(ids.tolist(), texts), (None, base), (7, prose(7, 30)), (7, prose(7, 30)), (7, edited(long, 2, 5))]
+    shared_ids = [(7, prose(7, 30)), (7, prose(7, 30)), (7, edited(long, 2, 5)), (8, prose(8, 900)), (8, f"{base} end")]
+    return [*zip(ids.tolist(), texts), (None, base), *shared_ids]
 
 
 @pytest.mark.parametrize("settings", [STANDARD, replace(STANDARD, crowded_bucket=4, block_shingles=3_000)])

@@ -7,6 +7,7 @@ import pytest
 import sentencepiece
 
 from clustermill.llm import queries
+from clustermill.llm.__main__ import main
 from tests.comparison import assert_same_rows, run_sql
 from tests.llm.corpus import by_id
 from tests.llm.test_secret_scan import pattern_spans
@@ -47,8 +48,9 @@ def test_secret_spans(spark, small_folder, texts):
         assert row.n_assign + row.n_access + row.n_hex == len(written)
 
 
-def test_license_matches(spark, small_folder, texts):
-    for row in queries.license_matches(spark, small_folder).collect():
+def test_license_matches_from_the_command_line(spark, small_folder, texts, tmp_path):
+    main(["license-matches", small_folder, f"{tmp_path}/found"])
+    for row in spark.read.parquet(f"{tmp_path}/found").collect():
         has_notice = any(word in texts[row.doc_id] for word in ("Licensed under", "License", "All rights reserved"))
         assert (row.n_matches > 0) == bool(row.license_ids) == bool(row.spans) == has_notice
 
