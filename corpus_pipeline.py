@@ -29,7 +29,10 @@ def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the lowest doc_id of each group of near duplicates, and every row without words or without an id."""
+    """Keep the lowest doc_id of each group of near duplicates, and every row without words or without an id.
+
+    Rows that share an id stay or go together.
+    """
     return drop_near_duplicates(docs)
 
 
