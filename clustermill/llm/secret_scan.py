@@ -131,7 +131,8 @@ def _pattern_kind(pattern: SecretPattern) -> Callable[[Column], Column]:
 def _entropy_kind(classes: Sequence[CharacterClass], allow_list: Sequence[str]) -> Callable[[Column], Column]:
     def if_random(candidate: Column, each: CharacterClass) -> Column:
         def is_random(run: Column) -> Column:
-            return window_entropy(run, each.alphabet, each.window, each.min_bits) >= each.min_bits
+            is_varied = F.log2(F.size(F.array_distinct(F.split(run, "")))) >= each.min_bits
+            return is_varied & (window_entropy(run, each.alphabet, each.window, each.min_bits) >= each.min_bits)
 
         runs = F.regexp_extract_all(candidate, F.lit(_run_of(each.alphabet, each.window)), 0)
         return F.when(F.exists(runs, is_random), each.kind)
