@@ -28,7 +28,6 @@ CACHED_PART_BYTES = 48
 
 _SPACE_MARK = "▁"
 _STRAY_BYTE = re.compile("[\udc80-\udcff]")
-_SLICE_BYTES = 2 << 20
 
 
 def encode_pieces(docs: DataFrame, model: PieceModel) -> DataFrame:
@@ -38,7 +37,7 @@ def encode_pieces(docs: DataFrame, model: PieceModel) -> DataFrame:
     the vocabulary becomes its bytes. Rows are encoded one by one, so null ids and repeated rows change nothing.
     """
     encoder = share(docs.sparkSession, Encoder(model))
-    return annotate(docs, ["text"], "ids array<int>", lambda texts: [encoder.value.encode(texts)], _SLICE_BYTES)
+    return annotate(docs, ["text"], "ids array<int>", lambda texts: [encoder.value.encode(texts)])
 
 
 def decode_pieces(encoded: DataFrame, model: PieceModel) -> DataFrame:
@@ -51,6 +50,18 @@ def decode_pieces(encoded: DataFrame, model: PieceModel) -> DataFrame:
     return annotate(encoded, ["ids"], "decoded string", lambda ids: [decoder.value.decode(ids)])
 
 
+def encode_and_decode(docs: DataFrame, model: PieceModel) -> DataFrame:
+    """Replace ``text`` by ``ids`` and ``decoded``. This takes one Python worker per task, the two steps apart two."""
+    coders = share(docs.sparkSession, (Encoder(model), Decoder(model)))
+
+    def there_and_back(texts: pa.Array) -> list:
+        encoder, decoder = coders.value
+        ids = encoder.encode(texts)
+        return [ids, decoder.decode(ids)]
+
+    return annotate(docs, ["text"], "ids array<int>, decoded string", there_and_back, keep_inputs=False)
+
+
 class Encoder:
     """Encodes batches of texts. It spells pieces with plain spaces in place of the model's space mark."""
 

@@ -14,7 +14,7 @@ from clustermill.llm.decontamination import find_contamination
 from clustermill.llm.exact_dedup import mark_exact_duplicates, normalised
 from clustermill.llm.license_scan import scan_licenses
 from clustermill.llm.near_dedup import near_duplicate_groups
-from clustermill.llm.piece_coding import decode_pieces, encode_pieces
+from clustermill.llm.piece_coding import encode_and_decode
 from clustermill.llm.piece_model import read_piece_model
 from clustermill.llm.secret_scan import PATTERNS, scan_secrets
 from clustermill.llm.sharding import assign_shards
@@ -95,8 +95,7 @@ def piece_round_trip(spark: SparkSession, sf_dir: str) -> DataFrame:
 def piece_digests(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
     """Encode and decode ``docs`` with the standard model in ``tokenizer_dir``, by default ``$TOKENIZER_DIR``."""
     model = read_piece_model(os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], PIECE_MODEL))
-    encoded = encode_pieces(docs.select("doc_id", "text"), model).drop("text")
-    return decode_pieces(encoded, model).select(
+    return encode_and_decode(docs.select("doc_id", "text"), model).select(
         "doc_id",
         _count(F.col("ids")).alias("n_tokens"),
         _digest(F.col("ids").cast("array<string>")).alias("ids_sha256"),
