@@ -1,11 +1,13 @@
 """Allows or blocks URLs by explicit rules, and otherwise by logistic regression on character n-grams. No shuffle."""
 
+import re
 from collections.abc import Sequence
 from dataclasses import dataclass
 from string import ascii_lowercase, ascii_uppercase
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -17,9 +19,11 @@ from clustermill.llm.words import as_bytes, gram_hashes
 MAX_EXAMPLES = 20_000
 N_FEATURES = 1 << 18
 GRAM_SIZES = (3, 4, 5)
+PENALTIES = (1e-3, 1e-4, 1e-5, 1e-6)
 BLOCK_FROM = 0.5
 
 _HOST_AND_PATH = "://([^/?#]*)([^?#]*)"
+_SEPARATORS = re.compile(r"[\W_]+")
 _SLICE_BYTES = 1 << 18
 
 
@@ -65,32 +69,24 @@ def split_url(url: Column) -> dict[str, Column]:
 
 
 def fit_url_model(
-    labelled: DataFrame, max_examples: int = MAX_EXAMPLES, penalty: float = 1e-4, n_steps: int = 300
+    labelled: DataFrame, max_examples: int = MAX_EXAMPLES, penalties: Sequence[float] = PENALTIES, n_steps: int = 150
 ) -> UrlModel:
-    """Fit on a table (url, blocked), or on a random ``max_examples`` of its URLs, by accelerated gradient descent.
+    """Fit on a table (url, blocked), or on a random ``max_examples`` of its URLs.
 
-    Rows with a null are ignored. A URL counts once and is blocked if any row says so. Without rows, all is allowed.
+    Of the L2 ``penalties``, that is taken with which four fifths of the URLs best predict the others. Rows with a null
+    are ignored. A URL counts once and is blocked if any row says so. Without rows, all is allowed.
     """
     urls = labelled.dropna(subset=["url", "blocked"]).groupBy("url").agg(F.expr("bool_or(boolean(blocked)) AS blocked"))
     sample = urls.orderBy(F.xxhash64("url"), "url").limit(max_examples).withColumns(split_url(F.col("url"))).toArrow()
     if not sample.num_rows:
         return UrlModel(np.zeros(N_FEATURES), -np.inf)
-    rows, features, values = _features(sample["host"], sample["path"], N_FEATURES)
-    (used, features), blocked = np.unique(features, return_inverse=True), column(sample, "blocked")
+    unseen, seen = sample[: len(sample) // 5], sample[len(sample) // 5 :]
 
-    def gradient(point: np.ndarray) -> np.ndarray:
-        margins = np.bincount(rows, point[features] * values, len(blocked)) + point[-1]
-        errors = (logistic(margins) - blocked) / len(blocked)
-        return np.append(np.bincount(features, errors[rows] * values, len(used)) + penalty * point[:-1], errors.sum())
+    def squared_error(penalty: float) -> float:
+        predicted = _descend(seen, penalty, n_steps).block_probability(unseen["host"], unseen["path"])
+        return np.square(predicted - column(unseen, "blocked")).sum()
 
-    # Host, path and bias each have a length of about 1, which keeps the curvature below 1 and allows whole steps.
-    point = previous = np.zeros(len(used) + 1)
-    for step in range(n_steps):
-        ahead = point + step / (step + 3) * (point - previous)
-        point, previous = ahead - gradient(ahead), point
-    weights = np.zeros(N_FEATURES)
-    weights[used] = point[:-1]
-    return UrlModel(weights, float(point[-1]))
+    return _descend(sample, min(penalties, key=squared_error) if len(unseen) else max(penalties), n_steps)
 
 
 def judge_urls(
@@ -121,11 +117,39 @@ def judge_urls(
     )
 
 
+def _descend(examples: pa.Table, penalty: float, n_steps: int) -> UrlModel:
+    """Minimise the penalised log loss of rows (host, path, blocked) by accelerated gradient descent."""
+    rows, features, values = _features(examples["host"], examples["path"], N_FEATURES)
+    (used, features), blocked = np.unique(features, return_inverse=True), column(examples, "blocked")
+    penalties = np.append(np.full(len(used), penalty), 0)
+
+    def per_weight(per_row: np.ndarray) -> np.ndarray:
+        return np.append(np.bincount(features, per_row[rows] * values, len(used)), per_row.sum()) / len(blocked)
+
+    def gradient(point: np.ndarray) -> np.ndarray:
+        margins = np.bincount(rows, point[features] * values, len(blocked)) + point[-1]
+        return per_weight(logistic(margins) - blocked) + penalties * point
+
+    # Each weight steps by its own bound on the curvature. With one bound for all, rare n-grams would hardly move.
+    curvatures = per_weight(np.bincount(rows, values, len(blocked)) + 1) / 4 + penalties
+    point = previous = np.zeros(len(used) + 1)
+    for step in range(n_steps):
+        ahead = point + step / (step + 3) * (point - previous)
+        point, previous = ahead - gradient(ahead) / curvatures, point
+    weights = np.zeros(N_FEATURES)
+    weights[used] = point[:-1]
+    return UrlModel(weights, float(point[-1]))
+
+
 def _features(hosts: pa.Array, paths: pa.Array, n_features: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The (row, feature, value) of every n-gram. Hosts and paths hash apart, and marks show where they start or end."""
+    """The (row, feature, value) of every n-gram. Hosts and paths hash apart.
+
+    Both ends and all separators read as one mark, so what is learnt from ``ads.x`` also holds for ``x-ads``. All numbers
+    in a path read alike: they name single pages, and a model would use them to learn its examples by heart.
+    """
     entries = []
-    for seed, part in enumerate((hosts, paths)):
-        marked = [f"\x02{text.decode(errors='replace').lower()}\x03" for text in as_bytes(part)]
+    for seed, part in enumerate((hosts, pc.replace_substring_regex(paths, "[0-9]+", "0"))):
+        marked = [_SEPARATORS.sub(" ", f" {text.decode(errors='replace').lower()} ") for text in as_bytes(part)]
         lengths = np.fromiter(map(len, marked), np.int64, len(marked))
         characters = np.frombuffer("".join(marked).encode("utf-32-le"), np.uint32)
         owners = np.repeat(np.arange(len(marked)), lengths)

@@ -30,6 +30,18 @@ def test_held_out_urls_are_judged_by_host_and_path(spark, model):
     assert all(0 < row.score < 1 and row.rule is None for row in judged)
 
 
+def test_a_word_counts_alike_between_any_separators(spark, model):
+    urls = [(f"https://{host}/news/1", True) for host in ("my.pills.example", "my-pills.example", "my__pills-example")]
+    assert len({row.score for row in judge_urls(small_frame(spark, urls, LABELLED), model).collect()}) == 1
+
+
+@pytest.mark.parametrize("rows", [[("http://pills.example/", True), ("http://maps.example/", False)], [("", True)]])
+def test_too_few_urls_to_hold_any_out(spark, rows):
+    labelled = small_frame(spark, rows, LABELLED)
+    judged = judge_urls(labelled, fit_url_model(labelled)).collect()
+    assert all((row.verdict == "block") == row.blocked for row in judged)
+
+
 def test_longest_rule_decides_on_odd_urls(spark, model):
     long, by_bias = "/" + "docs/" * 100_000, "block" if model.bias >= 0 else "allow"
     expected = {
