@@ -16,12 +16,13 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from clustermill.execution import checkpoint, scratch_table, task_count
+from clustermill.execution import checkpoint, checkpoint_counted, lookup_side, scratch_table, task_count
 from clustermill.kernels.arrays import column, list_array, offsets, ragged, table
 from clustermill.llm.frames import run_starts, with_group_totals
 
 SPARE_BITS = 10
 FILTER_BITS = 1 << 27
+MOST_FILTER_FILL = 1 / 3
 SENDER_ROWS = 1_000_000
 OWNER_ROWS = 4_000_000
 
@@ -40,23 +41,19 @@ def mark_exact_duplicates(docs: DataFrame, spare_bits: int = SPARE_BITS, filter_
     are repeated. A null doc_id ranks last. One unique text in ``2 ** spare_bits`` becomes a suspect by chance.
 
     Suspects are picked from the scan by a bit filter over their ids, whose ``filter_bits`` bound its broadcast.
-    Give it about ten bits per duplicate; a fuller filter sends more texts to be compared and changes no result.
+    If they fill over a third of it, they are joined to the rows by id instead. The result is the same either way.
     """
     docs = docs.drop(*_RESULT)
     n_rows = docs.count()
     universe = min(max(n_rows, 1) << spare_bits, 1 << 62)
     owner_range = -(-universe // task_count(docs.sparkSession, n_rows, 1_000, OWNER_ROWS))
 
-    filter_bit = F.pmod(F.xxhash64("doc_id"), F.lit(filter_bits))
+    address = F.xxhash64("doc_id").alias("address")
     fingerprint = F.pmod(F.xxhash64(normalised(F.col("text"))), F.lit(universe))
-    suspects = _exchange(docs.select(fingerprint.alias("fingerprint"), filter_bit.alias("bit")), owner_range)
-    words = suspects.groupBy(F.expr("bit DIV 64 AS word")).agg(F.expr("bit_or(shiftleft(1L, int(bit % 64))) AS bits"))
-
-    rows = docs.select(F.struct("*").alias("row"), filter_bit.alias("bit"))
-    rows = rows.join(F.broadcast(checkpoint(words)), F.expr("bit DIV 64 = word"), "left")
-    is_suspect = F.expr("bit_get(coalesce(bits, 0L), int(bit % 64)) = 1")
-    unique = rows.where(~is_suspect).selectExpr("row.*", "row.doc_id AS keep_id", "1L AS group_size", "true AS kept")
-    return unique.union(_compare_bytes(rows.where(is_suspect).select("row")))
+    suspects = _exchange(docs.select(fingerprint.alias("fingerprint"), address), owner_range)
+    rows = _flag_suspects(docs.select(F.struct("*").alias("row"), address), suspects, filter_bits)
+    unique = rows.where("NOT suspect").selectExpr("row.*", "row.doc_id AS keep_id", "1L AS group_size", "true AS kept")
+    return unique.union(_compare_bytes(rows.where("suspect").select("row")))
 
 
 def golomb_encode(values: np.ndarray, universe: int) -> bytes:
@@ -87,8 +84,8 @@ def _remainder_bits(count: int, universe: int) -> int:
 
 
 def _exchange(fingerprints: DataFrame, owner_range: int) -> DataFrame:
-    """The filter ``bit`` of each row whose fingerprint occurs more than once."""
-    schema = "owner bigint, count bigint, code binary, bits array<bigint>, repeated array<bigint>"
+    """The ``address`` of each row whose fingerprint occurs more than once."""
+    schema = "owner bigint, count bigint, code binary, addresses array<bigint>, repeated array<bigint>"
     sent = fingerprints.mapInArrow(partial(_send, owner_range=owner_range), schema)
     sent = scratch_table(sent.withColumn("message", F.monotonically_increasing_id()))
 
@@ -102,7 +99,7 @@ def _exchange(fingerprints: DataFrame, owner_range: int) -> DataFrame:
 
     inboxes = sent.select("owner", "message", "count", "code").groupBy("owner")
     answered = inboxes.applyInArrow(answer, "message bigint, bitmap binary").join(sent, "message")
-    elsewhere = answered.select("bitmap", "bits").mapInArrow(_read_bitmaps, "bit bigint")
+    elsewhere = answered.select("bitmap", "addresses").mapInArrow(_read_bitmaps, "address bigint")
     return elsewhere.union(sent.select(F.explode("repeated")))
 
 
@@ -121,11 +118,11 @@ def _send(batches: Iterator[pa.RecordBatch], owner_range: int) -> Iterator[pa.Re
 def _messages(rows: pa.Table, owner_range: int) -> pa.Table:
     """One message per owner. A fingerprint is sent once, however often it occurs here.
 
-    The sender keeps two lists beside it: ``bits``, one row per fingerprint sent, and the rows ``repeated`` here.
+    The sender keeps two lists beside it: ``addresses``, one row per fingerprint sent, and the rows ``repeated`` here.
     """
     rows = rows.sort_by("fingerprint")
     owners, values = np.divmod(column(rows, "fingerprint"), owner_range)
-    bits = column(rows, "bit")
+    addresses = column(rows, "address")
     first = run_starts(owners, values)
     repeated = ~(first & np.roll(first, -1))
     starts = np.flatnonzero(run_starts(owners))
@@ -135,17 +132,29 @@ def _messages(rows: pa.Table, owner_range: int) -> pa.Table:
         owner=owners[starts],
         count=counts,
         code=pa.array(codes, pa.binary()),
-        bits=list_array(counts, bits[first]),
-        repeated=list_array(np.add.reduceat(repeated, starts), bits[repeated]),
+        addresses=list_array(counts, addresses[first]),
+        repeated=list_array(np.add.reduceat(repeated, starts), addresses[repeated]),
     )
 
 
 def _read_bitmaps(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        counts, bits = ragged(batch, "bits")
+        counts, addresses = ragged(batch, "addresses")
         bitmaps = (np.frombuffer(bitmap, np.uint8) for bitmap in batch["bitmap"].to_pylist())
         flags = np.concatenate([np.unpackbits(bitmap, count=n) for bitmap, n in zip(bitmaps, counts)])
-        yield from table(bit=bits[flags == 1]).to_batches()
+        yield from table(address=addresses[flags == 1]).to_batches()
+
+
+def _flag_suspects(rows: DataFrame, suspects: DataFrame, filter_bits: int) -> DataFrame:
+    """(row, suspect), which is true for every row whose ``address`` is among the suspects, and for few others."""
+    word, place = (f"pmod(address, {filter_bits}) {operator} 64" for operator in ("DIV", "%"))
+    words = suspects.groupBy(F.expr(f"{word} AS word")).agg(F.expr(f"bit_or(shiftleft(1L, int({place}))) AS bits"))
+    words, n_set = checkpoint_counted(words, F.expr("coalesce(sum(bit_count(bits)), 0)"))
+    if n_set <= MOST_FILTER_FILL * filter_bits:
+        probed = rows.join(F.broadcast(words), F.expr(f"{word} = word"), "left")
+        return probed.selectExpr("row", f"bit_get(coalesce(bits, 0L), int({place})) = 1 AS suspect")
+    listed = lookup_side(suspects.distinct().withColumn("listed", F.lit(True)))
+    return checkpoint(rows.join(listed, "address", "left").selectExpr("row", "listed IS NOT NULL AS suspect"))
 
 
 def _compare_bytes(suspects: DataFrame) -> DataFrame:

@@ -144,8 +144,8 @@ def _descend(examples: pa.Table, penalty: float, n_steps: int) -> UrlModel:
 def _features(hosts: pa.Array, paths: pa.Array, n_features: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The (row, feature, value) of every n-gram. Hosts and paths hash apart.
 
-    Both ends and all separators read as one mark, so what is learnt from ``ads.x`` also holds for ``x-ads``. All numbers
-    in a path read alike: they name single pages, and a model would use them to learn its examples by heart.
+    Both ends and all separators read as one mark, so what is learnt from ``ads.x`` also holds for ``x-ads``. All
+    numbers in a path read alike: they name single pages, and a model would use them to learn its examples by heart.
     """
     entries = []
     for seed, part in enumerate((hosts, pc.replace_substring_regex(paths, "[0-9]+", "0"))):

@@ -32,7 +32,7 @@ def test_a_fingerprint_takes_about_its_spare_bits():
     assert 8 * len(golomb_encode(values, 10_000 << 10)) < 12 * len(values)
 
 
-@pytest.mark.parametrize("options", [{}, {"spare_bits": 0, "filter_bits": 4_096}])
+@pytest.mark.parametrize("options", [{}, {"spare_bits": 0, "filter_bits": 4_096}, {"filter_bits": 8_192}])
 def test_groups_equal_brute_force_however_many_fingerprints_collide(spark, options):
     long = prose(1, 100_000)
     texts = [f"text {i % 2_000}" for i in range(2_400)] + ["hot"] * 1_200 + [long, long + ".", long.replace(" ", "\n")]
@@ -44,12 +44,17 @@ def test_groups_equal_brute_force_however_many_fingerprints_collide(spark, optio
     assert {(row.bit, row.row, row.content, row.serial, row["a.b"]) for row in found} == {("mine",) * 5}
 
 
-def test_only_suspects_are_compared(spark, monkeypatch):
+@pytest.mark.parametrize("filter_bits", [exact_dedup.FILTER_BITS, 64])
+def test_only_suspects_are_compared_also_when_they_outgrow_the_filter(spark, monkeypatch, filter_bits):
     compared, compare = [], exact_dedup._compare_bytes
     monkeypatch.setattr(exact_dedup, "_compare_bytes", lambda rows: compared.append(rows.count()) or compare(rows))
-    mark_exact_duplicates(documents(spark, [(i, f"text {i % 4_900}") for i in range(5_000)]))
+    mark_exact_duplicates(documents(spark, [(i, f"text {i % 4_900}") for i in range(5_000)]), filter_bits=filter_bits)
     assert 200 <= compared[0] < 230
 
 
+def test_table_without_suspects(spark):
+    assert [row.kept for row in mark_exact_duplicates(documents(spark, [(1, "a"), (2, "b")])).collect()] == [True] * 2
+
+
 def test_empty_table(spark):
     assert mark_exact_duplicates(documents(spark, [])).collect() == []
