@@ -92,6 +92,8 @@ class SparseRows:
 
     def __matmul__(self, other: np.ndarray) -> np.ndarray:
         is_long, long_rows, short_rows = self._long_and_short
+        if is_long.all():
+            return long_rows @ other
         result = np.empty((len(self), other.shape[1]))
         result[is_long] = long_rows @ other
         result[~is_long] = short_rows.row_by_row(other)

@@ -124,13 +124,13 @@ def _place(rows: DataFrame) -> DataFrame:
 
 
 def apply_to_placed(
-    placed: DataFrame, kernel: Callable[[Tile], Results], schema: str, *, n_tasks: int, among_hosts: bool = False
+    placed: DataFrame, kernel: Callable[[Tile], Results], schema: str, *, n_tasks: int, among_hosts: bool | str = False
 ) -> DataFrame:
     """Like :func:`apply_to_tiles`, for placed rows that carry their key's ``host_parts`` and ``visitor_parts``.
 
     Host parts are numbered first, then visitor parts. Rows with equal ``id`` share a part. A row is copied to one
     tile for each part that its own has to meet, and its ``_side`` there is negative for hosts, positive for guests
-    and 0 where a part meets itself.
+    and 0 where a part meets itself. ``among_hosts`` may be a SQL condition that holds for some keys only.
     """
     payload = [name for name in placed.columns if name not in ("visiting", "host_parts", "visitor_parts")]
     numbered = placed.selectExpr(

@@ -4,7 +4,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from clustermill.analysis.clusters import extend_labels
+from clustermill.kernels.arrays import table
 from clustermill.queries import scores
+from clustermill.scoring import distance_sums
 from clustermill.scoring.agreement import agreement
 from clustermill.scoring.centroids import Centroids, calinski_harabasz, davies_bouldin, davies_bouldin_ratios
 from clustermill.scoring.distance_sums import Slicing
@@ -74,14 +76,47 @@ def test_agreement_holds_when_pair_counts_exceed_64_bits(spark):
     assert (found.ari, found.nmi) == pytest.approx((0.25, 0.75 * np.log2(1.5) - 0.25))
 
 
+@pytest.mark.parametrize("paired_sums", [0, 10**6])
 @pytest.mark.parametrize("sparse", [False, True])
-def test_silhouettes_add_up_over_slices(spark, sparse):
+def test_silhouettes_add_up_over_slices(spark, sparse, paired_sums):
     vectors = documents(N) if sparse else clumps(N, 4)
     [(points, _)] = cluster_points(*clustered(spark, (sparse_frame if sparse else dense_frame)(spark, vectors)))
-    found = point_silhouettes(points, slicing=Slicing(slice_rows=96, shared_clusters=10))
+    found = point_silhouettes(points, slicing=Slicing(slice_rows=96, shared_clusters=10, paired_sums=paired_sums))
     assert_silhouettes(found, brute_force.distances(vectors))
 
 
+def test_paired_slices_measure_each_distance_once(monkeypatch):
+    measured, measure = [], distance_sums.squared_distance_strips
+    monkeypatch.setattr(distance_sums, "PAIRED_BLOCK_ROWS", 16)
+    monkeypatch.setattr("clustermill.kernels.distances.STRIP_CELLS", 256)
+    monkeypatch.setattr("clustermill.kernels.distances.MIN_STRIP_ROWS", 1)
+    monkeypatch.setattr(
+        distance_sums, "squared_distance_strips", lambda a, b: measured.append(len(a) * len(b)) or measure(a, b)
+    )
+    vectors, labels = clumps(N, 4), RUNS["many"] + 1
+    rows = table(row_id=np.arange(N), x=vectors, clusters=labels[:, None], whole=labels > 0)
+    first, second = (rows.filter(np.where(labels > 0, labels, np.arange(N)) % 2 == side) for side in (0, 1))
+    tiles = (first, first), (first, second), (second, second)
+    found = pd.concat(part.to_pandas() for tile in tiles for part in distance_sums._sum_both_ways(*tile))
+    assert sum(measured) < 0.53 * N**2
+
+    means = pd.DataFrame(brute_force.distances(vectors)).groupby(labels).mean()
+    sums = found.groupby(["row_id", "other"])[["total", "n"]].sum()
+    np.testing.assert_allclose(sums.total / sums.n, [means.at[other, row] for row, other in sums.index], atol=1e-9)
+    nearest = [means[row].drop([0, label]).min() for row, label in enumerate(labels)]
+    np.testing.assert_allclose(found.groupby("row_id").nearest.min(), nearest, atol=1e-9)
+
+
+def test_a_single_run_is_cut_finer_so_that_its_slices_can_be_paired(spark, monkeypatch):
+    monkeypatch.setattr(distance_sums, "DISTANCES_PER_SUM", 4)
+    monkeypatch.setattr(distance_sums, "_sum_distances", None)
+    vectors = clumps(N, 4)
+    labels, frame = clustered(spark, dense_frame(spark, vectors))
+    [(points, _)] = cluster_points(labels.where("run_id = 'few'"), frame)
+    expected = brute_force.silhouettes(brute_force.distances(vectors), RUNS["few"])
+    np.testing.assert_allclose(fetch(point_silhouettes(points), "row_id").silhouette, expected, atol=1e-9)
+
+
 def test_sampled_points_keep_their_exact_scores(spark):
     [(points, _)] = cluster_points(*clustered(spark, dense_frame(spark, clumps(N, 4))))
     sampled = fetch(point_silhouettes(points, dict.fromkeys(range(3), 100)))
