@@ -152,11 +152,12 @@ def _thin_crowded_buckets(members: DataFrame, texts: DataFrame, settings: NearDu
     crowd = texts.join(members.where(is_crowded).select("id").distinct(), "id", "semi")
     shingles = annotate(crowd, ["text"], "shingles array<bigint>", listed, keep_inputs=False)
     holders = shingles.selectExpr("id", "xxhash64(id, shingles) AS holder", "shingles")
-    holders = holders.select("id", "holder", F.explode("shingles").alias("shingle")).groupBy("shingle")
+    # A text's own hash joins its shingles and is subtracted below, so that a text with none of its own is counted too.
+    holders = holders.selectExpr("id", "holder", "explode(array_append(shingles, holder)) AS key").groupBy("key")
     alone = holders.agg(*map(F.expr, ("min(id) AS id", "min(holder) AS holder", "max(holder) AS last")))
     per_text = alone.where("holder = last").groupBy("id", "holder").count()
     # Of several texts under one id, that with the fewest shingles of its own speaks for all.
-    private = per_text.groupBy("id").agg(F.min("count").alias("own"))
+    private = per_text.groupBy("id").agg((F.min("count") - 1).alias("own"))
     may_link = settings.reaches_threshold(F.col("size") - F.coalesce("own", F.lit(0)), F.col("size"))
     return stage(members.join(private, "id", "left").where(~is_crowded | may_link).drop("own"))
 

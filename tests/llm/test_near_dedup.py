@@ -44,6 +44,12 @@ def test_groups_equal_brute_force_however_buckets_are_split(spark, settings):
     assert Counter(map(tuple, found.collect())) == brute_force(rows)
 
 
+def test_a_text_without_shingles_of_its_own_keeps_its_links_when_it_shares_an_id(spark):
+    rows = [(i, prose(1, 100 + i)) for i in range(8)] + [(0, prose(2, 500))]
+    found = near_duplicate_groups(documents(spark, rows), replace(STANDARD, crowded_bucket=1))
+    assert Counter(map(tuple, found.collect())) == brute_force(rows)
+
+
 @pytest.mark.parametrize("rows", [[], [(1, prose(1, 20)), (2, None)]])
 def test_tables_without_candidates(spark, rows):
     assert Counter(map(tuple, near_duplicate_groups(documents(spark, rows)).collect())) == brute_force(rows)
