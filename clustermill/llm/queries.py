@@ -89,17 +89,21 @@ def license_matches(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def piece_round_trip(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each document's number of SentencePiece tokens, with digests of the ids and of the text decoded from them."""
-    return piece_digests(over_all_cores(read_texts(spark, sf_dir)))
+    return tokenise(over_all_cores(read_texts(spark, sf_dir))).drop("ids")
 
 
-def piece_digests(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
-    """Encode and decode ``docs`` with the standard model in ``tokenizer_dir``, by default ``$TOKENIZER_DIR``."""
+def tokenise(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
+    """Each document's token ``ids``, with their number and digests of them and of the text decoded from them.
+
+    The standard model is read from ``tokenizer_dir``, by default ``$TOKENIZER_DIR``.
+    """
     model = read_piece_model(os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], PIECE_MODEL))
     return encode_and_decode(docs.select("doc_id", "text"), model).select(
         "doc_id",
         _count(F.col("ids")).alias("n_tokens"),
         _digest(F.col("ids").cast("array<string>")).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
+        "ids",
     )
 
 

@@ -12,7 +12,7 @@ from clustermill.llm.decontamination import find_contamination
 from clustermill.llm.exact_dedup import mark_exact_duplicates
 from clustermill.llm.frames import keep_rows, stage
 from clustermill.llm.near_dedup import drop_near_duplicates
-from clustermill.llm.queries import TOXIC_FROM, piece_digests, toxicity_model
+from clustermill.llm.queries import TOXIC_FROM, tokenise, toxicity_model
 from clustermill.llm.tables import over_all_cores, read_corpus_table
 from clustermill.llm.toxicity import score_toxicity
 
@@ -43,8 +43,8 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One row per input row with its number of tokens, and digests of the ids and of the text decoded from them."""
-    return piece_digests(docs)
+    """One row per input row with its token ``ids``, their number, and digests of them and of their decoded text."""
+    return tokenise(docs)
 
 
 STAGES = [

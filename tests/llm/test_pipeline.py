@@ -1,7 +1,11 @@
+import os
+
 import pytest
+from sentencepiece import SentencePieceProcessor
 
 import corpus_pipeline
 from clustermill.execution import small_frame
+from clustermill.llm.queries import PIECE_MODEL
 from clustermill.llm.tables import SCHEMAS
 from tests.llm.corpus import edited, prose, with_clashes
 from tests.llm.test_toxicity import made_up_text
@@ -29,7 +33,9 @@ def folder(spark, tmp_path_factory):
 def test_only_the_clean_documents_are_encoded(spark, folder):
     found = corpus_pipeline.run(spark, folder).collect()
     assert sorted(row.doc_id for row in found) == [i for i in range(300) if i % 5]
-    assert all(row.n_tokens > 0 for row in found)
+    assert all(row.n_tokens == len(row.ids) > 0 for row in found)
+    library = SentencePieceProcessor(model_file=os.path.join(os.environ["TOKENIZER_DIR"], PIECE_MODEL))
+    assert all(row.ids == library.encode(made_up_text(row.doc_id)) for row in found)
 
 
 @pytest.mark.parametrize(
