@@ -6,7 +6,8 @@ will merge whatever happens elsewhere (Murtagh, 1983), so many merges can be mad
 
 A pass cuts the live clusters into spatial groups and finds each cluster's cheapest partner outside its group.
 That cost bounds what the rest of the world can offer, and each group makes all merges below the bounds, also
-merges of clusters that it has just formed. Mutual partners in different groups are merged afterwards.
+merges of clusters that it has just formed. Mutual partners in different groups are merged afterwards. The
+survivors are sent to their next groups in the same job, so a pass saves its vectors once.
 """
 
 import logging
@@ -26,14 +27,14 @@ from clustermill.execution import (
     small_frame,
     union_all,
 )
-from clustermill.kernels.arrays import column, matrix, table
+from clustermill.kernels.arrays import Rows, column, matrix, scramble, table
 from clustermill.kernels.kd_tree import KdTree
 from clustermill.kernels.ward_block import LAST_ID, WardBlock, centroids, cheapest_merges
 from clustermill.operators.components import connected_components
-from clustermill.operators.points import PointSet
+from clustermill.operators.points import PointSet, map_batches
 from clustermill.operators.ranking import number_rows
 from clustermill.operators.spatial import Cells, Granularity, keys_per_row
-from clustermill.operators.tiles import Tile, apply_to_groups, apply_to_tiles, tasks_for_rows
+from clustermill.operators.tiles import Tile, apply_to_groups, apply_to_parts, apply_to_tiles, tasks_for_rows
 
 log = logging.getLogger(__name__)
 
@@ -43,6 +44,7 @@ HORIZON = 2.0
 
 _CLUSTER = "id bigint, size bigint, total array<double>"
 _OUTCOME = f"{_CLUSTER}, into bigint, into_size bigint, cost double"
+_ROUTED = f"{_OUTCOME}, group bigint, horizon double, hosts array<bigint>, visits array<bigint>"
 _OFFER = "id bigint, cost double, other bigint"
 _UNMERGEABLE = "The points lie too far apart for the costs of their merges to be finite numbers."
 
@@ -63,10 +65,19 @@ def ward_tree(points: PointSet, granularity: Granularity = Granularity()) -> Dat
 def merge_clusters(clusters: DataFrame, count: int, granularity: Granularity = Granularity()) -> DataFrame:
     """The merge tree above ``count`` given clusters (id, size, total); ``total`` is the sum of their vectors."""
     outcomes, smallest = [], 1
+    if count > granularity.cell_rows:
+        no_merge = "bigint(NULL) AS into", "bigint(NULL) AS into_size", "double(NULL) AS cost"
+        unmerged = clusters.selectExpr("id", "size", "total", *no_merge)
+        clusters = _live(checkpoint(_route(unmerged, clusters, count, smallest, granularity, seed=0)))
+
     # Late passes find few merges, so after the first, as many clusters as a tile holds are finished in one task.
-    while count > max(granularity.cell_rows, granularity.tile_rows if outcomes else 0):
+    last_rows = max(granularity.cell_rows, granularity.tile_rows)
+    while count > (last_rows if outcomes else granularity.cell_rows):
+        outcome = _merge_pass(clusters, count, granularity)
+        if count > last_rows:
+            outcome = _route(outcome, clusters, count, smallest, granularity, seed=len(outcomes) + 1)
         outcome, remaining, smallest = checkpoint_counted(
-            _merge_pass(clusters, count, smallest, granularity, seed=len(outcomes)),
+            outcome,
             F.expr("count_if(into IS NULL)"),
             F.expr("min(if(into IS NULL, size, NULL))"),
             save=scratch_table,
@@ -75,10 +86,9 @@ def merge_clusters(clusters: DataFrame, count: int, granularity: Granularity = G
         if remaining == count:
             raise OverflowError(_UNMERGEABLE)
         outcomes.append(outcome)
-        clusters = outcome.where("into IS NULL").select("id", "size", "total")
-        count = remaining
+        clusters, count = _live(outcome), remaining
 
-    last_block = clusters.withColumn("group", F.lit(0))
+    last_block = clusters.selectExpr("id", "size", "total", "0 AS group")
     outcomes.append(apply_to_groups(last_block, ["group"], F.col("group"), 1, _merge_freely, _OUTCOME))
     merges = (
         outcome.where("into IS NOT NULL").selectExpr(
@@ -89,6 +99,10 @@ def merge_clusters(clusters: DataFrame, count: int, granularity: Granularity = G
     return union_all(merges)
 
 
+def _live(outcome: DataFrame) -> DataFrame:
+    return outcome.where("into IS NULL").drop("into", "into_size", "cost")
+
+
 def _merge_freely(rows: pa.Table) -> pa.Table:
     block = WardBlock(rows.sort_by("id"))
     block.merge_all()
@@ -97,17 +111,7 @@ def _merge_freely(rows: pa.Table) -> pa.Table:
     return block.to_table()
 
 
-def _merge_pass(clusters: DataFrame, count: int, smallest: int, granularity: Granularity, seed: int) -> DataFrame:
-    cells = Cells.fit(clusters.selectExpr("id", "transform(total, v -> v / size) AS x"), count, granularity, seed)
-    routed = checkpoint(
-        cells.apply(
-            clusters,
-            count,
-            partial(_plan_visits, tree=cells.tree, smallest=smallest),
-            f"{_CLUSTER}, group bigint, horizon double, hosts array<bigint>, visits array<bigint>",
-            vectors=centroids,
-        )
-    )
+def _merge_pass(routed: DataFrame, count: int, granularity: Granularity) -> DataFrame:
     offers = apply_to_tiles(routed, _offers, _OFFER, n_rows=count, tile_rows=granularity.tile_rows, is_stored=True)
     best_offers = offers.groupBy("id").agg(F.expr("min(struct(cost, other)) AS offer"))
     bounded = routed.join(broadcast_if_small(best_offers, count), "id", "left").selectExpr(
@@ -119,26 +123,58 @@ def _merge_pass(clusters: DataFrame, count: int, smallest: int, granularity: Gra
         f"coalesce(offer.other, {LAST_ID}) AS limit_id",
         "offer IS NOT NULL AS has_offer",
     )
-    n_tasks = tasks_for_rows(clusters.sparkSession, count)
+    n_tasks = tasks_for_rows(routed.sparkSession, count)
     schema = f"{_OUTCOME}, wanted bigint, wanted_cost double"
     return _merge_across(apply_to_groups(bounded, ["group"], F.col("group"), n_tasks, _merge_within, schema))
 
 
+def _route(
+    outcome: DataFrame, before: DataFrame, count: int, smallest: int, granularity: Granularity, seed: int
+) -> DataFrame:
+    """Give the live clusters of ``outcome`` their groups and visits. Absorbed ones are dealt out by id and pass by.
+
+    Any cells give the same tree. So they are fitted and sized on the ``count`` stored clusters from ``before`` the
+    merges, and ``outcome`` is computed only once.
+    """
+    cells = Cells.fit(before.selectExpr("id", "transform(total, v -> v / size) AS x"), count, granularity, seed)
+    tree = cells.tree
+
+    def locate(batch: pa.RecordBatch):
+        cell, live = (scramble(column(batch, "id"), seed) % tree.n_cells).astype(np.int64), _live_rows(batch)
+        cell[live] = tree.locate(centroids(batch.take(live)))
+        yield pa.table(batch).append_column("cell", [cell])
+
+    return apply_to_parts(
+        map_batches(outcome, locate, f"{_OUTCOME}, cell bigint"),
+        "cell",
+        partial(_plan_visits, tree=tree, smallest=smallest),
+        _ROUTED,
+        n_rows=count,
+        tile_rows=granularity.tile_rows,
+        counted=cells.locate(before.select("size", "total"), centroids),
+    )
+
+
+def _live_rows(outcome: Rows) -> np.ndarray:
+    return np.flatnonzero(outcome["into"].is_null())
+
+
 def _plan_visits(part: pa.Table, tree: KdTree, smallest: int) -> pa.Table:
-    """Send each cluster to the cells that could hold a partner within its horizon."""
-    block, count = WardBlock(part), len(part)
+    """Send each live cluster to the cells that could hold a partner within its horizon."""
+    live, count = _live_rows(part), len(part)
+    clusters = part.take(live)
+    block = WardBlock(clusters)
     cell, number, n_parts = (part[name][0].as_py() for name in ("cell", "part", "n_parts"))
-    horizon = HORIZON * block.costs
-    visitors, visited = tree.within(centroids(part), horizon * (1 / block.sizes + 1 / smallest))
+    horizon = np.zeros(count)
+    horizon[live] = HORIZON * block.costs
+    visitors, visited = tree.within(centroids(clusters), horizon[live] * (1 / block.sizes + 1 / smallest))
     outside = (visited != cell) | (n_parts > 1)
     return table(
-        id=part["id"],
-        size=part["size"],
-        total=part["total"],
+        **{name: part[name] for name in ("id", "size", "total", "into", "into_size", "cost")},
         group=np.full(count, cell + number * (tree.n_cells + 1)),
         horizon=horizon,
         hosts=np.full((count, 1), cell),
-        visits=keys_per_row(count, visitors[outside], visited[outside]),
+        visits=keys_per_row(count, live[visitors[outside]], visited[outside]),
     )
 
 

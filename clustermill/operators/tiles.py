@@ -66,15 +66,19 @@ def apply_to_parts(
     *,
     n_rows: int,
     tile_rows: int = TILE_ROWS,
+    counted: DataFrame | None = None,
 ) -> DataFrame:
     """Apply ``kernel`` to the rows of each key, sorted by id; a key with over ``tile_rows`` rows comes in parts.
 
     The kernel also sees the columns ``part`` and ``n_parts``. ``rows`` may be read twice, so it should be cheap.
+    If it is not, ``counted`` may stand in for the first read: a stored table with about as many rows at each key.
     """
     if n_rows <= tile_rows:
         rows = rows.withColumn("n_parts", F.lit(1).cast("bigint"))
     else:
-        rows = rows.join(lookup_side(rows.groupBy(key).agg(F.ceil(F.count("*") / tile_rows).alias("n_parts"))), key)
+        sizes = (rows if counted is None else counted).groupBy(key).count()
+        sizes = sizes.select(key, F.ceil(F.col("count") / tile_rows).alias("n_parts"))
+        rows = rows.join(lookup_side(sizes.where("n_parts > 1")), key, "left").fillna({"n_parts": 1})
     parts = rows.withColumn("part", F.expr("pmod(xxhash64(id), n_parts)"))
     n_tasks = tasks_for_rows(rows.sparkSession, n_rows)
     slot = F.col(key) + F.col("part")

@@ -1,6 +1,9 @@
+from collections import Counter
+
 import numpy as np
 import pytest
 
+from clustermill.clustering import ward
 from clustermill.clustering.quantised_ward import quantised_ward
 from clustermill.clustering.ward import cut_tree, ward_tree
 from clustermill.operators.spatial import Granularity
@@ -33,6 +36,21 @@ def test_distributed_passes_build_the_greedy_tree(spark, vectors):
     assert [found[k].tolist() for k in counts] == [brute_force.cut(merges, k).tolist() for k in counts]
 
 
+def test_a_pass_saves_its_vectors_once(spark, monkeypatch):
+    calls = Counter()
+
+    def count_calls(name):
+        step = getattr(ward, name)
+        monkeypatch.setattr(ward, name, lambda *args: calls.update([name]) or step(*args))
+
+    for name in ("checkpoint", "scratch_table", "_merge_pass"):
+        count_calls(name)
+    clusters = point_set(spark, LATTICE).frame.selectExpr("row_id AS id", "1L AS size", "x AS total")
+    tree = ward.merge_clusters(clusters, len(LATTICE), Granularity(cell_rows=40, tile_rows=70))
+    assert_same_tree(tree, spaced_ids(len(LATTICE)), brute_force.ward(LATTICE))
+    assert calls["checkpoint"] == 1 and calls["scratch_table"] == calls["_merge_pass"] > 1
+
+
 @pytest.mark.parametrize(("vectors", "expected"), [([[1]], [0]), ([[1], [1]], [0, 1]), ([[1]] * 4, [0, 0, 1, 2])])
 def test_few_or_equal_points_are_split_by_id(spark, vectors, expected):
     points = point_set(spark, vectors)
