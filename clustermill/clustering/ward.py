@@ -11,6 +11,7 @@ survivors are sent to their next groups in the same job, so a pass saves its vec
 """
 
 import logging
+import math
 from collections.abc import Sequence
 from functools import partial
 
@@ -41,6 +42,8 @@ log = logging.getLogger(__name__)
 # A cluster looks outside its group as far as this multiple of its cheapest merge inside. Looking further costs
 # more per pass and allows more merges in it; the tree is the same.
 HORIZON = 2.0
+# About this share of the clusters outlives a pass. The next cells are cut for that many, as finer ones merge less.
+SURVIVING_SHARE = 0.6
 
 _CLUSTER = "id bigint, size bigint, total array<double>"
 _OUTCOME = f"{_CLUSTER}, into bigint, into_size bigint, cost double"
@@ -68,14 +71,14 @@ def merge_clusters(clusters: DataFrame, count: int, granularity: Granularity = G
     if count > granularity.cell_rows:
         no_merge = "bigint(NULL) AS into", "bigint(NULL) AS into_size", "double(NULL) AS cost"
         unmerged = clusters.selectExpr("id", "size", "total", *no_merge)
-        clusters = _live(checkpoint(_route(unmerged, clusters, count, smallest, granularity, seed=0)))
+        clusters = _live(checkpoint(_route(unmerged, clusters, count, 1.0, smallest, granularity, seed=0)))
 
     # Late passes find few merges, so after the first, as many clusters as a tile holds are finished in one task.
     last_rows = max(granularity.cell_rows, granularity.tile_rows)
     while count > (last_rows if outcomes else granularity.cell_rows):
         outcome = _merge_pass(clusters, count, granularity)
         if count > last_rows:
-            outcome = _route(outcome, clusters, count, smallest, granularity, seed=len(outcomes) + 1)
+            outcome = _route(outcome, clusters, count, SURVIVING_SHARE, smallest, granularity, seed=len(outcomes) + 1)
         outcome, remaining, smallest = checkpoint_counted(
             outcome,
             F.expr("count_if(into IS NULL)"),
@@ -129,14 +132,15 @@ def _merge_pass(routed: DataFrame, count: int, granularity: Granularity) -> Data
 
 
 def _route(
-    outcome: DataFrame, before: DataFrame, count: int, smallest: int, granularity: Granularity, seed: int
+    outcome: DataFrame, before: DataFrame, count: int, share: float, smallest: int, granularity: Granularity, seed: int
 ) -> DataFrame:
     """Give the live clusters of ``outcome`` their groups and visits. Absorbed ones are dealt out by id and pass by.
 
     Any cells give the same tree. So they are fitted and sized on the ``count`` stored clusters from ``before`` the
-    merges, and ``outcome`` is computed only once.
+    merges, of which about ``share`` are still live, and ``outcome`` is computed only once.
     """
-    cells = Cells.fit(before.selectExpr("id", "transform(total, v -> v / size) AS x"), count, granularity, seed)
+    means = before.selectExpr("id", "transform(total, v -> v / size) AS x")
+    cells = Cells.fit(means, math.ceil(count * share), granularity, seed)
     tree = cells.tree
 
     def locate(batch: pa.RecordBatch):
@@ -150,7 +154,7 @@ def _route(
         partial(_plan_visits, tree=tree, smallest=smallest),
         _ROUTED,
         n_rows=count,
-        tile_rows=granularity.tile_rows,
+        tile_rows=math.ceil(granularity.tile_rows / share),
         counted=cells.locate(before.select("size", "total"), centroids),
     )
 
