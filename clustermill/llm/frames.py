@@ -12,14 +12,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructField, StructType
 
-from clustermill.execution import scratch_table, session_settings
 from clustermill.kernels.arrays import column, offsets
 
 SLICE_BYTES = 1 << 20
 SALTS = 64
 
 _ROW_BYTES = 64
-_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def portions(weights: np.ndarray, limit: int) -> Iterator[tuple[int, int]]:
@@ -128,15 +126,6 @@ def with_group_totals(
     return salted.join(groups.withColumn("_salt", used), [*keys, "_salt"]).drop("_salt", "_salts")
 
 
-def stage(frame: DataFrame) -> DataFrame:
-    """Write ``frame`` to the shared folder, and let Spark release the shuffle files that it took to compute.
-
-    The table replaces them as the point to recover from, so a job's disk use is that of its largest step.
-    """
-    with session_settings(frame.sparkSession, {_SHUFFLE_CLEANUP: "true"}):
-        return scratch_table(frame)
-
-
 class _ByValue:
     def __init__(self, model: object):
         self.pickled = cloudpickle.dumps(model)

@@ -22,9 +22,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from clustermill.execution import checkpoint_counted, lookup_side, union_all
+from clustermill.execution import checkpoint_counted, lookup_side, stage, union_all
 from clustermill.kernels.arrays import column, list_array, matrix, offsets, positions, ranges, table
-from clustermill.llm.frames import annotate, map_groups, portions, stage, with_group_totals
+from clustermill.llm.frames import annotate, map_groups, portions, with_group_totals
 from clustermill.llm.shingles import ShingleSets, band_keys, most_differing_bits, odd_sketches
 from clustermill.llm.words import BETWEEN_WHITE_SPACE, Words, as_bytes
 from clustermill.operators.components import connected_components

@@ -22,9 +22,9 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from clustermill.execution import checkpoint_counted, union_all
+from clustermill.execution import checkpoint_counted, stage, union_all
 from clustermill.kernels.arrays import column, offsets, positions, ranges, table
-from clustermill.llm.frames import annotate, map_groups, stage, with_group_totals
+from clustermill.llm.frames import annotate, map_groups, with_group_totals
 from clustermill.llm.suffix_sort import sort_suffixes
 from clustermill.llm.words import GOLDEN, as_bytes, eight_bytes, merge_spans
 

@@ -8,9 +8,10 @@ null text counts as empty, texts of any length are read whole, and an empty tabl
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from clustermill.execution import stage
 from clustermill.llm.decontamination import find_contamination
 from clustermill.llm.exact_dedup import mark_exact_duplicates
-from clustermill.llm.frames import keep_rows, stage
+from clustermill.llm.frames import keep_rows
 from clustermill.llm.near_dedup import drop_near_duplicates
 from clustermill.llm.queries import TOXIC_FROM, tokenise, toxicity_model
 from clustermill.llm.tables import over_all_cores, read_corpus_table

@@ -5,8 +5,9 @@ from pyspark.sql import functions as F
 
 from clustermill.analysis.clusters import extend_labels
 from clustermill.kernels.arrays import table
+from clustermill.operators.tiles import Tile
 from clustermill.queries import scores
-from clustermill.scoring import distance_sums
+from clustermill.scoring import cluster_tiles, distance_sums
 from clustermill.scoring.agreement import agreement
 from clustermill.scoring.centroids import Centroids, calinski_harabasz, davies_bouldin, davies_bouldin_ratios
 from clustermill.scoring.distance_sums import Slicing
@@ -164,3 +165,51 @@ def test_class_separation_of_embeddings(spark, odd_folder):
     expected = brute_force.internal_scores(vectors, brute_force.distances(vectors), labels)
     found = scores.embedding_class_separation(spark, odd_folder).first()
     assert list(found) == pytest.approx([len(rows), rows.label.nunique(), *expected])
+
+
+@pytest.mark.parametrize("sparse", [False, True])
+def test_runs_with_many_small_clusters_share_one_pass_over_all_pairs(spark, monkeypatch, sparse):
+    n_hosts, place = [], distance_sums.apply_to_placed
+
+    def counted(placed, *args, **options):
+        n_hosts.append(placed.where("NOT visiting").count())
+        return place(placed, *args, **options)
+
+    monkeypatch.setattr(distance_sums, "apply_to_placed", counted)
+    vectors, rng = documents(N) if sparse else clumps(N, 4), np.random.default_rng(2)
+    runs = [rng.permutation(np.append(np.arange(40) // 2 + 1, np.arange(N - 40) % 2 - 1)) for _ in range(4)]
+    rows = [(str(at), "r", int(i), int(label)) for at, run in enumerate(runs) for i, label in zip(spaced_ids(N), run)]
+    [(points, _)] = cluster_points(
+        spark.createDataFrame(rows, "run_id string, rep string, row_id long, label int"),
+        (sparse_frame if sparse else dense_frame)(spark, vectors).withColumn("rep", F.lit("r")),
+    )
+    found = fetch(point_silhouettes(points, slicing=Slicing(slice_rows=96, shared_clusters=10)), "run", "row_id")
+    expected = [brute_force.silhouettes(brute_force.distances(vectors), run) for run in runs]
+    np.testing.assert_allclose(found.silhouette, np.concatenate(expected), atol=1e-9)
+    assert sum(n_hosts) == N + 4 * 40
+
+
+def test_sums_to_large_clusters_add_up_over_blocks(monkeypatch):
+    monkeypatch.setattr(cluster_tiles, "GUEST_ROWS", 32)
+    monkeypatch.setattr(cluster_tiles, "HOST_ROWS", 16)
+    vectors, labels = clumps(N, 4), RUNS["few"]
+    rows = table(row_id=np.arange(N), x=vectors, clusters=labels[:, None])
+    first, second = rows[:150], rows[150:]
+    tiles = Tile(0, first, first), Tile(0, first, second), Tile(0, second, second)
+    totals = np.zeros((N, 2))
+    for part in (part for tile in tiles for part in cluster_tiles.sum_to_large_clusters(tile, np.array([0, 2]))):
+        totals[part["row_id"].to_numpy()] += part["totals"].to_pylist()
+    np.testing.assert_allclose(totals, brute_force.distances(vectors) @ (labels[:, None] == [0, 2]), atol=1e-9)
+
+
+def test_small_clusters_that_cannot_be_nearest_are_not_measured(monkeypatch):
+    monkeypatch.setattr(cluster_tiles._SmallClusters, "_to_all", None)
+    rng, labels = np.random.default_rng(0), np.arange(1_500) // 5
+    vectors = np.round(rng.normal(0, 9, (300, 4))[labels] + rng.normal(0, 0.5, (1_500, 4)))
+    vectors[:10] = vectors[0]
+    rows = table(row_id=np.arange(1_500), x=vectors, clusters=labels[:, None])
+    found = pd.concat(part.to_pandas() for part in cluster_tiles.sum_to_small_clusters(Tile(0, rows, rows[:])))
+    means = brute_force.distances(vectors).reshape(1_500, 300, 5).mean(axis=2)
+    is_own = labels[:, None] == np.arange(300)
+    np.testing.assert_allclose(found.total / found.n, means[is_own])
+    np.testing.assert_allclose(found.nearest, np.where(is_own, np.inf, means).min(axis=1))
