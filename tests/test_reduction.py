@@ -2,9 +2,12 @@ import numpy as np
 import pytest
 
 from clustermill.errors import ConvergenceError
+from clustermill.execution import shared_folder
+from clustermill.operators import tall
 from clustermill.operators.projection import project_rows
 from clustermill.operators.svd import fit_svd
 from clustermill.queries import matrix
+from clustermill.sources.files import child_names
 from tests import brute_force
 from tests.frames import documents, fetch, point_set, sparse_frame
 
@@ -101,3 +104,16 @@ def test_a_model_too_large_to_broadcast_is_joined(spark):
     model = spark.range(1, 40).selectExpr("shiftleft(id, 33) AS col_id", "array(id / 4, -1D) AS weights")
     broadcast, joined = (sorted(project_rows(rows, model, 2, max_values=n).collect()) for n in (1000, 0))
     assert broadcast == joined
+
+
+def test_a_basis_kept_as_a_table_leaves_only_its_result_on_disk(spark, monkeypatch):
+    monkeypatch.setattr(tall, "LEAST_BAND_ENTRIES", 200)
+    monkeypatch.setattr(tall, "LEAST_GROUP_VALUES", 200)
+    vectors = documents(100)
+    rows, used = point_set(spark, vectors, sparse=True), vectors[:, vectors.any(axis=0)]
+    before = set(child_names(spark, shared_folder(spark)))
+    state = tall.TallTable.random(rows, 2, seed=0).with_image().map(lambda _, image: [image / 2]).stored().with_image()
+    found = fetch(state.map(lambda _, image: [image]).directions(), "col_id")
+    expected = used.T @ used @ used.T @ used @ tall.random_block(rows.columns, 2, seed=0) / 2
+    np.testing.assert_allclose(np.stack(found.weights), expected * np.sign(expected.max(axis=0) + expected.min(axis=0)))
+    assert not [name for name in set(child_names(spark, shared_folder(spark))) - before if name.startswith("state-")]
