@@ -1,13 +1,13 @@
 import numpy as np
 import pytest
 
-from clustermill.clustering.dbscan import Density, dbscan
+from clustermill.clustering.dbscan import Density, _route, _Run, dbscan
 from clustermill.kernels.arrays import table
 from clustermill.kernels.distances import squared_distance_strips
 from clustermill.operators import radius_search
 from clustermill.operators.nearest import core_distances
 from clustermill.operators.radius_search import close_pairs
-from clustermill.operators.tiles import Tile
+from clustermill.operators.tiles import Tile, count_pairs
 from clustermill.queries import clustering
 from tests import brute_force
 from tests.frames import FINE, clumps, documents, fetch, point_set, spaced_ids
@@ -143,3 +143,17 @@ def test_approximate_run_misses_little_and_invents_nothing(spark, odd_folder, mo
     assert (cores.groupby("label").exact.nunique() == 1).all()
     assert (found.label[labels == -1] == -1).all()
     assert brute_force.agreement(found.label, labels)[0] >= 0.95
+
+
+def test_sparse_euclidean_neighbours_meet_at_rare_columns(spark, monkeypatch):
+    monkeypatch.setattr(radius_search, "BLOCK_ROWS", 3)
+    monkeypatch.setattr(radius_search, "PRUNED_ROWS", 8)
+    rng = np.random.default_rng(0)
+    templates = rng.permuted(np.tile(np.arange(120) < 12, (40, 1)), axis=1)
+    vectors = templates[rng.integers(40, size=400)] * 0.75 + (rng.random((400, 120)) < 0.015) * -0.5
+    vectors[:40] = (rng.random((40, 120)) < 0.025) * 0.5
+    vectors[40], vectors[41, 7] = 0, 1e12
+    points, settings = point_set(spark, vectors, sparse=True), [Density(0.5, 2), Density(1.0, 5)]
+    assert_exact(dbscan(points, settings, granularity=FINE), brute_force.distances(vectors), settings)
+    routed = _route(points.sites.frame, points.sites.count, [_Run(0, 1.0, 5)], FINE)
+    assert count_pairs(routed, among_hosts=True) < 0.2 * points.sites.count**2 / 2
