@@ -2,6 +2,7 @@ import os
 
 import pytest
 
+from clustermill.operators import tiles
 from clustermill.session import build_session
 from tests.odd_rows import write_with_odd_rows
 
@@ -38,3 +39,18 @@ def odd_folder(data_folder, tmp_path_factory) -> str:
     folder = tmp_path_factory.mktemp("odd")
     write_with_odd_rows(data_folder, folder)
     return str(folder)
+
+
+@pytest.fixture
+def tiled_rows(monkeypatch) -> list[int]:
+    """For each search in tiles, how many rows it shuffles."""
+    counts, apply = [], tiles.apply_to_groups
+
+    def counted(rows, keys, *others):
+        if "_tile" in keys:
+            counts.append(rows.count())
+        return apply(rows, keys, *others)
+
+    monkeypatch.setattr(tiles, "apply_to_groups", counted)
+    monkeypatch.setattr("pyspark.SparkContext.defaultParallelism", 4)
+    return counts

@@ -80,3 +80,14 @@ def test_approximate_clusters_find_a_lone_outlier_among_copies(spark):
     vectors[17], vectors[300] = 1000, 1
     found = labels_by_count(quantised_ward(point_set(spark, vectors), [2, 3, 5], n_pivots=4))
     assert [sorted(np.bincount(labels)) for labels in found.values()] == [[1, 499], [1, 1, 498], [1, 1, 498]]
+
+
+def test_a_pass_shuffles_a_cluster_per_region_and_not_per_cell(spark, tiled_rows):
+    vectors, granularity = np.random.default_rng(0).normal(size=(500, 20)), Granularity(cell_rows=16, tile_rows=32)
+    clusters = point_set(spark, vectors).frame.selectExpr("row_id AS id", "1L AS size", "x AS total")
+    unmerged = clusters.selectExpr("*", "bigint(NULL) AS into", "bigint(NULL) AS into_size", "double(NULL) AS cost")
+    routed = ward.checkpoint(ward._route(unmerged, clusters, 500, 1.0, 1, granularity, seed=0))
+    merged = fetch(ward._merge_pass(routed, 500, granularity).where("into IS NOT NULL"))
+    expected = {tuple(spaced_ids(500)[[right, left]]) for right, left, *_ in brute_force.ward(vectors)}
+    assert len(merged) > 50 and set(zip(merged.id, merged.into)) <= expected
+    assert sum(tiled_rows) < 10 * 500
