@@ -7,6 +7,7 @@ from clustermill.kernels.distances import squared_distance_strips
 from clustermill.operators import radius_search
 from clustermill.operators.nearest import core_distances
 from clustermill.operators.radius_search import close_pairs
+from clustermill.operators.spatial import Granularity
 from clustermill.operators.tiles import Tile, count_pairs
 from clustermill.queries import clustering
 from tests import brute_force
@@ -157,3 +158,11 @@ def test_sparse_euclidean_neighbours_meet_at_rare_columns(spark, monkeypatch):
     assert_exact(dbscan(points, settings, granularity=FINE), brute_force.distances(vectors), settings)
     routed = _route(points.sites.frame, points.sites.count, [_Run(0, 1.0, 5)], FINE)
     assert count_pairs(routed, among_hosts=True) < 0.2 * points.sites.count**2 / 2
+
+
+def test_a_wide_radius_shuffles_a_site_per_region_and_not_per_cell(spark, tiled_rows, monkeypatch):
+    monkeypatch.setattr("clustermill.clustering.dbscan.POOLED_ROWS", 50)
+    vectors, settings = clumps(900, 6), [Density(0.5, 4), Density(2.0, 3), Density(2.0, 12), Density(9.0, 12)]
+    found = dbscan(point_set(spark, vectors), settings, granularity=Granularity(cell_rows=20, tile_rows=18))
+    assert_exact(found, brute_force.distances(vectors), settings)
+    assert sum(tiled_rows) < 8 * len(np.unique(vectors, axis=0))
