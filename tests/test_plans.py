@@ -11,7 +11,7 @@ from clustermill.execution import lookup_side, scratch_table
 from clustermill.operators import scaling
 from clustermill.operators.projection import weighted_sums
 from clustermill.queries import matrix, reports, scores
-from clustermill.sources.labels import read_labels, save_labels
+from clustermill.sources.labels import distinct_labels, read_labels, save_labels
 from clustermill.sources.representations import read_points
 from tests.frames import point_set
 
@@ -69,3 +69,20 @@ def test_a_hot_column_is_split_when_a_model_is_too_large_to_broadcast(spark, pla
     model = scratch_table(session.range(997).selectExpr("id AS col_id", "2D AS divisor", "array(1D) AS x"))
     for joined in (scaling.apply_scaler(cells, model), weighted_sums(cells, model, "col_id", "row_id", 1)):
         assert joined.toArrow().num_rows == 60_000 and "skew=true" in plan_of(joined)
+
+
+@pytest.fixture
+def assert_bounded_tasks(spark, small_folder, plan_of, monkeypatch):
+    """Checks that a plan deals the stored labels to enough tasks for their number."""
+    monkeypatch.setattr("clustermill.sources.labels.LEAST_TASK_ROWS", 1)
+    monkeypatch.setattr("clustermill.sources.labels.MOST_TASK_ROWS", read_labels(spark, small_folder).count() // 30)
+
+    def check(frame) -> None:
+        (n_tasks,) = re.findall(r"partitioning\(.*row_id.*, (\d+)\), REPARTITION_BY_NUM", plan_of(frame))
+        assert int(n_tasks) >= 30
+
+    return check
+
+
+def test_labels_are_gathered_per_point_in_bounded_tasks(spark, small_folder, assert_bounded_tasks):
+    assert_bounded_tasks(distinct_labels(read_labels(spark, small_folder)))
