@@ -5,9 +5,9 @@ from clustermill.clustering.dbscan import Density, _route, _Run, dbscan
 from clustermill.kernels.arrays import table
 from clustermill.kernels.distances import squared_distance_strips
 from clustermill.operators import radius_search
-from clustermill.operators.nearest import core_distances
+from clustermill.operators.nearest import core_distances, nearest_neighbours
 from clustermill.operators.radius_search import close_pairs
-from clustermill.operators.spatial import Granularity
+from clustermill.operators.spatial import Cells, Granularity
 from clustermill.operators.tiles import Tile, count_pairs
 from clustermill.queries import clustering
 from tests import brute_force
@@ -166,3 +166,14 @@ def test_a_wide_radius_shuffles_a_site_per_region_and_not_per_cell(spark, tiled_
     found = dbscan(point_set(spark, vectors), settings, granularity=Granularity(cell_rows=20, tile_rows=18))
     assert_exact(found, brute_force.distances(vectors), settings)
     assert sum(tiled_rows) < 8 * len(np.unique(vectors, axis=0))
+
+
+def test_a_seeker_is_shuffled_per_region_and_not_per_cell(spark, tiled_rows):
+    vectors, ids = np.random.default_rng(0).normal(size=(600, 20)), spaced_ids(600)
+    roles = "row_id < 0 AS is_seeker", "row_id >= 0 AS is_candidate"
+    rows = point_set(spark, vectors).frame.selectExpr("row_id AS id", "x", *roles)
+    cells = Cells.fit(rows.where("is_candidate"), 400, Granularity(cell_rows=12, tile_rows=24))
+    found = fetch(nearest_neighbours(rows, 600, cells), "id")
+    expected = brute_force.distances(vectors[ids < 0], vectors[ids >= 0]).argmin(axis=1)
+    assert found.neighbour.tolist() == ids[ids >= 0][expected].tolist()
+    assert sum(tiled_rows) < 3 * 600
