@@ -213,3 +213,25 @@ def test_small_clusters_that_cannot_be_nearest_are_not_measured(monkeypatch):
     is_own = labels[:, None] == np.arange(300)
     np.testing.assert_allclose(found.total / found.n, means[is_own])
     np.testing.assert_allclose(found.nearest, np.where(is_own, np.inf, means).min(axis=1))
+
+
+def test_centroids_broadcast_in_packs_need_no_shuffle_of_the_points(spark, monkeypatch):
+    monkeypatch.setattr(distance_sums, "apply_to_tiles", None)
+    vectors = clumps(N, 4)
+    [(points, _)] = cluster_points(*clustered(spark, dense_frame(spark, vectors)))
+    centroids = Centroids(points, broadcast_values=4 * len(set(RUNS["many"])))
+    assert not centroids.small
+    assert_silhouettes(squared_point_silhouettes(centroids), brute_force.distances(vectors) ** 2)
+
+
+def test_the_nearest_of_many_centroids_is_found_by_mean_squared_distance():
+    vectors, labels = clumps(600, 4), np.arange(600) // 3
+    groups = vectors.reshape(200, 3, 4)
+    scatters = 3 * groups.var(axis=1).sum(axis=1)
+    centroids = table(cluster=np.arange(200), size=np.full(200, 3), x=groups.mean(axis=1), scatter=scatters)
+    rows = table(row_id=np.arange(600), x=vectors, clusters=labels[:, None])
+    [found] = distance_sums._sum_squared_distances(rows, centroids)
+    totals = np.square(brute_force.distances(vectors)).reshape(600, 200, 3).sum(axis=2)
+    is_own = labels[:, None] == np.arange(200)
+    np.testing.assert_allclose(found["total"], totals[is_own], atol=1e-12)
+    np.testing.assert_allclose(found["nearest"], np.where(is_own, np.inf, totals / 3).min(axis=1), atol=1e-12)
