@@ -86,3 +86,8 @@ def assert_bounded_tasks(spark, small_folder, plan_of, monkeypatch):
 
 def test_labels_are_gathered_per_point_in_bounded_tasks(spark, small_folder, assert_bounded_tasks):
     assert_bounded_tasks(distinct_labels(read_labels(spark, small_folder)))
+
+
+def test_stored_labels_are_counted_in_bounded_tasks(spark, small_folder, assert_bounded_tasks, monkeypatch):
+    monkeypatch.setattr("clustermill.analysis.history.lookup_side", lambda frame: frame)
+    assert_bounded_tasks(reports.labels_locate(spark, small_folder))
