@@ -91,3 +91,12 @@ def test_labels_are_gathered_per_point_in_bounded_tasks(spark, small_folder, ass
 def test_stored_labels_are_counted_in_bounded_tasks(spark, small_folder, assert_bounded_tasks, monkeypatch):
     monkeypatch.setattr("clustermill.analysis.history.lookup_side", lambda frame: frame)
     assert_bounded_tasks(reports.labels_locate(spark, small_folder))
+
+
+def test_repeated_labels_are_saved_in_bounded_tasks(spark, small_folder, assert_bounded_tasks, plan_of, monkeypatch):
+    written = []
+    monkeypatch.setattr("clustermill.sources.labels.replace_partitions", lambda frame, *_: written.append(frame))
+    labels = read_labels(spark, small_folder)
+    save_labels(labels.union(labels), "unused", distinct=True)
+    assert_bounded_tasks(written[0])
+    assert n_shuffles(plan_of(written[0])) == 1 and written[0].count() == labels.distinct().count()
