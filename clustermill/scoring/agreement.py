@@ -7,12 +7,12 @@ from pyspark.sql import functions as F
 
 from clustermill.functions.names import NOISE
 from clustermill.scoring.runs import Labellings
-from clustermill.sources.labels import distinct_labels
+from clustermill.sources.labels import by_point, distinct_labels
 
 
 def cluster_counts(labels: DataFrame) -> DataFrame:
     """Per run, its clusters and noise, and whether internal measures apply to it."""
-    sizes = labels.drop("rep").distinct().groupBy("run_id", "label").agg(F.count("*").alias("size"))
+    sizes = by_point(labels.drop("rep")).distinct().groupBy("run_id", "label").agg(F.count("*").alias("size"))
     measures = (
         "sum(size) AS n_rows",
         f"int(count_if(label != {NOISE})) AS n_clusters_found",

@@ -100,3 +100,7 @@ def test_repeated_labels_are_saved_in_bounded_tasks(spark, small_folder, assert_
     save_labels(labels.union(labels), "unused", distinct=True)
     assert_bounded_tasks(written[0])
     assert n_shuffles(plan_of(written[0])) == 1 and written[0].count() == labels.distinct().count()
+
+
+def test_clusters_are_counted_in_bounded_tasks(spark, small_folder, assert_bounded_tasks):
+    assert_bounded_tasks(scores.run_cluster_counts(spark, small_folder))
