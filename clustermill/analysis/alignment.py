@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from clustermill.functions.names import representation_rank
 from clustermill.functions.numbers import is_vector
+from clustermill.sources.labels import by_point
 
 
 def check_alignment(vectors: DataFrame, labels: DataFrame, targets: DataFrame) -> DataFrame:
@@ -13,7 +14,8 @@ def check_alignment(vectors: DataFrame, labels: DataFrame, targets: DataFrame) -
     rows = vectors.select(F.lit(True).alias("is_rep"), F.col("rep").alias("name"), "row_id", malformed.alias("bad"))
     rows = rows.union(labels.selectExpr("false", "run_id", "row_id", "false"))
     totals = (
-        rows.groupBy("is_rep", "name", "row_id", "bad")
+        by_point(rows)
+        .groupBy("is_rep", "name", "row_id", "bad")
         .count()
         .join(targets.selectExpr("row_id", "true AS expected"), "row_id", "left")
         .groupBy("is_rep", "name")

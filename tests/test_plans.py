@@ -104,3 +104,7 @@ def test_repeated_labels_are_saved_in_bounded_tasks(spark, small_folder, assert_
 
 def test_clusters_are_counted_in_bounded_tasks(spark, small_folder, assert_bounded_tasks):
     assert_bounded_tasks(scores.run_cluster_counts(spark, small_folder))
+
+
+def test_alignment_is_checked_in_bounded_tasks(spark, small_folder, assert_bounded_tasks):
+    assert_bounded_tasks(scores.alignment_check(spark, small_folder))
