@@ -235,3 +235,17 @@ def test_the_nearest_of_many_centroids_is_found_by_mean_squared_distance():
     is_own = labels[:, None] == np.arange(200)
     np.testing.assert_allclose(found["total"], totals[is_own], atol=1e-12)
     np.testing.assert_allclose(found["nearest"], np.where(is_own, np.inf, totals / 3).min(axis=1), atol=1e-12)
+
+
+def test_runs_over_the_same_points_share_the_sum_for_their_largest_clusters():
+    rng = np.random.default_rng(0)
+    counts = (rng.integers(2, size=(10, 1, 64)) == np.arange(2)[:, None]).reshape(20, 64).astype(np.uint8)
+    weights, apart = cluster_tiles._Weights(counts, np.arange(20) // 2), rng.random((64, 30))
+    assert len(weights.measured) == 11
+    np.testing.assert_allclose(weights.sums(apart), counts @ apart, rtol=1e-12)
+
+
+def test_a_far_cluster_does_not_blur_the_sum_of_the_largest():
+    counts = np.array([[1, 1, 0], [0, 0, 1]], np.uint8)
+    apart = np.array([[1e-3, 0, 1], [2e-3, 0, 2], [1e15, 0.1, 3]])
+    assert cluster_tiles._Weights(counts, np.zeros(2, int)).sums(apart).tolist() == (counts @ apart).tolist()
