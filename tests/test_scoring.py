@@ -249,3 +249,20 @@ def test_a_far_cluster_does_not_blur_the_sum_of_the_largest():
     counts = np.array([[1, 1, 0], [0, 0, 1]], np.uint8)
     apart = np.array([[1e-3, 0, 1], [2e-3, 0, 2], [1e15, 0.1, 3]])
     assert cluster_tiles._Weights(counts, np.zeros(2, int)).sums(apart).tolist() == (counts @ apart).tolist()
+
+
+@pytest.mark.parametrize("scale", [1e-15, 1, 1e15])
+@pytest.mark.parametrize("sparse", [False, True])
+def test_scattered_small_clusters_are_screened_before_they_are_measured(monkeypatch, sparse, scale):
+    monkeypatch.setattr(cluster_tiles._SmallClusters, "_to_all", None)
+    rng = np.random.default_rng(0)
+    vectors = scale * rng.normal(size=(900, 200)) * (rng.random((900, 200)) < np.linspace(0.01, 0.1, 200))
+    labels = np.sort(rng.integers(300, size=900))
+    vectors[:10] = vectors[0]
+    entries = {"col_ids": [np.flatnonzero(row) for row in vectors], "vals": [row[row != 0] for row in vectors]}
+    rows = table(row_id=np.arange(900), clusters=labels[:, None], **(entries if sparse else {"x": vectors}))
+    found = pd.concat(part.to_pandas() for part in cluster_tiles.sum_to_small_clusters(Tile(0, rows, rows[:])))
+    means = pd.DataFrame([np.linalg.norm(vectors - row, axis=1) for row in vectors]).groupby(labels).mean().to_numpy().T
+    is_own = labels[:, None] == np.unique(labels)
+    np.testing.assert_allclose(found.total / found.n, means[is_own], rtol=1e-12)
+    np.testing.assert_allclose(found.nearest, np.where(is_own, np.inf, means).min(axis=1), rtol=1e-12)
