@@ -266,3 +266,15 @@ def test_scattered_small_clusters_are_screened_before_they_are_measured(monkeypa
     is_own = labels[:, None] == np.unique(labels)
     np.testing.assert_allclose(found.total / found.n, means[is_own], rtol=1e-12)
     np.testing.assert_allclose(found.nearest, np.where(is_own, np.inf, means).min(axis=1), rtol=1e-12)
+
+
+@pytest.mark.parametrize("gap", [0, 1e6])
+def test_centroids_of_tight_clusters_are_bounded_without_measuring_them_all(monkeypatch, gap):
+    monkeypatch.setattr(cluster_tiles, "squared_distance_strips", None)
+    rng, labels = np.random.default_rng(0), np.arange(1_200) // 4
+    vectors = rng.normal(0, 9, (300, 6))[labels] + rng.normal(0, 0.5, (1_200, 6)) + gap * (labels % 2)[:, None]
+    rows = table(row_id=np.arange(1_200), x=vectors, clusters=labels[:, None])
+    found = pd.concat(part.to_pandas() for part in cluster_tiles.sum_to_small_clusters(Tile(0, rows, rows[:])))
+    means = brute_force.distances(vectors).reshape(1_200, 300, 4).mean(axis=2)
+    means[np.arange(1_200), labels] = np.inf
+    np.testing.assert_allclose(found.nearest, means.min(axis=1), rtol=1e-12)
