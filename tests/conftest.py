@@ -2,7 +2,7 @@ import os
 
 import pytest
 
-from clustermill.operators import tiles
+from clustermill.operators import cell_search, tiles
 from clustermill.session import build_session
 from tests.odd_rows import write_with_odd_rows
 
@@ -43,14 +43,15 @@ def odd_folder(data_folder, tmp_path_factory) -> str:
 
 @pytest.fixture
 def tiled_rows(monkeypatch) -> list[int]:
-    """For each search in tiles, how many rows it shuffles."""
+    """For each search in tiles or stored blocks, how many rows it shuffles."""
     counts, apply = [], tiles.apply_to_groups
 
     def counted(rows, keys, *others):
-        if "_tile" in keys:
+        if "_tile" in keys or "_block" in keys:
             counts.append(rows.count())
         return apply(rows, keys, *others)
 
     monkeypatch.setattr(tiles, "apply_to_groups", counted)
+    monkeypatch.setattr(cell_search, "apply_to_groups", counted)
     monkeypatch.setattr("pyspark.SparkContext.defaultParallelism", 4)
     return counts

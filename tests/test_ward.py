@@ -91,3 +91,12 @@ def test_a_pass_shuffles_a_cluster_per_region_and_not_per_cell(spark, tiled_rows
     expected = {tuple(spaced_ids(500)[[right, left]]) for right, left, *_ in brute_force.ward(vectors)}
     assert len(merged) > 50 and set(zip(merged.id, merged.into)) <= expected
     assert sum(tiled_rows) < 10 * 500
+
+
+def test_clusters_that_reach_every_cell_are_shuffled_once_per_search(spark, tiled_rows, monkeypatch):
+    counts, merge_pass = [], ward._merge_pass
+    monkeypatch.setattr(ward, "_merge_pass", lambda *args: counts.append(args[1]) or merge_pass(*args))
+    vectors = np.random.default_rng(0).integers(2, size=(200, 20)).astype(float)
+    tree = ward_tree(point_set(spark, vectors), Granularity(cell_rows=16, tile_rows=110))
+    assert_same_tree(tree, spaced_ids(200), brute_force.ward(vectors))
+    assert tiled_rows == counts and len(counts) > 1
