@@ -177,3 +177,16 @@ def test_a_seeker_is_shuffled_per_region_and_not_per_cell(spark, tiled_rows):
     expected = brute_force.distances(vectors[ids < 0], vectors[ids >= 0]).argmin(axis=1)
     assert found.neighbour.tolist() == ids[ids >= 0][expected].tolist()
     assert sum(tiled_rows) < 3 * 600
+
+
+@pytest.mark.parametrize("k", [1, 3])
+def test_seekers_that_reach_every_cell_are_shuffled_once(spark, tiled_rows, k):
+    vectors, ids = np.random.default_rng(0).integers(2, size=(600, 20)).astype(float), spaced_ids(600)
+    vectors[-100:] = vectors[0]
+    roles = "row_id < 0 AS is_seeker", "row_id >= 0 AS is_candidate"
+    rows = point_set(spark, vectors).frame.selectExpr("row_id AS id", "x", *roles)
+    cells = Cells.fit(rows.where("is_candidate"), 400, Granularity(cell_rows=12, tile_rows=24))
+    found = fetch(nearest_neighbours(rows, 600, cells, k), "id", "distance", "neighbour")
+    expected = brute_force.distances(vectors[ids < 0], vectors[ids >= 0]).argsort(axis=1, kind="stable")[:, :k]
+    assert found.neighbour.tolist() == ids[ids >= 0][expected].ravel().tolist()
+    assert tiled_rows == [600]
