@@ -190,3 +190,46 @@ def test_seekers_that_reach_every_cell_are_shuffled_once(spark, tiled_rows, k):
     expected = brute_force.distances(vectors[ids < 0], vectors[ids >= 0]).argsort(axis=1, kind="stable")[:, :k]
     assert found.neighbour.tolist() == ids[ids >= 0][expected].ravel().tolist()
     assert tiled_rows == [600]
+
+
+@pytest.mark.parametrize("most_pairs", [0, 10**6])
+@pytest.mark.parametrize("diagonal", [False, True])
+def test_cosine_tiles_measure_few_pairs_and_find_each_close_one_once(spark, monkeypatch, diagonal, most_pairs):
+    monkeypatch.setattr("clustermill.kernels.cosine_pairs.MOST_PAIRS", most_pairs)
+    for name in ("LISTING_COST", "FILTERING_COST", "SINGLE_PAIR_COST"):
+        monkeypatch.setattr(f"clustermill.kernels.cosine_pairs.{name}", 1e-3)
+    monkeypatch.setattr("clustermill.kernels.cosine_pairs.LOOKUP_VALUES", 500)
+    rng, n_measured = np.random.default_rng(0), []
+    vectors = rng.permuted(np.tile(np.arange(50) < 4, (1_500, 1)), axis=1) * rng.choice([-0.5, 0.5], (1_500, 50))
+    routed = radius_search.route_by_rare_columns(point_set(spark, vectors, sparse=True).frame, 0.75 - 1e-9)
+    routed = routed.toArrow().sort_by("row_id")
+
+    def counted(left, right, **options):
+        n_measured.append(len(left) * len(right))
+        return squared_distance_strips(left, right, **options)
+
+    monkeypatch.setattr(radius_search, "squared_distance_strips", counted)
+    for name, value in {"PRUNED_ROWS": 1, "INDEXED_ROWS": 20, "BLOCK_ROWS": 4}.items():
+        monkeypatch.setattr(radius_search, name, value)
+    listed, found, n_met = routed["hosts"].to_pylist(), np.zeros((1_500, 1_500), int), 0
+    for key in set().union(*listed):
+        members = np.flatnonzero([key in keys for keys in listed])
+        hosts, n_met = routed.take(members), n_met + len(members) ** 2
+        tile = Tile(key, hosts, hosts if diagonal else hosts[:])
+        for rows, cols, squared in radius_search.close_strips(tile, 0.5 + 2e-9):
+            found[np.ix_(members[rows], members[cols])] += squared <= 0.5 + 2e-9
+    found = found + found.T + np.eye(1_500) if diagonal else found
+    assert np.array_equal(found, vectors @ vectors.T >= 0.75)
+    assert sum(n_measured) < 0.1 * n_met
+
+
+def test_columns_with_one_key_lose_no_neighbour(spark, monkeypatch):
+    monkeypatch.setattr(radius_search, "_rarity", lambda sites: np.zeros_like)
+    monkeypatch.setattr(radius_search, "PRUNED_ROWS", 1)
+    for name in ("LISTING_COST", "FILTERING_COST", "SINGLE_PAIR_COST"):
+        monkeypatch.setattr(f"clustermill.kernels.cosine_pairs.{name}", 1e-3)
+    points = point_set(spark, [[0.6, 0.8], [0.8, 0.6]], sparse=True)
+    routed = radius_search.route_by_rare_columns(points.frame, 0.7).toArrow()
+    assert routed["n_unlisted"].to_pylist() == [0, 0]
+    [(_, _, squared)] = radius_search.close_strips(Tile(0, routed, routed), 0.6)
+    assert squared.min() == pytest.approx(0.08)
