@@ -8,7 +8,7 @@ from clustermill.operators import radius_search
 from clustermill.operators.nearest import core_distances, nearest_neighbours
 from clustermill.operators.radius_search import close_pairs
 from clustermill.operators.spatial import Cells, Granularity
-from clustermill.operators.tiles import Tile, count_pairs
+from clustermill.operators.tiles import Tile, apply_to_tiles, count_pairs
 from clustermill.queries import clustering
 from tests import brute_force
 from tests.frames import FINE, clumps, documents, fetch, point_set, spaced_ids
@@ -233,3 +233,22 @@ def test_columns_with_one_key_lose_no_neighbour(spark, monkeypatch):
     assert routed["n_unlisted"].to_pylist() == [0, 0]
     [(_, _, squared)] = radius_search.close_strips(Tile(0, routed, routed), 0.6)
     assert squared.min() == pytest.approx(0.08)
+
+
+def test_points_proven_to_be_core_in_one_cluster_do_not_meet_each_other(spark, monkeypatch):
+    rng, n_pairs = np.random.default_rng(0), []
+    vectors = np.zeros((700, 100))
+    vectors[:560, :14] = rng.random((560, 14)) * (rng.random((560, 14)) < 0.4)
+    vectors[560:620] = rng.random((60, 100)) * (rng.random((60, 100)) < 0.06)
+    vectors[620:, 40:] = documents(80)
+
+    def counted(routed, *args, **options):
+        if "settled" in routed.columns:
+            n_pairs.append(count_pairs(routed, among_hosts=True))
+        return apply_to_tiles(routed, *args, **options)
+
+    monkeypatch.setattr("clustermill.clustering.dbscan.apply_to_tiles", counted)
+    settings = [Density(0.02, 2), Density(0.5, 3), Density(0.5, 10)]
+    found = dbscan(point_set(spark, vectors, sparse=True), settings, "cosine", granularity=Granularity(tile_rows=64))
+    assert_exact(found, brute_force.cosine_distances(vectors), settings)
+    assert len(n_pairs) == 1 and n_pairs[0] < 0.1 * 700**2 / 2
