@@ -181,7 +181,13 @@ class Decoder:
         starts, stops = bounds[:-1].copy(), bounds[1:]
         visible = starts < stops
         starts[visible] += self.has_added_space[ids[np.searchsorted(ends, starts[visible], side="right") - 1]]
-        return [_readable(data[start:stop]) for start, stop in zip(starts.tolist(), stops.tolist())]
+        # A control piece shows nothing, but the bytes on its two sides never form one character.
+        cuts = ends[1:][np.diff(ends) == 0]
+        inner = (cuts[a:b].tolist() for a, b in zip(cuts.searchsorted(starts, "right"), cuts.searchsorted(stops)))
+        return [
+            "".join(_readable(data[a:b]) for a, b in zip([start, *inside], [*inside, stop]))
+            for start, inside, stop in zip(starts.tolist(), inner, stops.tolist())
+        ]
 
 
 def _byte_value(piece: str) -> int:

@@ -67,6 +67,11 @@ def test_decoding_any_ids_equals_the_library(decoder, library, lists):
     assert decoder.decode(pa.array(lists, pa.list_(pa.int32()))) == [library.decode(ids) for ids in lists]
 
 
+def test_a_control_piece_ends_a_run_of_bytes(decoder, library):
+    lists = [[197, 1, 131], [1, 197, 131, 2], [1]]
+    assert decoder.decode(pa.array(lists, pa.list_(pa.int32()))) == [library.decode(ids) for ids in lists]
+
+
 def test_missing_and_foreign_ids(decoder, library):
     assert decoder.decode(pa.array([None, [None, -1, 32_000]], pa.list_(pa.int32()))) == ["", library.decode([0, 0, 0])]
 
