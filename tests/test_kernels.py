@@ -7,6 +7,7 @@ from hypothesis.extra.numpy import arrays
 
 from clustermill.kernels.arrays import matrix, table, uniform_draws, unite
 from clustermill.kernels.distances import closest, squared_distance_strips
+from clustermill.kernels.gap_tree import GapTree
 from clustermill.kernels.kd_tree import KdTree
 from clustermill.kernels.sparse import SparseRows
 from clustermill.kernels.ward_block import WardBlock
@@ -100,3 +101,14 @@ def test_vectors_are_read_from_sliced_and_chunked_columns():
     vectors = np.arange(12.0).reshape(6, 2)
     chunked = pa.concat_tables([table(x=vectors[:2]), table(x=vectors[2:])])
     np.testing.assert_array_equal(matrix(chunked[1:5]), vectors[1:5])
+
+
+@pytest.mark.parametrize(("scale", "offset"), [(1, 0), (1, 1e12), (1e-120, 0), (1e120, 0), (0, 1)])
+def test_cells_along_gaps_are_reached_by_all_neighbours_of_their_points(scale, offset):
+    vectors = scale * np.random.default_rng(0).integers(9, size=(300, 3)) + float(offset)
+    tree, squared = GapTree.fit(vectors[::2], 13, seed=0), np.square(vectors[:, None] - vectors).sum(axis=2)
+    reach, reached = np.sort(squared)[:, 5], np.zeros((300, 13), bool)
+    rows, cells = tree.within(vectors, reach)
+    reached[rows, cells] = True
+    assert reached[:, tree.locate(vectors)][squared <= reach[:, None]].all() and (np.diff(rows) >= 0).all()
+    assert scale == 0 or reached.mean() < 0.4

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from clustermill.analysis.clusters import extend_labels
 from clustermill.kernels.arrays import table
+from clustermill.kernels.sparse import SparseRows
 from clustermill.operators.tiles import Tile
 from clustermill.queries import scores
 from clustermill.scoring import cluster_tiles, distance_sums
@@ -278,3 +279,22 @@ def test_centroids_of_tight_clusters_are_bounded_without_measuring_them_all(monk
     means = brute_force.distances(vectors).reshape(1_200, 300, 4).mean(axis=2)
     means[np.arange(1_200), labels] = np.inf
     np.testing.assert_allclose(found.nearest, means.min(axis=1), rtol=1e-12)
+
+
+@pytest.mark.parametrize("sparse", [False, True])
+def test_points_that_share_all_clusters_pass_on_one_sum(monkeypatch, sparse):
+    n_sums, product = [], SparseRows.__matmul__
+    monkeypatch.setattr(SparseRows, "__matmul__", lambda a, b: n_sums.append(b.size) or product(a, b))
+    vectors, rng = documents(9_000) if sparse else clumps(9_000, 6), np.random.default_rng(0)
+    finest = np.where(rng.random(9_000) < 0.5, 0, rng.integers(200, size=9_000))
+    clusters = (finest[:, None] >> np.arange(6)) + (np.arange(6) << 32)
+    entries = {"col_ids": [np.flatnonzero(row) for row in vectors], "vals": [row[row != 0] for row in vectors]}
+    columns = {"row_id": np.arange(9_000), "clusters": clusters, "whole": np.ones(9_000, bool)}
+    rows = table(**columns, **(entries if sparse else {"x": vectors}))
+    found = pd.concat(part.to_pandas() for part in distance_sums._sum_distances(rows[:100], rows))
+    apart = pd.DataFrame(np.stack([np.linalg.norm(vectors - row, axis=1) for row in vectors[:100]], axis=1))
+    for run, labels in enumerate(clusters.T):
+        means, is_own = apart.groupby(labels).mean().to_numpy().T, labels[:100, None] == np.unique(labels)
+        np.testing.assert_allclose((found.total / found.n)[run::6], means[is_own], rtol=1e-9)
+        np.testing.assert_allclose(found.nearest[run::6], np.where(is_own, np.inf, means).min(axis=1), rtol=1e-9)
+    assert sum(n_sums) < 100 * 300

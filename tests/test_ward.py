@@ -100,3 +100,13 @@ def test_clusters_that_reach_every_cell_are_shuffled_once_per_search(spark, tile
     tree = ward_tree(point_set(spark, vectors), Granularity(cell_rows=16, tile_rows=110))
     assert_same_tree(tree, spaced_ids(200), brute_force.ward(vectors))
     assert tiled_rows == counts and len(counts) > 1
+
+
+def test_clumps_of_unequal_size_are_merged_whole_in_one_pass(spark, monkeypatch):
+    counts, merge_pass = [], ward._merge_pass
+    monkeypatch.setattr(ward, "_merge_pass", lambda *args: counts.append(args[1]) or merge_pass(*args))
+    rng = np.random.default_rng(0)
+    vectors = np.repeat(rng.normal(0, 1, (4, 200)), (130, 60, 110, 100), axis=0) + rng.normal(size=(400, 200))
+    tree = ward_tree(point_set(spark, vectors), Granularity(cell_rows=100, tile_rows=130))
+    assert_same_tree(tree, spaced_ids(400), brute_force.ward(vectors))
+    assert counts == [400]
