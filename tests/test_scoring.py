@@ -298,3 +298,22 @@ def test_points_that_share_all_clusters_pass_on_one_sum(monkeypatch, sparse):
         np.testing.assert_allclose((found.total / found.n)[run::6], means[is_own], rtol=1e-9)
         np.testing.assert_allclose(found.nearest[run::6], np.where(is_own, np.inf, means).min(axis=1), rtol=1e-9)
     assert sum(n_sums) < 100 * 300
+
+
+@pytest.mark.parametrize("offset", [0, 1e9])
+def test_points_that_cannot_have_a_large_cluster_as_nearest_are_not_paired(spark, monkeypatch, offset):
+    n_paired, pair = [], distance_sums._sum_to_large
+    monkeypatch.setattr(distance_sums, "_sum_to_large", lambda *args: n_paired.append(args[0].count()) or pair(*args))
+    # The noise lies around the origin with one small cluster beside it. All other small clusters are far away.
+    rng, fine = np.random.default_rng(0), np.append(np.full(100, -1), np.arange(N - 100) // 3)
+    vectors = np.round(8 * rng.normal(size=(N, 4))) / 8 + np.repeat([0, 3, 40], (100, 6, N - 106))[:, None]
+    runs = [fine, fine // 2]
+    rows = [(str(at), "r", int(i), int(label)) for at, run in enumerate(runs) for i, label in zip(spaced_ids(N), run)]
+    [(points, _)] = cluster_points(
+        spark.createDataFrame(rows, "run_id string, rep string, row_id long, label int"),
+        dense_frame(spark, vectors + offset).withColumn("rep", F.lit("r")),
+    )
+    found = fetch(point_silhouettes(points, slicing=Slicing(slice_rows=160)), "run", "row_id")
+    expected = [brute_force.silhouettes(brute_force.distances(vectors), run) for run in runs]
+    np.testing.assert_allclose(found.silhouette, np.concatenate(expected), atol=1e-9)
+    assert n_paired == [106]
